@@ -1,3 +1,10 @@
 """Request intake, data quality, localization and interaction analytics on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run in tasks travel with them, so executors need not install this.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

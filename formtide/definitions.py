@@ -11,7 +11,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_WHITE_SPACE = r"\t-\r \xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
+_WS = r"\t-\r \xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
 
 
 def defined_names() -> set[str]:
@@ -22,7 +22,7 @@ def defined_names() -> set[str]:
 def definition_sql(name: str) -> str:
     """Return a definition as one statement, preceded by everything that it builds on."""
     blocks = ",\n".join(f"{block} AS (\n{_texts()[block]})" for block in _in_build_order(name))
-    return f"WITH {blocks}\nSELECT * FROM {name}".replace("{WS}", _WHITE_SPACE)
+    return f"WITH {blocks}\nSELECT * FROM {name}".replace("{WS}", _WS)
 
 
 @cache

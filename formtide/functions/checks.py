@@ -22,8 +22,9 @@ from formtide.functions.text import SPACE_CLASS, is_blank, or_empty, trim_value,
 _LABEL = r"[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?"
 EMAIL_STANDARD = rf"[a-zA-Z0-9.!#$%&'*+/=?^_`{{|}}~-]++@{_LABEL}(?:\.{_LABEL})*+"
 
-# The advisory shapes of an address and a phone number, written to match in linear time.
-EMAIL_SHAPE = rf"[^{SPACE_CLASS}@]++@[^{SPACE_CLASS}@][^{SPACE_CLASS}@.]*+\.[^{SPACE_CLASS}@]++"
+# The advisory shapes of an address and a phone number, written to match in linear time. The
+# lookahead forbids white space, and passes over plain ASCII before it turns to the slow class.
+EMAIL_SHAPE = rf"(?=[!-~]*+[^{SPACE_CLASS}]*+\z)[^@]++@[^@][^@.]*+\.[^@]++"
 PHONE_SHAPE = rf"\+?[0-9{SPACE_CLASS}\-()]{{10,}}+"
 
 # The warnings that the page shows, by advisory code. They are Spanish in every language.
@@ -110,8 +111,8 @@ def blocking_code(value: Column, rule: FieldRule) -> Column:
     return first_failure(blocking_checks(value, rule))
 
 
-def advisory_code(value: Column, rule: FieldRule) -> Column:
-    """Return the code of the warning that the page shows for a value, or null."""
+def advisory_checks(value: Column, rule: FieldRule) -> dict[str, Column]:
+    """Return the advisory checks that the page runs on this kind of field, by code."""
     checks = {}
     if rule.required:
         checks["required"] = check_required(value, trim=True)
@@ -119,7 +120,12 @@ def advisory_code(value: Column, rule: FieldRule) -> Column:
         checks["email"] = check_email_shape(value)
     if rule.control == "tel":
         checks["phone"] = check_phone_shape(value)
-    return first_failure(checks)
+    return checks
+
+
+def advisory_code(value: Column, rule: FieldRule) -> Column:
+    """Return the code of the warning that the page shows for a value, or null."""
+    return first_failure(advisory_checks(value, rule))
 
 
 def advisory_message(code: Column) -> Column:

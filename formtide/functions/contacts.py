@@ -7,6 +7,7 @@ DIRECT_CHANNEL = "(direct)"
 
 _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüñç"
 _UNACCENTED = "aaaaaeeeeiiiiooooouuuunc"
+_SPECIFIC_HANDLE = r"\A(?=.{10})[a-z]{4,}+[0-9]"
 _SHORTEST_FUZZY_TEXT = 4
 _LONGEST_ADDRESS = 254
 
@@ -43,6 +44,18 @@ def address_letters(email: Column) -> Column:
     return F.when(F.length(letters) >= 6, letters)
 
 
+def distinctive_handle(email: Column) -> Column:
+    """Return the part of an address that its owner chose, if it is too specific for chance.
+
+    That is the mailbox, or, where this alone is not specific, the mailbox with the first label of
+    the domain. So ``ana.ruiz.1984@mail.example`` and ``ana@ruiz-1984.example`` agree.
+    """
+    mailbox = F.concat(F.substring_index(email, "@", 1), F.lit("@"))
+    with_label = F.regexp_extract(email, r"\A[^@]*+@[^.]*+", 0)
+    handles = (address_letters(part) for part in (mailbox, with_label))
+    return F.coalesce(*(F.when(handle.rlike(_SPECIFIC_HANDLE), handle) for handle in handles))
+
+
 def typo_variants(text: Column) -> Column:
     """Return a text and every way to leave out one character of it.
 

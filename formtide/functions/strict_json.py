@@ -62,10 +62,11 @@ def encode_payload(fields: Column) -> Column:
     While escapes are put into lower case, escaped backslashes are parked as NUL, which JSON text
     cannot hold. That protects a value which merely spells out an escape.
     """
-    encoded = F.replace(F.to_json(fields), F.lit("\\\\"), F.lit("\0"))
+    encoded, backslash, parked = F.to_json(fields), F.lit(r"\\"), F.lit("\0")
+    lowered = F.replace(encoded, backslash, parked)
     for digits in _LETTERED_ESCAPES:
-        encoded = F.replace(encoded, F.lit(f"\\u{digits.upper()}"), F.lit(f"\\u{digits}"))
-    return F.replace(encoded, F.lit("\0"), F.lit("\\\\"))
+        lowered = F.replace(lowered, F.lit(rf"\u{digits.upper()}"), F.lit(rf"\u{digits}"))
+    return F.when(encoded.contains(r"\u"), F.replace(lowered, parked, backslash)).otherwise(encoded)
 
 
 def _members(text: Column, names: Sequence[str], member_type: DataType) -> Column:

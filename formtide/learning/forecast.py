@@ -10,7 +10,9 @@ HALF_LIFE_DAYS = 14
 TREND_DAMPING = 0.95
 
 
-def service_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 14) -> DataFrame:
+def service_demand_forecast(
+    spark: SparkSession, data_dir: str, horizon_days: int = 14
+) -> DataFrame:
     """Forecast each service's latest two weeks from the days before, beside the actual demand.
 
     A service's demand is a level with a damped trend, fitted with most weight on recent days, times

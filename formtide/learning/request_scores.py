@@ -69,7 +69,9 @@ def request_tokens(requests: DataFrame) -> DataFrame:
     }
     tagged = (F.concat_ws("=", F.lit(name), trait.cast("string")) for name, trait in traits.items())
     tokens = F.concat(words(message), F.array(*tagged))
-    return gate_requests(sanitize_fields(requests)).select("request_id", "ts", tokens.alias("tokens"))
+    return gate_requests(sanitize_fields(requests)).select(
+        "request_id", "ts", tokens.alias("tokens")
+    )
 
 
 def _labels(reviews: DataFrame, positive: str) -> DataFrame:

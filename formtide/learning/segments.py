@@ -32,7 +32,7 @@ def visitor_segments(
         return profiles.withColumn("segment", F.lit(0))
     with cached(profiles.groupBy(*MEASURES).count().select(_point(), "count")) as points:
         fits = [
-            KMeans(k=segments, weightCol="count", seed=seed, tol=0.01).fit(points)
+            KMeans(k=segments, weightCol="count", solver="row", seed=seed, tol=0.01).fit(points)
             for seed in range(starts)
         ]
     model = PipelineModel([min(fits, key=lambda fit: fit.summary.trainingCost)])

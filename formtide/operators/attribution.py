@@ -23,7 +23,7 @@ def touch_credits(loads: DataFrame, requests: DataFrame, lookback: timedelta) ->
     """Credit each request to its user's loads in the ``lookback`` period, per ``channel``.
 
     Gives the requests whose ``first_touch`` and ``last_touch`` a channel was, and its
-    ``linear_credit`` when every touch gets an equal part. Both inputs are free of copies.
+    ``linear_credit`` when every touch gets an equal part. Copies count once.
 
     Requests are never paired with their touches, of which a kiosk has thousands each. A user's
     loads are numbered, which makes a request's touches a range of numbers. Its weight is added
@@ -52,17 +52,17 @@ def touch_credits(loads: DataFrame, requests: DataFrame, lookback: timedelta) ->
     )
 
 
-def removal_effects(loads: DataFrame) -> DataFrame:
+def removal_effects(loads: DataFrame, requests: DataFrame) -> DataFrame:
     """Say how much of the chance of converting is lost if a ``channel`` becomes a dead end.
 
-    ``loads`` are distinct and flagged as ``converted`` or not. Each user's loads up to the first
-    converted one form a journey, and the steps of all journeys form a Markov chain.
+    Each user's loads, up to the first in which one of ``requests`` was made, form a journey, and
+    the steps of all journeys form a Markov chain.
 
     Such a chain reproduces the observed rate of conversion and the observed visits per journey.
     The conversions that pass through a channel are its visits times the chance of converting from
     there without coming back, so one solution of the chain serves every channel.
     """
-    steps = materialize(_journey_steps(loads))
+    steps = materialize(_journey_steps(loads, requests))
     channels = steps.groupBy("channel").agg(
         F.sum("steps").alias("visits"), F.sum("wins").alias("wins")
     )
@@ -102,7 +102,7 @@ def _number_loads(loads: DataFrame, requests: DataFrame, lookback: timedelta) ->
         "channel",
     )
     moments = visits.unionByName(periods, allowMissingColumns=True)
-    timeline = Timeline.of(moments, ["user_id"], ["time", "step", "id"])
+    timeline = Timeline.of_log(moments, ["user_id"], ["time", "step", "id"])
     numbered = timeline.scan(load_no=running_total((F.col("step") == _LOAD).cast("int")))
     return numbered.to_frame().drop("time")
 
@@ -140,11 +140,14 @@ def _credit_loads(touches: DataFrame, ranges: DataFrame) -> DataFrame:
     return covered.to_frame().select("channel", "begun", "ended", credit)
 
 
-def _journey_steps(loads: DataFrame) -> DataFrame:
+def _journey_steps(loads: DataFrame, requests: DataFrame) -> DataFrame:
     """Count the steps into each channel by ``source``, null at the start, and the wins there."""
-    win = F.col("converted").cast("int")
+    visits = loads.where(F.col("user_id").isNotNull())
+    winning = requests.select("load_id").distinct().withColumn("win", F.lit(1))
+    marked = visits.distinct().join(winning, "load_id", "left").fillna({"win": 0})
+    win = F.col("win")
     journeys = (
-        Timeline.of(loads.where(F.col("user_id").isNotNull()), ["user_id"], ["ts", "load_id"])
+        Timeline.of(marked, ["user_id"], ["ts", "load_id"], measured_on=visits)
         .scan(source=previous("channel"), wins_so_far=running_total(win))
         .where(F.col("wins_so_far") == win)
     )

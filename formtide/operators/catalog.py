@@ -6,14 +6,10 @@ broadcasts it while it is under the size threshold, and otherwise shuffles with
 
 from collections.abc import Mapping
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtide.functions import bundles as bundle_functions
-
-# Tasks get the bundle reader along with their work, so executors need not install this package.
-cloudpickle.register_pickle_by_value(bundle_functions)
+from formtide.functions.bundles import LEAVES_TYPE, string_leaves
 
 BUNDLE_KEY = ["release_id", "lang"]
 
@@ -27,7 +23,7 @@ def parse_bundles(bundles: DataFrame) -> DataFrame:
 
     If a release has several bundles for a language, the one with the greatest id counts.
     """
-    read_leaves = F.udf(bundle_functions.string_leaves, bundle_functions.LEAVES_TYPE, useArrow=True)
+    read_leaves = F.udf(string_leaves, LEAVES_TYPE, useArrow=True)
     newest = bundles.groupBy(*BUNDLE_KEY).agg(
         F.max("bundle_id").alias("bundle_id"), F.max_by("bundle", "bundle_id").alias("bundle")
     )

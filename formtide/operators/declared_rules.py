@@ -5,28 +5,24 @@ Rules are joined to values and evaluated as columns, so a new release is just mo
 
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtide.form import FIELDS
-from formtide.functions import patterns
 from formtide.functions.checks import (
     check_email_standard,
     check_length,
     check_required,
     first_failure,
 )
-
-# Tasks get the pattern rewriter along with their work, so executors need not install this package.
-cloudpickle.register_pickle_by_value(patterns)
+from formtide.functions.patterns import whole_value_regex
 
 _CONSTRAINTS = ("control_type", "is_required", "min_length", "max_length", "regex", "codes")
 
 
 def read_rules(form_fields: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Keep the rules that name one of ``fields``, with their patterns made ready for Spark."""
-    to_regex = F.udf(patterns.whole_value_regex, "string", useArrow=True)
+    to_regex = F.udf(whole_value_regex, "string", useArrow=True)
     return (
         form_fields.where(F.col("field_name").isin(*fields))
         .withColumns({"regex": to_regex("value_pattern"), "codes": F.col("choices.code")})

@@ -36,14 +36,14 @@ def field_edits(events: DataFrame, form: Form = QUOTE_FORM) -> DataFrame:
 def field_error_state(
     edits: DataFrame, keys: Sequence[str] = FIELD_OF_LOAD, order: Sequence[str] = EVENT_ORDER
 ) -> DataFrame:
-    """Add to each distinct edit whether it was ``checked``, its ``error_code`` and ``in_error``."""
+    """Give each edit once, with whether it was ``checked``, its ``error_code`` and ``in_error``."""
     return _replay(edits, keys, order).to_frame().drop("was_in_error")
 
 
 def error_spells(
     edits: DataFrame, keys: Sequence[str] = FIELD_OF_LOAD, order: Sequence[str] = EVENT_ORDER
 ) -> DataFrame:
-    """Give one row per time that a field fell into error, from distinct edits.
+    """Give one row per time that a field fell into error.
 
     ``fixed_by`` is the kind of the event that cleared the error, and ``micros`` the time until
     then; both are null if none did.
@@ -90,7 +90,7 @@ def _replay(edits: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Time
     was_in_error = F.col("was_in_error").eqNullSafe(True)
     checked = is_kind("blur") | was_in_error
     error_code = F.when(checked, F.col("code"))
-    scanned = Timeline.of(edits, keys, order).scan(was_in_error=previous(decision))
+    scanned = Timeline.of_log(edits, keys, order).scan(was_in_error=previous(decision))
     return scanned.with_columns(
         was_in_error=was_in_error,
         checked=checked,

@@ -3,22 +3,29 @@
 Every pass is written to the shared folder, so a lost executor costs part of one pass at most.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtide.operators.skew import Skew, salted_join
 from formtide.workspace import materialize
 
+_ENDS = ("node", "peer")
+_BATCHES_IN_MEMORY = 200
+
 
 def cluster_by_shared_keys(memberships: DataFrame) -> DataFrame:
-    """Connect the nodes that share a ``key``, and name each ``node``'s ``cluster``.
+    """Connect the nodes that share a non-null ``key``, and name each ``node``'s ``cluster``.
 
     Each holder of a key is linked to its least holder only, so a key with n holders costs n edges
     and not n squared. Nodes that share nothing get no row.
     """
-    memberships = materialize(memberships.where(F.col("key").isNotNull()))
+    memberships = materialize(memberships)
     anchors = (
         memberships.groupBy("key")
         .agg(F.min("node").alias("peer"), F.max("node").alias("greatest"))
@@ -32,15 +39,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has a ``peer`` the least node of its component as ``cluster``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node moves
-    to its best-ranked neighbour and edges inside a merged node vanish, so the graph is expected to
-    shrink by a constant factor. The moves are then composed from the last pass back to the first.
+    to the best-ranked node nearby and edges inside a merged node vanish, so the graph is expected
+    to shrink by a constant factor. "Nearby" reaches as far as one task's edges do, which saves the
+    many last passes over few edges. The moves are then composed from the last pass to the first.
     """
     passes = []
     edges = _simple_edges(edges)
     while not edges.isEmpty():
-        both_ways = edges.unionByName(_reversed(edges))
-        moves = materialize(_best_neighbours(both_ways, seed=len(passes)))
-        skew = Skew.measure(both_ways, ["node"], ["peer"])
+        moves = materialize(_best_reachable(edges, seed=len(passes)))
+        skew = Skew.measure(edges.unionByName(_reversed(edges)), ["node"], ["peer"])
         one_end = skew.join(edges, moves).withColumnRenamed("target", "first_target")
         both_ends = skew.join(_reversed(one_end), moves)
         edges = _simple_edges(
@@ -79,15 +86,40 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("node") != F.col("peer")).select(*ends).distinct())
 
 
-def _best_neighbours(both_ways: DataFrame, seed: int) -> DataFrame:
-    """The first pass ranks nodes by id, which collapses a star around its least node at once."""
-    node, peer = F.col("node"), F.col("peer")
-    if seed == 0:
-        return both_ways.groupBy(node).agg(F.min(F.least(node, peer)).alias("target"))
-    own_rank, peer_rank = F.xxhash64(F.lit(seed), node), F.xxhash64(F.lit(seed), peer)
-    better = F.when(peer_rank < own_rank, peer).otherwise(node)
-    best = F.min_by(better, F.least(own_rank, peer_rank))
-    return both_ways.groupBy(node).agg(best.alias("target"))
+def _best_reachable(edges: DataFrame, seed: int) -> DataFrame:
+    """Give each node as ``target`` the best-ranked node that it reaches within any one task."""
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in _ENDS})
+    node_type = edges.schema["node"].dataType.simpleString()
+    offers = ranked.mapInArrow(_local_leaders, f"node {node_type}, target {node_type}, rank bigint")
+    return offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
+
+
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find the components of a task's edges, a bounded number of Arrow batches at a time."""
+    while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
+        ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in chunk])
+        end_ranks = np.concatenate([batch[f"{end}_rank"] for end in _ENDS for batch in chunk])
+        encoded = ends.dictionary_encode()
+        _, first_end, node_of_end = np.unique(
+            encoded.indices, return_index=True, return_inverse=True
+        )
+        best_first = np.argsort(end_ranks[first_end])
+        nodes, ranks = ends.take(first_end[best_first]), end_ranks[first_end[best_first]]
+        leaders = _least_connected(*np.split(np.argsort(best_first)[node_of_end], 2), len(nodes))
+        yield pa.record_batch(
+            {"node": nodes, "target": nodes.take(leaders), "rank": ranks[leaders]}
+        )
+
+
+def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """Map the numbers below ``size`` to the least one that each is connected to."""
+    parent = np.arange(size)
+    while (parent[left] != parent[right]).any():
+        one, other = parent[left], parent[right]
+        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+    return parent
 
 
 def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The page's reactions to scrolling, dragging, sightings and the send button, replayed from a log.
 
-Page state starts afresh with every load, so that is the default key. The ordered operators expect
-rows without copies, of the kinds that the matching selector (such as ``scroll_samples``) keeps.
+Page state starts afresh with every load, so that is the default key. The ordered operators take
+the rows that the matching selector (such as ``scroll_samples``) keeps, and count copies once.
 """
 
 from collections.abc import Sequence
@@ -60,7 +60,7 @@ def pointer_events(events: DataFrame) -> DataFrame:
 
 
 def send_events(events: DataFrame) -> DataFrame:
-    """Select the input of ``suppress_in_flight``."""
+    """Select the input of ``suppress_in_flight`` and ``send_locks``."""
     return events.where(is_kind(*SEND_KINDS)).select("event_id", "load_id", "ts", "kind")
 
 
@@ -90,7 +90,7 @@ def movement_flags(
 
     A sample is advancing if it lies beyond both ``floor`` and the sample before it.
     """
-    scanned = Timeline.of(samples, keys, order).scan(previous_y=previous("y")).to_frame()
+    scanned = Timeline.of_log(samples, keys, order).scan(previous_y=previous("y")).to_frame()
     return scanned.fillna({"previous_y": 0.0}).withColumns(
         {"past_threshold": F.col("y") > threshold, "advancing": _is_advancing(floor)}
     )
@@ -107,7 +107,7 @@ def anchored_episodes(
     A down opens an episode, and the next down, up or leave ends it. The target is the slider's
     offset at the down, less ``gain`` times the pointer's travel since, unclamped.
     """
-    dragged = _with_episodes(Timeline.of(pointer, keys, order), gain).where(_is_drag_move())
+    dragged = _with_episodes(Timeline.of_log(pointer, keys, order), gain).where(_is_drag_move())
     return dragged.to_frame().drop("marker")
 
 
@@ -118,7 +118,7 @@ def episode_summaries(
     gain: int = DRAG_GAIN,
 ) -> DataFrame:
     """Describe every drag: its start, its moves, its last target, and how and when it ended."""
-    timeline = Timeline.of(pointer, keys, order)
+    timeline = Timeline.of_log(pointer, keys, order)
     scanned = _with_episodes(timeline, gain, successor=following(F.struct("kind", "ts")))
     is_last = ~F.col("successor.kind").eqNullSafe("move")
     episodes = (
@@ -148,7 +148,7 @@ def suppress_in_flight(
     """
     admitted = F.col("admitted")
     decided = (
-        Timeline.of(sends, keys, order)
+        Timeline.of_log(sends, keys, order)
         .scan(was_pending=_was_pending())
         .where(is_kind("submit"))
         .with_columns(admitted=_is_admitted())
@@ -158,6 +158,27 @@ def suppress_in_flight(
     return decided.to_frame().drop("was_pending", "pending_id")
 
 
+def send_locks(
+    sends: DataFrame, keys: Sequence[str] = LOAD, order: Sequence[str] = EVENT_ORDER
+) -> DataFrame:
+    """Give one row per admitted submit, with the time until it settled; null if it never did."""
+    is_submit = is_kind("submit")
+    settles = (~is_submit).cast("int")
+    locks = (
+        Timeline.of_log(sends, keys, order)
+        .scan(settles_so_far=running_total(settles))
+        .to_frame()
+        .groupBy(*keys, (F.col("settles_so_far") - settles).alias("lock_no"))
+        .agg(
+            F.min_by("event_id", F.when(is_submit, F.struct(*order))).alias("event_id"),
+            F.min("ts").alias("locked_at"),
+            seconds_between(F.min("ts"), F.max(F.when(~is_submit, F.col("ts")))).alias("seconds"),
+            (F.count_if(is_submit) - 1).alias("suppressed_submits"),
+        )
+    )
+    return locks.where(F.col("event_id").isNotNull()).drop("lock_no")
+
+
 def visibility_spells(
     reports: DataFrame,
     keys: Sequence[str] = (*LOAD, "item"),
@@ -169,7 +190,7 @@ def visibility_spells(
     has no length.
     """
     spells = (
-        Timeline.of(reports, keys, order)
+        Timeline.of_log(reports, keys, order)
         .scan(was_visible=previous("visible"))
         .where(F.col("visible") != F.col("was_visible").eqNullSafe(True))
         .scan(spell_no=running_total(F.col("visible").cast("int")), hidden_at=following("ts"))
@@ -183,8 +204,8 @@ def interaction_totals(events: DataFrame) -> DataFrame:
     """Total each load's scrolling, dragging and submitting in one shared pass over a raw log."""
     relevant = events.where(is_scroll_sample() | is_kind(*POINTER_KINDS, *SEND_KINDS))
     y = F.when(is_kind("scroll"), F.col("y")).alias("y")
-    rows = relevant.select("event_id", "load_id", "ts", "kind", y).distinct()
-    scanned = Timeline.of(rows, LOAD, EVENT_ORDER).scan(
+    rows = relevant.select("event_id", "load_id", "ts", "kind", y)
+    scanned = Timeline.of_log(rows, LOAD, EVENT_ORDER).scan(
         previous_y=previous("y"), marker=_last_marker(), was_pending=_was_pending()
     )
     return (

@@ -4,6 +4,7 @@ Each way of agreeing is spelled out as keys, and contacts that share a key belon
 
 * the same address, unless names with different initials use it, as with a placeholder;
 * the same address and the same phone number;
+* the same first name and the same distinctive mailbox, at whatever provider;
 * the same address or phone number, and first names at most one typo apart;
 * the same full name, and addresses or phone numbers at most one typo apart.
 
@@ -13,11 +14,19 @@ The work is linear in the number of contacts, however many of them share a detai
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtide.functions.contacts import address_letters, name_words, phone_key, typo_variants
+from formtide.functions.contacts import (
+    address_letters,
+    distinctive_handle,
+    name_words,
+    phone_key,
+    typo_variants,
+)
 from formtide.operators.graphs import cluster_by_shared_keys
 from formtide.operators.skew import salted_join
 from formtide.workspace import materialize
 
+# Pairs of details that must both agree exactly.
+_BOTH_EXACT = (("address", "number"), ("handle", "first_name"))
 # Each detail that must agree exactly, with the one that may then hold a typo.
 _EXACT_AND_FUZZY = (
     ("address", "first_name"),
@@ -37,12 +46,15 @@ def match_people(records: DataFrame, label: Column) -> DataFrame:
         "first_name": F.get(words, 0),
         "full_name": F.when(F.size(words) > 1, F.array_join(F.sort_array(words), " ")),
         "address": address_letters(F.col("email")),
+        "handle": distinctive_handle(F.col("email")),
         "number": phone_key(F.col("phone")),
     }
     # Records with equal details are one contact, unless there is only a name to go by.
     is_reachable = F.coalesce("address", "number").isNotNull()
     node = _digest(F.when(is_reachable, F.to_json(F.struct(*details))).otherwise(F.col("_label")))
-    described = materialize(records.withColumns({"_label": label, **details}).withColumn("node", node))
+    described = materialize(
+        records.withColumns({"_label": label, **details}).withColumn("node", node)
+    )
     contacts = described.groupBy("node", *details).agg(
         F.min("_label").alias("_label"), F.count("*").alias("records")
     )
@@ -62,13 +74,20 @@ def match_people(records: DataFrame, label: Column) -> DataFrame:
 
 
 def _match_keys(contacts: DataFrame) -> DataFrame:
-    def with_variants(exact: str, fuzzy: str) -> Column:
-        stem = F.concat(F.lit(f"{exact}="), exact, F.lit(f"/{fuzzy}~"))
-        return F.transform(typo_variants(F.col(fuzzy)), lambda variant: F.concat(stem, variant))
+    def agreement(exact: str, other: str, spellings: Column) -> Column:
+        stem = F.concat(F.lit(f"{exact}="), exact, F.lit(f"/{other}="))
+        return F.struct(stem.alias("stem"), spellings.alias("spellings"))
 
-    both = F.array(F.concat("address", F.lit("/"), "number"))
-    keys = F.concat(both, *(with_variants(exact, fuzzy) for exact, fuzzy in _EXACT_AND_FUZZY))
-    two_details = contacts.select("node", F.explode(keys).alias("key"))
+    agreements = F.array(
+        *(agreement(exact, other, F.array(other)) for exact, other in _BOTH_EXACT),
+        *(agreement(exact, near, typo_variants(F.col(near))) for exact, near in _EXACT_AND_FUZZY),
+    )
+    two_details = (
+        contacts.select("node", F.inline(agreements))
+        .where(F.col("stem").isNotNull())
+        .select("node", "stem", F.explode("spellings").alias("spelling"))
+        .select("node", F.concat("stem", "spelling").alias("key"))
+    )
 
     initial = F.substring("first_name", 1, 1)
     addressed = contacts.where(F.col("address").isNotNull())

@@ -35,11 +35,11 @@ def preference_asof(loads: DataFrame, changes: DataFrame, key: str = "user_id")
     choices = changes.where(F.col(key).isNotNull()).select(
         key, "ts", F.col("event_id").alias("change_id"), "lang"
     )
-    merged = loads.unionByName(choices, allowMissingColumns=True).distinct()
+    merged = loads.unionByName(choices, allowMissingColumns=True)
     is_change = F.col("change_id").isNotNull()
     # A load has no change_id and nulls sort first, so it precedes changes of the same instant.
     resolved = (
-        Timeline.of(merged, [key], ["ts", "change_id", "load_id"])
+        Timeline.of_log(merged, [key], ["ts", "change_id", "load_id"])
         .scan(choice=latest(F.when(is_change, F.struct("change_id", "lang"))))
         .where(~is_change)
     )
@@ -51,10 +51,10 @@ def preference_asof(loads: DataFrame, changes: DataFrame, key: str = "user_id")
 def preference_periods(changes: DataFrame, key: str = "user_id") -> DataFrame:
     """Give one row per run of changes to the same language, valid until the next run starts."""
     lang = language_or_default(F.col("lang")).alias("lang")
-    choices = changes.where(F.col(key).isNotNull()).select(key, *EVENT_ORDER, lang).distinct()
+    choices = changes.where(F.col(key).isNotNull()).select(key, *EVENT_ORDER, lang)
     one = F.lit(1)
     periods = (
-        Timeline.of(choices, [key], EVENT_ORDER)
+        Timeline.of_log(choices, [key], EVENT_ORDER)
         .scan(previous_lang=previous("lang"), place=running_total(one), total=grand_total(one))
         .where(~F.col("lang").eqNullSafe(F.col("previous_lang")))
         .scan(period_no=running_total(one), successor=following(F.struct("ts", "place")))

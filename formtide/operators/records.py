@@ -51,7 +51,9 @@ def screen_posts(posts: DataFrame, form: Form = QUOTE_FORM) -> DataFrame:
     # Filters are not pushed through a generator, so a later one can't repeat the parsing.
     parsed = posts.select("*", F.inline(F.array(reading)))
     texts, values = F.col("_texts"), F.col("_values")
-    mistyped = (~texts[name].eqNullSafe(string_or_null(texts[name], values[name])) for name in names)
+    mistyped = (
+        ~texts[name].eqNullSafe(string_or_null(texts[name], values[name])) for name in names
+    )
     defect = (
         F.when(~F.col("_parsed"), "malformed")
         .when(~is_json_object(body), "not_object")

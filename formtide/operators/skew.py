@@ -21,6 +21,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 # The bound on the sample, and so on everything that is collected or broadcast because of it.
 MAX_MARKS = 100_000
+
+IS_HOT = "_is_hot"
 SLICE = "_slice"
 
 _MARKS_OF_A_HOT_KEY = 8
@@ -28,20 +30,23 @@ _MARKS_OF_A_HOT_KEY = 8
 
 @dataclass(frozen=True)
 class Skew:
-    """The hot keys of a table, each with its sorted marks; ``marks`` is None if there are none."""
+    """The hot keys of a table, each with its sorted marks; ``marks`` is None if there are none.
+
+    ``has_hot_copies`` says that a single row is repeated often enough to be hot on its own.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     marks: DataFrame | None = None
     most_marks: int = 0
+    has_hot_copies: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Look for hot keys in one pass. The ``order`` columns tell a key's rows apart."""
         keys, order = tuple(keys), tuple(order)
         sample = _bounded_sample(rows.select(*keys, *order))
-        counts = sample.group_by(list(keys)).aggregate([([], "count_all")])["count_all"]
-        most_marks = max(counts.to_pylist(), default=0)
+        most_marks = _largest_group(sample, keys)
         if most_marks < _MARKS_OF_A_HOT_KEY:
             return cls(keys, order)
         marks = (
@@ -50,16 +55,17 @@ class Skew:
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_marks"))
             .where(F.size("_marks") >= _MARKS_OF_A_HOT_KEY)
         )
-        return cls(keys, order, marks, most_marks)
+        has_hot_copies = _largest_group(sample, keys + order) >= _MARKS_OF_A_HOT_KEY
+        return cls(keys, order, marks, most_marks, has_hot_copies)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``: 0 for ordinary keys, and rising from 1 along the order of a hot key."""
+        """Add ``IS_HOT``, and ``SLICE``: how many of its key's marks a row has reached."""
         rows = attach_bounded(rows, self.marks, self.keys)
-        rows = rows.withColumn(SLICE, F.col("_marks").isNotNull().cast("int"))
+        rows = rows.withColumns({IS_HOT: F.col("_marks").isNotNull(), SLICE: F.lit(0)})
         # A binary search among the marks, unrolled so that it stays in generated code.
         for bit in reversed(range(self.most_marks.bit_length())):
             step = 1 << bit
-            is_past = F.get("_marks", F.col(SLICE) + (step - 2)) <= F.struct(*self.order)
+            is_past = F.get("_marks", F.col(SLICE) + (step - 1)) <= F.struct(*self.order)
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_past, step).otherwise(0))
         return rows.drop("_marks")
 
@@ -92,17 +98,16 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) ->
 
 
 def _bounded_sample(rows: DataFrame) -> pa.Table:
-    """Draw distinct rows evenly, thinning the draw until at most ``MAX_MARKS`` remain.
-
-    Drawing by hash, not at random, lets the optimizer move the filter below joins and
-    de-duplication, so that only the drawn rows are shuffled.
-    """
+    """Draw rows evenly, without a shuffle, and thin the draw if it exceeds ``MAX_MARKS``."""
     hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    rate = min(1.0, _MARKS_OF_A_HOT_KEY / hot_key_rows)
-    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
-    with cached(rows.where(draw < rate).distinct()) as drawn:
+    with cached(rows.sample(min(1.0, _MARKS_OF_A_HOT_KEY / hot_key_rows), seed=0)) as drawn:
         sample = drawn.limit(MAX_MARKS).toArrow()
         if sample.num_rows == MAX_MARKS:
-            thinned = drawn.where(draw < rate * 0.9 * MAX_MARKS / drawn.count())
+            thinned = drawn.sample(0.9 * MAX_MARKS / drawn.count(), seed=1)
             sample = thinned.limit(MAX_MARKS).toArrow()
     return sample
+
+
+def _largest_group(sample: pa.Table, columns: Sequence[str]) -> int:
+    counts = sample.group_by(list(columns)).aggregate([([], "count_all")])["count_all"]
+    return max(counts.to_pylist(), default=0)

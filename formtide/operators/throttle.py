@@ -18,7 +18,7 @@ from formtide.sources.tables import REQUEST_ORDER
 
 
 def throttle(requests: DataFrame, key: str, wait: timedelta) -> DataFrame:
-    """Say of each distinct request whether it is ``admitted`` or ``blocked_by`` an earlier one.
+    """Give each request once, saying whether it is ``admitted`` or ``blocked_by`` an earlier one.
 
     A request is admitted if its key had no admitted request less than ``wait`` before it. Requests
     with a null key are all admitted.
@@ -26,7 +26,7 @@ def throttle(requests: DataFrame, key: str, wait: timedelta) -> DataFrame:
     limited = requests.where(F.col(key).isNotNull())
     chains = follow_chains(_successors(limited, key, wait))
     on_chain = chains.select(F.col("node").alias("request_id"), F.lit(True).alias("on_chain"))
-    decided = requests.join(on_chain, "request_id", "left").withColumn(
+    decided = requests.distinct().join(on_chain, "request_id", "left").withColumn(
         "admitted", F.col(key).isNull() | F.col("on_chain").isNotNull()
     )
     admitted = F.col("admitted")
@@ -49,7 +49,7 @@ def _successors(requests: DataFrame, key: str, wait: timedelta) -> DataFrame:
         key, node, is_end, (-time).alias("time_back"), F.bitwise_not(node).alias("id_back")
     )
     scanned = (
-        Timeline.of(moments, [key], ["time_back", "is_end", "id_back"])
+        Timeline.of_log(moments, [key], ["time_back", "is_end", "id_back"])
         .scan(earliest_waiting=latest(F.when(is_end, node)))
         .with_columns(starts=~is_end & (F.col("earliest_waiting") == node))
         .scan(successor=latest(F.when(~is_end, F.struct(node, "starts"))))

@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from formtide.operators.skew import SLICE, Skew, attach_bounded
+from formtide.operators.skew import IS_HOT, SLICE, Skew, attach_bounded
 
 _ONLY_KEY = "_only_key"
 
@@ -80,15 +80,30 @@ class Timeline:
         This runs a sampling pass. If ``rows`` are costly to compute, ``measured_on`` can name
         cheaper ones whose keys and order are distributed alike.
         """
-        measured_on = rows if measured_on is None else measured_on
-        if not keys:
-            # Not a literal, which the optimizer would fold away, leaving joins without a key.
-            always_zero = F.hash(*order).bitwiseAND(0)
-            rows = rows.withColumn(_ONLY_KEY, always_zero)
-            measured_on = measured_on.withColumn(_ONLY_KEY, always_zero)
-            keys = [_ONLY_KEY]
-        skew = Skew.measure(measured_on, keys, order)
-        return cls(rows if skew.marks is None else skew.sliced(rows), skew)
+        return cls._arranged(
+            rows, _measure(rows if measured_on is None else measured_on, keys, order)
+        )
+
+    @classmethod
+    def of_log(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        measured_on: DataFrame | None = None,
+    ) -> Self:
+        """Like ``of``, for rows that may come again as exact copies; each counts once.
+
+        Sorting puts copies side by side, so dropping them takes no shuffle of its own. Only if
+        the copies of one row would swamp a task are they first collapsed on the map side.
+        """
+        skew = _measure(rows if measured_on is None else measured_on, keys, order)
+        if skew.has_hot_copies:
+            return cls._arranged(rows.distinct(), skew)
+        timeline, position = cls._arranged(rows, skew), F.struct(*order)
+        is_copy = F.lag(position).over(timeline._window()).eqNullSafe(position)
+        marked = timeline.rows.withColumn("_is_copy", is_copy)
+        return cls(marked.where(~F.col("_is_copy")).drop("_is_copy"), skew)
 
     @classmethod
     def of_bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -97,13 +112,11 @@ class Timeline:
 
     def scan(self, **columns: Running) -> Self:
         """Add the named running columns."""
-        keys, order = self.skew.keys, self.skew.order
-        is_sliced = self.skew.marks is not None
-        window = Window.partitionBy(*keys, *([SLICE] if is_sliced else [])).orderBy(*order)
+        window = self._window()
         own = {name: run.within_slice(run.value, window) for name, run in columns.items()}
         rows = self.rows.withColumns(own)
-        if is_sliced:
-            rows = attach_bounded(rows, self._inherited(columns), [*keys, SLICE])
+        if self.skew.marks is not None:
+            rows = attach_bounded(rows, self._inherited(columns), [*self.skew.keys, SLICE])
             combined = {
                 name: run.combine(F.col(name), F.col("_inherited")[name])
                 for name, run in columns.items()
@@ -121,7 +134,18 @@ class Timeline:
 
     def to_frame(self) -> DataFrame:
         """Return the rows with everything that was added to them."""
-        return self.rows.drop(SLICE, _ONLY_KEY)
+        return self.rows.drop(IS_HOT, SLICE, _ONLY_KEY)
+
+    @classmethod
+    def _arranged(cls, rows: DataFrame, skew: Skew) -> Self:
+        if skew.keys == (_ONLY_KEY,):
+            rows = _with_only_key(rows, skew.order)
+        return cls(rows if skew.marks is None else skew.sliced(rows), skew)
+
+    def _window(self) -> WindowSpec:
+        # Partitioning by the flag lets the summaries' filter on it move below earlier windows.
+        slices = [] if self.skew.marks is None else [IS_HOT, SLICE]
+        return Window.partitionBy(*self.skew.keys, *slices).orderBy(*self.skew.order)
 
     def _inherited(self, columns: dict[str, Running]) -> DataFrame:
         """Give each slice of a hot key its starting state: one row per mark, plus one per key."""
@@ -129,12 +153,23 @@ class Timeline:
         summaries = (
             run.summarize_slice(run.value, position).alias(name) for name, run in columns.items()
         )
-        slices = self.rows.where(F.col(SLICE) > 0).groupBy(*keys, SLICE).agg(*summaries)
+        slices = self.rows.where(IS_HOT).groupBy(*keys, IS_HOT, SLICE).agg(*summaries)
         window = Window.partitionBy(*keys).orderBy(SLICE)
         states = (run.across_slices(name, window).alias(name) for name, run in columns.items())
         return slices.select(*keys, SLICE, F.struct(*states).alias("_inherited"))
 
 
+def _measure(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Skew:
+    if keys:
+        return Skew.measure(rows, keys, order)
+    return Skew.measure(_with_only_key(rows, order), [_ONLY_KEY], order)
+
+
+def _with_only_key(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give all rows the key 0. A literal would be folded away, leaving joins without a key."""
+    return rows.withColumn(_ONLY_KEY, F.hash(*order).bitwiseAND(0))
+
+
 def _last_until(end: int) -> _WindowFunction:
     def last(value: _Value, window: WindowSpec) -> Column:
         frame = window.rowsBetween(Window.unboundedPreceding, end)

@@ -43,7 +43,7 @@ def screen_requests(raw: DataFrame, form: Form = QUOTE_FORM) -> DataFrame:
     """
     names = [rule.name for rule in form]
     gated = gate_requests(sanitize_fields(raw.withColumn("_raw", F.struct(*names)), form), form)
-    encoded = gated.withColumn("payload", F.when(gated.accepted, encode_payload(F.struct(*names))))
+    encoded = gated.withColumn("payload", encode_payload(F.when(gated.accepted, F.struct(*names))))
     return encoded.withColumns({name: F.col("_raw")[name] for name in names}).drop("_raw")
 
 

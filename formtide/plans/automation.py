@@ -86,7 +86,7 @@ def _rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
         log.select("load_id", F.lit(activity).alias("activity"), "ts", "event_id")
         for activity, log in zip(ACTIVITIES, logs)
     )
-    events = reduce(DataFrame.unionByName, tagged).distinct()
+    events = reduce(DataFrame.unionByName, tagged)
     gap = seconds_between("previous_ts", "ts")
     rhythm = F.struct(
         F.count("*").alias("events"),
@@ -98,7 +98,7 @@ def _rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("activity") == name, F.col("rhythm"))).alias(name) for name in ACTIVITIES
     )
     return (
-        Timeline.of(events, ["load_id", "activity"], ["ts", "event_id"])
+        Timeline.of_log(events, ["load_id", "activity"], ["ts", "event_id"])
         .scan(previous_ts=previous("ts"))
         .to_frame()
         .groupBy("load_id", "activity")

@@ -13,6 +13,7 @@ from formtide.plans.inputs import (
     accepted_requests,
     gated_requests,
     outcomes,
+    response_outcome,
     shown_language,
     translation_catalog,
 )
@@ -100,10 +101,12 @@ def delivery_outages(spark: SparkSession, data_dir: str, min_failures: int = 3)
 
     All responses form one sequence, which is cut into slices once it outgrows a task.
     """
-    failed = F.col("outcome") == CONNECTION_ERROR
-    successor = F.col("successor")
+    responses = DELIVERY_RESPONSES.read(spark, data_dir).select(
+        *REQUEST_ORDER, (response_outcome() == CONNECTION_ERROR).alias("failed")
+    )
+    failed, successor = F.col("failed"), F.col("successor")
     failures = (
-        Timeline.of(outcomes(spark, data_dir, "ts"), [], REQUEST_ORDER)
+        Timeline.of_log(responses, [], REQUEST_ORDER)
         .scan(
             run=running_total((~failed).cast("int")),
             successor=following(F.struct("ts", failed.alias("failed"))),
@@ -131,8 +134,9 @@ def manual_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = answered.fillna({"outcome": "unanswered"})
     is_retry = (F.col("before.outcome") != SUCCESS) & (F.col("before.email") == F.col("email"))
     attempt = F.struct(*REQUEST_ORDER, "outcome")
+    log = QUOTE_REQUESTS.read(spark, data_dir)
     chains = (
-        Timeline.of(attempts, ["load_id"], REQUEST_ORDER, measured_on=sent)
+        Timeline.of(attempts, ["load_id"], REQUEST_ORDER, measured_on=log)
         .scan(before=previous(F.struct("email", "outcome")))
         .scan(chain=running_total(F.when(is_retry, 0).otherwise(1)))
         .to_frame()

@@ -31,9 +31,8 @@ def accepted_requests(spark: SparkSession, data_dir: str, *columns: Column | str
 
 def outcomes(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     """One row per answered request: its id, its ``outcome``, and ``columns`` of the response."""
-    outcome = classify_outcome(F.col("http_status"), F.col("body")).alias("outcome")
     responses = DELIVERY_RESPONSES.read(spark, data_dir)
-    return responses.select("request_id", outcome, *columns).distinct()
+    return responses.select("request_id", response_outcome(), *columns).distinct()
 
 
 def distinct_loads(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
@@ -63,6 +62,11 @@ def offered_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_options(FORM_FIELDS.read(spark, data_dir))
 
 
+def response_outcome() -> Column:
+    """The ``outcome`` of a response."""
+    return classify_outcome(F.col("http_status"), F.col("body")).alias("outcome")
+
+
 def shown_language() -> Column:
     """The ``lang`` of a page load or a request."""
     return page_language(F.col("stored_lang"), F.col("has_selector")).alias("lang")

@@ -1,12 +1,13 @@
 """How visitors use the page within one load: scrolling, looking, dragging, typing and sending."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formtide.form import FIELDS
 from formtide.functions.times import utc_day
-from formtide.operators.aggregates import cumulate, percentile
+from formtide.operators.aggregates import cumulate, last_per_key, percentile
 from formtide.operators.field_errors import (
+    FIELD_OF_LOAD,
     error_spells,
     field_edits,
     field_error_state,
@@ -22,6 +23,7 @@ from formtide.operators.interactions import (
     pointer_events,
     scroll_samples,
     send_events,
+    send_locks,
     suppress_in_flight,
     visibility_reports,
     visibility_spells,
@@ -29,7 +31,7 @@ from formtide.operators.interactions import (
 from formtide.operators.timeline import Timeline
 from formtide.plans.inputs import device_or_unknown, distinct_loads, gated_requests
 from formtide.sources.stores import VersionedTable
-from formtide.sources.tables import FIELD_EVENTS, QUOTE_REQUESTS, UI_EVENTS
+from formtide.sources.tables import EVENT_ORDER, FIELD_EVENTS, QUOTE_REQUESTS, UI_EVENTS
 from formtide.workspace import materialize, new_folder
 
 SCROLL_DEPTHS_PX = range(0, 10_001, 500)
@@ -56,31 +58,36 @@ def first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scroll_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every scroll sample for depth and direction, as the page does to style its header."""
-    return movement_flags(scroll_samples(UI_EVENTS.read(spark, data_dir)).distinct()).drop("ts")
+    return movement_flags(scroll_samples(UI_EVENTS.read(spark, data_dir))).drop("ts")
 
 
 def drag_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut pointer events into drag episodes and give the slider position each move asks for."""
-    moves = anchored_episodes(pointer_events(UI_EVENTS.read(spark, data_dir)).distinct())
+    moves = anchored_episodes(pointer_events(UI_EVENTS.read(spark, data_dir)))
     return moves.select("event_id", "load_id", "episode", "target")
 
 
 def drag_episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each slider drag: how long it lasted, where it left the slider and how it ended."""
-    return episode_summaries(pointer_events(UI_EVENTS.read(spark, data_dir)).distinct())
+    return episode_summaries(pointer_events(UI_EVENTS.read(spark, data_dir)))
 
 
 def submit_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark which presses of the send button go through, and which a pending send suppresses."""
-    submits = suppress_in_flight(send_events(UI_EVENTS.read(spark, data_dir)).distinct())
+    submits = suppress_in_flight(send_events(UI_EVENTS.read(spark, data_dir)))
     return submits.select("event_id", "load_id", "admitted", "blocked_by")
 
 
+def send_lock_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each time that the send button was locked: how long, and the presses it ignored."""
+    return send_locks(send_events(UI_EVENTS.read(spark, data_dir)))
+
+
 def item_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often and for how long each page item stays in view, with the exact median."""
     spells, micros = F.col("spells"), F.col("micros")
     by_length = (
-        visibility_spells(visibility_reports(UI_EVENTS.read(spark, data_dir)).distinct())
+        visibility_spells(visibility_reports(UI_EVENTS.read(spark, data_dir)))
         .groupBy("item", "micros")
         .agg(F.count("*").alias("spells"), F.count_if(F.col("spell_no") == 1).alias("loads"))
     )
@@ -120,13 +127,13 @@ def scroll_depth_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_validation_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay live validation over typing and blur events, giving the field's state after each."""
-    states = field_error_state(field_edits(FIELD_EVENTS.read(spark, data_dir)).distinct())
+    states = field_error_state(field_edits(FIELD_EVENTS.read(spark, data_dir)))
     return states.select("event_id", "load_id", "field_name", "checked", "error_code", "in_error")
 
 
 def field_error_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which field errors visitors fix, how, and how long it takes them."""
-    spells = error_spells(field_edits(FIELD_EVENTS.read(spark, data_dir)).distinct())
+    spells = error_spells(field_edits(FIELD_EVENTS.read(spark, data_dir)))
     return spells.groupBy("field_name", "error_code").agg(
         F.count("*").alias("spells"),
         F.count("fixed_by").alias("fixed_spells"),
@@ -135,6 +142,25 @@ def field_error_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hidden_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fields that were left in error with no message on screen to say why.
+
+    The page shows one message at a time: checking any field removes that of the one before. So of
+    the fields in error at the end of a load, only the one that was checked last has its message.
+    """
+    states = field_error_state(field_edits(FIELD_EVENTS.read(spark, data_dir)))
+    checks = states.where("checked").select(*FIELD_OF_LOAD, *EVENT_ORDER, "error_code")
+    position = F.struct(*EVENT_ORDER)
+    return (
+        last_per_key(checks, FIELD_OF_LOAD, EVENT_ORDER)
+        .withColumn("is_hidden", position < F.max(position).over(Window.partitionBy("load_id")))
+        .where(F.col("error_code").isNotNull())
+        .groupBy("field_name", "error_code")
+        .agg(F.count("*").alias("loads"), F.count_if("is_hidden").alias("hidden"))
+        .withColumn("hidden_share", F.col("hidden") / F.col("loads"))
+    )
+
+
 def form_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find at which field, and with which errors showing, visitors give up on the form."""
     errors = (

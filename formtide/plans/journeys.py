@@ -14,11 +14,10 @@ from formtide.operators.attribution import removal_effects, touch_credits
 from formtide.operators.interactions import is_kind, is_sighting
 from formtide.operators.services import card_services
 from formtide.operators.sessions import sessionize
-from formtide.operators.skew import salted_join
+from formtide.operators.skew import Skew
 from formtide.operators.timeline import Timeline, previous
 from formtide.operators.validation import accepted_records
 from formtide.plans.inputs import (
-    accepted_requests,
     device_or_unknown,
     distinct_loads,
     gated_requests,
@@ -48,16 +47,17 @@ def quote_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         is_sighting() & F.col("item").startswith(CARD_PREFIX)
     )
     saw = cards.groupBy("load_id").agg(F.min("ts").alias("saw_at"))
-    edits = FIELD_EVENTS.read(spark, data_dir).select("load_id", "ts").distinct()
+    edits = FIELD_EVENTS.read(spark, data_dir).select("load_id", "ts")
     touched = (
-        salted_join(edits, saw, "load_id", identity="ts")
+        Skew.measure(edits, ["load_id"], ["ts"])
+        .join(edits.distinct(), saw)
         .where(F.col("ts") >= F.col("saw_at"))
         .groupBy("load_id")
         .agg(F.min("ts").alias("touched_at"))
     )
-    requests = gated_requests(spark, data_dir, "load_id", "ts", "accepted")
     attempted = (
-        salted_join(requests, touched, "load_id", identity="request_id")
+        Skew.measure(QUOTE_REQUESTS.read(spark, data_dir), ["load_id"], ["request_id"])
+        .join(gated_requests(spark, data_dir, "load_id", "ts", "accepted"), touched)
         .where(F.col("ts") >= F.col("touched_at"))
         .join(outcomes(spark, data_dir), "request_id", "left")
         .groupBy("load_id")
@@ -135,9 +135,8 @@ def navigation_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         UI_EVENTS.read(spark, data_dir)
         .where(is_kind("nav") & F.col("item").isNotNull())
         .select("load_id", *EVENT_ORDER, "item")
-        .distinct()
     )
-    scanned = Timeline.of(clicks, ["load_id"], EVENT_ORDER).scan(origin=previous("item"))
+    scanned = Timeline.of_log(clicks, ["load_id"], EVENT_ORDER).scan(origin=previous("item"))
     arrivals = scanned.to_frame().select(
         "load_id",
         F.coalesce("origin", F.lit("(start)")).alias("from_step"),
@@ -197,15 +196,16 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referrer_attribution(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
     """Credit accepted requests to referring sites by first, last and equal touch."""
-    requests = accepted_requests(spark, data_dir, "user_id", "ts")
+    requests = accepted_records(QUOTE_REQUESTS.read(spark, data_dir))
     return touch_credits(_referred_loads(spark, data_dir), requests, timedelta(days=lookback_days))
 
 
 def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what share of conversions depends on each referring site, from a Markov chain."""
-    return removal_effects(with_conversion(_referred_loads(spark, data_dir), data_dir))
+    requests = accepted_records(QUOTE_REQUESTS.read(spark, data_dir))
+    return removal_effects(_referred_loads(spark, data_dir), requests)
 
 
 def _referred_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     channel = referrer_channel(F.col("referrer")).alias("channel")
-    return distinct_loads(spark, data_dir, "user_id", "ts", channel)
+    return PAGE_LOADS.read(spark, data_dir).select("load_id", "user_id", "ts", channel)

@@ -84,10 +84,13 @@ def duplicate_requests(spark: SparkSession, data_dir: str, within_hours: int = 2
     ``within_hours``. The content is shuffled as its SHA-256 digest.
     """
     content = F.unhex(F.sha2(F.concat_ws("\n", F.lower("email"), "service", "message"), 256))
-    requests = accepted_requests(spark, data_dir, "ts", content.alias("content"))
+    gated = gate_requests(sanitize_fields(QUOTE_REQUESTS.read(spark, data_dir)))
+    requests = gated.withColumn("content", content)
     repeats = micros_between("previous_ts", "ts") <= micros(timedelta(hours=within_hours))
     runs = (
-        Timeline.of(requests, ["content"], REQUEST_ORDER)
+        Timeline.of_log(
+            requests.where("accepted"), ["content"], REQUEST_ORDER, measured_on=requests
+        )
         .scan(previous_ts=previous("ts"), place=running_total(F.lit(1)))
         .scan(original=latest(F.when(~repeats.eqNullSafe(True), F.struct("request_id", "place"))))
     )
@@ -102,7 +105,7 @@ def duplicate_requests(spark: SparkSession, data_dir: str, within_hours: int = 2
 
 def request_throttle(spark: SparkSession, data_dir: str, wait_seconds: int = 60) -> DataFrame:
     """Limit each user to one request a minute, marking the floods that the page lets through."""
-    requests = QUOTE_REQUESTS.read(spark, data_dir).select("request_id", "user_id", "ts").distinct()
+    requests = QUOTE_REQUESTS.read(spark, data_dir).select("request_id", "user_id", "ts")
     return throttle(requests, "user_id", timedelta(seconds=wait_seconds)).drop("ts")
 
 
@@ -114,7 +117,7 @@ def lead_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     email, phone = F.lower("email").alias("email"), phone_key(F.col("phone")).alias("phone")
     requests = materialize(accepted_requests(spark, data_dir, email, phone))
     nodes = requests.withColumnRenamed("request_id", "node")
-    memberships = nodes.select("node", F.explode(F.array("email", "phone")).alias("key"))
+    memberships = nodes.select("node", F.explode(F.array("email", "phone")).alias("key")).dropna()
     members = nodes.join(cluster_by_shared_keys(memberships), "node", "left").select(
         F.col("node").alias("request_id"), F.coalesce("cluster", "node").alias("cluster_id")
     )

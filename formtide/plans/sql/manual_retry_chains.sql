@@ -1,7 +1,8 @@
 -- Chains of accepted requests that begin with a failed send.
 -- uses: gated_requests, classified_responses
 WITH sends AS (
-  SELECT request_id, load_id, g.ts, lower(email) AS email, coalesce(outcome, 'unanswered') AS outcome
+  SELECT request_id, load_id, g.ts, lower(email) AS email,
+    coalesce(outcome, 'unanswered') AS outcome
   FROM gated_requests g LEFT JOIN classified_responses USING (request_id)
   WHERE accepted
 ), marked AS (

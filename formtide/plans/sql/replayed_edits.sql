@@ -7,7 +7,8 @@ WITH edits AS (
   WHERE kind IN ('input', 'blur') AND field_name IN ('name', 'email', 'phone', 'service', 'message')
 ), coded AS (
   SELECT *,
-    CASE WHEN value = '' THEN CASE WHEN field_name IN ('name', 'email', 'service') THEN 'required' END
+    CASE WHEN value = ''
+        THEN CASE WHEN field_name IN ('name', 'email', 'service') THEN 'required' END
       WHEN field_name = 'email' AND (regexp_matches(value, '[{WS}]')
         OR NOT regexp_full_match(value, '[^@]+@[^@]+\.[^@]+')) THEN 'email'
       WHEN field_name = 'phone' AND NOT regexp_full_match(value, '\+?[0-9(){WS}-]{10,}')

@@ -11,5 +11,6 @@ WITH RECURSIVE numbered AS (
     CASE WHEN ts >= held_since + INTERVAL 60 SECONDS THEN ts ELSE held_since END
   FROM walk JOIN numbered n ON n.user_id = walk.user_id AND n.place = walk.place + 1
 )
-SELECT request_id, user_id, holder = request_id AS admitted, nullif(holder, request_id) AS blocked_by
+SELECT request_id, user_id, holder = request_id AS admitted,
+  nullif(holder, request_id) AS blocked_by
 FROM walk

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formtide.form import FIELDS, QUOTE_FORM
-from formtide.functions.checks import advisory_code, blocking_code
+from formtide.functions.checks import advisory_checks, advisory_code, blocking_checks, blocking_code
 from formtide.functions.languages import resolve_locale
 from formtide.functions.text import or_empty
 from formtide.functions.times import seconds_between, utc_day
@@ -62,6 +62,20 @@ def field_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdict_rows(with_advisory_codes(sanitize_fields(requests)).distinct())
 
 
+def field_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every request a column per single check, true where it passes, to explain a verdict.
+
+    Columns are named by field, layer and code, such as ``phone_blocking_pattern``.
+    """
+    checks = (
+        passes.alias(f"{rule.name}_{layer}_{code}")
+        for rule in QUOTE_FORM
+        for layer, checks_of in [("blocking", blocking_checks), ("advisory", advisory_checks)]
+        for code, passes in checks_of(F.col(rule.name), rule).items()
+    )
+    return gated_requests(spark, data_dir, *checks)
+
+
 def release_rule_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each request against the rules that its own site release declares."""
     requests = sanitize_fields(QUOTE_REQUESTS.read(spark, data_dir))
@@ -184,10 +198,10 @@ def rule_relaxation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow loads whose first request was blocked, to see whether and how they got one through."""
-    requests = gated_requests(spark, data_dir, "load_id", "ts", "accepted", "violations", *FIELDS)
+    requests = gate_requests(sanitize_fields(QUOTE_REQUESTS.read(spark, data_dir)))
     accepted, request = F.col("accepted"), F.struct(*REQUEST_ORDER, "violations", *FIELDS)
     loads = (
-        Timeline.of(requests, ["load_id"], REQUEST_ORDER)
+        Timeline.of_log(requests, ["load_id"], REQUEST_ORDER)
         .scan(earlier_accepted=previous(F.when(accepted, True)))
         .where(F.col("earlier_accepted").isNull())
         .to_frame()

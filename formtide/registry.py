@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         validation.sanitized_requests,
         validation.request_gate,
         validation.field_verdicts,
+        validation.field_check_results,
         validation.release_rule_gate,
         validation.rule_backtest,
         validation.validation_layer_disagreement,
@@ -69,10 +70,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         interactions.drag_positions,
         interactions.drag_episode_summary,
         interactions.submit_admission,
+        interactions.send_lock_durations,
         interactions.item_dwell_time,
         interactions.scroll_depth_reach,
         interactions.field_validation_replay,
         interactions.field_error_spells,
+        interactions.hidden_error_messages,
         interactions.form_abandonment,
         interactions.page_load_summary,
         journeys.quote_funnel,

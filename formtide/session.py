@@ -10,16 +10,29 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """Start a session on this machine. On a cluster, use the session that spark-submit gives."""
     defaults = {
         "spark.driver.memory": "8g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # On small data most time goes to building plans and compiling them, so reuse what can be.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # The default manager starts several processes for each checkpoint file on a local disk.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("formtide")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Say whether the session runs in local mode."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the earlier values back after it."""

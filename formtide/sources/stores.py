@@ -51,19 +51,14 @@ class AppendTable:
         The stored files are the only record of what was written. So running again after a
         failure, even one in the middle of a commit, adds exactly what is missing.
         """
-        new = self._missing(rows.select(*_columns(self.schema)).distinct())
-        if unless_in is not None:
-            new = unless_in._missing(new)
+        new = rows.select(*_columns(self.schema)).dropDuplicates(list(self.key))
+        for table in filter(None, (self, unless_in)):
+            if folders := table._folders_touched_by(rows):
+                stored = table._reader().load(folders).select(*self.key)
+                new = new.join(stored, list(self.key), "left_anti")
         writer = _filed(new, self.partition_by).options(**_FORMAT_OPTIONS[self.file_format])
         writer.format(self.file_format).mode("append").save(self.path)
 
-    def _missing(self, rows: DataFrame) -> DataFrame:
-        folders = self._folders_touched_by(rows)
-        if not folders:
-            return rows
-        stored = self._reader().load(folders).select(*self.key)
-        return rows.join(stored, list(self.key), "left_anti")
-
     def _folders_touched_by(self, rows: DataFrame) -> list[str]:
         """Find where copies of ``rows`` could be, without listing the rest of the table."""
         root = matching_paths(self.spark, self.path)

@@ -34,7 +34,7 @@ ADMISSIONS_SCHEMA = "event_id bigint, load_id bigint, admitted boolean, blocked_
 
 
 def scroll_flags_job(events: Inbox, out_dir: str) -> StreamJob:
-    """Flag scroll depth and direction, remembering each load's last sample however long it idles."""
+    """Flag scroll depth and direction, remembering each load's last sample across any pause."""
     samples = scroll_samples(events.on_time_rows())
     return in_event_order(samples, movement_flags, lambda new, _: new, SCROLL_FLAGS_SCHEMA, out_dir)
 
@@ -68,17 +68,22 @@ def in_event_order(
     memory = VersionedTable(spark, f"{out_dir}/memory", events.schema.toDDL(), key=LOAD)
 
     def process(released: DataFrame, batch_id: int) -> None:
-        with cached(released.drop("count")) as new:
+        with cached(released.select("event.*")) as new:
+            if new.count() == 0:
+                return
             active = new.select(*LOAD).distinct()
             remembered = memory.read(before=batch_id).join(active, list(LOAD), "left_semi")
-            led = new.withColumn("is_new", F.lit(True)).unionByName(
-                remembered.withColumn("is_new", F.lit(False))
+            led = remembered.withColumn("is_new", F.lit(False)).unionByName(
+                new.withColumn("is_new", F.lit(True))
             )
             results = operator(led).where("is_new")
             output.upsert(results, batch_id)
             memory.upsert(last_per_key(memorable(new, results), LOAD, EVENT_ORDER), batch_id)
 
-    held_back = events.groupBy(*events.columns).count()
+    # Packing the events hides the state store's partitioning from the batch. With it in view, Spark
+    # misses the cache where a plan uses the batch twice, and runs the stateful step again.
+    packed = F.struct(*events.columns).alias("event")
+    held_back = events.groupBy(*events.columns).count().select(packed)
     return StreamJob(spark, held_back.writeStream.foreachBatch(process), out_dir, output.read)
 
 

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from formtide.session import temporary_settings
+from formtide.session import is_single_machine, temporary_settings
 from formtide.sources.arrivals import arrival_ranges
 from formtide.sources.stores import VersionedTable
 from formtide.sources.tables import Table
@@ -17,9 +17,15 @@ from formtide.workspace import new_folder
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 REPLAY_BATCHES = 3
 
-_STREAM_SETTINGS = {
-    # Merge a user's events into sessions before the shuffle, so that a kiosk sends few rows.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+# Merge a user's events into sessions before the shuffle, so that a kiosk sends few rows.
+_EARLY_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# Keep state on the executors' disks, where it can outgrow their memory, and checkpoint its changes.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -33,9 +39,14 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. The arguments are those of ``DataStreamWriter.trigger``."""
+        """Start or resume the job. The arguments are those of ``DataStreamWriter.trigger``.
+
+        On a cluster, state is kept in RocksDB unless the session names another provider.
+        """
+        wanted = _EARLY_MERGE if is_single_machine(self.spark) else _EARLY_MERGE | DISK_STATE
+        settings = {name: self.spark.conf.get(name, value) for name, value in wanted.items()}
         writer = self.writer.option("checkpointLocation", f"{self.out_dir}/checkpoint")
-        with temporary_settings(self.spark, _STREAM_SETTINGS):
+        with temporary_settings(self.spark, settings):
             return writer.trigger(**trigger or {"processingTime": "0 seconds"}).start()
 
     def drain(self) -> None:

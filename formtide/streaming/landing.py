@@ -55,7 +55,9 @@ def event_archive_job(events: Inbox, out_dir: str) -> StreamJob:
     spark, key, by_day = events.spark, UI_EVENTS.identity, ("event_day",)
     schema = f"{UI_EVENTS.schema}, event_day date"
     archive = AppendTable(spark, f"{out_dir}/archive", schema, key, by_day)
-    quarantine = AppendTable(spark, f"{out_dir}/quarantine", f"{schema}, reason string", key, by_day)
+    quarantine = AppendTable(
+        spark, f"{out_dir}/quarantine", f"{schema}, reason string", key, by_day
+    )
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):

@@ -6,5 +6,7 @@ WITH marked AS (
 )
 SELECT user_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS interactions,
   count(*) FILTER (kind = 'submit') AS submits
-FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM marked)
+FROM (
+  SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM marked
+)
 GROUP BY user_id, visit
