@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     """A session far from UTC, so that any reliance on the session's time zone shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # The tests run thousands of tiny stages, which the quick compiler alone serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "4",
     }

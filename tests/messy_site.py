@@ -23,7 +23,9 @@ VALID_VALUES = {
 }
 INVALID_VALUES = {
     "name": ["", None, "A", "A\n", "n" * 101, "😀" * 51],
-    "email": ["", None, "ñ@example.com", "a@example..com", "a@@b.c", "a\xa0b@c.de", "a@-b.c", "a@.c"],
+    "email": [
+        "", None, "ñ@example.com", "a@example..com", "a@@b.c", "a\xa0b@c.de", "a@-b.c", "a@.c"
+    ],
     "phone": ["(202) 555-0100", "call me", "２０２５５５０１００"],
     "service": ["", None, "jardin", "Pisos", " nieve", "pisos\n"],
     "message": ["m" * 501, "😀" * 251],
@@ -41,17 +43,14 @@ REPLIES = [
     *['{"result":"success"} x', '{"result":"success"}]', '{"result":"success"}}', "1,2"],
 ]
 LANGUAGES = ["es", "es", "en", "en", None, "", "pt", "fr", "EN"]
-REFERRERS = [None, "", "https://a.example/x", "HTTP://A.Example:80", "http://b.example?q#f"] + [
-    "https:///path",
-    "ftp://a.example",
-    "https://c.example",
-    " https://c.example",
+REFERRERS = [
+    *["https://a.example/x", "HTTP://A.Example:80", "http://b.example?q#f", "https://c.example"],
+    *[None, "", "https:///path", "ftp://a.example", " https://c.example"],
 ]
-UI_KINDS = ["scroll", "intersect", "move"] * 4 + ["down", "submit", "nav"] * 2 + [
-    "up",
-    "leave",
-    "settle",
-    "resize",
+UI_KINDS = [
+    *["scroll", "intersect", "move"] * 4,
+    *["down", "submit", "nav"] * 2,
+    *["up", "leave", "settle", "resize"],
 ]
 DAY = 86_400
 
@@ -170,19 +169,22 @@ def messy_site(seed):
 
 
 def _bundles():
+    spanish = """{"title": "Hola", "contact": {"title": "Contacto"}, "heroButton": "Pide",
+        "formPlaceholders": {"selectService": "Elige", "submit": "Manda"},
+        "serviceOptions": {"oficinas": "O", "count": 6, "pisos": "P", "more": {"x": "X"}},
+        "formMessages": {"sending": "...", "success": "Bien", "blocked": "No"}}"""
+    incomplete = """{"title": "Hola", "heroButton": "\\u00a0 ", "quoteTitle": "", "list": ["a"],
+        "serviceOptions": {"pisos": "F", "oficinas": "Of", "a.b": "Dotted"},
+        "formMessages": {"error": "Oops", "connectionError": null}}"""
+    colliding = """{"heroButton": 1, "title": "First", "heroButton": "Pide", "title": "Adi\\u00f3s",
+        "contact": {"title": "Inner", "hours": {"week": "8-18"}}, "contact.title": "Outer",
+        "serviceOptions": {"oficinas": "O", "pisos": "P", "x": "1", "y": "2", "z": "3", "w": "4"},
+        "serviceOptions.nieve": "Not an option"}"""
     texts = [
-        (1, "es", """{"title": "Hola", "contact": {"title": "Contacto"}, "heroButton": "Pide",
-            "formPlaceholders": {"selectService": "Elige", "submit": "Manda"},
-            "serviceOptions": {"oficinas": "O", "count": 6, "pisos": "P", "more": {"x": "X"}},
-            "formMessages": {"sending": "...", "success": "Bien", "blocked": "No"}}"""),
-        (1, "en", """{"title": "Hola", "heroButton": "\\u00a0 ", "quoteTitle": "", "list": ["a"],
-            "serviceOptions": {"pisos": "F", "oficinas": "Of", "a.b": "Dotted"},
-            "formMessages": {"error": "Oops", "connectionError": null}}"""),
+        (1, "es", spanish),
+        (1, "en", incomplete),
         (2, "es", '{"title": "Superseded"}'),
-        (2, "es", """{"heroButton": 1, "title": "First", "heroButton": "Pide", "title": "Adi\\u00f3s",
-            "contact": {"title": "Inner", "hours": {"week": "8-18"}}, "contact.title": "Outer",
-            "serviceOptions.nieve": "Not an option",
-            "serviceOptions": {"oficinas": "O", "pisos": "P", "x": "1", "y": "2", "z": "3", "w": "4"}}"""),
+        (2, "es", colliding),
         (2, "en", '{"title": "Cut'),
         (2, "pt", '{"title": "Trailing comma",}'),
         (4, "es", '{"title": "Cuatro", "group": {"gone": "x"}, "group": {"kept": "y"}}'),
@@ -204,7 +206,17 @@ def _form_fields():
         (1, 2, "phone", "tel", False, None, None, r"[0-9\+\-\s]*", None),
         (1, 3, "service", "select", True, None, None, None, choices("", *SERVICES)),
         (1, 4, "message", "textarea", False, None, 500, None, None),
-        (2, 0, "service", "select", False, None, None, None, choices("", "pisos", None, "pisos", "jardin")),
+        (
+            2,
+            0,
+            "service",
+            "select",
+            False,
+            None,
+            None,
+            None,
+            choices("", "pisos", None, "pisos", "jardin"),
+        ),
         (2, 1, "phone", "tel", True, 7, 14, r"[0-9\s()-]+|call me", None),
         (2, 1, "name", "text", False, None, 8, "(unclosed", None),
         (2, 2, "company", "text", True, None, None, None, None),

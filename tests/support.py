@@ -50,6 +50,16 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, rows), table.schema)
 
 
+def evaluate(spark, function, texts):
+    """Apply a column function to each of a list of strings."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return rows.select(function(rows.text)).toArrow().column(0).to_pylist()
+
+
+def crash(*_):
+    raise InterruptedError("stopped by the test")
+
+
 def write_site(folder, **rows_by_table):
     """Write all raw tables into a folder, empty unless rows are given, and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -93,7 +103,9 @@ def _column_types(table):
 
 
 def _sort_key(row):
-    return [(value is not None, round(value, 6) if type(value) is float else value) for value in row]
+    return [
+        (value is not None, round(value, 6) if type(value) is float else value) for value in row
+    ]
 
 
 def _same_value(got, wanted):
