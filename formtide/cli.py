@@ -1,50 +1,90 @@
-"""Run any job from the command line."""
+"""Run a job over stored tables, or follow arriving files with a stream."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from formtide.registry import JOBS
+from formtide.registry import JOBS, STREAMS
 from formtide.session import local_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and save or show its result."""
+    """Carry out the command that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
-    job = JOBS[arguments.pop("job")]
-    cores, result_path = arguments.pop("local"), arguments.pop("result")
-    spark = local_session(cores) if cores else SparkSession.builder.getOrCreate()
-    result = job(spark, **arguments)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(truncate=40)
+    run, cores = arguments.pop("run"), arguments.pop("local")
+    run(local_session(cores) if cores else SparkSession.builder.getOrCreate(), **arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Give every job a subcommand, whose options are the job's own keyword parameters."""
+    """Offer ``follow``, and a command per job whose options are the job's own parameters."""
     parser = argparse.ArgumentParser(prog="formtide", description=__doc__)
-    subcommands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = subcommands.add_parser(
-            name, help=description.splitlines()[0], description=description
-        )
-        command.add_argument("data_dir", help="folder that holds the raw tables")
-        command.add_argument("--result", help="new folder for the result; default: show some rows")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add_command(name: str, description: str, run: Callable) -> argparse.ArgumentParser:
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-        _add_job_options(command, job)
+        command.set_defaults(run=run)
+        return command
+
+    _add_follow_arguments(add_command("follow", inspect.getdoc(_follow), _follow))
+    for name, job in JOBS.items():
+        _add_job_arguments(add_command(name, inspect.getdoc(job), partial(_run_job, job)), job)
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+def _run_job(
+    job: Callable[..., DataFrame], spark: SparkSession, result: str | None, **parameters: object
+) -> None:
+    rows = job(spark, **parameters)
+    if result:
+        rows.write.parquet(result)
+    else:
+        rows.show(truncate=40)
+
+
+def _follow(
+    spark: SparkSession,
+    stream: str,
+    inbox_dir: str,
+    out_dir: str,
+    every: str | None,
+    max_files: int | None,
+) -> None:
+    """Run a stream over the files that arrive in its inboxes, resuming from its checkpoint."""
+    job = STREAMS[stream].build(*STREAMS[stream].inboxes(spark, inbox_dir, max_files), out_dir)
+    if every:
+        job.start(every).awaitTermination()
+    else:
+        job.drain()
+
+
+def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.add_argument("data_dir", help="folder that holds the raw tables")
+    command.add_argument("--result", help="new folder for the result; default: show some rows")
     for name, parameter in inspect.signature(job).parameters.items():
-        flag, default = f"--{name.replace('_', '-')}", parameter.default
+        option = partial(command.add_argument, f"--{name.replace('_', '-')}")
+        default = parameter.default
         if name == "out_dir":
-            command.add_argument(flag, help="folder for the job's stores, models and checkpoints")
+            option(help="folder for the job's stores, models and checkpoints")
+        elif parameter.annotation == datetime | None:
+            option(type=_instant, help="ISO date or time; UTC unless it names an offset")
         elif isinstance(default, int | float | str):
-            command.add_argument(
-                flag, type=type(default), default=default, help=f"default: {default}"
-            )
+            option(type=type(default), default=default, help=f"default: {default}")
+
+
+def _add_follow_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("stream", choices=STREAMS)
+    command.add_argument("inbox_dir", help="folder with a subfolder per log")
+    command.add_argument("out_dir", help="folder for the stream's tables and checkpoint")
+    command.add_argument("--every", help="interval such as '1 minute'; default: catch up and stop")
+    command.add_argument("--max-files", type=int, help="most files to take into one batch")
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -7,7 +7,7 @@ DIRECT_CHANNEL = "(direct)"
 
 _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüñç"
 _UNACCENTED = "aaaaaeeeeiiiiooooouuuunc"
-_SPECIFIC_HANDLE = r"\A(?=.{10})[a-z]{4,}+[0-9]"
+_SPECIFIC_HANDLE = r"(?=.{10})[a-z]{4,}+[0-9].*"
 _SHORTEST_FUZZY_TEXT = 4
 _LONGEST_ADDRESS = 254
 
@@ -20,7 +20,7 @@ def email_domain(email: Column) -> Column:
 def phone_key(phone: Column) -> Column:
     """Return a number's last ten digits; null if it has fewer, or is filler like 000-000-0000."""
     digits = F.substring(F.regexp_replace(phone, "[^0-9]+", ""), -10, 10)
-    return F.when(digits.rlike(r"\A([0-9])(?!\1{9})[0-9]{9}"), digits)
+    return _if_matching(digits, r"([0-9])(?!\1{9})[0-9]{9}")
 
 
 def referrer_channel(referrer: Column) -> Column:
@@ -41,7 +41,7 @@ def address_letters(email: Column) -> Column:
     This reads through stray spaces, a comma for a dot, and a doubled or missing @.
     """
     letters = F.regexp_replace(F.lower(email), r"\+[^@+]*+(?=@)|[^a-z0-9]", "")
-    return F.when(F.length(letters) >= 6, letters)
+    return _if_matching(letters, ".{6,}")
 
 
 def distinctive_handle(email: Column) -> Column:
@@ -53,7 +53,7 @@ def distinctive_handle(email: Column) -> Column:
     mailbox = F.concat(F.substring_index(email, "@", 1), F.lit("@"))
     with_label = F.regexp_extract(email, r"\A[^@]*+@[^.]*+", 0)
     handles = (address_letters(part) for part in (mailbox, with_label))
-    return F.coalesce(*(F.when(handle.rlike(_SPECIFIC_HANDLE), handle) for handle in handles))
+    return F.coalesce(*(_if_matching(handle, _SPECIFIC_HANDLE) for handle in handles))
 
 
 def typo_variants(text: Column) -> Column:
@@ -68,3 +68,8 @@ def typo_variants(text: Column) -> Column:
     )
     is_typeable = length.between(_SHORTEST_FUZZY_TEXT, _LONGEST_ADDRESS)
     return F.when(is_typeable, shortened).otherwise(F.array(text))
+
+
+def _if_matching(text: Column, regex: str) -> Column:
+    """Keep a text that matches in full, else give null, without evaluating the text twice."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{regex}\z"), 0), 0)

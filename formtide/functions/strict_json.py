@@ -8,6 +8,11 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType, Var
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Most bodies are a compact object of plain strings and counts, which needs no parser to verify.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = rf"{_PLAIN_STRING}:(?:{_PLAIN_STRING}|[1-9][0-9]{{0,17}}+)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
+
 # The escapes of control characters that hold a letter, which Spark writes in upper case.
 _LETTERED_ESCAPES = ("000b", "000e", "000f", "001a", "001b", "001c", "001d", "001e", "001f")
 
@@ -22,7 +27,8 @@ def is_json(text: Column) -> Column:
         F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}')), "complete boolean", _STRICT
     )
     elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(as_member["complete"] & (elements == 1), F.lit(False))
+    is_one_value = as_member["complete"] & (elements == 1)
+    return F.coalesce(text.rlike(_PLAIN_OBJECT) | is_one_value, F.lit(False))
 
 
 def is_json_null(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formtide.plans.services import daily_demand
 from formtide.workspace import materialize
 
-HALF_LIFE_DAYS = 14
+HALF_LIFE_DAYS = 21
 TREND_DAMPING = 0.95
 
 
@@ -16,7 +16,8 @@ def service_demand_forecast(
     """Forecast each service's latest two weeks from the days before, beside the actual demand.
 
     A service's demand is a level with a damped trend, fitted with most weight on recent days, times
-    a weekday factor that all services share.
+    a weekday factor that all services share. The fit is to square roots, which evens out the noise
+    of counts and keeps a bot's burst from dragging the line up.
     """
     demand = materialize(daily_demand(spark, data_dir))
     last_day = demand.agg(F.max("request_day")).scalar()
@@ -31,7 +32,7 @@ def service_demand_forecast(
     trends = _trends(history.join(factors, "weekday"))
 
     damped_days = TREND_DAMPING * (1 - F.pow(TREND_DAMPING, "ahead")) / (1 - TREND_DAMPING)
-    expected = (F.col("level") + F.col("slope") * damped_days) * F.coalesce("factor", F.lit(1.0))
+    root = F.greatest(F.col("level") + F.col("slope") * damped_days, F.lit(0.0))
     return (
         future.join(trends, "service", "left")
         .join(factors, "weekday", "left")
@@ -39,7 +40,7 @@ def service_demand_forecast(
             "request_day",
             "service",
             F.col("requests").alias("actual"),
-            F.greatest(expected, F.lit(0.0)).alias("forecast"),
+            (root * root * F.coalesce("factor", F.lit(1.0))).alias("forecast"),
         )
     )
 
@@ -56,7 +57,7 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
 
 def _trends(history: DataFrame) -> DataFrame:
     """Fit a weighted line per service, giving its ``level`` on the last day and its ``slope``."""
-    day, demand = F.col("ahead").cast("double"), F.col("requests") / F.col("factor")
+    day, demand = F.col("ahead").cast("double"), F.sqrt(F.col("requests") / F.col("factor"))
     weight = F.col("factor") * F.pow(2.0, day / HALF_LIFE_DAYS)
 
     def mean(value: Column) -> Column:

@@ -86,7 +86,7 @@ def _train_and_score(
 ) -> DataFrame:
     examples = materialize(request_tokens(requests).distinct().join(labels, "request_id", "left"))
     training = examples.where(~held_out & F.col("label").isNotNull())
-    classifier = LogisticRegression(regParam=0.003, standardization=False, maxIter=30, tol=1e-4)
+    classifier = LogisticRegression(regParam=0.003, standardization=False, maxIter=20, tol=1e-4)
     model = fit_on_tokens(training.withColumn("label", F.col("label").cast("int")), classifier, 2)
     save_model(requests.sparkSession, model, model_dir)
     return model.transform(examples.where(held_out)).select("request_id", "label", _score())

@@ -29,7 +29,9 @@ def service_suggestion(spark: SparkSession, data_dir: str, out_dir: str | None =
         words(F.col("message")).alias("tokens"),
         (F.array_position(F.lit(list(SERVICES)), F.col("chosen_service")) - 1).alias("label"),
     )
-    model = fit_on_tokens(training, NaiveBayes(smoothing=0.1), classes=len(SERVICES))
+    # The complement variant ignores how common each service was, which shifts with the season.
+    classifier = NaiveBayes(modelType="complement", smoothing=0.1)
+    model = fit_on_tokens(training, classifier, classes=len(SERVICES))
     save_model(spark, model, f"{out_dir or new_folder(spark, 'suggestion')}/service_model")
     suggested = suggest_services(messages.where(held_out), model)
     return suggested.select("request_id", "chosen_service", "suggested_service")

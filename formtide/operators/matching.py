@@ -3,10 +3,9 @@
 Each way of agreeing is spelled out as keys, and contacts that share a key belong together:
 
 * the same address, unless names with different initials use it, as with a placeholder;
-* the same address and the same phone number;
-* the same first name and the same distinctive mailbox, at whatever provider;
-* the same address or phone number, and first names at most one typo apart;
-* the same full name, and addresses or phone numbers at most one typo apart.
+* the same address, distinctive mailbox or phone number, and first names at most one typo apart;
+* the same full name, and addresses or phone numbers at most one typo apart;
+* the same address, and phone numbers at most one typo apart.
 
 The work is linear in the number of contacts, however many of them share a detail.
 """
@@ -25,14 +24,16 @@ from formtide.operators.graphs import cluster_by_shared_keys
 from formtide.operators.skew import salted_join
 from formtide.workspace import materialize
 
-# Pairs of details that must both agree exactly.
-_BOTH_EXACT = (("address", "number"), ("handle", "first_name"))
+_DETAILS = ("first_name", "full_name", "address", "handle", "number")
+
 # Each detail that must agree exactly, with the one that may then hold a typo.
-_EXACT_AND_FUZZY = (
+_AGREEMENTS = (
     ("address", "first_name"),
+    ("handle", "first_name"),
     ("number", "first_name"),
     ("full_name", "address"),
     ("full_name", "number"),
+    ("address", "number"),
 )
 
 
@@ -41,7 +42,32 @@ def match_people(records: DataFrame, label: Column) -> DataFrame:
 
     ``label`` names a record uniquely, and a person is named by the least label of their records.
     """
-    words = name_words(F.col("name"))
+    described = materialize(_with_details(records.withColumn("_label", label)))
+    contacts = described.groupBy("contact", *_DETAILS).agg(
+        F.min("_label").alias("_label"), F.count("*").alias("records")
+    )
+    # The numbers are arbitrary, and fixed from here on because they are written down.
+    contacts = materialize(contacts.withColumn("node", F.monotonically_increasing_id()))
+    keys = _keys_of_two_details(contacts).unionByName(_keys_of_personal_addresses(contacts))
+    members = materialize(
+        contacts.join(cluster_by_shared_keys(keys), "node", "left").select(
+            "contact", F.coalesce("cluster", "node").alias("cluster"), "_label", "records"
+        )
+    )
+    people = members.groupBy("cluster").agg(
+        F.min("_label").alias("person_id"), F.sum("records").alias("person_records")
+    )
+    named = salted_join(members.select("contact", "cluster"), people, "cluster", identity="contact")
+    matched = salted_join(described, named, "contact", identity="_label")
+    return matched.select(*records.columns, "person_id", "person_records")
+
+
+def _with_details(records: DataFrame) -> DataFrame:
+    """Add the comparable details, and a ``contact`` digest that records with equal details share.
+
+    A name alone is not enough to go by, so a record without address or number shares nothing.
+    """
+    words = F.col("_words")
     details = {
         "first_name": F.get(words, 0),
         "full_name": F.when(F.size(words) > 1, F.array_join(F.sort_array(words), " ")),
@@ -49,58 +75,53 @@ def match_people(records: DataFrame, label: Column) -> DataFrame:
         "handle": distinctive_handle(F.col("email")),
         "number": phone_key(F.col("phone")),
     }
-    # Records with equal details are one contact, unless there is only a name to go by.
     is_reachable = F.coalesce("address", "number").isNotNull()
-    node = _digest(F.when(is_reachable, F.to_json(F.struct(*details))).otherwise(F.col("_label")))
-    described = materialize(
-        records.withColumns({"_label": label, **details}).withColumn("node", node)
-    )
-    contacts = described.groupBy("node", *details).agg(
-        F.min("_label").alias("_label"), F.count("*").alias("records")
+    identity = F.when(is_reachable, F.to_json(F.struct(*_DETAILS))).otherwise(F.col("_label"))
+    return (
+        records.withColumn("_words", name_words(F.col("name")))
+        .withColumns(details)
+        .withColumn("contact", F.unhex(F.md5(identity)))
+        .drop("_words")
     )
 
-    clusters = cluster_by_shared_keys(_match_keys(contacts))
-    members = materialize(
-        contacts.join(clusters, "node", "left").select(
-            "node", F.coalesce("cluster", "node").alias("cluster"), "_label", "records"
+
+def _keys_of_two_details(contacts: DataFrame) -> DataFrame:
+    """Key contacts by an exact detail, the *stem*, together with each spelling of another.
+
+    Most stems come with a single text, and then there are no typos to spell out.
+    """
+    claims = (
+        F.struct(
+            F.concat(F.lit(f"{exact}/{near}/"), exact).alias("stem"), F.col(near).alias("text")
         )
+        for exact, near in _AGREEMENTS
     )
-    people = members.groupBy("cluster").agg(
-        F.min("_label").alias("person_id"), F.sum("records").alias("person_records")
+    claimed = contacts.select("node", F.inline(F.array(*claims))).where(
+        F.col("stem").isNotNull() & F.col("text").isNotNull()
     )
-    named = salted_join(members.select("node", "cluster"), people, "cluster", identity="node")
-    matched = salted_join(described, named, "node", identity="_label")
-    return matched.select(*records.columns, "person_id", "person_records")
-
-
-def _match_keys(contacts: DataFrame) -> DataFrame:
-    def agreement(exact: str, other: str, spellings: Column) -> Column:
-        stem = F.concat(F.lit(f"{exact}="), exact, F.lit(f"/{other}="))
-        return F.struct(stem.alias("stem"), spellings.alias("spellings"))
-
-    agreements = F.array(
-        *(agreement(exact, other, F.array(other)) for exact, other in _BOTH_EXACT),
-        *(agreement(exact, near, typo_variants(F.col(near))) for exact, near in _EXACT_AND_FUZZY),
+    fingerprint = F.xxhash64("text")
+    shared_stems = (
+        claimed.groupBy("stem")
+        .agg(
+            F.count("*").alias("claims"), (F.min(fingerprint) < F.max(fingerprint)).alias("varies")
+        )
+        .where(F.col("claims") > 1)
     )
-    two_details = (
-        contacts.select("node", F.inline(agreements))
-        .where(F.col("stem").isNotNull())
-        .select("node", "stem", F.explode("spellings").alias("spelling"))
-        .select("node", F.concat("stem", "spelling").alias("key"))
+    spellings = F.when(F.col("varies"), typo_variants(F.col("text"))).otherwise(F.array("text"))
+    return (
+        salted_join(claimed, shared_stems, "stem", identity="node")
+        .select("node", "stem", F.explode(spellings).alias("spelling"))
+        .select("node", F.concat_ws("/", "stem", "spelling").alias("key"))
     )
 
-    initial = F.substring("first_name", 1, 1)
+
+def _keys_of_personal_addresses(contacts: DataFrame) -> DataFrame:
+    initial = F.ascii("first_name")
     addressed = contacts.where(F.col("address").isNotNull())
     personal = (
         addressed.groupBy("address")
         .agg(F.min(initial).eqNullSafe(F.max(initial)).alias("is_personal"))
         .where("is_personal")
     )
-    address_alone = salted_join(addressed, personal, "address", identity="node")
-    every_key = two_details.unionByName(address_alone.select("node", F.col("address").alias("key")))
-    return every_key.dropna().withColumn("key", _digest(F.col("key")))
-
-
-def _digest(text: Column) -> Column:
-    """Shorten a text to 128 bits, which stay collision-free at sizes where 64 would not."""
-    return F.unhex(F.md5(text))
+    keyed = salted_join(addressed, personal, "address", identity="node")
+    return keyed.select("node", F.col("address").alias("key"))

@@ -74,9 +74,14 @@ def verdict_rows(codes: DataFrame, form: Form = QUOTE_FORM) -> DataFrame:
     )
 
 
+def warnings(form: Form = QUOTE_FORM) -> Column:
+    """List the advisory checks that a sanitized record fails, in the format of ``violations``."""
+    return _listed(_advisory_codes(form))
+
+
 def has_warning(form: Form = QUOTE_FORM) -> Column:
     """Say whether any sanitized field of a record fails its advisory check."""
-    return F.coalesce(*_advisory_codes(form).values()).isNotNull()
+    return warnings(form) != ""
 
 
 def possible_violations(form: Form = QUOTE_FORM) -> list[str]:
@@ -98,7 +103,8 @@ def _advisory_codes(form: Form) -> dict[str, Column]:
 
 @cache
 def _violations(form: Form) -> Column:
-    items = (
-        F.concat(F.lit(f"{rule.name}:"), blocking_code(F.col(rule.name), rule)) for rule in form
-    )
-    return F.concat_ws(",", *items)
+    return _listed({rule.name: blocking_code(F.col(rule.name), rule) for rule in form})
+
+
+def _listed(codes: dict[str, Column]) -> Column:
+    return F.concat_ws(",", *(F.concat(F.lit(f"{name}:"), code) for name, code in codes.items()))

@@ -3,6 +3,8 @@
 Every job here can be stopped and run again on the same outputs without storing anything twice.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,11 +94,23 @@ def posted_payload_intake(
 
 
 def request_store_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    received_from: datetime | None = None,
+    received_until: datetime | None = None,
+    backfill_runs: int = 3,
 ) -> DataFrame:
-    """Fill the daily store of accepted requests in successive runs, and count what it holds."""
+    """Add a range of arrivals to the daily store of accepted requests, and count what it holds.
+
+    Without a range, the whole log is loaded in ``backfill_runs`` successive ones.
+    """
     out_dir = out_dir or new_folder(spark, "request-store")
-    for arrivals in arrival_ranges(QUOTE_REQUESTS.read(spark, data_dir), runs):
+    if received_from or received_until:
+        ranges = [ArrivalRange(received_from, received_until)]
+    else:
+        ranges = arrival_ranges(QUOTE_REQUESTS.read(spark, data_dir), backfill_runs)
+    for arrivals in ranges:
         store_arrivals(spark, data_dir, out_dir, arrivals)
     stored = _daily_store(spark, out_dir).read()
     return stored.groupBy("request_day", "service").agg(

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formtide.functions.contacts import referrer_channel
@@ -43,9 +43,8 @@ def quote_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A stage counts only if it happens at or after the earliest moment of the stage before it.
     """
-    cards = UI_EVENTS.read(spark, data_dir).where(
-        is_sighting() & F.col("item").startswith(CARD_PREFIX)
-    )
+    events = UI_EVENTS.read(spark, data_dir)
+    cards = events.where(is_sighting() & F.col("item").startswith(CARD_PREFIX))
     saw = cards.groupBy("load_id").agg(F.min("ts").alias("saw_at"))
     edits = FIELD_EVENTS.read(spark, data_dir).select("load_id", "ts")
     touched = (
@@ -98,32 +97,36 @@ def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_exposure_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate seeing a service's card to requesting that same service in the same page load."""
+    """Relate seeing a service's card to requesting that same service in the same page load.
+
+    Sightings and requests are folded into a small map per load, with at most one entry per card or
+    service. So loads are shuffled once, before they are paired with their release's cards.
+    """
     item = F.concat(F.lit(CARD_PREFIX), F.col("pos").cast("string")).alias("item")
     cards = card_services(SERVICE_CARDS.read(spark, data_dir), offered_options(spark, data_dir))
-    sightings = (
-        UI_EVENTS.read(spark, data_dir)
-        .where(is_sighting() & F.col("item").startswith(CARD_PREFIX))
-        .groupBy("load_id", "item")
-        .agg(F.min("ts").alias("seen_at"))
-    )
-    requests = (
-        accepted_records(QUOTE_REQUESTS.read(spark, data_dir))
-        .groupBy("load_id", "service")
-        .agg(F.max("ts").alias("requested_at"))
-    )
-    requested_after = F.count_if(F.col("requested_at") >= F.col("seen_at"))
+    cards = cards.select("release_id", item, "service").dropna()
+    events = UI_EVENTS.read(spark, data_dir)
+    sightings = events.where(is_sighting()).join(cards, "item", "left_semi")
+    requests = accepted_records(QUOTE_REQUESTS.read(spark, data_dir))
+
+    def times_per_load(rows: DataFrame, key: str, time: Column, name: str) -> DataFrame:
+        times = rows.groupBy("load_id", key).agg(F.struct(key, time).alias("entry"))
+        return times.groupBy("load_id").agg(F.map_from_entries(F.collect_list("entry")).alias(name))
+
+    seen_at = F.try_element_at("first_seen", "item")
+    requested_at = F.try_element_at("last_requested", "service")
+    requested_after = F.count_if(requested_at >= seen_at)
     return (
         distinct_loads(spark, data_dir, "release_id")
-        .join(cards.select("release_id", item, "service").dropna(), "release_id")
-        .join(sightings, ["load_id", "item"], "left")
-        .join(requests, ["load_id", "service"], "left")
+        .join(times_per_load(sightings, "item", F.min("ts"), "first_seen"), "load_id", "left")
+        .join(times_per_load(requests, "service", F.max("ts"), "last_requested"), "load_id", "left")
+        .join(cards, "release_id")
         .groupBy("service")
         .agg(
             F.count("*").alias("offered"),
-            F.count("seen_at").alias("seen"),
+            F.count(seen_at).alias("seen"),
             requested_after.alias("requested_after"),
-            (F.count("requested_at") - requested_after).alias("requested_otherwise"),
+            (F.count(requested_at) - requested_after).alias("requested_otherwise"),
         )
         .withColumn("conversion", F.try_divide("requested_after", "seen"))
     )

@@ -1,10 +1,10 @@
 """What the form's rules do to requests, one by one and in total."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formtide.form import FIELDS, QUOTE_FORM
-from formtide.functions.checks import advisory_checks, advisory_code, blocking_checks, blocking_code
+from formtide.functions.checks import advisory_checks, blocking_checks
 from formtide.functions.languages import resolve_locale
 from formtide.functions.text import or_empty
 from formtide.functions.times import seconds_between, utc_day
@@ -16,6 +16,7 @@ from formtide.operators.validation import (
     possible_violations,
     sanitize_fields,
     verdict_rows,
+    warnings,
     with_advisory_codes,
 )
 from formtide.plans.inputs import accepted_requests, gated_requests
@@ -111,14 +112,10 @@ def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_layer_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross each field's blocking code with its advisory code, to show where the two disagree."""
-    codes = (
-        F.struct(
-            F.lit(rule.name).alias("field_name"),
-            blocking_code(F.col(rule.name), rule).alias("blocking_code"),
-            advisory_code(F.col(rule.name), rule).alias("advisory_code"),
-        )
-        for rule in QUOTE_FORM
-    )
+
+    def code_in(items: str) -> Column:
+        return F.coalesce(F.try_element_at(F.str_to_map(items), "field_name"), F.lit("ok"))
+
     is_blocked, is_warned = F.col("blocking_code") != "ok", F.col("advisory_code") != "ok"
     relation = (
         F.when(is_blocked == is_warned, "agree")
@@ -127,11 +124,13 @@ def validation_layer_disagreement(spark: SparkSession, data_dir: str) -> DataFra
     )
     groups = ["field_name", "blocking_code", "advisory_code"]
     counts = (
-        gated_requests(spark, data_dir, F.array(*codes).alias("codes"))
-        .select("request_id", F.inline("codes"))
-        .fillna("ok")
-        .groupBy(*groups)
+        gated_requests(spark, data_dir, "violations", warnings().alias("warnings"))
+        .groupBy("violations", "warnings")
         .agg(F.count("*").alias("requests"), F.min("request_id").alias("example_id"))
+        .withColumn("field_name", F.explode(F.lit(list(FIELDS))))
+        .withColumns({"blocking_code": code_in("violations"), "advisory_code": code_in("warnings")})
+        .groupBy(*groups)
+        .agg(F.sum("requests").alias("requests"), F.min("example_id").alias("example_id"))
     )
     share = F.col("requests") / F.sum("requests").over(Window.partitionBy("field_name"))
     return counts.select(

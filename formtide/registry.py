@@ -1,4 +1,4 @@
-"""Every runnable job by name."""
+"""Every job and every stream by name."""
 
 from collections.abc import Callable
 
@@ -20,6 +20,7 @@ from formtide.plans import (
     validation,
 )
 from formtide.streaming import current_state, event_time, in_order, landing
+from formtide.streaming.jobs import Stream
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -113,3 +114,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         event_time.stream_visit_sessions,
     )
 }
+
+STREAMS: dict[str, Stream] = {
+    stream.name: stream
+    for stream in (
+        landing.REQUEST_INTAKE,
+        landing.EVENT_ARCHIVE,
+        current_state.LATEST_PREFERENCE,
+        current_state.FIRST_SIGHTINGS,
+        current_state.FIELD_ERROR_STATE,
+        current_state.ENTRY_ASSEMBLY,
+        in_order.SCROLL_FLAGS,
+        in_order.SUBMIT_ADMISSION,
+        event_time.DELIVERY_MATCHING,
+        event_time.OUTCOME_ALERTS,
+        event_time.VISIT_SESSIONS,
+    )
+}

@@ -1,6 +1,6 @@
 """Structured Streaming forms of the batch jobs.
 
 Each ``*_job`` function builds a ``StreamJob`` over inbox folders, to be started and left running.
-Each ``stream_*`` function replays a stored log through one, as for a backfill, and returns what
-its outputs then hold.
+Each ``stream_*`` function replays whole stored logs through one, as for a backfill, and returns
+what its outputs then hold.
 """

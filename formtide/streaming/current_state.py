@@ -13,7 +13,7 @@ from formtide.operators.preferences import latest_preference
 from formtide.operators.records import assemble_records
 from formtide.sources.tables import FIELD_EVENTS, FORM_ENTRIES, LANGUAGE_CHANGES, UI_EVENTS
 from formtide.streaming.inbox import Inbox
-from formtide.streaming.jobs import StreamJob, replay, upserting
+from formtide.streaming.jobs import Stream, StreamJob, upserting
 
 
 def latest_preference_job(changes: Inbox, out_dir: str) -> StreamJob:
@@ -41,29 +41,35 @@ def entry_assembly_job(entries: Inbox, out_dir: str) -> StreamJob:
     return upserting(assemble_records(entries.all_rows()), ("submission_id",), out_dir)
 
 
+LATEST_PREFERENCE = Stream(latest_preference_job, [LANGUAGE_CHANGES])
+FIRST_SIGHTINGS = Stream(first_sightings_job, [UI_EVENTS])
+FIELD_ERROR_STATE = Stream(field_error_state_job, [FIELD_EVENTS])
+ENTRY_ASSEMBLY = Stream(entry_assembly_job, [FORM_ENTRIES])
+
+
 def stream_latest_preference(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each user's language preference current as the stored changes are replayed."""
-    return replay(latest_preference_job, [LANGUAGE_CHANGES], spark, data_dir, out_dir)
+    return LATEST_PREFERENCE.replay(spark, data_dir, out_dir)
 
 
 def stream_first_sightings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each user's first sighting of each item current as the stored events are replayed."""
-    return replay(first_sightings_job, [UI_EVENTS], spark, data_dir, out_dir)
+    return FIRST_SIGHTINGS.replay(spark, data_dir, out_dir)
 
 
 def stream_field_error_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the error state of every form field current as the stored edits are replayed."""
-    return replay(field_error_state_job, [FIELD_EVENTS], spark, data_dir, out_dir)
+    return FIELD_ERROR_STATE.replay(spark, data_dir, out_dir)
 
 
 def stream_entry_assembly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Assemble and correct request records as the stored name/value pairs are replayed."""
-    return replay(entry_assembly_job, [FORM_ENTRIES], spark, data_dir, out_dir)
+    return ENTRY_ASSEMBLY.replay(spark, data_dir, out_dir)

@@ -15,7 +15,7 @@ from formtide.operators.sessions import VISIT_GAP
 from formtide.operators.validation import accepted_records
 from formtide.sources.tables import DELIVERY_RESPONSES, QUOTE_REQUESTS, UI_EVENTS
 from formtide.streaming.inbox import Inbox
-from formtide.streaming.jobs import StreamJob, appending, replay
+from formtide.streaming.jobs import Stream, StreamJob, appending
 
 
 def delivery_matching_job(
@@ -84,26 +84,30 @@ def visit_sessions_job(events: Inbox, out_dir: str, gap: timedelta = VISIT_GAP)
     return appending(sessions.drop("session_window"), out_dir)
 
 
+DELIVERY_MATCHING = Stream(delivery_matching_job, [QUOTE_REQUESTS, DELIVERY_RESPONSES])
+OUTCOME_ALERTS = Stream(outcome_alerts_job, [DELIVERY_RESPONSES])
+VISIT_SESSIONS = Stream(visit_sessions_job, [UI_EVENTS])
+
+
 def stream_delivery_matching(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Pair requests with their replies as both logs are replayed, reporting those that time out."""
-    logs = [QUOTE_REQUESTS, DELIVERY_RESPONSES]
-    return replay(delivery_matching_job, logs, spark, data_dir, out_dir)
+    return DELIVERY_MATCHING.replay(spark, data_dir, out_dir)
 
 
 def stream_outcome_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Watch the failure rate over sliding six-hour periods as the stored replies are replayed."""
-    return replay(outcome_alerts_job, [DELIVERY_RESPONSES], spark, data_dir, out_dir)
+    return OUTCOME_ALERTS.replay(spark, data_dir, out_dir)
 
 
 def stream_visit_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Close users' visits after 30 idle minutes as the stored events are replayed."""
-    return replay(visit_sessions_job, [UI_EVENTS], spark, data_dir, out_dir)
+    return VISIT_SESSIONS.replay(spark, data_dir, out_dir)
 
 
 def _outcomes(responses: Inbox) -> DataFrame:

@@ -23,7 +23,7 @@ from formtide.operators.interactions import (
 from formtide.sources.stores import VersionedTable
 from formtide.sources.tables import EVENT_ORDER, UI_EVENTS
 from formtide.streaming.inbox import Inbox
-from formtide.streaming.jobs import StreamJob, replay
+from formtide.streaming.jobs import Stream, StreamJob
 from formtide.workspace import cached
 
 SCROLL_FLAGS_SCHEMA = (
@@ -87,15 +87,19 @@ def in_event_order(
     return StreamJob(spark, held_back.writeStream.foreachBatch(process), out_dir, output.read)
 
 
+SCROLL_FLAGS = Stream(scroll_flags_job, [UI_EVENTS])
+SUBMIT_ADMISSION = Stream(submit_admission_job, [UI_EVENTS])
+
+
 def stream_scroll_flags(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Flag scroll depth and direction, in event order across batches, as the log is replayed."""
-    return replay(scroll_flags_job, [UI_EVENTS], spark, data_dir, out_dir)
+    return SCROLL_FLAGS.replay(spark, data_dir, out_dir)
 
 
 def stream_submit_admission(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Detect suppressed submits, with pending sends carried across batches of the replayed log."""
-    return replay(submit_admission_job, [UI_EVENTS], spark, data_dir, out_dir)
+    return SUBMIT_ADMISSION.replay(spark, data_dir, out_dir)

@@ -1,5 +1,6 @@
 """Streams bound to their outputs, and the replay of stored logs through them."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -15,10 +16,6 @@ from formtide.streaming.inbox import Inbox
 from formtide.workspace import new_folder
 
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
-REPLAY_BATCHES = 3
-
-# Merge a user's events into sessions before the shuffle, so that a kiosk sends few rows.
-_EARLY_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 # Keep state on the executors' disks, where it can outgrow their memory, and checkpoint its changes.
 DISK_STATE = {
@@ -28,6 +25,8 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LAUNCHING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -38,20 +37,67 @@ class StreamJob:
     out_dir: str
     read: Callable[[], DataFrame]
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. The arguments are those of ``DataStreamWriter.trigger``.
+    def start(self, every: str = "0 seconds") -> StreamingQuery:
+        """Start or resume the job, and leave it looking for new files at this interval."""
+        return self._launch(self.writer.trigger(processingTime=every), flush=True)
 
-        On a cluster, state is kept in RocksDB unless the session names another provider.
+    def drain(self, flush: bool = True) -> StreamingQuery:
+        """Process the files that have arrived, then stop, and return the finished query.
+
+        Without ``flush``, rows that these files made final wait for the next run, saving a batch.
         """
-        wanted = _EARLY_MERGE if is_single_machine(self.spark) else _EARLY_MERGE | DISK_STATE
-        settings = {name: self.spark.conf.get(name, value) for name, value in wanted.items()}
-        writer = self.writer.option("checkpointLocation", f"{self.out_dir}/checkpoint")
-        with temporary_settings(self.spark, settings):
-            return writer.trigger(**trigger or {"processingTime": "0 seconds"}).start()
+        query = self._launch(self.writer.trigger(availableNow=True), flush)
+        query.awaitTermination()
+        return query
+
+    def _launch(self, writer: DataStreamWriter, flush: bool) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they change only for so long."""
+        with _LAUNCHING:
+            settings = _stream_settings(self.spark)
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(flush).lower()
+            with temporary_settings(self.spark, settings):
+                return writer.option("checkpointLocation", f"{self.out_dir}/checkpoint").start()
 
-    def drain(self) -> None:
-        """Process the files that have arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+
+@dataclass(frozen=True)
+class Stream:
+    """The logs that a job reads, and how to build it from their inboxes and an output folder."""
+
+    build: Callable[..., StreamJob]
+    logs: Sequence[Table]
+
+    @property
+    def name(self) -> str:
+        """The stream's name on the command line."""
+        return self.build.__name__.removesuffix("_job")
+
+    def inboxes(
+        self, spark: SparkSession, inbox_dir: str, max_files_per_batch: int | None = None
+    ) -> list[Inbox]:
+        """Return an inbox per log, at ``<inbox_dir>/<name of the log>``."""
+        return [
+            Inbox(spark, log, f"{inbox_dir}/{log.name}", max_files_per_batch) for log in self.logs
+        ]
+
+    def replay(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+    ) -> DataFrame:
+        """Feed whole stored logs to the job in the order of their arrival, and return its output.
+
+        The job is stopped after every batch and resumes from its checkpoint. A last heartbeat
+        tells it that the logs have ended, which closes that checkpoint to later events for good.
+        """
+        out_dir = out_dir or new_folder(spark, self.name)
+        inboxes = self.inboxes(spark, f"{out_dir}/inbox")
+        for arrivals in arrival_ranges(self.logs[0].read(spark, data_dir), batches):
+            is_last = arrivals.end is None
+            for inbox in inboxes:
+                inbox.deliver(arrivals.select(inbox.table.read(spark, data_dir)))
+                if is_last:
+                    inbox.heartbeat(END_OF_TIME)
+            job = self.build(*inboxes, out_dir)
+            job.drain(flush=is_last)
+        return job.read()
 
 
 def upserting(updates: DataFrame, key: tuple[str, ...], out_dir: str) -> StreamJob:
@@ -70,30 +116,12 @@ def appending(final_rows: DataFrame, out_dir: str) -> StreamJob:
     return StreamJob(spark, writer, out_dir, lambda: reader.parquet(path))
 
 
-def replay(
-    build: Callable[..., StreamJob],
-    tables: Sequence[Table],
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    batches: int = REPLAY_BATCHES,
-) -> DataFrame:
-    """Feed whole stored logs to a job in the order of their arrival, and return its final output.
-
-    ``build`` takes an inbox per table and then the output folder. The job is stopped after every
-    batch and resumes from its checkpoint. A last heartbeat tells it that the logs have ended.
-    """
-    out_dir = out_dir or new_folder(spark, "stream")
-    inboxes = [Inbox(spark, table, f"{out_dir}/inbox/{table.name}") for table in tables]
-    for arrivals in arrival_ranges(tables[0].read(spark, data_dir), batches):
-        is_last = arrivals.end is None
-        for inbox in inboxes:
-            inbox.deliver(arrivals.select(inbox.table.read(spark, data_dir)))
-            if is_last:
-                inbox.heartbeat(END_OF_TIME)
-        # While more input is certain to follow, the next batch can emit what became final.
-        flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower()}
-        with temporary_settings(spark, flush):
-            job = build(*inboxes, out_dir)
-            job.drain()
-    return job.read()
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Choose settings that suit these streams, wherever the session has not set its own."""
+    # Merge a user's events into sessions before the shuffle, so that a kiosk sends few rows.
+    wanted = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if is_single_machine(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        wanted |= DISK_STATE
+    return {name: spark.conf.get(name, value) for name, value in wanted.items()}

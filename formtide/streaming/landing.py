@@ -14,7 +14,7 @@ from formtide.operators.validation import screen_requests
 from formtide.sources.stores import AppendTable
 from formtide.sources.tables import QUOTE_REQUESTS, UI_EVENTS
 from formtide.streaming.inbox import Inbox
-from formtide.streaming.jobs import StreamJob, replay
+from formtide.streaming.jobs import Stream, StreamJob
 from formtide.workspace import cached
 
 # The known kinds of interaction event, with the columns that each is useless without.
@@ -85,11 +85,15 @@ def event_defect() -> Column:
     )
 
 
+REQUEST_INTAKE = Stream(request_intake_job, [QUOTE_REQUESTS])
+EVENT_ARCHIVE = Stream(event_archive_job, [UI_EVENTS])
+
+
 def stream_request_intake(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Clean, validate, encode and store quote requests, each once, as the log is replayed."""
-    stored = replay(request_intake_job, [QUOTE_REQUESTS], spark, data_dir, out_dir)
+    stored = REQUEST_INTAKE.replay(spark, data_dir, out_dir)
     return stored.select("request_id", "ts", "accepted", "violations", "payload")
 
 
@@ -97,7 +101,7 @@ def stream_event_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Replay the interaction log into the archive, and count both outputs per day and kind."""
-    landed = replay(event_archive_job, [UI_EVENTS], spark, data_dir, out_dir)
+    landed = EVENT_ARCHIVE.replay(spark, data_dir, out_dir)
     return landed.groupBy("event_day", "kind").agg(
         F.count_if(F.isnull("reason")).alias("archived"), F.count("reason").alias("quarantined")
     )

@@ -6,8 +6,9 @@ import pytest
 
 from formtide.cli import build_parser, main
 from formtide.registry import JOBS
+from formtide.sources.tables import QUOTE_REQUESTS
 from formtide.workspace import materialize, shared_folder
-from tests.support import request, tuples, write_site
+from tests.support import frame, request, tuples, write_site
 
 
 def test_help_lists_every_job():
@@ -25,6 +26,20 @@ def test_a_job_runs_with_its_own_options(spark, tmp_path):
     assert list(out.glob("store/*.json"))
 
 
+def test_a_range_of_arrivals_is_read_as_utc(spark, tmp_path, capsys):
+    rows = [request(1, 86_399, service="nieve"), request(2, 86_400)]
+    site = write_site(tmp_path, quote_requests=rows)
+    main(["request_store_incremental", site, "--received-until=2025-09-02"])
+    shown = capsys.readouterr().out
+    assert "nieve" in shown and "pisos" not in shown
+
+
+def test_following_an_inbox_catches_up_and_stops(spark, tmp_path):
+    frame(spark, QUOTE_REQUESTS, [request(1)]).write.parquet(str(tmp_path / "quote_requests"))
+    main(["follow", "request_intake", str(tmp_path), str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out" / "requests")).count() == 1
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -82,7 +82,7 @@ def test_held_out_verdicts_label_rows_but_never_move_a_score(spark, tmp_path):
 
 def test_suggestions_are_mostly_right(spark, large_site):
     suggested = service_suggestion(spark, large_site).toArrow().drop_null().to_pandas()
-    assert (suggested.suggested_service == suggested.chosen_service).mean() >= 0.65
+    assert (suggested.suggested_service == suggested.chosen_service).mean() >= 0.7
 
 
 def test_suggestions_come_from_the_message_and_earlier_requests_alone(spark, tmp_path):

@@ -139,6 +139,5 @@ def test_late_rows_are_counted_in_the_progress_report(spark, tmp_path):
     inbox.deliver(
         frame(spark, UI_EVENTS, [event(1, 0, "nav", received_at=at(601)), event(2, 0, "nav")])
     )
-    query = visit_sessions_job(inbox, str(tmp_path)).start(availableNow=True)
-    query.awaitTermination()
+    query = visit_sessions_job(inbox, str(tmp_path)).drain()
     assert query.recentProgress[0].observedMetrics["ui_events"].late_rows == 1
