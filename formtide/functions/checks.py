@@ -61,10 +61,10 @@ def check_length(
     """
     passes = F.lit(True)
     if shortest is not None:
-        passes &= (value == "") | (F.length(value) >= shortest) | (utf16_length(value) >= shortest)
+        passes &= (F.length(value) >= shortest) | (utf16_length(value) >= shortest)
     if longest is not None:
         passes &= (F.octet_length(value) <= longest) | (utf16_length(value) <= longest)
-    return F.coalesce(passes, F.lit(True))
+    return F.coalesce(passes | (value == ""), F.lit(True))
 
 
 def check_pattern(value: Column, pattern: str) -> Column:

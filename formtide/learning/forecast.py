@@ -19,7 +19,7 @@ def service_demand_forecast(
     a weekday factor that all services share. The fit is to square roots, which evens out the noise
     of counts and keeps a bot's burst from dragging the line up.
     """
-    demand = materialize(daily_demand(spark, data_dir))
+    demand = materialize(daily_demand(spark, data_dir, min_days=horizon_days))
     last_day = demand.agg(F.max("request_day")).scalar()
     days = demand.withColumns(
         {

@@ -17,7 +17,7 @@ def save_model(spark: SparkSession, model: PipelineModel, model_dir: str) -> Non
 
 def load_model(spark: SparkSession, model_dir: str) -> PipelineModel:
     """Load the newest model that was saved in full under ``model_dir``."""
-    versions = committed_folders(spark, model_dir)
-    if not versions:
+    newest = next(committed_folders(spark, model_dir), None)
+    if newest is None:
         raise FileNotFoundError(f"No model has been saved under {model_dir}.")
-    return PipelineModel.load(versions[-1])
+    return PipelineModel.load(newest)

@@ -5,7 +5,8 @@ along its order and runs the window per slice. Every slice is also reduced to on
 a second, small window over those rows gives each slice the state that it inherits. Where no key is
 hot, the plan is the plain window and nothing else.
 
-    Timeline.of(samples, ["load_id"], ["ts", "event_id"]).scan(last_y=previous("y")).to_frame()
+    timeline = Timeline.of_log(samples, ["load_id"], ["ts", "event_id"])
+    timeline.scan(previous_y=previous("y")).to_frame()
 """
 
 from collections.abc import Callable, Sequence
@@ -80,9 +81,8 @@ class Timeline:
         This runs a sampling pass. If ``rows`` are costly to compute, ``measured_on`` can name
         cheaper ones whose keys and order are distributed alike.
         """
-        return cls._arranged(
-            rows, _measure(rows if measured_on is None else measured_on, keys, order)
-        )
+        skew = _measure(rows if measured_on is None else measured_on, keys, order)
+        return cls._arranged(rows, skew)
 
     @classmethod
     def of_log(

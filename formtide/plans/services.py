@@ -91,13 +91,18 @@ def service_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count accepted requests for every service and every day from the first to the last."""
+def daily_demand(spark: SparkSession, data_dir: str, min_days: int = 1) -> DataFrame:
+    """Count accepted requests for every service and every day from the first to the last.
+
+    If that is fewer than ``min_days``, empty days are added in front.
+    """
+    last_day = F.max("request_day")
+    first_day = F.least(F.min("request_day"), F.date_sub(last_day, min_days - 1))
     key = ["request_day", "service"]
     requests = accepted_requests(spark, data_dir, utc_day("ts").alias("request_day"), "service")
     counts = requests.groupBy(*key).agg(F.count("*").alias("requests"))
     calendar = (
-        requests.agg(F.sequence(F.min("request_day"), F.max("request_day")).alias("days"))
+        requests.agg(F.sequence(first_day, last_day).alias("days"))
         .select(F.explode("days").alias("request_day"))
         .withColumn("service", F.explode(F.lit(list(SERVICES))))
     )

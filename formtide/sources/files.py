@@ -1,14 +1,15 @@
 """The few file operations that stores need, on any file system that Spark can write to."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """List the existing paths that match a glob pattern, in name order."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    """List the existing paths that match a glob pattern."""
+    return list(_backwards(spark, pattern))
 
 
 def mark_committed(spark: SparkSession, folder: str) -> None:
@@ -17,10 +18,18 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
     file_system.create(path, False).close()
 
 
-def committed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """List the complete folders directly under ``parent``, in name order."""
-    markers = matching_paths(spark, f"{parent}/*/{_COMMIT_MARKER}")
-    return [marker.removesuffix(f"/{_COMMIT_MARKER}") for marker in markers]
+def committed_folders(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield the complete folders under ``parent``, last name first, checking each when asked."""
+    for folder in _backwards(spark, f"{parent}/*"):
+        if matching_paths(spark, f"{folder}/{_COMMIT_MARKER}"):
+            yield folder
+
+
+def _backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Yield a pattern's matches in reverse of the name order in which Hadoop returns them."""
+    file_system, path = _locate(spark, pattern)
+    for status in reversed(file_system.globStatus(path) or ()):
+        yield status.getPath().toString()
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:

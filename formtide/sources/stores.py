@@ -76,7 +76,6 @@ class AppendTable:
 
 class _Commit(NamedTuple):
     version: int
-    is_snapshot: bool
     folder: str
 
 
@@ -100,54 +99,53 @@ class VersionedTable:
         commits = self._live_commits(before)
         if not commits:
             return _no_rows(self.spark, self.schema)
-        rows = self._scan(commits)
-        if len(commits) > 1:
-            rows = self._newest_per_key(rows)
+        if self.key and len(commits) > 1:
+            # The oldest commit is the bulk of the table. While the others are small enough to be
+            # broadcast, it is not shuffled at all.
+            oldest, later = self._scan(commits[:1]), self._scan(commits[1:])
+            values = F.struct(*(name for name in later.columns if name not in self.key))
+            newest = later.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_newest"))
+            unchanged = oldest.join(later, list(self.key), "left_anti")
+            rows = unchanged.unionByName(newest.select(*self.key, "_newest.*"))
+        else:
+            rows = self._scan(commits)
         return rows.select(*_columns(self.schema))
 
     def replace(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         """Make ``rows`` the whole table. A table filed in partitions can only be replaced."""
-        version = self._next_version()
-        self._commit(self._stamped(rows, version), version, "snapshot", partition_by)
+        self._commit(rows, self._next_version(), "snapshot", partition_by)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit new and changed rows, at most one per key.
 
         A stream passes its batch id as ``version``, so that a replayed batch takes the place of
-        its first attempt. Now and then a keyed table's commit is widened to a snapshot, which
+        its first attempt. Now and then a keyed table's commit is followed by a snapshot, which
         bounds the number of folders that a read must merge.
         """
         version = self._next_version() if version is None else version
-        changes = self._stamped(rows, version)
-        earlier = self._live_commits(before=version) if self.key else []
-        if len(earlier) < self.commits_per_snapshot:
-            self._commit(changes, version, "changes")
-        else:
-            merged = self._newest_per_key(self._scan(earlier).unionByName(changes))
-            self._commit(self._stamped(merged, version), version, "snapshot")
-
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.select(*_columns(self.schema), F.lit(version).cast("bigint").alias("_version"))
+        self._commit(rows, version, "changes")
+        if self.key and len(self._live_commits()) > self.commits_per_snapshot:
+            self._commit(self.read(), version, "snapshot")
 
     def _commit(
         self, rows: DataFrame, version: int, kind: str, partition_by: tuple[str, ...] = ()
     ) -> None:
         folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}"
-        _filed(rows, partition_by).parquet(folder)
+        stamp = F.lit(version).cast("bigint").alias("_version")
+        _filed(rows.select(*_columns(self.schema), stamp), partition_by).parquet(folder)
         mark_committed(self.spark, folder)
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
         """List the latest snapshot and the changes after it, with one attempt per version."""
-        live: dict[int, _Commit] = {}
+        live: list[_Commit] = []
         for folder in committed_folders(self.spark, self.path):
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            commit = _Commit(int(version), kind == "snapshot", folder)
-            if before is not None and commit.version >= before:
-                break
-            if commit.is_snapshot:
-                live.clear()
-            live[commit.version] = commit
-        return list(live.values())
+            number, kind, _ = folder.rpartition("/")[2].split("-")
+            if before is None or int(number) < before:
+                before = int(number)
+                live.append(_Commit(before, folder))
+                if kind == "snapshot":
+                    break
+        return live[::-1]
 
     def _next_version(self) -> int:
         commits = self._live_commits()
@@ -157,13 +155,6 @@ class VersionedTable:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint")
         return reader.parquet(*(commit.folder for commit in commits))
 
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        if not self.key:
-            return rows
-        values = F.struct(*(name for name in _columns(self.schema) if name not in self.key))
-        newest = rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_newest"))
-        return newest.select(*self.key, "_newest.*")
-
 
 def _columns(schema: str) -> list[str]:
     return StructType.fromDDL(schema).fieldNames()

@@ -14,7 +14,7 @@ from formtide.operators.interactions import is_kind
 from formtide.operators.sessions import VISIT_GAP
 from formtide.operators.validation import accepted_records
 from formtide.sources.tables import DELIVERY_RESPONSES, QUOTE_REQUESTS, UI_EVENTS
-from formtide.streaming.inbox import Inbox
+from formtide.streaming.inbox import Inbox, settled
 from formtide.streaming.jobs import Stream, StreamJob, appending
 
 
@@ -22,11 +22,12 @@ def delivery_matching_job(
     requests: Inbox, responses: Inbox, out_dir: str, timeout: timedelta = timedelta(seconds=60)
 ) -> StreamJob:
     """Pair each accepted request with its reply, or report a timeout. Either may arrive first."""
-    sent = accepted_records(requests.on_time_rows()).select("request_id", "ts").distinct()
+    sent = accepted_records(requests.on_time_rows()).select("request_id", "ts")
     replies = _outcomes(responses).withColumnsRenamed({"request_id": "reply_to", "ts": "reply_ts"})
     is_reply = F.col("reply_to") == F.col("request_id")
     is_in_time = F.col("reply_ts").between(F.col("ts"), F.col("ts") + timeout)
-    matched = sent.join(replies, is_reply & is_in_time, "left").select(
+    joined = sent.distinct().join(replies.distinct(), is_reply & is_in_time, "left")
+    matched = joined.select(
         "request_id",
         F.coalesce("outcome", F.lit("timeout")).alias("outcome"),
         seconds_between("ts", "reply_ts").alias("latency_seconds"),
@@ -45,7 +46,7 @@ def outcome_alerts_job(
     """Count outcomes over sliding periods, with an ``alert`` where too many deliveries failed."""
     outcome = F.col("outcome")
     periods = (
-        _outcomes(responses)
+        settled(_outcomes(responses))
         .groupBy(F.window("ts", period, slide))
         .agg(
             F.count("*").alias("responses"),
@@ -68,11 +69,9 @@ def outcome_alerts_job(
 
 def visit_sessions_job(events: Inbox, out_dir: str, gap: timedelta = VISIT_GAP) -> StreamJob:
     """Close each known user's visit once they have been idle for more than ``gap``."""
+    known = events.on_time_rows().where(F.col("user_id").isNotNull())
     sessions = (
-        events.on_time_rows()
-        .where(F.col("user_id").isNotNull())
-        .select("event_id", "user_id", "ts", is_kind("submit").alias("is_submit"))
-        .distinct()
+        settled(known.select("event_id", "user_id", "ts", is_kind("submit").alias("is_submit")))
         .groupBy("user_id", F.session_window("ts", f"{micros(gap)} microseconds"))
         .agg(
             F.min("ts").alias("started_at"),
@@ -112,4 +111,4 @@ def stream_visit_sessions(
 
 def _outcomes(responses: Inbox) -> DataFrame:
     outcome = classify_outcome(F.col("http_status"), F.col("body")).alias("outcome")
-    return responses.on_time_rows().select("request_id", "ts", outcome).distinct()
+    return responses.on_time_rows().select("request_id", "ts", outcome)

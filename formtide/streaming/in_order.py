@@ -22,7 +22,7 @@ from formtide.operators.interactions import (
 )
 from formtide.sources.stores import VersionedTable
 from formtide.sources.tables import EVENT_ORDER, UI_EVENTS
-from formtide.streaming.inbox import Inbox
+from formtide.streaming.inbox import Inbox, settled
 from formtide.streaming.jobs import Stream, StreamJob
 from formtide.workspace import cached
 
@@ -82,9 +82,8 @@ def in_event_order(
 
     # Packing the events hides the state store's partitioning from the batch. With it in view, Spark
     # misses the cache where a plan uses the batch twice, and runs the stateful step again.
-    packed = F.struct(*events.columns).alias("event")
-    held_back = events.groupBy(*events.columns).count().select(packed)
-    return StreamJob(spark, held_back.writeStream.foreachBatch(process), out_dir, output.read)
+    packed = settled(events).select(F.struct(*events.columns).alias("event"))
+    return StreamJob(spark, packed.writeStream.foreachBatch(process), out_dir, output.read)
 
 
 SCROLL_FLAGS = Stream(scroll_flags_job, [UI_EVENTS])

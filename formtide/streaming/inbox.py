@@ -61,3 +61,11 @@ class Inbox:
         if self.max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.path)
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """Pass each row of a watermarked stream on once, when nothing can arrive before it any more.
+
+    Unlike a stream's ``distinct``, this collapses copies before the shuffle, even a flood.
+    """
+    return rows.groupBy(*rows.columns).count().drop("count")

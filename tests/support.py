@@ -92,8 +92,9 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), (got, wanted)
 
 
-def assert_matches_definition(result, name, data_dir):
-    actual, expected = result.toArrow(), query_site(data_dir, definition_sql(name))
+def assert_matches_definition(actual, name, data_dir):
+    """Compare an Arrow table's columns, types and rows with those of the SQL of this name."""
+    expected = query_site(data_dir, definition_sql(name))
     assert _column_types(actual) == _column_types(expected)
     assert_same_rows(tuples(actual), tuples(expected))
 

@@ -125,10 +125,10 @@ def test_any_form_can_be_declared(spark):
         FieldRule("zip", "text", required=True, pattern=r"\d{5}"),
         FieldRule("size", "select", choices=("S", "M")),
     )
-    records = spark.createDataFrame([("01852\n", None), ("1852", "XL")], "zip string, size string")
+    records = spark.createDataFrame([("01234\n", None), ("1234", "XL")], "zip string, size string")
     assert tuples(screen_requests(records, form)) == [
-        ("01852\n", None, "", True, '{"zip":"01852","size":""}'),
-        ("1852", "XL", "zip:pattern,size:domain", False, None),
+        ("01234\n", None, "", True, '{"zip":"01234","size":""}'),
+        ("1234", "XL", "zip:pattern,size:domain", False, None),
     ]
 
 

@@ -1,44 +1,54 @@
-"""Every job whose result can be stated in SQL returns exactly that result."""
+"""Every job runs on three sites, and returns exactly what its SQL states, where it has any."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from formtide.definitions import defined_names
+from formtide.operators.skew import HOT_KEY_ROWS_SETTING
 from formtide.registry import JOBS
 from tests.messy_site import messy_site
 from tests.support import assert_matches_definition, write_site
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
+OTHER_JOBS = [name for name in JOBS if name not in DEFINED_JOBS]
 
 
 @pytest.fixture(scope="module")
-def messy_dir(spark, tmp_path_factory):
-    return write_site(tmp_path_factory.mktemp("messy"), **messy_site(seed=1))
+def sites(spark, sample_data, tmp_path_factory):
+    return {
+        "sample": str(sample_data / "sf0.01"),
+        "messy": write_site(tmp_path_factory.mktemp("messy"), **messy_site(seed=1)),
+        "empty": write_site(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_site(tmp_path_factory.mktemp("empty"))
+def results(request, spark, sites):
+    """Run the selected cases side by side, since one small job leaves most cores idle.
+
+    On the messy site a key of two dozen rows counts as hot, so that it is sliced and salted.
+    """
+    slicing = spark.newSession()
+    slicing.conf.set(HOT_KEY_ROWS_SETTING, "24")
+
+    def run(site, name):
+        return JOBS[name](slicing if site == "messy" else spark, sites[site]).toArrow()
 
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["site"], item.callspec.params["name"]) for item in items]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("site", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_the_sample_site(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.01")
-    assert_matches_definition(JOBS[name](spark, data_dir), name, data_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_odd_rows_with_hot_keys_split(spark, tiny_hot_keys, messy_dir, name):
-    result = JOBS[name](spark, messy_dir)
-    if name in DEFINED_JOBS:
-        assert_matches_definition(result, name, messy_dir)
-    else:
-        assert result.collect()
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_a_site_without_rows(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in DEFINED_JOBS:
-        assert_matches_definition(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+def test_result_equals_its_sql(results, sites, site, name):
+    assert_matches_definition(results[site, name].result(), name, sites[site])
+
+
+@pytest.mark.parametrize("site", ["messy", "empty"])
+@pytest.mark.parametrize("name", OTHER_JOBS)
+def test_jobs_without_sql_cope_with_odd_and_missing_rows(results, site, name):
+    assert (results[site, name].result().num_rows > 0) == (site == "messy")

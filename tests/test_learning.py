@@ -126,6 +126,11 @@ def test_the_forecast_cannot_see_a_surge_in_the_held_out_days(
         assert (actual, forecast) == pytest.approx((9, expected) if service == "pisos" else (0, 0))
 
 
+def test_a_young_site_still_gets_the_whole_horizon(spark, tmp_path):
+    rows = tuples(service_demand_forecast(spark, write_site(tmp_path, quote_requests=[request(1)])))
+    assert len(rows) == 14 * 6 and sum(row[2] for row in rows) == 1
+
+
 def test_segments_explain_most_of_the_variance(spark, large_site):
     users = visitor_segments(spark, large_site).toArrow().to_pandas()
     points = np.log1p(users[list(MEASURES)])

@@ -55,4 +55,4 @@ def test_lookups_are_broadcast_only_while_they_are_small(spark, site, plan_of, n
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = JOBS[name](spark, site)
         assert "Broadcast" not in plan_of(result)
-        assert_matches_definition(result, name, site)
+        assert_matches_definition(result.toArrow(), name, site)
