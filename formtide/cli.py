@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +54,11 @@ def _follow(
     out_dir: str,
     every: str | None,
     max_files: int | None,
+    disorder_seconds: int,
 ) -> None:
     """Run a stream over the files that arrive in its inboxes, resuming from its checkpoint."""
-    job = STREAMS[stream].build(*STREAMS[stream].inboxes(spark, inbox_dir, max_files), out_dir)
+    options = {"max_files_per_batch": max_files, "disorder": timedelta(seconds=disorder_seconds)}
+    job = STREAMS[stream].build(*STREAMS[stream].inboxes(spark, inbox_dir, **options), out_dir)
     if every:
         job.start(every).awaitTermination()
     else:
@@ -83,6 +85,9 @@ def _add_follow_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("out_dir", help="folder for the stream's tables and checkpoint")
     command.add_argument("--every", help="interval such as '1 minute'; default: catch up and stop")
     command.add_argument("--max-files", type=int, help="most files to take into one batch")
+    command.add_argument(
+        "--disorder-seconds", type=int, default=0, help="how far files may be out of arrival order"
+    )
 
 
 def _instant(text: str) -> datetime:

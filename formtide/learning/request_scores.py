@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtide.functions.contacts import email_domain, name_words, phone_key
-from formtide.learning.models import save_model
+from formtide.learning.models import load_model, save_model
 from formtide.learning.training import fit_on_tokens, is_held_out, words
 from formtide.operators.validation import (
     accepted_records,
@@ -69,9 +69,8 @@ def request_tokens(requests: DataFrame) -> DataFrame:
     }
     tagged = (F.concat_ws("=", F.lit(name), trait.cast("string")) for name, trait in traits.items())
     tokens = F.concat(words(message), F.array(*tagged))
-    return gate_requests(sanitize_fields(requests)).select(
-        "request_id", "ts", tokens.alias("tokens")
-    )
+    gated = gate_requests(sanitize_fields(requests))
+    return gated.select("request_id", "ts", tokens.alias("tokens"))
 
 
 def _labels(reviews: DataFrame, positive: str) -> DataFrame:
@@ -89,7 +88,9 @@ def _train_and_score(
     classifier = LogisticRegression(regParam=0.003, standardization=False, maxIter=20, tol=1e-4)
     model = fit_on_tokens(training.withColumn("label", F.col("label").cast("int")), classifier, 2)
     save_model(requests.sparkSession, model, model_dir)
-    return model.transform(examples.where(held_out)).select("request_id", "label", _score())
+    # The fitted model holds on to the session through its summary, and may not be serializable.
+    saved = load_model(requests.sparkSession, model_dir)
+    return saved.transform(examples.where(held_out)).select("request_id", "label", _score())
 
 
 def _score() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formtide.learning.models import save_model
 from formtide.operators.interactions import is_kind, is_sighting
 from formtide.sources.tables import UI_EVENTS
-from formtide.workspace import cached, materialize, new_folder
+from formtide.workspace import materialize, new_folder
 
 COUNTED_KINDS = {"scrolls": "scroll", "navs": "nav", "drags": "down", "submits": "submit"}
 MEASURES = (*COUNTED_KINDS, "items_seen")
@@ -30,11 +30,10 @@ def visitor_segments(
     profiles = materialize(visitor_profiles(UI_EVENTS.read(spark, data_dir)))
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    with cached(profiles.groupBy(*MEASURES).count().select(_point(), "count")) as points:
-        fits = [
-            KMeans(k=segments, weightCol="count", solver="row", seed=seed, tol=0.01).fit(points)
-            for seed in range(starts)
-        ]
+    points = materialize(profiles.groupBy(*MEASURES).count()).select(_point(), "count")
+    # The row solver, unlike the default one, copes with fewer points than segments.
+    k_means = KMeans(k=segments, weightCol="count", solver="row", tol=0.01)
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
     model = PipelineModel([min(fits, key=lambda fit: fit.summary.trainingCost)])
     save_model(spark, model, f"{out_dir or new_folder(spark, 'segments')}/segment_model")
     return assign_segments(profiles, model)

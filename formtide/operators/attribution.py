@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formtide.functions.times import micros
 from formtide.operators.markov import solve_chain
+from formtide.operators.skew import salted_join
 from formtide.operators.timeline import Timeline, previous, running_total
 from formtide.workspace import materialize
 
@@ -67,7 +68,8 @@ def removal_effects(loads: DataFrame, requests: DataFrame) -> DataFrame:
         F.sum("steps").alias("visits"), F.sum("wins").alias("wins")
     )
     exits = channels.select(F.col("channel").alias("source"), "visits", "wins")
-    onward = steps.select("source", F.col("channel").alias("target"), "steps").join(exits, "source")
+    moves = steps.select("source", F.col("channel").alias("target"), "steps")
+    onward = salted_join(moves, exits, "source", identity="target")
     winning = exits.withColumns({"target": F.lit(_WON), "steps": F.col("wins")})
     transitions = onward.unionByName(winning).select(
         "source", "target", (F.col("steps") / F.col("visits")).alias("chance")

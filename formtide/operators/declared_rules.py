@@ -33,18 +33,18 @@ def read_rules(form_fields: DataFrame, fields: Sequence[str] = FIELDS) -> DataFr
 def gate_by_release(
     requests: DataFrame, rules: DataFrame, fields: Sequence[str] = FIELDS
 ) -> DataFrame:
-    """Judge each sanitized request by the rules of its own release. Copies count once.
+    """Check each sanitized request against the rules of its own release. Copies count once.
 
     ``accepted`` and ``violations`` are null for a request whose release has no rules.
     """
     value = F.coalesce(*(F.when(F.col("field_name") == name, F.col(name)) for name in fields))
-    judged = (
+    checked = (
         requests.join(rules, "release_id", "left")
         .withColumn("value", value)
         .withColumn("code", _declared_code(F.col("value")))
     )
     failure = F.struct("pos", "field_name", "field_id", "code")
-    per_request = judged.groupBy("request_id", "release_id").agg(
+    per_request = checked.groupBy("request_id", "release_id").agg(
         F.bool_or(F.col("field_id").isNotNull()).alias("has_rules"),
         F.sort_array(F.collect_set(F.when(F.col("code").isNotNull(), failure))).alias("failures"),
     )

@@ -1,6 +1,7 @@
 """Follow links of any length in a logarithmic number of joins.
 
-Every pass is written to the shared folder, so a lost executor costs part of one pass at most.
+Nodes are bigints. Every pass is written to the shared folder, so a lost executor costs part of one
+pass at most.
 """
 
 from collections.abc import Iterator
@@ -89,26 +90,22 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 def _best_reachable(edges: DataFrame, seed: int) -> DataFrame:
     """Give each node as ``target`` the best-ranked node that it reaches within any one task."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in _ENDS})
-    node_type = edges.schema["node"].dataType.simpleString()
-    offers = ranked.mapInArrow(_local_leaders, f"node {node_type}, target {node_type}, rank bigint")
+    offers = ranked.mapInArrow(_local_leaders, "node bigint, target bigint, rank bigint")
     return offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
 
 
 def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find the components of a task's edges, a bounded number of Arrow batches at a time."""
     while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
-        ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in chunk])
+        ends = np.concatenate([batch[end] for end in _ENDS for batch in chunk])
         end_ranks = np.concatenate([batch[f"{end}_rank"] for end in _ENDS for batch in chunk])
-        encoded = ends.dictionary_encode()
-        _, first_end, node_of_end = np.unique(
-            encoded.indices, return_index=True, return_inverse=True
-        )
-        best_first = np.argsort(end_ranks[first_end])
-        nodes, ranks = ends.take(first_end[best_first]), end_ranks[first_end[best_first]]
-        leaders = _least_connected(*np.split(np.argsort(best_first)[node_of_end], 2), len(nodes))
-        yield pa.record_batch(
-            {"node": nodes, "target": nodes.take(leaders), "rank": ranks[leaders]}
-        )
+        nodes, first_end, node_of_end = np.unique(ends, return_index=True, return_inverse=True)
+        # Renumber the nodes by rank, so that the least number in a component is its best node.
+        by_rank = np.argsort(end_ranks[first_end])
+        nodes, ranks = nodes[by_rank], end_ranks[first_end][by_rank]
+        left, right = np.split(np.argsort(by_rank)[node_of_end], 2)
+        leaders = _least_connected(left, right, len(nodes))
+        yield pa.record_batch({"node": nodes, "target": nodes[leaders], "rank": ranks[leaders]})
 
 
 def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

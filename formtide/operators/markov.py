@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formtide.operators.skew import salted_join
 from formtide.workspace import materialize
 
 # The most states that are solved in one place; their matrix takes 8 MB.
@@ -85,7 +86,7 @@ def _detours(transitions: DataFrame, goal: str) -> DataFrame:
     rank = F.struct(F.count("*").alias("steps"), F.xxhash64("state").alias("lot"), "state")
     ranks = contacts.where(F.col("state") != goal).groupBy("state").agg(rank.alias("rank"))
     best_nearby = (
-        contacts.join(ranks, "state")
+        salted_join(contacts, ranks, "state", identity="neighbour")
         .select(F.explode(F.array("state", "neighbour")).alias("state"), "rank")
         .groupBy("state")
         .agg(F.min("rank").alias("best"))

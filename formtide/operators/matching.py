@@ -90,21 +90,17 @@ def _keys_of_two_details(contacts: DataFrame) -> DataFrame:
 
     Most stems come with a single text, and then there are no typos to spell out.
     """
-    claims = (
-        F.struct(
-            F.concat(F.lit(f"{exact}/{near}/"), exact).alias("stem"), F.col(near).alias("text")
-        )
-        for exact, near in _AGREEMENTS
-    )
-    claimed = contacts.select("node", F.inline(F.array(*claims))).where(
-        F.col("stem").isNotNull() & F.col("text").isNotNull()
-    )
-    fingerprint = F.xxhash64("text")
+
+    def claim(exact: str, near: str) -> Column:
+        stem = F.concat(F.lit(f"{exact}/{near}/"), exact)
+        return F.struct(stem.alias("stem"), F.col(near).alias("text"))
+
+    claims = F.array(*(claim(exact, near) for exact, near in _AGREEMENTS))
+    claimed = contacts.select("node", F.inline(claims)).dropna()
+    varies = F.min(F.xxhash64("text")) < F.max(F.xxhash64("text"))
     shared_stems = (
         claimed.groupBy("stem")
-        .agg(
-            F.count("*").alias("claims"), (F.min(fingerprint) < F.max(fingerprint)).alias("varies")
-        )
+        .agg(F.count("*").alias("claims"), varies.alias("varies"))
         .where(F.col("claims") > 1)
     )
     spellings = F.when(F.col("varies"), typo_variants(F.col("text"))).otherwise(F.array("text"))

@@ -166,7 +166,10 @@ def _measure(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Skew
 
 
 def _with_only_key(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give all rows the key 0. A literal would be folded away, leaving joins without a key."""
+    """Give all rows one key, which in a large table is hot and gets sliced like any other.
+
+    The key is always 0. A literal would be folded away, leaving the joins without a key.
+    """
     return rows.withColumn(_ONLY_KEY, F.hash(*order).bitwiseAND(0))
 
 

@@ -27,8 +27,8 @@ def gate_requests(records: DataFrame, form: Form = QUOTE_FORM) -> DataFrame:
     ``violations`` joins a ``field:code`` item for the first blocking check that each field fails,
     in form order. It is empty for an accepted record.
     """
-    judged = records.withColumn("violations", _violations(form))
-    return judged.withColumn("accepted", F.col("violations") == "")
+    gated = records.withColumn("violations", _violations(form))
+    return gated.withColumn("accepted", F.col("violations") == "")
 
 
 def accepted_records(raw: DataFrame, form: Form = QUOTE_FORM) -> DataFrame:

@@ -150,10 +150,11 @@ def hidden_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     states = field_error_state(field_edits(FIELD_EVENTS.read(spark, data_dir)))
     checks = states.where("checked").select(*FIELD_OF_LOAD, *EVENT_ORDER, "error_code")
-    position = F.struct(*EVENT_ORDER)
+    # The window sees one row per field of the form, however busy the load.
+    position, fields_of_load = F.struct(*EVENT_ORDER), Window.partitionBy("load_id")
     return (
         last_per_key(checks, FIELD_OF_LOAD, EVENT_ORDER)
-        .withColumn("is_hidden", position < F.max(position).over(Window.partitionBy("load_id")))
+        .withColumn("is_hidden", position < F.max(position).over(fields_of_load))
         .where(F.col("error_code").isNotNull())
         .groupBy("field_name", "error_code")
         .agg(F.count("*").alias("loads"), F.count_if("is_hidden").alias("hidden"))

@@ -166,6 +166,7 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("user_id", "week")
         .agg(F.bool_or("converted").alias("converted"))
     )
+    # The window sees one row per week, however busy the user.
     week, users_weeks = F.col("week"), Window.partitionBy("user_id")
     first_conversion = F.min(F.when(F.col("converted"), week)).over(users_weeks)
     activity = (

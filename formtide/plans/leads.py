@@ -86,11 +86,10 @@ def duplicate_requests(spark: SparkSession, data_dir: str, within_hours: int = 2
     content = F.unhex(F.sha2(F.concat_ws("\n", F.lower("email"), "service", "message"), 256))
     gated = gate_requests(sanitize_fields(QUOTE_REQUESTS.read(spark, data_dir)))
     requests = gated.withColumn("content", content)
+    accepted = requests.where("accepted")
     repeats = micros_between("previous_ts", "ts") <= micros(timedelta(hours=within_hours))
     runs = (
-        Timeline.of_log(
-            requests.where("accepted"), ["content"], REQUEST_ORDER, measured_on=requests
-        )
+        Timeline.of_log(accepted, ["content"], REQUEST_ORDER, measured_on=requests)
         .scan(previous_ts=previous("ts"), place=running_total(F.lit(1)))
         .scan(original=latest(F.when(~repeats.eqNullSafe(True), F.struct("request_id", "place"))))
     )

@@ -3,6 +3,7 @@
 Both kinds only ever add files, and both expect one writer at a time.
 """
 
+import secrets
 import uuid
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -57,6 +58,8 @@ class AppendTable:
                 stored = table._reader().load(folders).select(*self.key)
                 new = new.join(stored, list(self.key), "left_anti")
         writer = _filed(new, self.partition_by).options(**_FORMAT_OPTIONS[self.file_format])
+        # Under the default id, Hadoop would also commit the files that a killed job left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.format(self.file_format).mode("append").save(self.path)
 
     def _folders_touched_by(self, rows: DataFrame) -> list[str]:

@@ -14,7 +14,7 @@ from formtide.operators.interactions import is_kind
 from formtide.operators.sessions import VISIT_GAP
 from formtide.operators.validation import accepted_records
 from formtide.sources.tables import DELIVERY_RESPONSES, QUOTE_REQUESTS, UI_EVENTS
-from formtide.streaming.inbox import Inbox, settled
+from formtide.streaming.inbox import Inbox, first_copies, settled
 from formtide.streaming.jobs import Stream, StreamJob, appending
 
 
@@ -26,7 +26,7 @@ def delivery_matching_job(
     replies = _outcomes(responses).withColumnsRenamed({"request_id": "reply_to", "ts": "reply_ts"})
     is_reply = F.col("reply_to") == F.col("request_id")
     is_in_time = F.col("reply_ts").between(F.col("ts"), F.col("ts") + timeout)
-    joined = sent.distinct().join(replies.distinct(), is_reply & is_in_time, "left")
+    joined = first_copies(sent).join(first_copies(replies), is_reply & is_in_time, "left")
     matched = joined.select(
         "request_id",
         F.coalesce("outcome", F.lit("timeout")).alias("outcome"),

@@ -67,18 +67,21 @@ def in_event_order(
     output = VersionedTable(spark, f"{out_dir}/table", schema)
     memory = VersionedTable(spark, f"{out_dir}/memory", events.schema.toDDL(), key=LOAD)
 
+    def led_by_memory(new: DataFrame, batch_id: int) -> DataFrame:
+        active = new.select(*LOAD).distinct()
+        remembered = memory.read(before=batch_id).join(active, list(LOAD), "left_semi")
+        flagged = new.withColumn("is_new", F.lit(True))
+        return remembered.unionByName(flagged, allowMissingColumns=True)
+
     def process(released: DataFrame, batch_id: int) -> None:
         with cached(released.select("event.*")) as new:
+            # Counting reads every partition, which the state store needs in order to commit.
             if new.count() == 0:
                 return
-            active = new.select(*LOAD).distinct()
-            remembered = memory.read(before=batch_id).join(active, list(LOAD), "left_semi")
-            led = remembered.withColumn("is_new", F.lit(False)).unionByName(
-                new.withColumn("is_new", F.lit(True))
-            )
-            results = operator(led).where("is_new")
-            output.upsert(results, batch_id)
-            memory.upsert(last_per_key(memorable(new, results), LOAD, EVENT_ORDER), batch_id)
+            with cached(led_by_memory(new, batch_id)) as led:
+                results = operator(led).where("is_new")
+                output.upsert(results, batch_id)
+                memory.upsert(last_per_key(memorable(new, results), LOAD, EVENT_ORDER), batch_id)
 
     # Packing the events hides the state store's partitioning from the batch. With it in view, Spark
     # misses the cache where a plan uses the batch twice, and runs the stateful step again.

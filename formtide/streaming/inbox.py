@@ -15,12 +15,16 @@ class Inbox:
 
     A heartbeat has a ``received_at`` and nothing else. It says that all earlier arrivals have been
     delivered, which lets jobs close their sessions and time out their requests.
+
+    ``disorder`` is how far files may stray from the order of ``received_at``, as they do when
+    several collectors write to one folder.
     """
 
     spark: SparkSession
     table: Table
     path: str
     max_files_per_batch: int | None = None
+    disorder: timedelta = timedelta(0)
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows of the log to the folder."""
@@ -46,7 +50,7 @@ class Inbox:
         also keeps later filters from hiding heartbeats from the watermark.
         """
         # Spark drops rows that are exactly at the watermark, so it trails by one second more.
-        delay = f"{allowance.total_seconds() + 1:.0f} seconds"
+        delay = f"{(allowance + self.disorder).total_seconds() + 1:.0f} seconds"
         clocked = self._files().withWatermark("received_at", delay)
         is_late = arrived_late(allowance)
         return (
@@ -69,3 +73,11 @@ def settled(rows: DataFrame) -> DataFrame:
     Unlike a stream's ``distinct``, this collapses copies before the shuffle, even a flood.
     """
     return rows.groupBy(*rows.columns).count().drop("count")
+
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Pass each row of a watermarked stream on once, as soon as it arrives.
+
+    Copies are first dropped per input split, so that a flood of them never meets in one task.
+    """
+    return rows.withColumn("_split", F.spark_partition_id()).distinct().drop("_split").distinct()

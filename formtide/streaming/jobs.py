@@ -71,13 +71,9 @@ class Stream:
         """The stream's name on the command line."""
         return self.build.__name__.removesuffix("_job")
 
-    def inboxes(
-        self, spark: SparkSession, inbox_dir: str, max_files_per_batch: int | None = None
-    ) -> list[Inbox]:
-        """Return an inbox per log, at ``<inbox_dir>/<name of the log>``."""
-        return [
-            Inbox(spark, log, f"{inbox_dir}/{log.name}", max_files_per_batch) for log in self.logs
-        ]
+    def inboxes(self, spark: SparkSession, inbox_dir: str, **options: object) -> list[Inbox]:
+        """Return an inbox per log, at ``<inbox_dir>/<name of the log>``, with these options."""
+        return [Inbox(spark, log, f"{inbox_dir}/{log.name}", **options) for log in self.logs]
 
     def replay(
         self, spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3

@@ -4,6 +4,8 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from formtide.definitions import definition_sql
 from formtide.learning.forecast import service_demand_forecast
@@ -80,6 +82,13 @@ def test_held_out_verdicts_label_rows_but_never_move_a_score(spark, tmp_path):
     assert_same_rows(tuples(rescored), list(zip(ids, other_scores)))
 
 
+def test_scoring_works_in_a_session_that_observes_metrics(spark, tmp_path):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    site = write_site(tmp_path, quote_requests=[request(1)])
+    assert_same_rows(tuples(lead_win_scores(session, site)), [(1, None, 0.5)])
+
+
 def test_suggestions_are_mostly_right(spark, large_site):
     suggested = service_suggestion(spark, large_site).toArrow().drop_null().to_pandas()
     assert (suggested.suggested_service == suggested.chosen_service).mean() >= 0.7

@@ -87,6 +87,14 @@ def test_an_append_reads_only_the_partitions_that_it_touches(spark, tmp_path):
     assert tuples(table.read().where("day = '2025-01-02'")) == tuples(rows)
 
 
+def test_files_that_a_killed_job_left_uncommitted_are_not_adopted(spark, tmp_path):
+    rows = pairs(spark, (1, "x"))
+    rows.write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_0001_m_000000"))
+    table = AppendTable(spark, str(tmp_path), PAIRS, ("id",))
+    table.append(rows)
+    assert tuples(table.read()) == [(1, "x")]
+
+
 def test_an_unknown_format_is_refused(spark):
     with pytest.raises(ValueError, match="json"):
         AppendTable(spark, "unused", PAIRS, ("id",), file_format="csv")

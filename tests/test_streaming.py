@@ -1,5 +1,7 @@
 """What streams have published between batches, across restarts and after crashes."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +13,7 @@ from formtide.streaming.current_state import first_sightings_job, latest_prefere
 from formtide.streaming.event_time import delivery_matching_job, visit_sessions_job
 from formtide.streaming.in_order import scroll_flags_job, submit_admission_job
 from formtide.streaming.inbox import Inbox
-from formtide.streaming.jobs import DISK_STATE
+from formtide.streaming.jobs import DISK_STATE, Stream
 from formtide.streaming.landing import event_archive_job, request_intake_job
 from tests.support import at, crash, event, frame, logged, request, tuples
 
@@ -21,8 +23,8 @@ HOUR, DAY = 3600, 86_400
 class Feed:
     """Delivers rows to a job's inboxes, and then runs the job from its checkpoint."""
 
-    def __init__(self, spark, folder, build, *tables):
-        self.inboxes = [Inbox(spark, table, str(folder / table.name)) for table in tables]
+    def __init__(self, spark, folder, build, *logs, **options):
+        self.inboxes = Stream(build, logs).inboxes(spark, str(folder), **options)
         self.job = lambda: build(*self.inboxes, str(folder / "out"))
 
     def __call__(self, *batches, heartbeat=None):
@@ -134,6 +136,12 @@ def test_a_session_is_appended_once_it_can_no_longer_grow(spark, tmp_path):
     assert tuples(sessions) == [(1, at(0), at(1800), 2, 1)]
 
 
+def test_files_may_come_out_of_order_within_the_declared_disorder(spark, tmp_path):
+    feed = Feed(spark, tmp_path, visit_sessions_job, UI_EVENTS, disorder=timedelta(minutes=20))
+    feed([event(2, 1200, "nav")])
+    assert tuples(feed([event(1, 0, "nav")], heartbeat=DAY)) == [(1, at(0), at(1200), 2, 0)]
+
+
 def test_late_rows_are_counted_in_the_progress_report(spark, tmp_path):
     inbox = Inbox(spark, UI_EVENTS, str(tmp_path / "inbox"))
     inbox.deliver(
