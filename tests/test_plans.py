@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,11 +15,17 @@ from tests.support import assert_matches_definition
 REPORTS = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def site(sample_data):
     return str(sample_data / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def reports(spark, site):
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(JOBS[name], spark, site) for name in REPORTS}
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(frame):
@@ -29,8 +36,8 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_crosses_tables_or_runs_python_row_by_row(spark, site, plan_of, name):
-    plan = plan_of(JOBS[name](spark, site))
+def test_no_report_crosses_tables_or_runs_python_row_by_row(reports, plan_of, name):
+    plan = plan_of(reports[name].result())
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
