@@ -104,11 +104,11 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         by_rank = np.argsort(end_ranks[first_end])
         nodes, ranks = nodes[by_rank], end_ranks[first_end][by_rank]
         left, right = np.split(np.argsort(by_rank)[node_of_end], 2)
-        leaders = _least_connected(left, right, len(nodes))
+        leaders = least_connected(left, right, len(nodes))
         yield pa.record_batch({"node": nodes, "target": nodes[leaders], "rank": ranks[leaders]})
 
 
-def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """Map the numbers below ``size`` to the least one that each is connected to."""
     parent = np.arange(size)
     while (parent[left] != parent[right]).any():
