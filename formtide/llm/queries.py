@@ -8,11 +8,29 @@ from pyspark.sql import functions as F
 
 from formtide.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from formtide.llm.compression_bands import apply_quality_rules
+from formtide.llm.jaccard_join import jaccard_join
+from formtide.llm.language_model import train_language_model
+from formtide.llm.neighbours import build_index, search_index
 from formtide.llm.packing import place_pieces, tokenize_pieces
+from formtide.llm.quality_classifier import fit_quality_classifier
 from formtide.llm.secret_scan import BASE_RULES, find_secrets
 from formtide.llm.sharding import Shard, ShardTree, assign_shards
 from formtide.llm.tasks import utf8
 from formtide.llm.token_cache import tokenizer_file
+from formtide.llm.url_rules import UrlRule
+from formtide.llm.url_templates import judge_urls, looks_good
+
+URL_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+N_FOLDS = 10
+QUERY_STRIDE = 100
+PRUNING_FACTOR = 2.0
 
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -26,6 +44,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by the rules or else by the purity of its template."""
+    pages = read_table(spark, data_dir, "pages")
+    labelled = pages.withColumn("is_good", looks_good(F.col("url"), F.col("html")))
+    return judge_urls(labelled, URL_RULES)
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near copies and its number of links."""
+    return jaccard_join(_texts(spark, data_dir)).classes()
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on nine tenths of the documents, and score all of them."""
+    fold = F.crc32(utf8(F.col("doc_id").cast("string"))) % N_FOLDS
+    docs = _texts(spark, data_dir).withColumn("held_out", fold == 0)
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return model.score(docs).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of eight shards, and show where it would be with a ninth."""
     sized = _texts(spark, data_dir).select(
@@ -47,6 +93,19 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(_texts(spark, data_dir)).drop("text")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the ten nearest to each one whose id is a multiple of 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return search_index(build_index(vectors), queries, factor=PRUNING_FACTOR)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a quality classifier from the documents' weak labels, and score every one."""
+    docs = _texts(spark, data_dir)
+    return fit_quality_classifier(docs).score(docs).drop("text")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = read_ranks(tokenizer_file(ENCODING_RANKS))
