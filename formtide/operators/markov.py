@@ -1,25 +1,29 @@
 """Solve an absorbing Markov chain exactly, however many states it has.
 
-The fundamental matrix N holds the expected visits to one state when starting from another. A chain
-of few states is inverted directly. A larger one is first shrunk with joins: rarely connected states
-are bypassed, many at a time, until few remain. Their entries of N are then filled back in, but only
-along the transitions that exist (selected inversion, after Takahashi, Fagan and Chin, 1973).
+The fundamental matrix N holds the expected visits to one state when starting from another. The
+long tail of rarely connected states is first bypassed with joins, many states at a time and each at
+a bounded cost. The core that remains is inverted in tiles. The tail's entries of N are then filled
+back in, but only along the transitions that exist (selected inversion, after Takahashi, Fagan and
+Chin, 1973).
 """
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtide.operators.skew import salted_join
+from formtide.operators.tiled_inverse import expected_visits
 from formtide.workspace import materialize
 
-# The most states that are solved in one place; their matrix takes 8 MB.
-DENSE_STATES = 1000
+# A tile of so many states by so many takes 2 MB.
+TILE_STATES = 512
 
+# A state with more steps in and out is left to the core, as bypassing it could add their product.
+_MAX_BYPASSED_STEPS = 24
+# A pass must remove a tile's worth and this share of the states, so there are few passes.
+_MIN_PASS_SHARE = 0.1
 
-def solve_chain(transitions: DataFrame, goal: str, dense_states: int = DENSE_STATES) -> DataFrame:
+
+def solve_chain(transitions: DataFrame, goal: str, tile_states: int = TILE_STATES) -> DataFrame:
     """Give each ``state`` its ``goal_chance`` and its expected ``own_visits``, the first included.
 
     ``transitions`` holds the ``chance`` of stepping from ``source`` to ``target``. What a state's
@@ -28,11 +32,14 @@ def solve_chain(transitions: DataFrame, goal: str, dense_states: int = DENSE_STA
     is_loop, to_goal = F.col("source") == F.col("target"), F.col("source") == goal
     bypassed = []
     transitions = _merged(transitions.unionByName(_placeholders(transitions, goal)))
-    while transitions.where(is_loop).count() > dense_states:
+    while True:
         detours = materialize(_detours(transitions, goal))
+        n_removed = detours.select("state").distinct().count()
+        if n_removed < max(tile_states, _MIN_PASS_SHARE * transitions.where(is_loop).count()):
+            break
         transitions = _merged(_bypass(transitions, detours))
         bypassed.append(detours)
-    visits = _invert(transitions)
+    visits = materialize(expected_visits(transitions, tile_states))
     for detours in reversed(bypassed):
         visits = materialize(visits.unionByName(_fill_in(visits, detours)))
     return (
@@ -60,24 +67,11 @@ def _merged(transitions: DataFrame) -> DataFrame:
     return materialize(transitions.groupBy("source", "target").agg(F.sum("chance").alias("chance")))
 
 
-def _invert(transitions: DataFrame) -> DataFrame:
-    """Give each step of a small chain ``back``, the entry of N from its target to its source."""
-    steps = transitions.toArrow()
-    ends = np.concatenate([steps["source"].to_numpy(), steps["target"].to_numpy()])
-    numbers, states = pd.factorize(ends)
-    sources, targets = np.split(numbers, 2)
-    system = np.eye(len(states))
-    system[sources, targets] -= steps["chance"].to_numpy()
-    back = pa.array(np.linalg.inv(system)[targets, sources])
-    solved = steps.select(["source", "target"]).append_column("back", back)
-    return transitions.sparkSession.createDataFrame(solved)
-
-
 def _detours(transitions: DataFrame, goal: str) -> DataFrame:
     """Choose states to bypass, and list the ways from a ``source`` through each to a ``target``.
 
-    A state is chosen if it has fewer steps than each of its neighbours. So no two chosen states
-    touch, and well-connected ones stay for the dense solution.
+    A state is chosen if it has few steps, and fewer than each of its neighbours. So no two chosen
+    states touch, and well-connected ones stay in the core.
     """
     source, target = F.col("source"), F.col("target")
     moves = transitions.where(source != target)
@@ -94,10 +88,11 @@ def _detours(transitions: DataFrame, goal: str) -> DataFrame:
     stays = transitions.where(source == target).select(
         source.alias("state"), (1 / (1 - F.col("chance"))).alias("stay")
     )
-    chosen = best_nearby.where(F.col("best.state") == F.col("state")).join(stays, "state")
+    is_cheap = F.col("best.steps") <= _MAX_BYPASSED_STEPS
+    chosen = best_nearby.where(is_cheap & (F.col("best.state") == F.col("state")))
     entries = moves.select(source, target.alias("state"), F.col("chance").alias("enter"))
     exits = moves.select(source.alias("state"), target, F.col("chance").alias("leave"))
-    return chosen.drop("best").join(entries, "state").join(exits, "state")
+    return chosen.drop("best").join(stays, "state").join(entries, "state").join(exits, "state")
 
 
 def _bypass(transitions: DataFrame, detours: DataFrame) -> DataFrame:

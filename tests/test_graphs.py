@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from formtide.operators import markov, tiled_inverse
 from formtide.operators.graphs import cluster_by_shared_keys, connected_components
 from formtide.operators.markov import solve_chain
 from formtide.operators.throttle import throttle
 from formtide.plans.journeys import channel_removal_effect
 from formtide.session import temporary_settings
 from formtide.sources.tables import QUOTE_REQUESTS
+from formtide.workspace import materialize
 from tests.support import assert_same_rows, frame, logged, request, tuples, write_site
 
 
@@ -61,8 +63,8 @@ def test_throttle_equals_a_loop_on_an_endless_flood(spark):
     assert tuples(decided.select("request_id", "admitted", "blocked_by")) == sorted(expected)
 
 
-@pytest.mark.parametrize("dense_states", [12, 1000])
-def test_a_chain_is_solved_alike_with_and_without_shrinking_it(spark, dense_states):
+@pytest.mark.parametrize("tile_states", [6, 1000])
+def test_a_chain_is_solved_alike_with_and_without_shrinking_it(spark, tile_states):
     rng = np.random.default_rng(0)
     size = 40
     chances = rng.random((size, size)) * (rng.random((size, size)) < 0.04)
@@ -73,11 +75,27 @@ def test_a_chain_is_solved_alike_with_and_without_shrinking_it(spark, dense_stat
     transitions = spark.createDataFrame(steps, "source string, target string, chance double")
     visits = np.linalg.inv(np.eye(size) - chances).tolist()
     assert_same_rows(
-        tuples(solve_chain(transitions, goal="0", dense_states=dense_states)),
+        tuples(solve_chain(transitions, goal="0", tile_states=tile_states)),
         [(str(state), visits[state][0], visits[state][state]) for state in range(size)],
     )
 
 
+def test_a_densely_linked_core_takes_one_pass_per_block(spark, monkeypatch):
+    size, passes = 150, []
+    chances = np.random.default_rng(0).random((size, size)) / size
+    chances[0, :] = 0
+    steps = [(str(a), str(b), float(chances[a, b])) for a, b in zip(*chances.nonzero())]
+    transitions = spark.createDataFrame(steps, "source string, target string, chance double")
+    for module in (markov, tiled_inverse):
+        monkeypatch.setattr(module, "materialize", lambda r: passes.append(r) or materialize(r))
+    visits = np.linalg.inv(np.eye(size) - chances).tolist()
+    assert_same_rows(
+        tuples(solve_chain(transitions, goal="0", tile_states=50)),
+        [(str(state), visits[state][0], visits[state][state]) for state in range(size)],
+    )
+    assert len(passes) < 10
+
+
 @pytest.mark.parametrize("conversion_rate", [0.2, 0])
 def test_removal_effects_equal_solving_the_chain_without_each_channel(
     spark, tmp_path, conversion_rate
