@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formtide.form import FieldRule
-from formtide.functions.patterns import whole_value_regex
+from formtide.functions.patterns import translate_pattern, unmatched_regexes
 from formtide.functions.text import SPACE_CLASS, is_blank, or_empty, trim_value, utf16_length
 
 # The HTML standard's grammar of email addresses. The possessive loop keeps an address with
@@ -69,8 +69,11 @@ def check_length(
 
 def check_pattern(value: Column, pattern: str) -> Column:
     """Match the whole untrimmed value against a JavaScript pattern, unless that is invalid."""
-    regex = whole_value_regex(pattern)
-    return F.lit(True) if regex is None else (value == "") | value.rlike(regex)
+    if (translation := translate_pattern(pattern)) is None:
+        return F.lit(True)
+    if translation.suits_java:
+        return (value == "") | value.rlike(translation.regex)
+    return (value == "") | (F.size(unmatched_regexes(value, F.lit([translation.regex]))) == 0)
 
 
 def check_email_standard(value: Column) -> Column:

@@ -1,6 +1,7 @@
 """Blocking rules that come from a table, one row per release and field, instead of from code.
 
-Rules are joined to values and evaluated as columns, so a new release is just more rows.
+A request is given its rules as one array per field and judged in a single projection. So it stays
+one row throughout, and a new release is just more rows of the table.
 """
 
 from collections.abc import Sequence
@@ -15,17 +16,18 @@ from formtide.functions.checks import (
     check_required,
     first_failure,
 )
-from formtide.functions.patterns import whole_value_regex
+from formtide.functions.patterns import translate_pattern, unmatched_regexes
+from formtide.workspace import materialize
 
-_CONSTRAINTS = ("control_type", "is_required", "min_length", "max_length", "regex", "codes")
+_CONSTRAINTS = ("control_type", "is_required", "min_length", "max_length", "pattern", "codes")
 
 
 def read_rules(form_fields: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Keep the rules that name one of ``fields``, with their patterns made ready for Spark."""
-    to_regex = F.udf(whole_value_regex, "string", useArrow=True)
-    return (
+    translate = F.udf(translate_pattern, "regex string, suits_java boolean", useArrow=True)
+    return materialize(
         form_fields.where(F.col("field_name").isin(*fields))
-        .withColumns({"regex": to_regex("value_pattern"), "codes": F.col("choices.code")})
+        .withColumns({"pattern": translate("value_pattern"), "codes": F.col("choices.code")})
         .select("field_id", "release_id", "pos", "field_name", *_CONSTRAINTS)
     )
 
@@ -37,58 +39,76 @@ def gate_by_release(
 
     ``accepted`` and ``violations`` are null for a request whose release has no rules.
     """
-    value = F.coalesce(*(F.when(F.col("field_name") == name, F.col(name)) for name in fields))
-    checked = (
-        requests.join(rules, "release_id", "left")
-        .withColumn("value", value)
-        .withColumn("code", _declared_code(F.col("value")))
-    )
-    failure = F.struct("pos", "field_name", "field_id", "code")
-    per_request = checked.groupBy("request_id", "release_id").agg(
-        F.bool_or(F.col("field_id").isNotNull()).alias("has_rules"),
-        F.sort_array(F.collect_set(F.when(F.col("code").isNotNull(), failure))).alias("failures"),
-    )
-    items = F.transform("failures", lambda item: F.concat_ws(":", item.field_name, item.code))
-    violations = F.when(F.col("has_rules"), F.array_join(items, ","))
-    return per_request.select(
-        "request_id",
-        "release_id",
-        (violations == "").alias("accepted"),
-        violations.alias("violations"),
-    )
+    by_release = rules.groupBy("release_id").agg(_by_field(rules, fields).alias("rules"))
+    ruled = requests.join(by_release, "release_id", "left")
+    judged = _with_failures(ruled, rules, fields, reporting=("pos", "field_name", "field_id"))
+    items = F.transform(F.sort_array("failures"), lambda f: F.concat_ws(":", f.field_name, f.code))
+    listed = judged.select("request_id", "release_id", F.array_join(items, ",").alias("violations"))
+    accepted = (F.col("violations") == "").alias("accepted")
+    return listed.distinct().select("request_id", "release_id", accepted, "violations")
 
 
 def rejecting_releases(
-    requests: DataFrame, rules: DataFrame, keep: Sequence[str], fields: Sequence[str] = FIELDS
+    requests: DataFrame, rules: DataFrame, fields: Sequence[str] = FIELDS
 ) -> DataFrame:
-    """Give one row per sanitized request and ``release_id`` whose rules would reject it.
+    """Add to each sanitized request ``rejected_by``, the sorted releases that would reject it.
 
-    ``keep`` names the columns that stand for the request. Releases share most of their rules, so
-    each different rule is tried once, and only failures are shuffled.
+    Releases share most of their rules, so each different rule is tried once. Nothing is shuffled.
     """
-    shared_rules = rules.groupBy("field_name", *_CONSTRAINTS).agg(
+    shared = rules.groupBy("field_name", *_CONSTRAINTS).agg(
         F.collect_set("release_id").alias("releases")
     )
-    return (
-        requests.unpivot(list(keep), list(fields), "field_name", "value")
-        .join(shared_rules, "field_name")
-        .where(_declared_code(F.col("value")).isNotNull())
-        .select(*keep, F.explode("releases").alias("release_id"))
-        .distinct()
-    )
+    ruled = requests.withColumn("rules", shared.agg(_by_field(shared, fields)).scalar())
+    judged = _with_failures(ruled, rules, fields, reporting=("releases",))
+    releases = F.sort_array(F.array_distinct(F.flatten("failures.releases")))
+    return judged.select(*requests.columns, releases.alias("rejected_by"))
 
 
-def _declared_code(value: Column) -> Column:
-    control, regex, is_empty = F.col("control_type"), F.col("regex"), value == ""
-    is_offered = F.coalesce(F.array_contains("codes", value), F.lit(False))
+def _by_field(rules: DataFrame, fields: Sequence[str]) -> Column:
+    rule, field = F.struct(*rules.columns), F.col("field_name")
+    return F.struct(*(F.collect_list(F.when(field == name, rule)).alias(name) for name in fields))
+
+
+def _with_failures(
+    ruled: DataFrame, rules: DataFrame, fields: Sequence[str], reporting: Sequence[str]
+) -> DataFrame:
+    """Add ``failures``: the ``reporting`` columns of each broken rule, and its ``code``.
+
+    Python takes part only for the fields that have a pattern which does not suit Java.
+    """
+    hard = rules.where(~F.col("pattern.suits_java")).agg(F.collect_set("field_name")).first()[0]
+
+    def unmatched(name: str) -> Column:
+        patterns = F.filter(F.col("rules")[name]["pattern"], lambda pattern: ~pattern.suits_java)
+        none = F.array().cast("array<string>")
+        return unmatched_regexes(F.col(name), patterns["regex"]) if name in hard else none
+
+    def verdicts(name: str) -> Column:
+        def verdict(rule: Column) -> Column:
+            code = _declared_code(F.col(name), rule, F.col(f"unmatched_{name}"))
+            return F.struct(*(rule[each].alias(each) for each in reporting), code.alias("code"))
+
+        return F.transform(F.col("rules")[name], verdict)
+
+    failures = F.filter(F.concat(*map(verdicts, fields)), lambda verdict: verdict.code.isNotNull())
+    matched = ruled.withColumns({f"unmatched_{name}": unmatched(name) for name in fields})
+    return matched.withColumn("failures", failures)
+
+
+def _declared_code(value: Column, rule: Column, unmatched: Column) -> Column:
+    control, pattern, is_empty = rule.control_type, rule.pattern, value == ""
+    is_offered = F.coalesce(F.array_contains(rule.codes, value), F.lit(False))
+    # Unlike rlike, regexp_instr keeps a pattern compiled from one row to the next.
+    matches = F.when(pattern.suits_java, F.regexp_instr(value, pattern.regex) > 0).otherwise(
+        ~F.array_contains(unmatched, pattern.regex)
+    )
     return first_failure(
         {
-            "required": ~F.col("is_required") | check_required(value),
-            "too_short": check_length(value, shortest=F.col("min_length")),
-            "too_long": check_length(value, longest=F.col("max_length")),
+            "required": ~rule.is_required | check_required(value),
+            "too_short": rule.min_length.isNull() | check_length(value, shortest=rule.min_length),
+            "too_long": rule.max_length.isNull() | check_length(value, longest=rule.max_length),
             "type_mismatch": (control != "email") | check_email_standard(value),
-            # Unlike rlike, regexp_instr keeps a pattern compiled from one row to the next.
-            "pattern": regex.isNull() | is_empty | (F.regexp_instr(value, regex) > 0),
+            "pattern": pattern.regex.isNull() | is_empty | matches,
             "domain": (control != "select") | is_empty | is_offered,
         }
     )

@@ -21,6 +21,7 @@ from formtide.operators.validation import (
 )
 from formtide.plans.inputs import accepted_requests, gated_requests
 from formtide.sources.tables import FORM_FIELDS, QUOTE_REQUESTS, REQUEST_ORDER
+from formtide.workspace import materialize
 
 BASELINE_DAYS = 7
 
@@ -87,18 +88,23 @@ def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try every release's rules on all past requests, and compare with the standard form."""
     form_fields = FORM_FIELDS.read(spark, data_dir)
     requests = gate_requests(sanitize_fields(QUOTE_REQUESTS.read(spark, data_dir)))
+    judged = rejecting_releases(requests, read_rules(form_fields))
+    once = judged.select("request_id", "accepted", "rejected_by").distinct()
+    outcomes = materialize(once.groupBy("accepted", "rejected_by").count())
+    n_all = F.zeroifnull(F.sum("count"))
+    n_accepted = F.zeroifnull(F.sum(F.when(F.col("accepted"), F.col("count"))))
     rejections = (
-        rejecting_releases(requests, read_rules(form_fields), keep=["request_id", "accepted"])
+        outcomes.withColumn("release_id", F.explode("rejected_by"))
         .groupBy("release_id")
-        .agg(F.count("*").alias("rejected"), F.count_if("accepted").alias("newly_rejected"))
+        .agg(n_all.alias("rejected"), n_accepted.alias("newly_rejected"))
     )
-    totals = F.struct(F.count("*").alias("requests"), F.count_if("accepted").alias("accepted"))
+    totals = F.struct(n_all.alias("requests"), n_accepted.alias("accepted"))
     releases = (
         form_fields.select("release_id")
         .distinct()
         .join(rejections, "release_id", "left")
         .fillna(0, ["rejected", "newly_rejected"])
-        .withColumn("standard", gated_requests(spark, data_dir, "accepted").agg(totals).scalar())
+        .withColumn("standard", outcomes.agg(totals).scalar())
     )
     accepted = F.col("standard.requests") - F.col("rejected")
     return releases.select(

@@ -1,12 +1,14 @@
 """JavaScript patterns give JavaScript's answers when Spark runs them."""
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formtide.functions.checks import check_pattern
-from formtide.functions.patterns import whole_value_regex
-from tests.support import evaluate
+from formtide.functions.patterns import translate_pattern
+from formtide.plans.validation import release_rule_gate, rule_backtest
+from tests.support import evaluate, request, tuples, write_site
 
 
 @pytest.mark.parametrize(
@@ -27,6 +29,13 @@ from tests.support import evaluate
         (r"(?<pair>[ab])\1(?!c).", ["aad"], ["abd", "aac"]),
         (r"a\bñ", ["añ"], ["an"]),
         (r"[\p{L} ]+", ["Ñandú gris"], ["R2"]),
+        (r"[\D\s][\W]", ["a😀", " ñ"], ["1-", "a_"]),
+        (r"(?:(a)|b)+\1", ["ab", "baa"], ["aba"]),
+        (r"\1(a\1)\2\8\k<x>", ["a\x028k<x>"], ["aa"]),
+        (r".*(?<=\1(a|b))", ["xaa"], ["xab"]),
+        (r"\ud83d\ude00+\101", ["😀😀A"], ["A"]),
+        (r"(?i:a(?-i:b))(?s:.)(?m:$)\n", ["Ab\n\n"], ["AB\n\n"]),
+        (".{0,20000}", ["a😀" * 9000], ["a😀" * 10_001]),
     ],
 )
 def test_matching(spark, pattern, passing, failing):
@@ -35,10 +44,38 @@ def test_matching(spark, pattern, passing, failing):
 
 
 @pytest.mark.parametrize(
-    "pattern", [None, "(a", "a)(b", "[a", "a\\", "*a", "a++", "a{2}{3}", "a{3,2}", "[z-a]", "(?i)a"]
+    "pattern",
+    [None, "(a", "a)(b", "[a", "a\\", "*a", "a++", "a{2}{3}", "a{3,2}", "[z-a]", "(?i)a", "^*"]
+    + ["(?<=a)*", r"(?<a>.)\k<b>", r"\p{Nothing}", r"\p{Latin}", "(?ii:a)", r"\u{110000}"],
 )
 def test_invalid_patterns_do_not_apply(pattern):
-    assert whole_value_regex(pattern) is None
+    assert translate_pattern(pattern) is None
+
+
+def test_declared_patterns_give_a_browsers_verdict_on_values_of_any_length(spark, tmp_path):
+    # The values are made up. Each case has a field, its pattern, and a value that passes and fails.
+    labels = "a@" + "k." * 5500
+    cases = [
+        ("message", r"(\w|\s|[.,])*", "Hola, que tal. " * 330, "Hola, que tal. " * 330 + "!"),
+        ("email", r"\w+@(\w+\.)+com", labels + "com", labels + "org"),
+        ("email", r".*(?<!\.ru|\.info)", labels + "com", "a@b.ru"),
+        ("name", r"(?<c>[a-z])\k<c>", "aa", "ab"),
+        ("name", r"[\p{L}\p{Pd} ]+", "Ana-Sofía", "123"),
+        ("name", r"\p{Script=Latin}+", "Peña", "123"),
+        ("name", r'(")?[a-z]+\1', "ana", '"ana'),
+    ]
+    rule = {"pos": 0, "control_type": "text", "is_required": False}
+    rules, requests, verdicts = [], [], []
+    for n, (name, pattern, passing, failing) in enumerate(cases):
+        rules.append(rule | dict(field_id=n, release_id=n, field_name=name, value_pattern=pattern))
+        for value, violations in [(passing, ""), (failing, f"{name}:pattern")]:
+            verdicts.append((len(requests), n, not violations, violations))
+            values = {"name": "", "email": "", name: value}
+            requests.append(request(len(requests), release_id=n, **values))
+    site = write_site(tmp_path, form_fields=rules, quote_requests=requests * 2)
+    assert tuples(release_rule_gate(spark, site)) == verdicts
+    rejected = rule_backtest(spark, site).selectExpr("release_id", "requests - accepted")
+    assert tuples(rejected) == list(enumerate([1, 2, 1, 7, 3, 4, 5]))
 
 
 PIECES = [*"a1-^$.|*+?()[]{},\\&sSbduk", "(?:", "(?<=", "(?!", "(?<n>", "{2}", r"\1", r"\p{L}"]
@@ -47,5 +84,9 @@ PIECES = [*"a1-^$.|*+?()[]{},\\&sSbduk", "(?:", "(?<=", "(?!", "(?<n>", "{2}", r
 @settings(max_examples=3000, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(PIECES), max_size=8).map("".join))
 def test_no_declared_pattern_can_fail_a_job(spark, pattern):
-    if regex := whole_value_regex(pattern):
-        spark._jvm.java.util.regex.Pattern.compile(regex)
+    if translation := translate_pattern(pattern):
+        in_python = regex.compile(translation.regex)
+        if translation.suits_java:
+            in_java = spark._jvm.java.util.regex.Pattern.compile(translation.regex)
+            for value in ("a", "1-"):
+                assert in_java.matcher(value).find() == bool(in_python.match(value))
