@@ -4,8 +4,10 @@ Spark's JSON functions either need the keys in advance or sort them, and labels
 position. So this one step runs in Python, once per bundle.
 """
 
-import json
 from collections.abc import Iterator
+from itertools import count
+
+from formtide.functions.exact_json import parse_exactly
 
 LEAVES_TYPE = (
     "array<struct<label_key string, label_text string, pos int, parent string, shadowed boolean>>"
@@ -19,36 +21,30 @@ def string_leaves(bundle: str) -> list[dict] | None:
     later one on another path spells the same dotted key.
     """
     try:
-        root = json.loads(bundle, parse_int=float, parse_constant=_reject)
-        leaves = list(_walk(root, ())) if isinstance(root, dict) else None
-    except (ValueError, RecursionError):
+        root = parse_exactly(bundle)
+    except ValueError:
         return None
-    if leaves is None:
+    if not isinstance(root, dict):
         return None
+    leaves = list(_walk(root))
     winners = {leaf["label_key"]: leaf for leaf in leaves}
     return [{**leaf, "shadowed": winners[leaf["label_key"]] is not leaf} for leaf in leaves]
 
 
-def _walk(group: dict, path: tuple[str, ...]) -> Iterator[dict]:
-    pos = 0
-    for name, value in group.items():
-        own_path = (*path, _well_formed(name))
-        if isinstance(value, dict):
-            yield from _walk(value, own_path)
+def _walk(root: dict) -> Iterator[dict]:
+    """Visit the leaves in source order, without recursion, so that any depth will do."""
+    open_groups = [("", iter(root.items()), count())]
+    while open_groups:
+        prefix, members, places = open_groups[-1]
+        name, value = next(members, (None, None))
+        if name is None:
+            open_groups.pop()
+        elif isinstance(value, dict):
+            open_groups.append((f"{prefix}{name}.", iter(value.items()), count()))
         elif isinstance(value, str):
             yield {
-                "label_key": ".".join(own_path),
-                "label_text": _well_formed(value),
-                "pos": pos,
-                "parent": ".".join(path),
+                "label_key": prefix + name,
+                "label_text": value,
+                "pos": next(places),
+                "parent": prefix[:-1],
             }
-            pos += 1
-
-
-def _well_formed(text: str) -> str:
-    """Replace lone surrogates, which JSON escapes can spell but UTF-8 cannot hold."""
-    return text.encode("utf-8", "replace").decode("utf-8")
-
-
-def _reject(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtide.functions.bundles import LEAVES_TYPE, string_leaves
+from formtide.operators.aggregates import last_per_key
 
 BUNDLE_KEY = ["release_id", "lang"]
 
@@ -19,15 +20,16 @@ OPTIONS_GROUP = "serviceOptions"
 
 
 def parse_bundles(bundles: DataFrame) -> DataFrame:
-    """Give one row per release and language, with its ``leaves``; null if it is unreadable.
+    """Add to every bundle its ``leaves``, which are null if it is unreadable."""
+    leaves = F.udf(string_leaves, LEAVES_TYPE, useArrow=True)("bundle")
+    # Filters are not pushed through a generator, so a later one can't repeat the parsing.
+    return bundles.select("*", F.explode(F.array(leaves)).alias("leaves"))
 
-    If a release has several bundles for a language, the one with the greatest id counts.
-    """
-    read_leaves = F.udf(string_leaves, LEAVES_TYPE, useArrow=True)
-    newest = bundles.groupBy(*BUNDLE_KEY).agg(
-        F.max("bundle_id").alias("bundle_id"), F.max_by("bundle", "bundle_id").alias("bundle")
-    )
-    return newest.withColumn("leaves", read_leaves("bundle"))
+
+def current_bundles(parsed_bundles: DataFrame) -> DataFrame:
+    """Keep, for each release and language, the readable bundle with the greatest id."""
+    readable = parsed_bundles.where(F.col("leaves").isNotNull()).drop("bundle")
+    return last_per_key(readable, BUNDLE_KEY, ["bundle_id"])
 
 
 def load_catalog(parsed_bundles: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formtide.functions.languages import page_language
 from formtide.functions.responses import classify_outcome
-from formtide.operators.catalog import load_catalog, parse_bundles
+from formtide.operators.catalog import current_bundles, load_catalog, parse_bundles
 from formtide.operators.services import service_options
 from formtide.operators.validation import accepted_records, gate_requests, sanitize_fields
 from formtide.sources.tables import (
@@ -49,7 +49,7 @@ def with_conversion(per_load: DataFrame, data_dir: str) -> DataFrame:
 
 def parsed_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per release and language, with the leaves of its translation bundle."""
-    return parse_bundles(LOCALE_BUNDLES.read(spark, data_dir))
+    return current_bundles(parse_bundles(LOCALE_BUNDLES.read(spark, data_dir)))
 
 
 def translation_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

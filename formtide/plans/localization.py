@@ -11,9 +11,11 @@ from formtide.operators.aggregates import first_per_key
 from formtide.operators.catalog import (
     BUNDLE_KEY,
     OPTIONS_GROUP,
+    current_bundles,
     label_options,
     load_catalog,
     localize,
+    parse_bundles,
 )
 from formtide.operators.interactions import is_kind
 from formtide.plans.inputs import (
@@ -47,9 +49,9 @@ def catalog_publish(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or new_folder(spark, "catalog")
     catalog = VersionedTable(spark, f"{out_dir}/catalog", CATALOG_SCHEMA)
     quarantine = VersionedTable(spark, f"{out_dir}/unreadable_bundles", LOCALE_BUNDLES.schema)
-    with cached(parsed_bundles(spark, data_dir)) as bundles:
+    with cached(parse_bundles(LOCALE_BUNDLES.read(spark, data_dir))) as bundles:
         quarantine.replace(bundles.where(F.col("leaves").isNull()))
-        catalog.replace(load_catalog(bundles))
+        catalog.replace(load_catalog(current_bundles(bundles)))
     return catalog.read()
 
 

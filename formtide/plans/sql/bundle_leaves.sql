@@ -2,7 +2,8 @@
 -- uses: json_texts
 WITH RECURSIVE members AS (
   SELECT release_id, lang, []::VARCHAR[] AS path, []::UBIGINT[] AS place, document AS value
-  FROM locale_bundles LEFT JOIN json_texts ON text = bundle
+  FROM locale_bundles JOIN json_texts ON text = bundle
+  WHERE json_type(document) = 'OBJECT'
   QUALIFY bundle_id = max(bundle_id) OVER (PARTITION BY release_id, lang)
   UNION ALL
   SELECT release_id, lang, list_append(members.path, child.key), list_append(place, min(child.id)),
