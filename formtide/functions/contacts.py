@@ -8,8 +8,7 @@ DIRECT_CHANNEL = "(direct)"
 _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüñç"
 _UNACCENTED = "aaaaaeeeeiiiiooooouuuunc"
 _SPECIFIC_HANDLE = r"(?=.{10})[a-z]{4,}+[0-9].*"
-_SHORTEST_FUZZY_TEXT = 4
-_LONGEST_ADDRESS = 254
+_STRETCH = 64
 
 
 def email_domain(email: Column) -> Column:
@@ -57,17 +56,27 @@ def distinctive_handle(email: Column) -> Column:
 
 
 def typo_variants(text: Column) -> Column:
-    """Return a text and every way to leave out one character of it.
+    """Return keys for a text and for every way to leave out one character of it.
 
-    Two texts share a variant if one insertion, deletion, substitution or swap separates them. Very
-    short texts, and those too long to be a name or an address, are their own only variant.
+    Two texts share a key if one insertion, deletion, substitution or swap separates them. A key
+    spells out only the stretch that holds the typo and hashes the rest, so it is short however
+    long the text is. Stretches overlap by a character, so that no swap lies across two.
     """
-    length = F.length(text)
-    shortened = F.transform(
-        F.sequence(F.lit(1), length + 1), lambda place: F.overlay(text, F.lit(""), place, 1)
-    )
-    is_typeable = length.between(_SHORTEST_FUZZY_TEXT, _LONGEST_ADDRESS)
-    return F.when(is_typeable, shortened).otherwise(F.array(text))
+
+    def within_stretch(start: Column) -> Column:
+        def key(length: int, spellings: Column) -> Column:
+            rest = F.xxhash64(F.left(text, start - 1), F.substr(text, start + length))
+            rests = F.array_repeat(rest, F.size(spellings))
+            return F.zip_with(rests, spellings, lambda rest, own: F.concat_ws(":", rest, own))
+
+        stretch = F.substring(text, start, _STRETCH + 1)
+        places = F.sequence(F.lit(1), F.greatest(F.length(stretch), F.lit(1)))
+        shortened = F.transform(places, lambda place: F.overlay(stretch, F.lit(""), place, 1))
+        unchanged = F.array(F.substring(text, start, _STRETCH))
+        return F.concat(key(_STRETCH + 1, shortened), key(_STRETCH, unchanged))
+
+    starts = F.sequence(F.lit(1), F.length(text) + 1, F.lit(_STRETCH))
+    return F.flatten(F.transform(starts, within_stretch))
 
 
 def _if_matching(text: Column, regex: str) -> Column:

@@ -2,7 +2,7 @@
 
 Each way of agreeing is spelled out as keys, and contacts that share a key belong together:
 
-* the same address, unless names with different initials use it, as with a placeholder;
+* the same address, if all the names that use it share a word, which those on a placeholder don't;
 * the same address, distinctive mailbox or phone number, and first names at most one typo apart;
 * the same full name, and addresses or phone numbers at most one typo apart;
 * the same address, and phone numbers at most one typo apart.
@@ -112,12 +112,23 @@ def _keys_of_two_details(contacts: DataFrame) -> DataFrame:
 
 
 def _keys_of_personal_addresses(contacts: DataFrame) -> DataFrame:
-    initial = F.ascii("first_name")
+    """Key contacts by address alone, unless it has names with no word in common, typos aside.
+
+    An initial is not a word.
+    """
     addressed = contacts.where(F.col("address").isNotNull())
-    personal = (
-        addressed.groupBy("address")
-        .agg(F.min(initial).eqNullSafe(F.max(initial)).alias("is_personal"))
-        .where("is_personal")
+    name = F.coalesce("full_name", "first_name").alias("name")
+    names = materialize(addressed.select("address", name).dropna().distinct())
+    disputed = names.groupBy("address").agg(F.count("*").alias("names")).where(F.col("names") > 1)
+    agreed = (
+        salted_join(names, disputed, "address", identity="name")
+        .withColumn("word", F.explode(F.split("name", " ")))
+        .where(F.length("word") > 1)
+        .withColumn("spelling", F.explode(typo_variants(F.col("word"))))
+        .groupBy("address", "names", "spelling")
+        .agg(F.count_distinct("name").alias("holders"))
+        .where(F.col("holders") == F.col("names"))
     )
-    keyed = salted_join(addressed, personal, "address", identity="node")
-    return keyed.select("node", F.col("address").alias("key"))
+    shared = disputed.join(agreed, "address", "left_anti")
+    keyed = salted_join(addressed, shared, "address", identity="node", how="left")
+    return keyed.where(F.col("names").isNull()).select("node", F.col("address").alias("key"))

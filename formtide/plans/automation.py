@@ -6,6 +6,7 @@ from operator import mul
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formtide.form import QUOTE_FORM
 from formtide.functions.times import seconds_between
 from formtide.operators.interactions import is_kind, is_scroll_sample
 from formtide.operators.timeline import Timeline, previous
@@ -14,14 +15,18 @@ from formtide.sources.tables import FIELD_EVENTS, QUOTE_REQUESTS, UI_EVENTS
 
 ACTIVITIES = ("scrolling", "typing", "requesting")
 
+# What has a level that events change: the page's position, and each field that is typed in.
+_TRACKS = ("page", *(rule.name for rule in QUOTE_FORM if rule.control != "select"))
+
 
 def automated_visitor_detection(
     spark: SparkSession, data_dir: str, threshold: float = 0.5
 ) -> DataFrame:
-    """Flag page loads driven by scripts, from the rhythm of their scrolling, typing and requests.
+    """Flag page loads driven by scripts, from the timing and shape of what happens on them.
 
-    Every load gets a ``score`` from 0 to 1 and the ``reasons`` for it. Signs are about pace and
-    never about volume, so a kiosk that many people share is not flagged.
+    Every load gets a ``score`` from 0 to 1 and the ``reasons`` for it. Signs are about the pace
+    of scrolling, typing and requests, the steps by which the page moves, and the characters that
+    an input adds. None is about volume, so a kiosk that many people share is not flagged.
     """
     addresses = (
         QUOTE_REQUESTS.read(spark, data_dir)
@@ -45,6 +50,9 @@ def automated_visitor_detection(
         F.zeroifnull("typing.events").alias("field_edits"),
         F.zeroifnull("requesting.events").alias("requests"),
         "seconds_to_request",
+        F.col("scrolling.step_spread").alias("scroll_step_spread"),
+        F.col("scrolling.turns").alias("scroll_turns"),
+        F.col("typing.mean_step").alias("characters_per_input"),
         score.alias("score"),
         (score >= threshold).alias("is_automated"),
         reasons.alias("reasons"),
@@ -62,6 +70,7 @@ def _signs() -> dict[str, tuple[float, Column]]:
     def is_clockwork(activity: Column, min_events: int) -> Column:
         return (activity.events >= min_events) & (activity.gap_spread < 0.1 * activity.mean_gap)
 
+    has_even_steps = scrolling.step_spread < 0.05 * scrolling.mean_step
     seconds_requesting = requesting.mean_gap * (requesting.events - 1)
     return {
         "sent_without_typing": (0.4, requesting.isNotNull() & typing.isNull()),
@@ -72,34 +81,55 @@ def _signs() -> dict[str, tuple[float, Column]]:
         "clockwork_scrolling": (0.7, is_clockwork(scrolling, min_events=8)),
         "clockwork_typing": (0.7, is_clockwork(typing, min_events=10)),
         "instant_typing": (0.45, (typing.events >= 6) & (typing.mean_gap < 0.03)),
+        # A mouse wheel moves in even steps too, but a reader sooner or later scrolls back.
+        "even_scroll_steps": (0.4, (scrolling.steps >= 8) & has_even_steps),
+        "one_way_scrolling": (0.2, (scrolling.steps >= 8) & (scrolling.turns == 0)),
+        "fields_filled_at_once": (0.3, (typing.steps >= 3) & (typing.least_step >= 5)),
     }
 
 
 def _rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each load a struct per activity: its events, its start, and the gaps between events."""
+    """Give each load a struct per activity: its events, its start, their gaps and their steps.
+
+    A step is the change in the page's position, or in the length of the field being typed in. A
+    turn is a step against the direction of the one before.
+    """
+    scrolls = UI_EVENTS.read(spark, data_dir).where(is_scroll_sample())
+    edits = FIELD_EVENTS.read(spark, data_dir).where(is_kind("input", "blur"))
+    requests = QUOTE_REQUESTS.read(spark, data_dir).withColumnRenamed("request_id", "event_id")
+    typed_field = F.when(is_kind("input"), F.col("field_name"))
     logs = (
-        UI_EVENTS.read(spark, data_dir).where(is_scroll_sample()),
-        FIELD_EVENTS.read(spark, data_dir).where(is_kind("input", "blur")),
-        QUOTE_REQUESTS.read(spark, data_dir).withColumnRenamed("request_id", "event_id"),
+        scrolls.withColumns({"track": F.lit("page"), "level": F.col("y")}),
+        edits.withColumns({"track": typed_field, "level": F.length("field_value").cast("double")}),
+        requests.withColumns({"track": F.lit(None), "level": F.lit(None)}),
     )
     tagged = (
-        log.select("load_id", F.lit(activity).alias("activity"), "ts", "event_id")
+        log.select("load_id", F.lit(activity).alias("activity"), "ts", "event_id", "track", "level")
         for activity, log in zip(ACTIVITIES, logs)
     )
     events = reduce(DataFrame.unionByName, tagged)
-    gap = seconds_between("previous_ts", "ts")
+    levels = {track: F.when(F.col("track") == track, F.col("level")) for track in _TRACKS}
+    changes = (level - F.zeroifnull(f"previous_{track}") for track, level in levels.items())
+    gap, step = seconds_between("previous_ts", "ts"), F.nullifzero(F.coalesce(*changes))
     rhythm = F.struct(
         F.count("*").alias("events"),
         F.min("ts").alias("began"),
         F.avg(gap).alias("mean_gap"),
         F.stddev_pop(gap).alias("gap_spread"),
+        F.count(step).alias("steps"),
+        F.min(F.abs(step)).alias("least_step"),
+        F.avg(F.abs(step)).alias("mean_step"),
+        F.stddev_pop(F.abs(step)).alias("step_spread"),
+        F.count_if(step * F.col("previous_step") < 0).alias("turns"),
     )
+    earlier_levels = {f"previous_{track}": previous(level) for track, level in levels.items()}
     by_activity = (
         F.max(F.when(F.col("activity") == name, F.col("rhythm"))).alias(name) for name in ACTIVITIES
     )
     return (
         Timeline.of_log(events, ["load_id", "activity"], ["ts", "event_id"])
-        .scan(previous_ts=previous("ts"))
+        .scan(previous_ts=previous("ts"), **earlier_levels)
+        .scan(previous_step=previous(step))
         .to_frame()
         .groupBy("load_id", "activity")
         .agg(rhythm.alias("rhythm"))

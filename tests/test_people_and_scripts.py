@@ -5,9 +5,10 @@ import random
 from collections import defaultdict
 from itertools import accumulate, count
 
+from formtide.functions.contacts import typo_variants
 from formtide.plans.automation import automated_visitor_detection
 from formtide.plans.leads import fuzzy_lead_matching
-from tests.support import at, event, logged, query_site, request, tuples, write_site
+from tests.support import at, evaluate, event, logged, query_site, request, tuples, write_site
 
 # The ways in which each person typed their name, address and phone number.
 PEOPLE = [
@@ -26,15 +27,29 @@ PEOPLE = [
     ],
     [("Marta Peña", "someone.else@example.org", "303 555 0177")],
     [("Hugo Gil", "nobody@none.invalid", "000-000-0000")] * 2,
-    [("Irene Paz", "nobody@none.invalid", "000-000-0000")],
+    [("Helen Park", "nobody@none.invalid", "000-000-0000")],
+    [("R. Quintana", "rq@example.org", ""), ("Rosa Qintana", "rq@example.org", "")],
+    [("Ana", "", "404 555 0123"), ("Ama", "", "404 555 0123")],
     [("Juan Diaz", "sales1@example.com", "")],
     [("Juan Roca", "sales2@example.com", "")],
     [("Ana", "", "")],
     [("Ana", None, "n/a")],
-    [("Long Winded", "a@" + "k." * 5000 + "com", "")],
+    [("Long Winded", "a@" + "k." * 5000 + ending, "") for ending in ("com", "cmo", "co")],
 ]
 
 
+def test_one_typo_anywhere_leaves_a_key_in_common_and_two_do_not(spark):
+    text = "".join(chr(0x100 + n) for n in range(128))
+    typos = [
+        text[:n] + changed
+        for n in (0, 62, 63, 64, 65, 127, 128)
+        for rest in [text[n:]]
+        for changed in ("x" + rest, "x" + rest[1:], rest[1:], rest[1::-1] + rest[2:])
+    ]
+    own, far, *near = map(set, evaluate(spark, typo_variants, [text, f"x{text[1:-1]}x", *typos]))
+    assert all(own & keys for keys in near) and not own & far
+
+
 def test_records_are_grouped_by_person_across_channels(spark, tmp_path):
     tables, expected, ids = defaultdict(list), [], count()
     for spellings in PEOPLE:
@@ -93,6 +108,37 @@ def test_scripts_are_flagged_by_their_pace_and_a_busy_kiosk_is_not(spark, tmp_pa
     assert flagged == ["crawler", "typist", "spammer", "flooder"]
 
 
+def test_scripts_with_human_timing_are_flagged_by_their_shape(spark, tmp_path):
+    rng, ids = random.Random(0), count()
+    values = {"name": "Ana Ruiz", "email": "ana@example.com", "message": "Dos pisos"}
+    by_key = [(name, text[: n + 1]) for name, text in values.items() for n in range(len(text))]
+    # The positions that each load scrolled to, and the values that its inputs left.
+    behaviours = {
+        "stepper": (range(100, 2000, 100), []),
+        "wheel": ([*range(100, 1500, 100), 1300, 1200], []),
+        "reader": (accumulate(rng.randrange(20, 300) for _ in range(20)), by_key),
+        "kiosk": ([rng.randrange(3000) for _ in range(2000)], by_key * 20),
+        "filler": ([], values.items()),
+    }
+    tables = defaultdict(list)
+    for load, (positions, inputs) in enumerate(behaviours.values()):
+        clock = accumulate(rng.expovariate(2) for _ in count())
+        tables["page_loads"].append(logged(0, load_id=load))
+        tables["quote_requests"] += [request(load, 25, load_id=load)] * bool(inputs)
+        tables["ui_events"] += [
+            event(next(ids), next(clock), "scroll", y=y, load_id=load) for y in positions
+        ]
+        tables["field_events"] += [
+            event(next(ids), next(clock), "input", load_id=load, field_name=name, field_value=text)
+            for name, text in inputs
+        ]
+    result = automated_visitor_detection(spark, write_site(tmp_path, **tables))
+    assert tuples(result.where("is_automated").select("load_id", "reasons")) == [
+        (0, "even_scroll_steps,one_way_scrolling"),
+        (4, "sent_within_seconds,fields_filled_at_once"),
+    ]
+
+
 def test_flagged_loads_are_those_that_staff_marked_as_spam(spark, sample_data):
     site = str(sample_data / "sf0.1")
     reviewed = """
