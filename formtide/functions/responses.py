@@ -3,13 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formtide.functions.strict_json import (
-    is_json,
-    is_json_null,
-    member_texts,
-    member_values,
-    string_or_null,
-)
+from formtide.functions.strict_json import has_member, is_json_null, read_members
 
 # The outcomes of a send. They double as the names of the notices in a translation bundle.
 SUCCESS = "success"
@@ -22,14 +16,16 @@ def decode_response(body: Column) -> Column:
 
     The last two are the body's top-level members of those names, if they are strings.
     """
-    parsed = is_json(body)
-    names, document = ["result", "error"], F.when(parsed, body)
-    texts, values = member_texts(document, names), member_values(document, names)
-    return F.struct(
-        parsed.alias("parsed"),
-        (is_json_null(body) & parsed).alias("is_null"),
-        *(string_or_null(texts[name], values[name]).alias(name) for name in names),
-    )
+    names = ["result", "error"]
+
+    def decode(reading: Column) -> Column:
+        return F.struct(
+            reading.parsed.alias("parsed"),
+            (is_json_null(body) & reading.parsed).alias("is_null"),
+            *(F.when(reading.parsed, reading.strings[name]).alias(name) for name in names),
+        )
+
+    return F.transform(F.array(read_members(body, names)), decode)[0]
 
 
 def classify_outcome(status: Column, body: Column) -> Column:
@@ -38,6 +34,7 @@ def classify_outcome(status: Column, body: Column) -> Column:
     Whatever the page cannot look into counts as a connection error: no reply, a status outside
     2xx, a body that isn't JSON, and JSON null.
     """
-    readable = status.between(200, 299) & ~is_json_null(body) & is_json(body)
-    succeeded = member_texts(body, ["result"])["result"] == SUCCESS
-    return F.when(readable, F.when(succeeded, SUCCESS).otherwise(ERROR)).otherwise(CONNECTION_ERROR)
+    is_readable = status.between(200, 299) & ~is_json_null(body)
+    succeeded = F.when(is_readable, has_member(body, "result", SUCCESS))
+    outcome = F.get(F.lit([ERROR, SUCCESS]), succeeded.cast("int"))
+    return F.coalesce(outcome, F.lit(CONNECTION_ERROR))

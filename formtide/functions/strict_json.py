@@ -1,11 +1,26 @@
-"""JSON read and written as strictly as a browser does, with Spark's built-in parser."""
+"""JSON read and written as strictly as a browser does.
+
+Spark's built-in parser reads nearly every text. It limits depth and the length of numbers, names
+and strings, though, and garbles lone surrogates. The few texts that could meet one of these limits
+are read by an exact parser instead, and the two agree on all others.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
+from formtide.functions.exact_json import parse_exactly
+
+# The lowest of the built-in parser's limits, and the start of a surrogate's escape.
+_SAFE_BYTES = 1000
+_SURROGATE = r"\\u[dD][89a-fA-F]"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Most bodies are a compact object of plain strings and counts, which needs no parser to verify.
@@ -17,18 +32,38 @@ _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
 _LETTERED_ESCAPES = ("000b", "000e", "000f", "001a", "001b", "001c", "001d", "001e", "001f")
 
 
-def is_json(text: Column) -> Column:
-    """Say whether a text is exactly one JSON value of any type. Null and empty texts are not.
+def read_members(text: Column, names: Sequence[str]) -> Column:
+    """Read a text into ``parsed``, ``is_object``, ``has_other_types`` and ``strings``.
 
-    Spark's parser stops at the end of the first value and ignores what follows. So the text is
-    parsed as an object's member and as an array's element: no trailing text is legal in both.
+    ``strings`` has the named top-level members that are strings, and null for the others.
+    ``has_other_types`` says that one of them is neither a string nor null nor missing.
     """
-    as_member = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}')), "complete boolean", _STRICT
+
+    def describe(members: Column) -> Column:
+        texts, values = members["texts"], members["values"]
+        strings = {name: _string_or_null(texts[name], values[name]) for name in names}
+        mistyped = (~texts[name].eqNullSafe(string) for name, string in strings.items())
+        return F.struct(
+            _is_json(text).alias("parsed"),
+            text.rlike(r"\A[ \t\r\n]*+\{").alias("is_object"),
+            reduce(or_, mistyped).alias("has_other_types"),
+            F.struct(*(string.alias(name) for name, string in strings.items())).alias("strings"),
+        )
+
+    both = F.struct(
+        member_texts(text, names).alias("texts"),
+        _members(text, names, VariantType()).alias("values"),
     )
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    is_one_value = as_member["complete"] & (elements == 1)
-    return F.coalesce(text.rlike(_PLAIN_OBJECT) | is_one_value, F.lit(False))
+    # As a function's argument, the two readings are made once and not once per member.
+    built_in = F.transform(F.array(both), describe)[0]
+    return F.coalesce(_read_if_unusual(text, names), built_in)
+
+
+def has_member(text: Column, name: str, word: str) -> Column:
+    """Say whether a JSON text is an object whose member is this word; null if it is not JSON."""
+    exact = _read_if_unusual(text, [name])
+    built_in = F.when(_is_json(text), member_texts(text, [name])[name].eqNullSafe(word))
+    return F.when(exact.isNull(), built_in).when(exact.parsed, exact.strings[name].eqNullSafe(word))
 
 
 def is_json_null(text: Column) -> Column:
@@ -36,11 +71,6 @@ def is_json_null(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*+n")
 
 
-def is_json_object(text: Column) -> Column:
-    """Say whether a valid JSON text is an object."""
-    return text.rlike(r"\A[ \t\r\n]*+\{")
-
-
 def member_texts(text: Column, names: Sequence[str]) -> Column:
     """Read an object's named members into a struct: strings decoded, other values as JSON text.
 
@@ -49,19 +79,6 @@ def member_texts(text: Column, names: Sequence[str]) -> Column:
     return _members(text, names, StringType())
 
 
-def member_values(text: Column, names: Sequence[str]) -> Column:
-    """Read an object's named members into a struct of variants, which remember their JSON type."""
-    return _members(text, names, VariantType())
-
-
-def string_or_null(text: Column, value: Column) -> Column:
-    """Given both readings of a member, return its text if it is a JSON string, else null.
-
-    The two must agree, because the variant reading skips an object that repeats a name inside.
-    """
-    return F.when((F.schema_of_variant(value) == "STRING") & (value.cast("string") == text), text)
-
-
 def encode_payload(fields: Column) -> Column:
     """Serialize a struct of non-null strings to the very bytes that a browser would post.
 
@@ -75,6 +92,52 @@ def encode_payload(fields: Column) -> Column:
     return F.when(encoded.contains(r"\u"), F.replace(lowered, parked, backslash)).otherwise(encoded)
 
 
+def _is_json(text: Column) -> Column:
+    """Say whether a text is exactly one JSON value of any type. Null and empty texts are not.
+
+    Spark's parser stops at the end of the first value and ignores what follows. So the text is
+    parsed as an object's member and as an array's element: no trailing text is legal in both.
+    """
+    as_member = F.from_json(
+        F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}')), "complete boolean", _STRICT
+    )
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    is_one_value = as_member["complete"] & (elements == 1)
+    return F.coalesce(text.rlike(_PLAIN_OBJECT) | is_one_value, F.lit(False))
+
+
+def _string_or_null(text: Column, value: Column) -> Column:
+    """Given both readings of a member, return its text if it is a JSON string, else null.
+
+    The two must agree, because the variant reading skips an object that repeats a name inside.
+    """
+    return F.when((F.schema_of_variant(value) == "STRING") & (value.cast("string") == text), text)
+
+
+def _read_if_unusual(text: Column, names: Sequence[str]) -> Column:
+    """Give the exact parser's version of ``read_members``, or null where that is not needed."""
+    flags = [(flag, pa.bool_()) for flag in ("parsed", "is_object", "has_other_types")]
+    reading = pa.struct([*flags, ("strings", pa.struct([(name, pa.string()) for name in names]))])
+
+    def read(text: str) -> tuple:
+        try:
+            document = parse_exactly(text)
+        except ValueError:
+            return False, False, False, {}
+        is_object = isinstance(document, dict)
+        members = {name: document.get(name) for name in names if is_object}
+        strings = {name: value for name, value in members.items() if isinstance(value, str | None)}
+        return True, is_object, len(strings) < len(members), strings
+
+    @F.arrow_udf(from_arrow_type(reading))
+    def read_exactly(texts: pa.Array) -> pa.Array:
+        bodies = texts.to_numpy(zero_copy_only=False)
+        return pa.array([None if text is None else read(text) for text in bodies], reading)
+
+    is_unusual = (F.octet_length(text) > _SAFE_BYTES) | text.rlike(_SURROGATE)
+    return read_exactly(F.when(is_unusual, text))
+
+
 def _members(text: Column, names: Sequence[str], member_type: DataType) -> Column:
     schema = StructType([StructField(name, member_type) for name in names])
     return F.from_json(text, schema, _STRICT)

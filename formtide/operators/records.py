@@ -1,20 +1,12 @@
 """Bring requests that arrive as name/value pairs or as posted text into one row each."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtide.form import FIELDS, QUOTE_FORM, Form
-from formtide.functions.strict_json import (
-    is_json,
-    is_json_object,
-    member_texts,
-    member_values,
-    string_or_null,
-)
+from formtide.functions.strict_json import read_members
 from formtide.functions.text import or_empty
 from formtide.operators.validation import gate_requests, sanitize_fields
 
@@ -24,14 +16,17 @@ def assemble_records(entries: DataFrame, fields: Sequence[str] = FIELDS) -> Data
 
     Of a repeated name the greatest ``pos`` wins, even if its value is null; a missing or null
     value becomes the empty string. Copies and arrival order change nothing, on a stream too.
+
+    ``revision`` grows whenever a further entry takes over a field. So of two assemblies of a
+    growing log, the one with the greater ``last_received`` and ``revision`` is the more complete.
     """
-    values = (
-        or_empty(F.max_by("field_value", F.when(F.col("field_name") == name, F.col("pos"))))
-        for name in fields
-    )
+    places = [F.when(F.col("field_name") == name, F.col("pos")) for name in fields]
+    values = (or_empty(F.max_by("field_value", place)) for place in places)
+    heights = (F.zeroifnull(F.max(place).cast("bigint") + (1 << 32)) for place in places)
     return entries.groupBy("submission_id").agg(
         *(value.alias(name) for name, value in zip(fields, values)),
         F.max("received_at").alias("last_received"),
+        sum(heights).alias("revision"),
     )
 
 
@@ -42,24 +37,15 @@ def screen_posts(posts: DataFrame, form: Form = QUOTE_FORM) -> DataFrame:
     string nor null), rejected and accepted. The other new columns are null for the first three.
     """
     names = [rule.name for rule in form]
-    body = F.col("body")
-    reading = F.struct(
-        is_json(body).alias("_parsed"),
-        member_texts(body, names).alias("_texts"),
-        member_values(body, names).alias("_values"),
-    )
     # Filters are not pushed through a generator, so a later one can't repeat the parsing.
-    parsed = posts.select("*", F.inline(F.array(reading)))
-    texts, values = F.col("_texts"), F.col("_values")
-    mistyped = (
-        ~texts[name].eqNullSafe(string_or_null(texts[name], values[name])) for name in names
-    )
+    reading = F.explode(F.array(read_members(F.col("body"), names))).alias("_body")
     defect = (
-        F.when(~F.col("_parsed"), "malformed")
-        .when(~is_json_object(body), "not_object")
-        .when(reduce(or_, mistyped), "wrong_type")
+        F.when(~F.col("_body.parsed"), "malformed")
+        .when(~F.col("_body.is_object"), "not_object")
+        .when(F.col("_body.has_other_types"), "wrong_type")
     )
-    records = parsed.select(*posts.columns, defect.alias("_defect"), "_texts.*")
+    parsed = posts.select("*", reading)
+    records = parsed.select(*posts.columns, defect.alias("_defect"), "_body.strings.*")
     gated = gate_requests(sanitize_fields(records, form), form)
     is_readable = F.col("_defect").isNull()
     verdict = F.when(F.col("accepted"), "accepted").otherwise("rejected")

@@ -1,12 +1,13 @@
 """Estimates over the interaction log from mergeable sketches, so that no raw row is shuffled."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtide.functions.times import seconds_between, utc_day, utc_week
 from formtide.operators.interactions import is_sighting
+from formtide.sources.arrivals import ArrivalRange
 from formtide.sources.stores import VersionedTable
 from formtide.sources.tables import UI_EVENTS
 from formtide.workspace import new_folder
@@ -25,13 +26,26 @@ _ITEM_BLOCKS = 16
 
 
 def approx_active_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    received_from: datetime | None = None,
+    received_until: datetime | None = None,
 ) -> DataFrame:
-    """Estimate daily, 7-day and 28-day active users from one stored sketch per day."""
+    """Estimate daily, 7-day and 28-day active users from one stored sketch per day.
+
+    Only the given range of arrivals is read, by default all. Its sketches are merged into the
+    stored ones, so ranges may overlap and late events reach their day.
+    """
     table = _daily_sketches(spark, out_dir or new_folder(spark, "active-users"))
-    events = UI_EVENTS.read(spark, data_dir).where(F.col("user_id").isNotNull())
-    sketch = F.hll_sketch_agg("user_id", _HLL_BITS).alias("users")
-    table.replace(events.groupBy(utc_day("ts").alias("event_day")).agg(sketch))
+    events = ArrivalRange(received_from, received_until).select(UI_EVENTS.read(spark, data_dir))
+    sketches = (
+        events.where(F.col("user_id").isNotNull())
+        .groupBy(utc_day("ts").alias("event_day"))
+        .agg(F.hll_sketch_agg("user_id", _HLL_BITS).alias("new_users"))
+    )
+    merged = F.coalesce(F.hll_union("users", "new_users"), "new_users")
+    table.upsert(sketches.join(table.read(), "event_day", "left").withColumn("users", merged))
 
     age = F.col("age")
     estimates = (
@@ -131,7 +145,8 @@ def approx_item_audience_overlap(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _daily_sketches(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/daily_users", "event_day date, users binary")
+    schema = "event_day date, users binary"
+    return VersionedTable(spark, f"{out_dir}/daily_users", schema, key=("event_day",))
 
 
 def _distinct_users(sketch: Column) -> Column:

@@ -1,25 +1,30 @@
 """Take requests from the three channels into stores, and set aside what fails, with the reason.
 
 Every job here can be stopped and run again on the same outputs without storing anything twice.
+Outputs are filed by day of arrival or by range of ids, and an append reads only what it touches.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtide.form import FIELDS
 from formtide.functions.strict_json import member_texts
 from formtide.functions.times import utc_day
+from formtide.operators.aggregates import last_per_key
 from formtide.operators.records import assemble_records, screen_posts
 from formtide.operators.validation import accepted_records, sanitize_fields, screen_requests
 from formtide.sources.arrivals import ArrivalRange, arrival_ranges
-from formtide.sources.stores import AppendTable
+from formtide.sources.stores import AppendTable, id_range
 from formtide.sources.tables import FORM_ENTRIES, POSTED_PAYLOADS, QUOTE_REQUESTS
 from formtide.workspace import cached, new_folder
 
 FIELD_COLUMNS = ", ".join(f"{name} string" for name in FIELDS)
 
+_BY_ARRIVAL = ("arrival_day",)
+_VERSION = ("last_received", "revision")
+
 
 def request_intake(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, store_format: str = "parquet"
@@ -39,35 +44,40 @@ def append_requests(
 ) -> tuple[AppendTable, AppendTable]:
     """Screen raw requests into the store and the quarantine under ``out_dir``, and return both."""
     spark, key = requests.sparkSession, QUOTE_REQUESTS.identity
-    stored_columns = "request_id bigint, ts timestamp, received_at timestamp, payload string"
-    store = AppendTable(spark, f"{out_dir}/store", stored_columns, key, file_format=store_format)
-    rejected_columns = f"{QUOTE_REQUESTS.schema}, violations string"
-    quarantine = AppendTable(spark, f"{out_dir}/quarantine", rejected_columns, key)
-
-    screened = screen_requests(requests)
-    store.append(screened.where(screened.accepted))
-    quarantine.append(screened.where(~screened.accepted))
+    columns = "request_id bigint, ts timestamp, received_at timestamp, payload string"
+    store = AppendTable(
+        spark, f"{out_dir}/store", f"{columns}, arrival_day date", key, _BY_ARRIVAL, store_format
+    )
+    rejected_columns = f"{QUOTE_REQUESTS.schema}, violations string, arrival_day date"
+    quarantine = AppendTable(spark, f"{out_dir}/quarantine", rejected_columns, key, _BY_ARRIVAL)
+
+    screened = screen_requests(requests).withColumn("arrival_day", utc_day("received_at"))
+    _split_between(store, quarantine, screened, F.col("accepted"))
     return store, quarantine
 
 
 def entry_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble name/value pairs into requests, store the accepted ones and quarantine the rest.
 
-    The result is both outputs read back, with the fields cleaned.
+    A submission that late entries have changed is appended again, to whichever output it now
+    belongs in, and that version supersedes its earlier ones in both. The result is the current
+    version of each submission read back, with the fields cleaned.
     """
     out_dir = out_dir or new_folder(spark, "entry-intake")
-    key, columns = ("submission_id",), "submission_id bigint, last_received timestamp"
-    store = AppendTable(spark, f"{out_dir}/store", f"{columns}, payload string", key)
+    key, by_range = ("submission_id", *_VERSION), ("id_range",)
+    columns = "submission_id bigint, last_received timestamp, revision bigint, id_range int"
+    store = AppendTable(spark, f"{out_dir}/store", f"{columns}, payload string", key, by_range)
     rejected_columns = f"{columns}, {FIELD_COLUMNS}, violations string"
-    quarantine = AppendTable(spark, f"{out_dir}/quarantine", rejected_columns, key)
+    quarantine = AppendTable(spark, f"{out_dir}/quarantine", rejected_columns, key, by_range)
 
-    with cached(screen_requests(assemble_records(FORM_ENTRIES.read(spark, data_dir)))) as screened:
-        store.append(screened.where(screened.accepted), unless_in=quarantine)
-        quarantine.append(screened.where(~screened.accepted), unless_in=store)
+    records = assemble_records(FORM_ENTRIES.read(spark, data_dir))
+    screened = screen_requests(records).withColumn("id_range", id_range("submission_id"))
+    _split_between(store, quarantine, screened, F.col("accepted"))
 
     decoded = store.read().withColumn("record", member_texts(F.col("payload"), FIELDS))
     both = _read_back(decoded.select(*key, "record.*"), sanitize_fields(quarantine.read()))
-    return both.select(*key, *FIELDS, "accepted", "violations")
+    current = last_per_key(both, ["submission_id"], _VERSION)
+    return current.select("submission_id", *FIELDS, "accepted", "violations")
 
 
 def posted_payload_intake(
@@ -79,15 +89,14 @@ def posted_payload_intake(
     """
     out_dir = out_dir or new_folder(spark, "post-intake")
     key, columns = POSTED_PAYLOADS.identity, "post_id bigint, received_at timestamp"
-    stored_columns = f"{columns}, origin_host string, {FIELD_COLUMNS}"
-    store = AppendTable(spark, f"{out_dir}/store", stored_columns, key)
+    stored_columns = f"{columns}, origin_host string, {FIELD_COLUMNS}, arrival_day date"
+    store = AppendTable(spark, f"{out_dir}/store", stored_columns, key, _BY_ARRIVAL)
     reasons = "status string, violations string, email string, service string"
-    rejected_columns = f"{POSTED_PAYLOADS.schema}, {reasons}"
-    quarantine = AppendTable(spark, f"{out_dir}/quarantine", rejected_columns, key)
+    rejected_columns = f"{POSTED_PAYLOADS.schema}, {reasons}, arrival_day date"
+    quarantine = AppendTable(spark, f"{out_dir}/quarantine", rejected_columns, key, _BY_ARRIVAL)
 
-    with cached(screen_posts(POSTED_PAYLOADS.read(spark, data_dir))) as screened:
-        store.append(screened.where(screened.status == "accepted"))
-        quarantine.append(screened.where(screened.status != "accepted"))
+    posts = POSTED_PAYLOADS.read(spark, data_dir).withColumn("arrival_day", utc_day("received_at"))
+    _split_between(store, quarantine, screen_posts(posts), F.col("status") == "accepted")
 
     both = _read_back(store.read().withColumn("status", F.lit("accepted")), quarantine.read())
     return both.select(*key, "status", "violations", "email", "service")
@@ -129,7 +138,8 @@ def store_arrivals(
     Only the days that the range touches are searched for earlier copies. Ranges may overlap.
     """
     accepted = accepted_records(arrivals.select(QUOTE_REQUESTS.read(spark, data_dir)))
-    _daily_store(spark, out_dir).append(accepted.withColumn("request_day", utc_day("ts")))
+    with cached(accepted.withColumn("request_day", utc_day("ts"))) as dated:
+        _daily_store(spark, out_dir).append(dated)
 
 
 def _daily_store(spark: SparkSession, out_dir: str) -> AppendTable:
@@ -142,6 +152,14 @@ def _daily_store(spark: SparkSession, out_dir: str) -> AppendTable:
     )
 
 
+def _split_between(
+    store: AppendTable, quarantine: AppendTable, screened: DataFrame, is_accepted: Column
+) -> None:
+    with cached(screened):
+        store.append(screened.where(is_accepted))
+        quarantine.append(screened.where(~is_accepted))
+
+
 def _read_back(stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     accepted = stored.withColumns({"accepted": F.lit(True), "violations": F.lit("")})
     rejected = quarantined.withColumn("accepted", F.lit(False))

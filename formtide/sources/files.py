@@ -8,19 +8,24 @@ _COMMIT_MARKER = "_COMMITTED"
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """List the existing paths that match a glob pattern."""
+    """List the existing paths that match a glob pattern, last name first."""
     return list(_backwards(spark, pattern))
 
 
-def mark_committed(spark: SparkSession, folder: str) -> None:
-    """Declare a folder complete by creating one empty file, which is atomic on every store."""
-    file_system, path = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create one empty file, which is atomic on every store."""
+    file_system, path = _locate(spark, location)
     file_system.create(path, False).close()
 
 
-def committed_folders(spark: SparkSession, parent: str) -> Iterator[str]:
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Declare a folder complete."""
+    create_marker(spark, f"{folder}/{_COMMIT_MARKER}")
+
+
+def committed_folders(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[str]:
     """Yield the complete folders under ``parent``, last name first, checking each when asked."""
-    for folder in _backwards(spark, f"{parent}/*"):
+    for folder in _backwards(spark, f"{parent}/{prefix}*"):
         if matching_paths(spark, f"{folder}/{_COMMIT_MARKER}"):
             yield folder
 

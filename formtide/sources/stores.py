@@ -5,10 +5,12 @@ Both kinds only ever add files, and both expect one writer at a time.
 
 import secrets
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from itertools import islice, takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,13 +22,22 @@ _FORMAT_OPTIONS = {
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
 }
 
+IDS_PER_RANGE = 1 << 20
+_N_RANGES = 4_096
+_SNAPSHOT_LEVEL = 99
+
+
+def id_range(column: str) -> Column:
+    """Number ranges of consecutive ids. The numbers wrap around, which bounds a table's folders."""
+    return F.pmod(F.floor(F.col(column) / IDS_PER_RANGE), F.lit(_N_RANGES)).cast("int")
+
 
 @dataclass(frozen=True)
 class AppendTable:
     """A folder of Parquet or JSON Lines files that holds each ``key`` once.
 
     Rows with the same key must be copies, so that they share a partition. The partition columns
-    are dates or flags.
+    are never null, and hold dates, flags, numbers or plain words.
     """
 
     spark: SparkSession
@@ -46,17 +57,19 @@ class AppendTable:
             return _no_rows(self.spark, self.schema)
         return self._reader().load(self.path).select(*_columns(self.schema))
 
-    def append(self, rows: DataFrame, unless_in: Self | None = None) -> None:
-        """Add the rows whose key is neither in this table nor in ``unless_in``.
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Read only the partitions that ``rows`` fall into."""
+        folders = self._folders_touched_by(rows)
+        return self._reader().load(folders) if folders else _no_rows(self.spark, self.schema)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not yet in the table.
 
         The stored files are the only record of what was written. So running again after a
         failure, even one in the middle of a commit, adds exactly what is missing.
         """
         new = rows.select(*_columns(self.schema)).dropDuplicates(list(self.key))
-        for table in filter(None, (self, unless_in)):
-            if folders := table._folders_touched_by(rows):
-                stored = table._reader().load(folders).select(*self.key)
-                new = new.join(stored, list(self.key), "left_anti")
+        new = new.join(self.read_near(rows).select(*self.key), list(self.key), "left_anti")
         writer = _filed(new, self.partition_by).options(**_FORMAT_OPTIONS[self.file_format])
         # Under the default id, Hadoop would also commit the files that a killed job left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
@@ -78,7 +91,11 @@ class AppendTable:
 
 
 class _Commit(NamedTuple):
+    """A folder with the changes of the versions from ``first`` to ``version``."""
+
     version: int
+    level: int
+    first: int
     folder: str
 
 
@@ -86,77 +103,100 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """A Parquet table that changes by whole commits, each a folder of its own.
 
-    A commit is a snapshot of the table or a batch of changes, and counts only once its marker file
-    exists, so readers never see half of one. With a ``key``, a later row replaces an earlier one;
-    without, batches pile up. Superseded folders are left for the owner's retention policy.
+    A commit counts only once its marker file exists, so readers never see half of one. With a
+    ``key``, a later row replaces an earlier one; without, batches pile up. ``filed_by`` maps keys
+    to a bounded set of numbered subfolders. Superseded commits are left for the owner's retention
+    policy.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...] = ()
-    commits_per_snapshot: int = 16
+    filed_by: Column | None = None
+    commits_per_level: int = 16
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Read the current rows, or those that were current before a given version."""
-        commits = self._live_commits(before)
-        if not commits:
-            return _no_rows(self.spark, self.schema)
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """Read the current rows, or those that were current before a given version.
+
+        With ``near``, only the subfolders that its keys are filed in are opened.
+        """
+        return self._merged(self._live_commits(before), near)
+
+    def replace(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+        """Make ``rows`` the whole table. A table with partition columns can only be replaced."""
+        self._commit(rows, _after(self._live_commits()), _SNAPSHOT_LEVEL, 0, partition_by)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Commit new and changed rows, at most one per key.
+
+        A stream passes its batch id as ``version``, so that a replayed batch takes the place of
+        its first attempt. When a level has too many commits they merge into one of the next. So
+        the folders that a read opens, and the times that a row is rewritten, grow only with the
+        logarithm of the number of commits.
+        """
+        live = self._live_commits(before=version)
+        version = _after(live) if version is None else version
+        live.append(self._commit(rows, version, 0, _after(live)))
+        while len(peers := _newest_of_one_level(live)) > self.commits_per_level:
+            merged = self._commit(self._merged(peers), version, peers[0].level + 1, peers[0].first)
+            live[-len(peers) :] = [merged]
+
+    def _merged(self, commits: list[_Commit], near: DataFrame | None = None) -> DataFrame:
+        files = "*"
+        if commits and near is not None:
+            files = ",".join(str(n) for (n,) in near.select(self.filed_by).distinct().collect())
         if self.key and len(commits) > 1:
             # The oldest commit is the bulk of the table. While the others are small enough to be
             # broadcast, it is not shuffled at all.
-            oldest, later = self._scan(commits[:1]), self._scan(commits[1:])
+            oldest, later = self._scan(commits[:1], files), self._scan(commits[1:], files)
             values = F.struct(*(name for name in later.columns if name not in self.key))
             newest = later.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_newest"))
             unchanged = oldest.join(later, list(self.key), "left_anti")
             rows = unchanged.unionByName(newest.select(*self.key, "_newest.*"))
         else:
-            rows = self._scan(commits)
+            rows = self._scan(commits, files)
         return rows.select(*_columns(self.schema))
 
-    def replace(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        """Make ``rows`` the whole table. A table filed in partitions can only be replaced."""
-        self._commit(rows, self._next_version(), "snapshot", partition_by)
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Commit new and changed rows, at most one per key.
-
-        A stream passes its batch id as ``version``, so that a replayed batch takes the place of
-        its first attempt. Now and then a keyed table's commit is followed by a snapshot, which
-        bounds the number of folders that a read must merge.
-        """
-        version = self._next_version() if version is None else version
-        self._commit(rows, version, "changes")
-        if self.key and len(self._live_commits()) > self.commits_per_snapshot:
-            self._commit(self.read(), version, "snapshot")
-
     def _commit(
-        self, rows: DataFrame, version: int, kind: str, partition_by: tuple[str, ...] = ()
-    ) -> None:
-        folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}"
-        stamp = F.lit(version).cast("bigint").alias("_version")
-        _filed(rows.select(*_columns(self.schema), stamp), partition_by).parquet(folder)
+        self, rows: DataFrame, version: int, level: int, first: int, folders: tuple[str, ...] = ()
+    ) -> _Commit:
+        folder = f"{self.path}/{version:012d}-{level:02d}-{first}-{uuid.uuid4().hex}"
+        rows = rows.select(*_columns(self.schema), F.lit(version).cast("bigint").alias("_version"))
+        if self.filed_by is not None:
+            rows, folders = rows.withColumn("file", self.filed_by), ("file",)
+        _filed(rows, folders).parquet(folder)
         mark_committed(self.spark, folder)
+        return _Commit(version, level, first, folder)
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """List the latest snapshot and the changes after it, with one attempt per version."""
-        live: list[_Commit] = []
-        for folder in committed_folders(self.spark, self.path):
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            if before is None or int(number) < before:
-                before = int(number)
-                live.append(_Commit(before, folder))
-                if kind == "snapshot":
-                    break
+        """List the commits that cover each version once, oldest first, preferring merged ones."""
+        live = list(islice((c for c in self._commits() if before is None or c.version < before), 1))
+        while live and live[-1].first:
+            live.append(next(self._commits(prefix=f"{live[-1].first - 1:012d}")))
         return live[::-1]
 
-    def _next_version(self) -> int:
-        commits = self._live_commits()
-        return commits[-1].version + 1 if commits else 0
+    def _commits(self, prefix: str = "") -> Iterator[_Commit]:
+        for folder in committed_folders(self.spark, self.path, prefix):
+            yield _Commit(*map(int, folder.rpartition("/")[2].split("-")[:3]), folder)
+
+    def _scan(self, commits: list[_Commit], files: str) -> DataFrame:
+        folders = [commit.folder for commit in commits]
+        if self.filed_by is not None:
+            patterns = (f"{folder}/file={{{files}}}" for folder in folders)
+            folders = [path for pattern in patterns for path in matching_paths(self.spark, pattern)]
+        schema = f"{self.schema}, _version bigint"
+        if not folders:
+            return _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
+def _after(commits: list[_Commit]) -> int:
+    return commits[-1].version + 1 if commits else 0
+
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        return reader.parquet(*(commit.folder for commit in commits))
+def _newest_of_one_level(commits: list[_Commit]) -> list[_Commit]:
+    return list(takewhile(lambda one: one.level == commits[-1].level, reversed(commits)))[::-1]
 
 
 def _columns(schema: str) -> list[str]:

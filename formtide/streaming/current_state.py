@@ -38,7 +38,8 @@ def field_error_state_job(events: Inbox, out_dir: str) -> StreamJob:
 
 def entry_assembly_job(entries: Inbox, out_dir: str) -> StreamJob:
     """Publish one record per submission, and publish it again when a late entry arrives."""
-    return upserting(assemble_records(entries.all_rows()), ("submission_id",), out_dir)
+    records = assemble_records(entries.all_rows()).drop("revision")
+    return upserting(records, ("submission_id",), out_dir)
 
 
 LATEST_PREFERENCE = Stream(latest_preference_job, [LANGUAGE_CHANGES])

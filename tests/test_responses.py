@@ -5,12 +5,18 @@ import random
 
 from pyspark.sql import functions as F
 
+from formtide.functions.exact_json import parse_exactly
 from formtide.functions.responses import classify_outcome, decode_response
 from formtide.operators.records import screen_posts
 from formtide.sources.tables import POSTED_PAYLOADS
 from tests.support import VALID_FIELDS, evaluate, frame, tuples
 
 SUCCESS_BODY = '{"result":"success"}'
+OVERSIZED_MEMBERS = (
+    '"deep":' + "[" * 100_000 + "]" * 100_000,
+    '"long":' + "7" * 5001,
+    '"' + "k" * 60_000 + '":"x"',
+)
 
 
 def decoded_by_python(body):
@@ -65,10 +71,24 @@ def test_decoding_equals_a_strict_parser_on_damaged_bodies(spark):
             place = rng.randrange(len(body) + 1)
             body = body[:place] + rng.choice(scraps) + body[place + rng.randrange(2) :]
         bodies.append(body)
+    bodies += [body + " " * 1000 for body in bodies[1:]]
     for body, decoded in zip(bodies, evaluate(spark, decode_response, bodies)):
         assert decoded == decoded_by_python(body), body
 
 
+def test_valid_bodies_of_any_size_are_read(spark):
+    replies = [SUCCESS_BODY[:-1] + f",{member}}}" for member in OVERSIZED_MEMBERS]
+    outcomes = evaluate(spark, lambda body: classify_outcome(F.lit(200), body), replies)
+    assert outcomes == ["success"] * len(replies)
+    decoded = evaluate(spark, decode_response, [*replies, replies[0].replace("]", "", 1)])
+    assert [reply["result"] for reply in decoded] == [*outcomes, None]
+
+
+def test_the_exact_parser_keeps_the_order_of_members_and_mends_lone_surrogates():
+    parsed = parse_exactly(r'{"b": [], "a": {"\ud83d\ude00": [1, {}]}, "b": "\udc00"}')
+    assert list(parsed.items()) == [("b", "\ufffd"), ("a", {"😀": [1.0, {}]})]
+
+
 def test_post_statuses(spark):
     valid = json.dumps(VALID_FIELDS)
     cases = [
@@ -82,6 +102,8 @@ def test_post_statuses(spark):
         ("null", "not_object", None),
         (valid + valid, "malformed", None),
         (None, "malformed", None),
+        (valid.replace("ana@", r"\ud800@"), "rejected", "email:type_mismatch"),
+        *((f"{valid[:-1].replace(' ', '')},{more}}}", "accepted", "") for more in OVERSIZED_MEMBERS),
     ]
     posts = frame(spark, POSTED_PAYLOADS, [{"body": case[0]} for case in cases])
     assert set(tuples(screen_posts(posts).select("body", "status", "violations"))) == set(cases)

@@ -7,21 +7,23 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from formtide.plans.estimates import approx_active_users
 from formtide.plans.intake import (
     append_requests,
     entry_intake,
+    posted_payload_intake,
     request_intake,
     store_arrivals,
 )
 from formtide.plans.interactions import page_load_summary
-from formtide.plans.leads import channel_records, lead_table, merge_leads
+from formtide.plans.leads import channel_records, lead_table, lead_table_merge, merge_leads
 from formtide.plans.localization import catalog_publish
 from formtide.plans.preferences import merge_preferences, preference_table
 from formtide.sources import stores
 from formtide.sources.arrivals import ArrivalRange
 from formtide.sources.stores import AppendTable, VersionedTable
 from formtide.sources.tables import LANGUAGE_CHANGES, LOCALE_BUNDLES, QUOTE_REQUESTS
-from tests.support import VALID_FIELDS, at, crash, frame, logged, request, tuples, write_site
+from tests.support import VALID_FIELDS, at, crash, event, frame, logged, request, tuples, write_site
 
 DAY = 86_400
 PAIRS = "id int, value string"
@@ -45,24 +47,68 @@ def test_intake_reads_back_intact_and_repeats_nothing(spark, tmp_path, store_for
     assert tuples(result) == [(1, True, "", encoded), (2, False, "name:too_short", None)]
     assert tuples(store.read().select("ts")) == [(good["ts"],)]
     assert tuples(quarantine.read().select("name", "phone")) == [("A\n", None)]
-    assert list((tmp_path / "out" / "store").glob(f"*.{store_format}"))
-
-
-def test_a_submission_stays_in_the_output_that_took_it_first(spark, tmp_path):
-    entries = [
-        {
-            "submission_id": 1,
-            "pos": pos,
-            "field_name": name,
-            "field_value": value,
-            "received_at": at(0),
-        }
-        for pos, (name, value) in enumerate(VALID_FIELDS.items())
+    assert list((tmp_path / "out" / "store").glob(f"arrival_day=2025-09-01/*.{store_format}"))
+
+
+def entries(submission_id, second, *pairs, first_pos=0):
+    return [
+        logged(second, submission_id=submission_id, pos=pos, field_name=name, field_value=value)
+        for pos, (name, value) in enumerate(pairs, first_pos)
     ]
-    out = str(tmp_path / "out")
-    entry_intake(spark, write_site(tmp_path / "early", form_entries=entries[:3]), out)
-    again = entry_intake(spark, write_site(tmp_path / "whole", form_entries=entries), out)
-    assert tuples(again.select("submission_id", "violations")) == [(1, "service:required")]
+
+
+@pytest.mark.parametrize("job", [entry_intake, lead_table_merge])
+def test_late_entries_correct_what_an_earlier_run_stored(spark, tmp_path, job):
+    valid = [*VALID_FIELDS.items()]
+    early = entries(1, 0, *valid[:3]) + entries(2, 0, *valid, ("email", "old@example.com"))
+    early += entries(3, 0, *valid)
+    late = entries(1, 0, ("service", "nieve"), ("phone", "202 555 0100"), first_pos=3)
+    late += entries(2, DAY, ("email", "new@example.com"), first_pos=9)
+    late += entries(3, DAY, ("name", None), first_pos=9)
+    partial = write_site(tmp_path / "early", form_entries=early)
+    whole = write_site(tmp_path / "whole", form_entries=early + late)
+    for site in (partial, whole, partial):
+        result = job(spark, site, str(tmp_path / "out"))
+    assert tuples(result) == tuples(job(spark, whole))
+    accepted = result.where("accepted") if job is entry_intake else result
+    expected = [("ana@example.com", "202 555 0100"), ("new@example.com", "")]
+    assert tuples(accepted.select("email", "phone").fillna("")) == expected
+
+
+@pytest.mark.parametrize(
+    "job", [request_intake, entry_intake, posted_payload_intake, lead_table_merge]
+)
+def test_a_new_batch_never_opens_what_older_batches_stored(spark, tmp_path, job):
+    def site(number):
+        first_id, second = number * stores.IDS_PER_RANGE, number * DAY
+        good = VALID_FIELDS | {"email": f"person{number}@example.com"}
+        records = dict(enumerate([good, good | {"name": ""}], first_id)).items()
+        return write_site(
+            tmp_path / str(number),
+            quote_requests=[request(id_, second, **fields) for id_, fields in records],
+            form_entries=[e for id_, fields in records for e in entries(id_, second, *fields.items())],
+            posted_payloads=[logged(second, post_id=i, body=json.dumps(f)) for i, f in records],
+        )
+
+    out = tmp_path / "out"
+    job(spark, site(0), str(out))
+    older = list(out.rglob("part-*"))
+    for file in older:
+        # Made up for the test: content that fails any job that opens the file.
+        file.write_text("not Parquet")
+    job(spark, site(1), str(out))
+    assert len(list(out.rglob("part-*"))) == 2 * len(older)
+
+
+def test_daily_sketches_are_merged_into_the_stored_ones(spark, tmp_path):
+    late = event(3, 5, "nav", user_id=3, received_at=at(DAY))
+    rows = [event(1, 0, "nav"), event(2, DAY, "nav", user_id=2), late]
+    site, out = write_site(tmp_path / "site", ui_events=rows), str(tmp_path / "out")
+    first = approx_active_users(spark, site, out, received_until=at(DAY))
+    assert tuples(first) == [(date(2025, 9, 1), 1, 1, 1)]
+    for _ in range(2):
+        both = approx_active_users(spark, site, out, received_from=at(DAY))
+        assert tuples(both) == [(date(2025, 9, 1), 2, 2, 2), (date(2025, 9, 2), 1, 3, 3)]
 
 
 def test_late_requests_join_their_day_and_ranges_may_overlap(spark, tmp_path):
@@ -101,7 +147,7 @@ def test_an_unknown_format_is_refused(spark):
 
 
 def test_versions_are_merged_and_folded_into_snapshots(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), PAIRS, ("id",), commits_per_snapshot=2)
+    table = VersionedTable(spark, str(tmp_path), PAIRS, ("id",), commits_per_level=2)
     assert tuples(table.read()) == []
     for number in range(4):
         table.upsert(pairs(spark, (0, f"v{number}"), (number + 1, None)))
@@ -110,6 +156,15 @@ def test_versions_are_merged_and_folded_into_snapshots(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_piled_up_batches_are_merged_into_few_folders(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, commits_per_level=2)
+    for version in range(0, 20, 2):
+        table.upsert(pairs(spark, (version, "x")), version)
+    assert tuples(table.read()) == [(version, "x") for version in range(0, 20, 2)]
+    assert tuples(table.read(before=9)) == [(version, "x") for version in range(0, 9, 2)]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
 def test_a_replayed_version_counts_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS)
     for version in (0, 1, 1):
@@ -179,6 +234,16 @@ def test_a_new_catalog_replaces_the_old_and_bad_bundles_are_set_aside(spark, tmp
     assert tuples(quarantine.read()) == [(1, 1, "fr", '{"title": "Cu')]
 
 
+def test_a_broken_bundle_is_always_set_aside_and_hides_no_readable_one(spark, tmp_path):
+    texts = ['{"title": "Cu', '{"title": "Vieja"}', '{"title": "Hola"}', "[]"]
+    rows = [dict(bundle_id=n, release_id=1, lang="es", bundle=t) for n, t in enumerate(texts)]
+    out = str(tmp_path / "out")
+    catalog = catalog_publish(spark, write_site(tmp_path / "site", locale_bundles=rows), out)
+    assert tuples(catalog) == [(1, "es", "title", "Hola", 0)]
+    quarantine = VersionedTable(spark, f"{out}/unreadable_bundles", LOCALE_BUNDLES.schema)
+    assert tuples(quarantine.read().select("bundle_id")) == [(0,), (3,)]
+
+
 def test_the_fact_table_is_filed_by_day(spark, tmp_path):
     site = write_site(tmp_path / "site", page_loads=[logged(DAY - 1), logged(DAY, load_id=2)])
     page_load_summary(spark, site, str(tmp_path / "out"))
