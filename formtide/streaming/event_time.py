@@ -83,9 +83,11 @@ def visit_sessions_job(events: Inbox, out_dir: str, gap: timedelta = VISIT_GAP)
     return appending(sessions.drop("session_window"), out_dir)
 
 
-DELIVERY_MATCHING = Stream(delivery_matching_job, [QUOTE_REQUESTS, DELIVERY_RESPONSES])
-OUTCOME_ALERTS = Stream(outcome_alerts_job, [DELIVERY_RESPONSES])
-VISIT_SESSIONS = Stream(visit_sessions_job, [UI_EVENTS])
+DELIVERY_MATCHING = Stream(
+    delivery_matching_job, [QUOTE_REQUESTS, DELIVERY_RESPONSES], holds_back=True
+)
+OUTCOME_ALERTS = Stream(outcome_alerts_job, [DELIVERY_RESPONSES], holds_back=True)
+VISIT_SESSIONS = Stream(visit_sessions_job, [UI_EVENTS], holds_back=True)
 
 
 def stream_delivery_matching(

@@ -20,7 +20,7 @@ from formtide.operators.interactions import (
     send_events,
     suppress_in_flight,
 )
-from formtide.sources.stores import VersionedTable
+from formtide.sources.stores import VersionedTable, id_range
 from formtide.sources.tables import EVENT_ORDER, UI_EVENTS
 from formtide.streaming.inbox import Inbox, settled
 from formtide.streaming.jobs import Stream, StreamJob
@@ -62,14 +62,15 @@ def in_event_order(
     From a batch's events and results, ``memorable`` selects the events that set a load's state all
     by themselves; the last one is remembered. Results and memory are committed under the batch's
     id and memory is read as of the batch before, so a replayed batch comes out the same.
+    Memory is filed by ranges of loads, and a batch opens only the ranges of its own.
     """
-    spark = events.sparkSession
+    spark, event_schema = events.sparkSession, events.schema.toDDL()
     output = VersionedTable(spark, f"{out_dir}/table", schema)
-    memory = VersionedTable(spark, f"{out_dir}/memory", events.schema.toDDL(), key=LOAD)
+    memory = VersionedTable(spark, f"{out_dir}/memory", event_schema, LOAD, id_range("load_id"))
 
     def led_by_memory(new: DataFrame, batch_id: int) -> DataFrame:
         active = new.select(*LOAD).distinct()
-        remembered = memory.read(before=batch_id).join(active, list(LOAD), "left_semi")
+        remembered = memory.read(batch_id, near=active).join(active, list(LOAD), "left_semi")
         flagged = new.withColumn("is_new", F.lit(True))
         return remembered.unionByName(flagged, allowMissingColumns=True)
 
@@ -89,8 +90,8 @@ def in_event_order(
     return StreamJob(spark, packed.writeStream.foreachBatch(process), out_dir, output.read)
 
 
-SCROLL_FLAGS = Stream(scroll_flags_job, [UI_EVENTS])
-SUBMIT_ADMISSION = Stream(submit_admission_job, [UI_EVENTS])
+SCROLL_FLAGS = Stream(scroll_flags_job, [UI_EVENTS], holds_back=True)
+SUBMIT_ADMISSION = Stream(submit_admission_job, [UI_EVENTS], holds_back=True)
 
 
 def stream_scroll_flags(

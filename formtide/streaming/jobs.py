@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formtide.session import is_single_machine, temporary_settings
 from formtide.sources.arrivals import arrival_ranges
+from formtide.sources.files import create_marker, matching_paths
 from formtide.sources.stores import VersionedTable
 from formtide.sources.tables import Table
 from formtide.streaming.inbox import Inbox
@@ -26,6 +27,7 @@ DISK_STATE = {
 }
 
 _LAUNCHING = threading.Lock()
+_FINISHED_MARKER = "_FINISHED"
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,7 @@ class StreamJob:
 
     def start(self, every: str = "0 seconds") -> StreamingQuery:
         """Start or resume the job, and leave it looking for new files at this interval."""
+        self._refuse_if_finished()
         return self._launch(self.writer.trigger(processingTime=every), flush=True)
 
     def drain(self, flush: bool = True) -> StreamingQuery:
@@ -46,10 +49,30 @@ class StreamJob:
 
         Without ``flush``, rows that these files made final wait for the next run, saving a batch.
         """
+        self._refuse_if_finished()
         query = self._launch(self.writer.trigger(availableNow=True), flush)
         query.awaitTermination()
         return query
 
+    def finish(self, inboxes: Sequence[Inbox]) -> None:
+        """Declare that the logs have ended, and process everything that was held back.
+
+        This moves the watermark past all time, so the job would drop any later event. It is
+        therefore marked first, and refuses to run again.
+        """
+        self._refuse_if_finished()
+        create_marker(self.spark, f"{self.out_dir}/{_FINISHED_MARKER}")
+        for inbox in inboxes:
+            inbox.heartbeat(END_OF_TIME)
+        self._launch(self.writer.trigger(availableNow=True), flush=True).awaitTermination()
+
+    def _refuse_if_finished(self) -> None:
+        if matching_paths(self.spark, f"{self.out_dir}/{_FINISHED_MARKER}"):
+            raise ValueError(
+                f"The stream in {self.out_dir} was told that its logs have ended, and would drop "
+                "every new event. Choose another output folder."
+            )
+
     def _launch(self, writer: DataStreamWriter, flush: bool) -> StreamingQuery:
         """A query copies the session's settings as it starts, so they change only for so long."""
         with _LAUNCHING:
@@ -61,10 +84,14 @@ class StreamJob:
 
 @dataclass(frozen=True)
 class Stream:
-    """The logs that a job reads, and how to build it from their inboxes and an output folder."""
+    """The logs that a job reads, and how to build it from their inboxes and an output folder.
+
+    A job that ``holds_back`` rows until its watermark passes them must be told when its logs end.
+    """
 
     build: Callable[..., StreamJob]
     logs: Sequence[Table]
+    holds_back: bool = False
 
     @property
     def name(self) -> str:
@@ -80,19 +107,23 @@ class Stream:
     ) -> DataFrame:
         """Feed whole stored logs to the job in the order of their arrival, and return its output.
 
-        The job is stopped after every batch and resumes from its checkpoint. A last heartbeat
-        tells it that the logs have ended, which closes that checkpoint to later events for good.
+        The job is stopped after every batch and resumes from its checkpoint. One that holds rows
+        back is finished for good at the end, so each replay of it gets a numbered subfolder of
+        ``out_dir``. Either way, replaying a grown log, or again after a stop, equals a fresh run.
         """
         out_dir = out_dir or new_folder(spark, self.name)
+        if self.holds_back:
+            earlier = matching_paths(spark, f"{out_dir}/replay-" + "[0-9]" * 6)
+            out_dir = f"{out_dir}/replay-{int(earlier[0][-6:]) + 1 if earlier else 1:06d}"
         inboxes = self.inboxes(spark, f"{out_dir}/inbox")
         for arrivals in arrival_ranges(self.logs[0].read(spark, data_dir), batches):
-            is_last = arrivals.end is None
             for inbox in inboxes:
                 inbox.deliver(arrivals.select(inbox.table.read(spark, data_dir)))
-                if is_last:
-                    inbox.heartbeat(END_OF_TIME)
             job = self.build(*inboxes, out_dir)
-            job.drain(flush=is_last)
+            if self.holds_back and arrivals.end is None:
+                job.finish(inboxes)
+            else:
+                job.drain(flush=False)
         return job.read()
 
 

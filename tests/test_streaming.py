@@ -10,12 +10,12 @@ from formtide.sources import stores
 from formtide.sources.files import mark_committed
 from formtide.sources.tables import DELIVERY_RESPONSES, LANGUAGE_CHANGES, QUOTE_REQUESTS, UI_EVENTS
 from formtide.streaming.current_state import first_sightings_job, latest_preference_job
-from formtide.streaming.event_time import delivery_matching_job, visit_sessions_job
+from formtide.streaming.event_time import VISIT_SESSIONS, delivery_matching_job, visit_sessions_job
 from formtide.streaming.in_order import scroll_flags_job, submit_admission_job
 from formtide.streaming.inbox import Inbox
-from formtide.streaming.jobs import DISK_STATE, Stream
+from formtide.streaming.jobs import DISK_STATE, Stream, StreamJob
 from formtide.streaming.landing import event_archive_job, request_intake_job
-from tests.support import at, crash, event, frame, logged, request, tuples
+from tests.support import at, crash, event, frame, logged, request, tuples, write_site
 
 HOUR, DAY = 3600, 86_400
 
@@ -118,6 +118,35 @@ def test_a_batch_that_crashed_after_writing_comes_out_the_same(spark, tmp_path,
     ]
 
 
+def test_a_batch_reads_only_the_memory_of_its_own_range_of_loads(spark, tmp_path):
+    far = stores.IDS_PER_RANGE
+    feed = Feed(spark, tmp_path, scroll_flags_job, UI_EVENTS)
+    feed([event(1, 0, "scroll", y=5), event(2, 0, "scroll", y=7, load_id=far)], heartbeat=HOUR)
+    (other_range,) = tmp_path.glob("out/memory/*/file=0/part-*")
+    # Made up for the test: content that fails any job that opens the file.
+    other_range.write_text("not Parquet")
+    flags = feed([event(3, DAY, "scroll", y=9, load_id=far)], heartbeat=2 * DAY)
+    assert tuples(flags.select("event_id", "previous_y")) == [(1, 0), (2, 0), (3, 7)]
+
+
+def test_replays_after_a_stop_and_of_a_grown_log_equal_fresh_ones(spark, tmp_path, monkeypatch):
+    events = [event(day, day * DAY, "nav") for day in range(3)]
+    visits = [(1, at(day * DAY), at(day * DAY), 1, 0) for day in range(3)]
+    short, grown = (write_site(tmp_path / str(n), ui_events=events[:n]) for n in (2, 3))
+    out = str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StreamJob, "finish", crash)
+        VISIT_SESSIONS.replay(spark, short, out, batches=2)
+    assert tuples(VISIT_SESSIONS.replay(spark, short, out, batches=1)) == visits[:2]
+    assert tuples(VISIT_SESSIONS.replay(spark, grown, out, batches=1)) == visits
+
+    finished = f"{out}/replay-000003"
+    job = visit_sessions_job(*VISIT_SESSIONS.inboxes(spark, f"{finished}/inbox"), finished)
+    for resume in (job.drain, job.start):
+        with pytest.raises(ValueError, match="logs have ended"):
+            resume()
+
+
 def test_requests_are_matched_at_once_and_time_out_later(spark, tmp_path):
     def reply(request_id, second):
         return logged(second, request_id=request_id, http_status=200, body='{"result":"success"}')
