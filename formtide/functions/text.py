@@ -1,5 +1,7 @@
 """Strings as a browser sees them: its white space and its way of measuring length."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def is_blank(value: Column) -> Column:
     return ~value.rlike(f"[^{SPACE_CLASS}]")
 
 
+def ascii_lower(value: Column) -> Column:
+    """Turn A to Z, and no other letters, into lower case."""
+    return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def is_ascii(value: Column) -> Column:
     """Say whether a value has no character above U+007F."""
     return F.octet_length(value) == F.length(value)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtide.functions.languages import page_language
-from formtide.functions.responses import classify_outcome
+from formtide.functions.responses import SUCCESS, classify_outcome
 from formtide.operators.catalog import current_bundles, load_catalog, parse_bundles
 from formtide.operators.services import service_options
 from formtide.operators.validation import accepted_records, gate_requests, sanitize_fields
@@ -35,6 +35,11 @@ def outcomes(spark: SparkSession, data_dir: str, *columns: Column | str) -> Data
     return responses.select("request_id", response_outcome(), *columns).distinct()
 
 
+def delivered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id of each request that the server answered with success."""
+    return outcomes(spark, data_dir).where(F.col("outcome") == SUCCESS).select("request_id")
+
+
 def distinct_loads(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     """One row per page load: its id and ``columns``."""
     return PAGE_LOADS.read(spark, data_dir).select("load_id", *columns).distinct()

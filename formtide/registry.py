@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from formtide.learning import forecast, request_scores, segments, suggestion
 from formtide.plans import (
     automation,
+    backlog,
     data_quality,
     delivery,
     estimates,
@@ -16,6 +17,8 @@ from formtide.plans import (
     leads,
     localization,
     preferences,
+    releases,
+    retention,
     services,
     validation,
 )
@@ -92,6 +95,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         leads.lead_identity_clusters,
         leads.fuzzy_lead_matching,
         automation.automated_visitor_detection,
+        retention.personal_data_purge,
+        backlog.lead_review_backlog,
+        releases.release_conversion_lift,
         estimates.approx_active_users,
         estimates.approx_arrival_delay_quantiles,
         estimates.approx_heavy_users,
