@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtide.llm.arrays import offsets_of, places_of, scramble
-from formtide.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE
+from formtide.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE, digest_agreement
 from formtide.llm.texts import Texts, block_ranges
 from formtide.operators.graphs import least_connected
 from formtide.operators.skew import salted_join
@@ -68,7 +68,7 @@ class ChosenPath:
 
 
 def candidate_groups(sets: DataFrame, plan: ChosenPath) -> DataFrame:
-    """Group the sets, given as ``node`` and ``sketch``, so that similar ones share some group.
+    """Group sets, given as ``node``, ``sketch`` and ``digest``, so that similar ones share a group.
 
     Each row has a ``group``, one ``node`` of it and its ``leader``, which is its least node. A
     group of n sets thus costs n rows and not n squared.
@@ -80,8 +80,9 @@ def candidate_groups(sets: DataFrame, plan: ChosenPath) -> DataFrame:
         small += [members for members, _ in steps]
         dense += [groups for _, groups in steps if groups is not None]
         n_runs, depth = n_needed, max(depth, len(steps) * _LEVELS_PER_STEP)
-    buckets = reduce(DataFrame.unionByName, small).groupBy("path")
-    searched = buckets.agg(F.collect_list(F.struct("node", "sketch")).alias("members")).mapInArrow(
+    digested = reduce(DataFrame.unionByName, small).join(sets.select("node", "digest"), "node")
+    members = F.collect_list(F.struct("node", "digest")).alias("members")
+    searched = digested.groupBy("path").agg(members).mapInArrow(
         partial(_search_buckets, least_agreement=plan.least_agreement()),
         "group long, node long, leader long",
     )
@@ -93,22 +94,24 @@ def _split_until_settled(
 ) -> Iterator[tuple[DataFrame, DataFrame | None]]:
     """Yield, step by step, the members of small buckets and the groups that dense ones form.
 
-    A dense bucket is crowded with sets so alike that splitting would only multiply it.
+    A dense bucket is crowded with sets so alike that splitting would only multiply it. Sketches
+    are shuffled once per set and step, and only while the set is still in a crowded bucket.
     """
-    roots = sketches.withColumn("path", F.explode(F.lit(list(runs)).cast("array<long>")))
-    # Most sets are alone after one step, so sketches are attached only to the others.
-    members = _in_company(_descend(roots, plan).drop("sketch")).join(sketches, "node")
+    frontier = sketches.withColumn("path", F.explode(F.lit(list(runs)).cast("array<long>")))
     while True:
-        members = materialize(members)
+        members = materialize(_in_company(_descend(frontier, plan).select("node", "path")))
         small = members.where(F.col("size") <= plan.bucket_limit)
-        crowded = members.where(F.col("size") > plan.bucket_limit).select(roots.columns)
-        if crowded.isEmpty():
+        crowding = members.where(F.col("size") > plan.bucket_limit)
+        if crowding.isEmpty():
             yield small, None
             return
+        paths = crowding.groupBy("node").agg(F.collect_list("path").alias("paths"))
+        sketches = materialize(sketches.select("node", "sketch").join(paths, "node"))
+        crowded = sketches.select("node", "sketch", F.explode("paths").alias("path"))
         marked = salted_join(crowded, _dense_buckets(crowded, plan), "path", "node", how="left")
         is_dense = F.col("group").isNotNull()
         yield small, marked.where(is_dense).select("group", "node", "leader")
-        members = _in_company(_descend(marked.where(~is_dense).select(roots.columns), plan))
+        frontier = marked.where(~is_dense)
 
 
 def _descend(members: DataFrame, plan: ChosenPath) -> DataFrame:
@@ -159,18 +162,18 @@ def _search_buckets(
     for batch in batches:
         sizes = batch["members"].value_lengths().to_numpy()
         for some in block_ranges(sizes, _MEMBERS_IN_MEMORY):
-            nodes, sketches = batch["members"][some].flatten().flatten()
-            tokens = Texts.of(sketches).data.view(TOKEN_TYPE).reshape(len(nodes), SKETCH_TOKENS)
-            links = _agreeing_pairs(tokens, sizes[some], least_agreement)
+            nodes, digests = batch["members"][some].flatten().flatten()
+            digests = Texts.of(digests).data.view(np.uint64).reshape(len(nodes), -1)
+            links = _agreeing_pairs(digests, sizes[some], least_agreement)
             yield _as_groups(nodes.to_numpy(), least_connected(*links, len(nodes)))
 
 
-def _agreeing_pairs(tokens: np.ndarray, sizes: np.ndarray, least_agreement: int) -> np.ndarray:
-    """Compare the sketches within many buckets at once: each with the one so many places before."""
+def _agreeing_pairs(digests: np.ndarray, sizes: np.ndarray, least_agreement: int) -> np.ndarray:
+    """Compare the digests within many buckets at once: each with the one so many places before."""
     places, pairs = places_of(offsets_of(sizes)), []
     for gap in range(1, sizes.max()):
         later = np.flatnonzero(places >= gap)
-        later = later[(tokens[later] == tokens[later - gap]).sum(axis=1) >= least_agreement]
+        later = later[digest_agreement(digests[later], digests[later - gap]) >= least_agreement]
         pairs.append([later - gap, later])
     return np.hstack(pairs)
 

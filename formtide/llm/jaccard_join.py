@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from formtide.llm.arrays import dense_codes
 from formtide.llm.chosen_path import ChosenPath, candidate_groups
-from formtide.llm.shingles import shingle_sets, sketch
+from formtide.llm.shingles import digest, shingle_sets, sketch
 from formtide.llm.tasks import utf8, with_text_columns
 from formtide.llm.texts import Texts, text_blocks
 from formtide.operators.graphs import connected_components, least_connected
@@ -31,6 +31,7 @@ MAX_BROADCAST_IDS = 2_000_000
 
 _BLOCK_SETS, _BLOCK_SHINGLES = 256, 500_000
 _COLUMNS_PER_PRODUCT = 8_192
+_DESCRIPTION = ("text_hash", "size", "sketch", "digest")
 _TILE = ["low_block", "high_block"]
 
 
@@ -102,12 +103,12 @@ def jaccard_join(
     though that work is spread over tiles and yields no pairs.
     """
     texts = _texts(docs, id_col, text_col)
-    schema = "fingerprint binary, size long, sketch binary"
+    schema = "fingerprint binary, size long, sketch binary, digest binary"
     sketched = with_text_columns(texts, "text", schema, partial(_describe, width=width))
     documents = materialize(
         sketched.groupBy("node")
         .agg(
-            F.max(F.struct("text_hash", "fingerprint", "size", "sketch")).alias("chosen"),
+            F.max(F.struct(*_DESCRIPTION, "fingerprint")).alias("chosen"),
             F.count("*").alias("n_rows"),
         )
         .select("node", "n_rows", "chosen.*")
@@ -115,7 +116,7 @@ def jaccard_join(
     sets = materialize(
         documents.groupBy("fingerprint")
         .agg(
-            F.min(F.struct("node", "text_hash", "size", "sketch")).alias("first"),
+            F.min(F.struct("node", *_DESCRIPTION)).alias("first"),
             F.count("*").alias("copies"),
         )
         .select("fingerprint", "copies", "first.*")
@@ -167,10 +168,12 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _describe(texts: Texts, width: int) -> dict:
     sets = shingle_sets(texts, width)
+    sketches = [sketch(shingles) for shingles in sets]
     return {
         "fingerprint": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
         "size": [len(shingles) for shingles in sets],
-        "sketch": [sketch(shingles) for shingles in sets],
+        "sketch": sketches,
+        "digest": [digest(tokens) for tokens in sketches],
     }
 
 

@@ -1,4 +1,4 @@
-"""The set of word n-grams of a text, and a short sketch of that set."""
+"""The set of word n-grams of a text, a short sketch of that set, and a shorter digest."""
 
 import numpy as np
 
@@ -39,6 +39,20 @@ def sketch(shingles: np.ndarray) -> bytes:
     return scramble(_SEEDS + least).astype(TOKEN_TYPE).tobytes()
 
 
+def digest(sketch: bytes) -> bytes:
+    """Keep four bits of each token. Digests agree wherever their sketches do, and rarely else."""
+    nibbles = (np.frombuffer(sketch, TOKEN_TYPE) & 0x0F).astype(np.uint8)
+    return (nibbles[::2] << 4 | nibbles[1::2]).tobytes()
+
+
+def digest_agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Count the tokens in which digests agree, each given as a row of 64-bit numbers."""
+    differs = left ^ right
+    differs |= differs >> 2
+    differs |= differs >> 1
+    return SKETCH_TOKENS - np.bitwise_count(differs & 0x1111111111111111).sum(axis=1)
+
+
 def _sorted_set(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[np.concatenate([[True], values[1:] != values[:-1]])]

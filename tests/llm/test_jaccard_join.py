@@ -9,7 +9,7 @@ import pytest
 from formtide.llm import jaccard_join as module
 from formtide.llm.chosen_path import ChosenPath, candidate_groups
 from formtide.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from formtide.llm.shingles import TOKEN_TYPE, shingle_sets, sketch
+from formtide.llm.shingles import TOKEN_TYPE, digest, digest_agreement, shingle_sets, sketch
 from formtide.llm.texts import Texts
 from tests.llm.support import ODD_TEXTS, WORD, documents, edited, prose, records
 
@@ -53,6 +53,10 @@ def test_sketches_agree_as_independent_trials_would():
     tokens = np.frombuffer(sketches, TOKEN_TYPE).reshape(200, 2, -1)
     shares = (tokens[:, 0] == tokens[:, 1]).mean(axis=1)
     assert shares.mean() == pytest.approx(0.8, abs=0.01) and shares.std() < 0.042
+    digests = np.frombuffer(digest(sketches), np.uint64).reshape(200, 2, -1)
+    nibbles = tokens % 16
+    agreement = digest_agreement(digests[:, 0], digests[:, 1])
+    assert (agreement == (nibbles[:, 0] == nibbles[:, 1]).sum(axis=1)).all()
 
 
 def test_deeper_trees_and_higher_targets_take_more_runs():
@@ -64,7 +68,8 @@ def test_deeper_trees_and_higher_targets_take_more_runs():
 def test_pairs_on_the_threshold_are_found_with_the_target_recall(spark):
     texts = [numbered(pair, start, 9) for pair in range(1_000) for start in (0, 1)]
     sketches = list(map(sketch, shingle_sets(Texts.of(pa.array(texts)), 5)))
-    sets = spark.createDataFrame(pa.table({"node": range(2_000), "sketch": sketches}))
+    columns = {"node": range(2_000), "sketch": sketches, "digest": list(map(digest, sketches))}
+    sets = spark.createDataFrame(pa.table(columns))
     groups = records(candidate_groups(sets, ChosenPath(recall=0.95)), "node")
     assert all(row["leader"] == row["node"] // 2 * 2 for row in groups)
     assert len(groups) >= 0.95 * 2_000
