@@ -48,7 +48,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "t
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
     encoder = per_worker(
-        docs.sparkSession, lambda: CachedEncoder(BacktrackingEncoder(ranks).encode_all)
+        docs.sparkSession, lambda: CachedEncoder(BacktrackingEncoder(ranks).encode)
     )
 
     def encode(texts: Texts) -> dict:
@@ -94,10 +94,6 @@ class BacktrackingEncoder:
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
 
-    def encode_all(self, texts: list[bytes]) -> Iterator[list[int]]:
-        """Encode several texts, one at a time."""
-        return map(self.encode, texts)
-
     def encode(self, text: bytes) -> list[int]:
         """Return the ids of a UTF-8 text. Bytes that are not valid UTF-8 are encoded too."""
         ranks, ids = self._ranks, []

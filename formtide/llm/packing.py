@@ -8,6 +8,7 @@ has the greatest weighted dot product with the room that is left.
 ``tokenize_pieces``, ``place_pieces`` and ``assemble_sequences`` are the three steps.
 """
 
+import codecs
 import json
 import math
 from collections.abc import Iterator
@@ -30,7 +31,12 @@ from formtide.workspace import materialize
 
 ID_BYTES = 4
 
-_CHUNKS_PER_CALL = 4_096
+# Byte-level vocabularies spell the bytes that Latin-1 cannot print as U+0100 and onwards.
+_UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLINGS = "".join(
+    chr(0x100 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte)
+    for byte in range(256)
+)
 
 
 @dataclass(frozen=True)
@@ -186,14 +192,17 @@ def _load_encoder(definition: str) -> CachedEncoder:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    splits_by_pattern, merge = _splits_by_pattern(json.loads(definition)), tokenizer.model.tokenize
 
-    def encode_chunks(chunks: list[bytes]) -> Iterator[list[int]]:
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            texts = [c.decode(errors="replace") for c in chunks[start : start + _CHUNKS_PER_CALL]]
-            for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield encoding.ids
+    def encode(chunk: bytes) -> list[int]:
+        text = chunk.decode(errors="replace")
+        if splits_by_pattern and text.removeprefix(" ").isalpha():
+            # A plain word is one match already, and splitting takes longer than merging.
+            spelt, _ = codecs.charmap_decode(chunk, "strict", _BYTE_SPELLINGS)
+            return [token.id for token in merge(spelt)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return CachedEncoder(encode_chunks, _splits_by_pattern(json.loads(definition)))
+    return CachedEncoder(encode, splits_by_pattern)
 
 
 def _splits_by_pattern(definition: dict) -> bool:

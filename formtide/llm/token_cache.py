@@ -7,7 +7,7 @@ another. Most chunks are words that were seen before, so their ids are looked up
 
 import os
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from itertools import islice
 
 import numpy as np
@@ -32,17 +32,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class CachedEncoder:
-    """Encodes blocks of texts, asking ``encode_chunks`` only for chunks that it does not know.
+    """Encodes blocks of texts, asking ``encode_chunk`` only for chunks that it does not know.
 
     Texts are left whole unless ``splits_by_pattern`` says that the tokenizer uses the pattern.
     """
 
     def __init__(
-        self,
-        encode_chunks: Callable[[list[bytes]], Iterable[Sequence[int]]],
-        splits_by_pattern: bool = True,
+        self, encode_chunk: Callable[[bytes], list[int]], splits_by_pattern: bool = True
     ) -> None:
-        self._encode_chunks = encode_chunks
+        self._encode_chunk = encode_chunk
         self._splits_by_pattern = splits_by_pattern
         self._known: dict[bytes, bytes] = {}
 
@@ -60,11 +58,11 @@ class CachedEncoder:
             # Frequent words turn up early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), _CACHED_CHUNKS // 2))
         packed = list(map(self._known.get, chunks))
-        unknown = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(unknown, self._encode_chunks([chunks[n] for n in unknown])):
-            packed[number] = array("i", ids).tobytes()
-            if len(chunks[number]) <= _LONGEST_CACHED_CHUNK:
-                self._known[chunks[number]] = packed[number]
+        for number in [number for number, ids in enumerate(packed) if ids is None]:
+            chunk = chunks[number]
+            packed[number] = array("i", self._encode_chunk(chunk)).tobytes()
+            if len(chunk) <= _LONGEST_CACHED_CHUNK:
+                self._known[chunk] = packed[number]
         return packed
 
 

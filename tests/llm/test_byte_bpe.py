@@ -37,7 +37,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def encoders(ranks):
-    return CachedEncoder(BacktrackingEncoder(ranks).encode_all), library(ranks)
+    return CachedEncoder(BacktrackingEncoder(ranks).encode), library(ranks)
 
 
 @settings(deadline=None, max_examples=400)
