@@ -7,16 +7,17 @@ automaton reports it, and backs up to shorter ones when neighbours are not compa
 """
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtide.llm.arrays import binary_array, buffers_of, list_array, offsets_of
@@ -45,11 +46,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "t
     A null or empty text gets no ids. Texts and words of any length are encoded whole and without a
     shuffle, repeated rows alike. An input column named ``ids`` is replaced.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-    encoder = per_worker(
-        docs.sparkSession, lambda: CachedEncoder(BacktrackingEncoder(ranks).encode)
-    )
+    encoder = _shared_encoder(docs.sparkSession, ranks)
 
     def encode(texts: Texts) -> dict:
         return {"ids": list_array(*encoder().encode(texts))}
@@ -63,24 +60,52 @@ def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids_col: str = "ids"
     The result is binary, since a list may end in the middle of a character. A null or empty list
     gives no bytes, and a null or unknown id gives U+FFFD. An input column ``decoded`` is replaced.
     """
-    by_rank = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_rank) + 1
-    tokens = [by_rank.get(rank, _UNKNOWN_TOKEN) for rank in range(unknown + 1)]
-    vocabulary = pa.array(tokens, pa.large_binary())
+    decode = _decoder(ranks)
 
     @F.arrow_udf("binary")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             counts = pc.list_value_length(column).fill_null(0).to_numpy()
             for block in block_ranges(counts, _IDS_PER_BLOCK):
-                ids = column[block].flatten().fill_null(unknown).to_numpy().copy()
-                ids[(ids < 0) | (ids > unknown)] = unknown
-                data, offsets = buffers_of(vocabulary.take(ids))
-                yield binary_array(data, offsets[offsets_of(counts[block])]).cast(pa.binary())
+                ids = column[block].flatten().fill_null(-1).to_numpy()
+                yield decode(ids, offsets_of(counts[block]))
 
     return rows.withColumn("decoded", decoded(ids_col))
 
 
+def encode_and_decode(
+    docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "text"
+) -> DataFrame:
+    """Do ``encode_texts`` and then ``decode_ids`` in one Python worker, to verify an encoding."""
+    encoder, decode = _shared_encoder(docs.sparkSession, ranks), _decoder(ranks)
+
+    def round_trip(texts: Texts) -> dict:
+        ids, offsets = encoder().encode(texts)
+        return {"ids": list_array(ids, offsets), "decoded": decode(ids, offsets)}
+
+    return with_text_columns(docs, text_col, "ids array<int>, decoded binary", round_trip)
+
+
+def _shared_encoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[], CachedEncoder]:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
+    return per_worker(spark, lambda: CachedEncoder(BacktrackingEncoder(ranks).encode))
+
+
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[np.ndarray, np.ndarray], pa.Array]:
+    by_rank = {rank: token for token, rank in ranks.items()}
+    unknown = max(by_rank) + 1
+    tokens = [by_rank.get(rank, _UNKNOWN_TOKEN) for rank in range(unknown + 1)]
+    vocabulary = pa.array(tokens, pa.large_binary())
+
+    def decode(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        known = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, token_offsets = buffers_of(vocabulary.take(known))
+        return binary_array(data, token_offsets[offsets]).cast(pa.binary())
+
+    return decode
+
+
 class BacktrackingEncoder:
     """Encodes single texts. Bytes are held as Latin-1 strings, which the automaton can search."""
 

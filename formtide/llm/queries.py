@@ -6,7 +6,7 @@ These reports stay narrow: where an operator's output is large, they give a dige
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtide.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from formtide.llm.byte_bpe import encode_and_decode, read_ranks
 from formtide.llm.compression_bands import apply_quality_rules
 from formtide.llm.jaccard_join import jaccard_join
 from formtide.llm.language_model import train_language_model
@@ -109,8 +109,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = read_ranks(tokenizer_file(ENCODING_RANKS))
-    encoded = encode_texts(_texts(spark, data_dir), ranks)
-    return decode_ids(encoded, ranks).select(
+    return encode_and_decode(_texts(spark, data_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
