@@ -2,37 +2,29 @@
 
 Documents with equal sets of n-grams are first collapsed into one representative, so copies cost
 nothing. The chosen-path method then proposes groups of representatives from their sketches, and
-every link is confirmed on the whole texts. For that, candidates are dealt into blocks of bounded
-size, and two blocks meet in a task only if they share a group. A pair belongs to exactly one such
-tile, so its link can be counted there and need never be written out.
+every link is confirmed on the whole texts.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtide.llm.arrays import dense_codes
 from formtide.llm.chosen_path import ChosenPath, candidate_groups
+from formtide.llm.exact_links import Candidates
 from formtide.llm.shingles import digest, shingle_sets, sketch
 from formtide.llm.tasks import utf8, with_text_columns
-from formtide.llm.texts import Texts, text_blocks
-from formtide.operators.graphs import connected_components, least_connected
+from formtide.llm.texts import Texts
+from formtide.operators.graphs import connected_components
 from formtide.operators.skew import salted_join
 from formtide.workspace import materialize
 
 # Up to so many ids filter the corpus by broadcast; beyond that its texts are shuffled once.
 MAX_BROADCAST_IDS = 2_000_000
 
-_BLOCK_SETS, _BLOCK_SHINGLES = 256, 500_000
-_COLUMNS_PER_PRODUCT = 8_192
 _DESCRIPTION = ("text_hash", "size", "sketch", "digest")
-_TILE = ["low_block", "high_block"]
 
 
 @dataclass(frozen=True)
@@ -41,9 +33,7 @@ class JaccardJoin:
 
     documents: DataFrame
     sets: DataFrame
-    tiles: DataFrame
-    width: int
-    threshold: float
+    candidates: Candidates
 
     def classes(self) -> DataFrame:
         """Give each ``doc_id`` its ``class_id`` and ``n_links``.
@@ -51,7 +41,7 @@ class JaccardJoin:
         The class is named by the least id that any chain of links reaches. The links of a document
         are all others that are similar to it, its own copies included.
         """
-        summaries = materialize(self._per_tile(_summary, "node long, peer long, n_links long"))
+        summaries = materialize(self.candidates.link_summaries())
         links = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         clusters = connected_components(summaries.select("node", "peer"))
         by_set = self.sets.join(links, "node", "left").join(clusters, "node", "left")
@@ -69,16 +59,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """List the similar pairs of representatives: ``left_id`` < ``right_id``, and ``jaccard``."""
-        return self._per_tile(_pairs, "left_id long, right_id long, jaccard double")
-
-    def _per_tile(self, report: Callable[..., pa.Table], schema: str) -> DataFrame:
-        width, threshold = self.width, self.threshold
-
-        def verify(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("node")
-            return report(tile, *_links(tile, width, threshold))
-
-        return self.tiles.groupBy(_TILE).applyInArrow(verify, schema)
+        return self.candidates.pairs()
 
     def _by_document(self, by_set: DataFrame) -> DataFrame:
         documents = self.documents.select(F.col("node").alias("doc_id"), "fingerprint")
@@ -99,8 +80,8 @@ def jaccard_join(
     Ids are integers. Rows without one take no part, and rows that share one are a single document,
     whose text is the one with the greatest hash. Other columns are ignored.
 
-    Exact link counts take time in the square of the number of different texts that are all alike,
-    though that work is spread over tiles and yields no pairs.
+    Copies and close near copies take linear time. Only many texts that are all about as similar as
+    the threshold must be compared with one another, which is spread over tiles.
     """
     texts = _texts(docs, id_col, text_col)
     schema = "fingerprint binary, size long, sketch binary, digest binary"
@@ -121,8 +102,9 @@ def jaccard_join(
         )
         .select("fingerprint", "copies", "first.*")
     )
-    tiles = _tiles(texts, sets, candidate_groups(sets, plan))
-    return JaccardJoin(documents, sets, tiles, width, plan.threshold)
+    groups = candidate_groups(sets, plan)
+    candidates = Candidates.arrange(_homed(texts, sets, groups), groups, width, plan.threshold)
+    return JaccardJoin(documents, sets, candidates)
 
 
 def drop_near_duplicates(
@@ -177,78 +159,10 @@ def _describe(texts: Texts, width: int) -> dict:
     }
 
 
-def _tiles(texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Address each candidate's text to every tile that its block is part of."""
-    blocks = _blocks(sets, groups)
-    present = materialize(groups.join(blocks, "node").select("group", "block").distinct())
-    partners = present.withColumnRenamed("block", "partner")
-    meetings = present.join(partners, "group").select("block", "partner").distinct()
-    if _is_small(blocks):
-        texts = texts.join(F.broadcast(blocks.select("node")), "node", "left_semi")
-    candidates = texts.dropDuplicates(["node", "text_hash"]).join(blocks, ["node", "text_hash"])
-    return candidates.join(meetings, "block").select(
-        F.least("block", "partner").alias("low_block"),
-        F.greatest("block", "partner").alias("high_block"),
-        "block",
-        "node",
-        "copies",
-        "text",
-    )
-
-
-def _blocks(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Put each candidate with those that have the same least leader, in as many blocks as needed."""
+def _homed(texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Fetch the text of each set that is in a group, and name its ``home``."""
     homes = groups.groupBy("node").agg(F.min("leader").alias("home"))
     homes = materialize(homes.join(sets.select("node", "text_hash", "size", "copies"), "node"))
-    load = F.greatest(F.count("*") / _BLOCK_SETS, F.sum("size") / _BLOCK_SHINGLES)
-    n_blocks = materialize(homes.groupBy("home").agg(F.ceil(load).alias("n_blocks")))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
-    counted = salted_join(homes, n_blocks, "home", identity="node")
-    return materialize(counted.select("node", "text_hash", "copies", block))
-
-
-def _links(tile: pa.Table, width: int, threshold: float) -> tuple[np.ndarray, ...]:
-    """Return the rows of each similar pair of a tile, once, and its similarity."""
-    sets = [
-        shingles
-        for chunk in tile["text"].chunks
-        for texts in text_blocks(chunk)
-        for shingles in shingle_sets(texts, width)
-    ]
-    sizes, blocks = np.array([len(shingles) for shingles in sets]), tile["block"].to_numpy()
-    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in _TILE)
-    shared = np.zeros((len(low), len(high)))
-    for has_shingle in _incidence(sets):
-        shared += has_shingle[low] @ has_shingle[high].T
-    similarity = shared / (sizes[low, None] + sizes[high] - shared)
-    is_link = similarity >= threshold
-    rows, columns = np.nonzero(np.triu(is_link, 1) if np.array_equal(low, high) else is_link)
-    return low[rows], high[columns], similarity[rows, columns]
-
-
-def _incidence(sets: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """Yield, a band of columns at a time, which set has which of the shingles that recur."""
-    owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-    codes = dense_codes(np.concatenate(sets))
-    recurs = np.bincount(codes)[codes] > 1
-    bands, columns = np.divmod(dense_codes(codes[recurs]), _COLUMNS_PER_PRODUCT)
-    owners = owners[recurs]
-    for band in range(bands.max(initial=-1) + 1):
-        inside = np.flatnonzero(bands == band)
-        has_shingle = np.zeros((len(sets), columns[inside].max() + 1), np.float32)
-        has_shingle[owners[inside], columns[inside]] = 1
-        yield has_shingle
-
-
-def _summary(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
-    """Reduce a tile's links to a count for each node, and an edge to the least node it reaches."""
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    n_links = np.zeros(len(nodes), np.int64)
-    np.add.at(n_links, np.concatenate([left, right]), copies[np.concatenate([right, left])])
-    peers = nodes[least_connected(left, right, len(nodes))]
-    return pa.table({"node": nodes, "peer": peers, "n_links": n_links}).filter(n_links > 0)
-
-
-def _pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, jaccard: np.ndarray) -> pa.Table:
-    left_ids, right_ids = np.sort(tile["node"].to_numpy()[np.stack([left, right])], axis=0)
-    return pa.table({"left_id": left_ids, "right_id": right_ids, "jaccard": jaccard})
+    if _is_small(homes):
+        texts = texts.join(F.broadcast(homes.select("node")), "node", "left_semi")
+    return texts.dropDuplicates(["node", "text_hash"]).join(homes, ["node", "text_hash"])

@@ -5,7 +5,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from formtide.llm import exact_links
 from formtide.llm import jaccard_join as module
 from formtide.llm.chosen_path import ChosenPath, candidate_groups
 from formtide.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -91,14 +95,30 @@ def test_classes_pairs_and_membership_equal_brute_force(spark):
 
 
 def test_large_groups_and_common_passages_lose_no_link(spark, monkeypatch, tiny_hot_keys):
-    monkeypatch.setattr(module, "_BLOCK_SETS", 16)
+    monkeypatch.setattr(exact_links, "_BLOCK_SETS", 16)
     monkeypatch.setattr(module, "MAX_BROADCAST_IDS", 0)
     sharing = [f"{prose(n, 60)} {prose('passage', 40)}" for n in range(60)]
     texts = [*sharing, *(edited(text, 0) for text in sharing[:10]), *[prose("copy")] * 80]
     texts += [edited(prose("near", 100), n, *[n * 7] * (n % 3 == 0)) for n in range(60)]
     join = jaccard_join(documents(spark, texts), ChosenPath(bucket_limit=8))
     assert records(join.classes()) == plain_classes(texts)
-    assert max(row["count"] for row in join.tiles.groupBy(module._TILE).count().collect()) < 50
+    assert join.candidates.cells.where("is_core").first().total >= 30
+    tiles = join.candidates.tiles(F.lit(True)).groupBy("low_block", "high_block").count()
+    assert tiles.agg(F.max("count")).first()[0] < 50
+
+
+@given(st.lists(st.sets(st.integers(0, 45), max_size=4), min_size=2, max_size=2))
+def test_any_two_sets_near_a_centre_are_similar(changes):
+    one, other = (set(range(30)) ^ changed for changed in changes)
+    if all(exact_links.is_near_centre(np.array([*s]), np.arange(30), 0.8) for s in (one, other)):
+        assert len(one & other) / len(one | other) >= 0.8
+
+
+def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    monkeypatch.setattr(exact_links, "_links", None)
+    texts = [f"{prose('template')} serial-{n}" for n in range(3_000)]
+    classes = jaccard_join(documents(spark, texts)).classes()
+    assert [tuple(row) for row in classes.drop("doc_id").distinct().collect()] == [(0, 2_999)]
 
 
 def test_one_row_of_each_class_stays(spark):
