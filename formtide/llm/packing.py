@@ -24,10 +24,10 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from formtide.llm.arrays import binary_array, offsets_of
+from formtide.llm.salting import with_salts
 from formtide.llm.tasks import per_worker, utf8
 from formtide.llm.texts import Texts, block_ranges, byte_sizes
 from formtide.llm.token_cache import CachedEncoder
-from formtide.workspace import materialize
 
 ID_BYTES = 4
 
@@ -99,31 +99,22 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int =
     pools of about ``pool_size``, which are packed independently, so a task's memory is bounded.
 
     Ties go to the longer piece and then by a hash of the row, so the result does not depend on how
-    the input is partitioned. Repeated rows are all placed, and are spread over the pools like any
-    others. Sequence ids are unique but not consecutive.
+    the input is partitioned. The exception is a row repeated often enough to crowd a pool, whose
+    copies are spread by their place in the input. Sequence ids are unique but not consecutive.
     """
     whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
-    counted = materialize(whole.groupBy("piece").count())
-    n_pools = math.ceil((counted.agg(F.sum("count")).first()[0] or 1) / pool_size)
-    # The copies of a row go to consecutive pools, and become rows again only once they are there.
-    turn = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(n_pools)) - 1))
-    dealt = counted.select("*", turn.alias("turn"), F.xxhash64("piece").alias("rank")).select(
-        "piece",
-        "rank",
-        ((F.pmod("rank", F.lit(n_pools)) + F.col("turn")) % n_pools).alias("pool"),
-        F.ceil((F.col("count") - F.col("turn")) / n_pools).alias("copies"),
-    )
+    salted, n_pieces = with_salts(whole.withColumn("key", F.xxhash64("piece")), hot_rows=pool_size)
+    n_pools = max(1, math.ceil(n_pieces / pool_size))
+    dealt = salted.withColumn("pool", F.pmod(F.xxhash64("key", "salt"), F.lit(n_pools)))
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("rank")
-        rows = np.repeat(np.arange(len(pool)), pool["copies"].to_numpy())
-        piece = pool["piece"].take(rows).combine_chunks()
+        piece = pool.sort_by("key")["piece"].combine_chunks()
         sizes = (piece.field(name).fill_null(0).to_numpy() for name in ("length", "loss_tokens"))
         sequences, offsets = fill_sequences(*sizes, limits)
         sequence_ids = sequences * n_pools + pool["pool"][0].as_py()
         return pa.table({"piece": piece, "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = StructType([counted.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    schema = StructType([whole.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     placed = dealt.groupBy("pool").applyInArrow(pack, schema)
     return placed.select("piece.*", "sequence_id", "offset")
 

@@ -18,13 +18,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formtide.workspace import materialize
+from formtide.llm.salting import with_salts
 
 _CHILDREN = "array<array<struct<seed: long, weight: double, node: int>>>"
 _DRAW_BITS = 52
-
-# A key is hot if it has over this share of the rows, which bounds the number of hot keys.
-_HOT_SHARE = 1 / 100_000
 _MIN_RANGES = 256
 
 
@@ -117,26 +114,16 @@ def assign_shards(
     a hot key is spread over all ranges. With distinct keys the result depends on the keys alone.
     Input columns named ``shard`` or ``slot`` are replaced.
     """
-    staged = materialize(
-        rows.select(
-            F.struct("*").alias("row"),
-            tree.shard_of(F.col(key_col)).alias("shard"),
-            _key_hash(F.col(key_col)).alias("key"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
-    n_rows = staged.count()
+    key = F.col(key_col)
+    keyed = rows.select(F.struct("*"), tree.shard_of(key), _key_hash(key)).toDF("row", "shard", "key")
+    salted, n_rows = with_salts(keyed, hot_rows=range_rows)
     weights = [shard.weight for shard in tree.shards]
     n_ranges = max(_MIN_RANGES, math.ceil(n_rows * max(weights) / sum(weights) / range_rows))
-    hot = staged.groupBy("key").count().where(F.col("count") > max(range_rows, n_rows * _HOT_SHARE))
-    salt = F.when(F.col("count").isNotNull(), F.col("serial"))
-    ranged = staged.join(F.broadcast(hot), "key", "left").withColumn(
-        "range", F.pmod(F.xxhash64("key", salt), F.lit(n_ranges))
-    )
+    ranged = salted.withColumn("range", F.pmod(F.xxhash64("key", "salt"), F.lit(n_ranges)))
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("range"))
     sizes = ranged.groupBy("shard", "range").count()
     starts = sizes.select("shard", "range", (so_far - F.col("count")).alias("first_slot"))
-    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("key", "serial"))
+    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("key", "salt"))
     numbered = ranged.withColumn("place", place).join(starts, ["shard", "range"])
     kept = [F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns]
     return numbered.select(*kept, "shard", (F.col("first_slot") + F.col("place") - 1).alias("slot"))

@@ -97,17 +97,26 @@ def test_an_oversized_piece_is_refused():
         fill_sequences(np.array([2_000]), np.array([1]), Limits())
 
 
-def test_repeated_rows_are_spread_and_the_layout_does_not_matter(spark):
-    lengths = [10] * 300 + list(range(1, 101))
-    table = pa.table({"length": lengths, "loss_tokens": lengths, "count": ["clash"] * 400})
-    pieces = spark.createDataFrame(table).withColumn("sequence_id", F.lit("old"))
+def sized_pieces(spark, lengths):
+    table = pa.table({"length": lengths, "loss_tokens": lengths, "pool": ["clash"] * len(lengths)})
+    return spark.createDataFrame(table).withColumn("sequence_id", F.lit("old"))
+
+
+def test_the_layout_of_the_input_does_not_matter(spark):
+    pieces = sized_pieces(spark, [*range(1, 300), 7, 7])
     first, second = (
         records(place_pieces(layout, pool_size=50), "sequence_id", "offset")
         for layout in (pieces.coalesce(1), pieces.repartition(3))
     )
-    assert first == second and sorted(piece["length"] for piece in first) == sorted(lengths)
-    assert max(Counter(piece["sequence_id"] % 8 for piece in first).values()) < 70
-    assert_within(first, Limits())
+    assert first == second
+
+
+def test_a_flood_of_repeated_rows_is_spread_over_the_pools(spark):
+    lengths = [10] * 300 + list(range(1, 101))
+    placed = records(place_pieces(sized_pieces(spark, lengths), pool_size=50), "length")
+    assert [piece["length"] for piece in placed] == sorted(lengths)
+    assert max(Counter(piece["sequence_id"] % 8 for piece in placed).values()) < 70
+    assert_within(placed, Limits())
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
