@@ -89,7 +89,7 @@ def compile_start_finder(patterns: Sequence[Sequence[str]]) -> Automaton:
 
 
 class _Fragment(NamedTuple):
-    """The positions at which a piece of a pattern can begin and end, and whether it may be empty."""
+    """The positions where a piece of a pattern can begin and end, and whether it may be empty."""
 
     first: frozenset = frozenset()
     last: frozenset = frozenset()

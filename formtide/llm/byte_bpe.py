@@ -151,7 +151,7 @@ class BacktrackingEncoder:
         return chain[1:]
 
     def _survive_merging(self, left: str, right: str) -> bool:
-        """Say whether BPE turns the bytes of two tokens into those tokens. ``left`` may be empty."""
+        """Say whether BPE turns the bytes of two tokens into just those. ``left`` may be empty."""
         parts = list(left + right)
         while len(parts) > 1:
             ranks = [self._ranks.get(one + other, inf) for one, other in pairwise(parts)]

@@ -35,7 +35,7 @@ _MEMBERS_IN_MEMORY = 8_192
 
 @dataclass(frozen=True)
 class ChosenPath:
-    """The similarity sought, the ``recall`` of pairs that have just that, and a small bucket's size."""
+    """The similarity sought, the ``recall`` of pairs right on it, and a small bucket's size."""
 
     threshold: float = 0.8
     recall: float = 0.999
@@ -46,7 +46,7 @@ class ChosenPath:
             raise ValueError("Need a threshold in [0.1, 1], a recall in (0, 1) and a limit over 1.")
 
     def least_agreement(self) -> int:
-        """Return how many tokens a candidate pair must share, losing a tenth of what may be lost."""
+        """Count the tokens that a candidate pair must share. This costs a tenth of the misses."""
         return int(np.searchsorted(self._agreements().cumsum(), (1 - self.recall) / 10))
 
     def runs_needed(self, depth: int) -> int:
@@ -82,7 +82,8 @@ def candidate_groups(sets: DataFrame, plan: ChosenPath) -> DataFrame:
         n_runs, depth = n_needed, max(depth, len(steps) * _LEVELS_PER_STEP)
     digested = reduce(DataFrame.unionByName, small).join(sets.select("node", "digest"), "node")
     members = F.collect_list(F.struct("node", "digest")).alias("members")
-    searched = digested.groupBy("path").agg(members).mapInArrow(
+    buckets = digested.groupBy("path").agg(members)
+    searched = buckets.mapInArrow(
         partial(_search_buckets, least_agreement=plan.least_agreement()),
         "group long, node long, leader long",
     )
@@ -183,5 +184,6 @@ def _as_groups(nodes: np.ndarray, components: np.ndarray) -> pa.RecordBatch:
     names, leaders = np.zeros(len(nodes), np.uint64), nodes.copy()
     np.add.at(names, components, scramble(~nodes.view(np.uint64)))
     np.minimum.at(leaders, components, nodes)
-    groups = {"group": names.view(np.int64)[components], "node": nodes, "leader": leaders[components]}
-    return pa.record_batch(groups).filter(np.bincount(components)[components] > 1)
+    columns = [names.view(np.int64)[components], nodes, leaders[components]]
+    groups = pa.record_batch(columns, ["group", "node", "leader"])
+    return groups.filter(np.bincount(components)[components] > 1)

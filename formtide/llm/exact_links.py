@@ -47,7 +47,9 @@ class Candidates:
         members = members.withColumn("cell", F.xxhash64("home", "is_core"))
         load = F.greatest(F.count("*") / _BLOCK_SETS, F.sum("size") / _BLOCK_SHINGLES)
         cells = members.groupBy("cell", "is_core").agg(
-            F.ceil(load).alias("n_blocks"), F.sum("copies").alias("total"), F.min("node").alias("peer")
+            F.ceil(load).alias("n_blocks"),
+            F.sum("copies").alias("total"),
+            F.min("node").alias("peer"),
         )
         cells = materialize(cells)
         present = groups.join(members, "node").select("group", "cell").distinct()
@@ -65,12 +67,13 @@ class Candidates:
         cores = salted_join(self.members, self.cells.where("is_core"), "cell", identity="node")
         proven = cores.select("node", "peer", (F.col("total") - F.col("copies")).alias("n_links"))
         in_doubt = self.tiles(~F.col("is_core") | (F.col("cell") != F.col("partner")))
-        return proven.union(self._verified(in_doubt, _summary, "node long, peer long, n_links long"))
+        compared = self._verify(in_doubt, _summary, "node long, peer long, n_links long")
+        return proven.unionByName(compared)
 
     def pairs(self) -> DataFrame:
         """List every similar pair once, as ``left_id``, ``right_id`` and ``jaccard``."""
         schema = "left_id long, right_id long, jaccard double"
-        return self._verified(self.tiles(F.lit(True)), _pairs, schema)
+        return self._verify(self.tiles(F.lit(True)), _pairs, schema)
 
     def tiles(self, is_wanted: Column) -> DataFrame:
         """Address each member's text to every tile of the wanted meetings that it is part of."""
@@ -85,7 +88,7 @@ class Candidates:
             *("node", "copies", "text"),
         )
 
-    def _verified(self, tiles: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
+    def _verify(self, tiles: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         width, threshold = self.width, self.threshold
 
         def verify(tile: pa.Table) -> pa.Table:

@@ -58,7 +58,7 @@ class JaccardJoin:
         return self._by_document(self.sets.selectExpr("fingerprint", "node as representative"))
 
     def pairs(self) -> DataFrame:
-        """List the similar pairs of representatives: ``left_id`` < ``right_id``, and ``jaccard``."""
+        """List similar pairs of representatives: ``left_id`` < ``right_id``, and ``jaccard``."""
         return self.candidates.pairs()
 
     def _by_document(self, by_set: DataFrame) -> DataFrame:

@@ -139,7 +139,8 @@ def _warm_up(
     """Break the network's symmetry once, since copies that each did so would not average well."""
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(rows.T), list(_WINDOW)) for rows in _windows(batches, vocabulary))
+        for windows in _windows(batches, vocabulary):
+            yield pa.record_batch(dict(zip(_WINDOW, windows.T)))
 
     share = min(1.0, settings.warm_up_tokens / vocabulary.n_tokens)
     schema = ", ".join(f"{name} int" for name in _WINDOW)

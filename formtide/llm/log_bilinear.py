@@ -8,6 +8,7 @@ all targets. Scoring does, so its probabilities are exactly normalised.
 A window is a row of three numbers: the two context symbols, older first, and the target.
 """
 
+import math
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -97,8 +98,9 @@ class Trainer:
         shuffled = windows.take(self._random.permutation(len(windows)), axis=0)
         for start in range(0, len(windows), batch_windows):
             batch = shuffled[start : start + batch_windows]
-            draws = (-(-len(batch) // _WINDOWS_PER_DRAW), _NOISE_SAMPLES)
-            gradient = contrastive_gradient(self.model, batch, self._random.choice(self._pool, draws))
+            n_draws = math.ceil(len(batch) / _WINDOWS_PER_DRAW)
+            noise = self._random.choice(self._pool, (n_draws, _NOISE_SAMPLES))
+            gradient = contrastive_gradient(self.model, batch, noise)
             self.squares += gradient * gradient
             self.model.weights[:] += _LEARNING_RATE * gradient / np.sqrt(self.squares)
         self.n_windows += len(windows)
@@ -107,7 +109,7 @@ class Trainer:
 def contrastive_gradient(model: LogBilinear, windows: np.ndarray, noise: np.ndarray) -> np.ndarray:
     """Return the gradient of the log-likelihood of classing targets as data and ``noise`` as noise.
 
-    Each row of ``noise`` serves an equal run of windows, so its scores are one small matrix product.
+    Each row of ``noise`` serves an equal run of windows, so its scores are one matrix product.
     """
     contexts, positions, targets = model.parts()
     n_windows, (n_runs, n_samples) = len(windows), noise.shape

@@ -97,7 +97,8 @@ def _votes(texts: DataFrame, labellers: Sequence[Labeller]) -> DataFrame:
         has_vote = votes_of(patterns, len(labellers)).any(axis=1)
         return {"pattern": patterns, "n_words": found["n_words"], "has_vote": has_vote}
 
-    voted = with_text_columns(texts, "text", "pattern long, n_words long, has_vote boolean", measure)
+    schema = "pattern long, n_words long, has_vote boolean"
+    voted = with_text_columns(texts, "text", schema, measure)
     return voted.where("has_vote").select("key", "pattern", "n_words").distinct()
 
 

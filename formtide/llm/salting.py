@@ -17,6 +17,7 @@ def with_salts(keyed: DataFrame, hot_rows: int) -> tuple[DataFrame, int]:
     """
     staged = materialize(keyed.withColumn("serial", F.monotonically_increasing_id()))
     n_rows = staged.count()
-    hot = staged.groupBy("key").count().where(F.col("count") > max(hot_rows, n_rows / _MAX_HOT_KEYS))
+    is_hot = F.col("count") > max(hot_rows, n_rows / _MAX_HOT_KEYS)
+    hot = staged.groupBy("key").count().where(is_hot)
     salt = F.when(F.col("count").isNotNull(), F.col("serial")).alias("salt")
     return staged.join(F.broadcast(hot), "key", "left").select(*keyed.columns, salt), n_rows

@@ -115,8 +115,8 @@ def assign_shards(
     Input columns named ``shard`` or ``slot`` are replaced.
     """
     key = F.col(key_col)
-    keyed = rows.select(F.struct("*"), tree.shard_of(key), _key_hash(key)).toDF("row", "shard", "key")
-    salted, n_rows = with_salts(keyed, hot_rows=range_rows)
+    keyed = rows.select(F.struct("*"), tree.shard_of(key), _key_hash(key))
+    salted, n_rows = with_salts(keyed.toDF("row", "shard", "key"), hot_rows=range_rows)
     weights = [shard.weight for shard in tree.shards]
     n_ranges = max(_MIN_RANGES, math.ceil(n_rows * max(weights) / sum(weights) / range_rows))
     ranged = salted.withColumn("range", F.pmod(F.xxhash64("key", "salt"), F.lit(n_ranges)))

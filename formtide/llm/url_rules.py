@@ -1,6 +1,5 @@
 """Split URLs, and judge them by hand-written rules of host and path."""
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -8,6 +7,8 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from formtide.functions.text import ascii_lower, or_empty
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -28,13 +29,12 @@ def host_of(url: Column) -> Column:
 
     The host and the path are both empty for a null and for a text without ``://``.
     """
-    host = F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 1), F.lit(""))
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(or_empty(F.regexp_extract(url, _HOST_AND_PATH, 1)))
 
 
 def path_of(url: Column) -> Column:
     """Return what follows the host up to ``?`` or ``#``."""
-    return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 2), F.lit(""))
+    return or_empty(F.regexp_extract(url, _HOST_AND_PATH, 2))
 
 
 def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:

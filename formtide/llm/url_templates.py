@@ -113,9 +113,8 @@ def _grow_trees(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
         named = _distinctive_branches(stepping, settings).withColumn("name", F.col("segment"))
         step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
         stepped = _look_up(stepping, named, _BRANCH, spread_by="shape")
-        shapes = materialize(
-            stepped.withColumn("template", F.concat_ws("/", "template", step)).select(shapes.columns)
-        )
+        longer = stepped.withColumn("template", F.concat_ws("/", "template", step))
+        shapes = materialize(longer.select(shapes.columns))
     tail = F.when(F.size(segments) > settings.max_depth + 1, "**")
     return shapes.withColumn("template", F.concat_ws("/", "template", tail))
 

@@ -104,7 +104,7 @@ class Search:
         return distance(self._queries[who], self._tree.points[vantage]) - self._tree.radii[vantage]
 
     def _compare(self, start: int, end: int, who: np.ndarray) -> None:
-        """Screen a range of points by one matrix product, and measure the promising ones exactly."""
+        """Screen a range of points by one matrix product, and measure promising ones exactly."""
         points, ids = self._tree.points[start:end], self._tree.ids[start:end]
         self.n_compared += len(who) * len(points)
         squares = self._query_squares[who, None] + self._point_squares[start:end]

@@ -48,8 +48,8 @@ class Vocabulary:
 
     ``common`` lists the most frequent tokens in descending order, with their ``common_counts``.
     The first ``n_targets`` of them are predicted as themselves, and the first ``n_contexts`` are
-    read as themselves. Symbols below ``N_ENDINGS`` are endings. ``unigram`` is the targets' smoothed
-    distribution, in which each ending also stands for one unseen token.
+    read as themselves. Symbols below ``N_ENDINGS`` are endings. ``unigram`` is the targets'
+    smoothed distribution, in which each ending also stands for one unseen token.
     """
 
     n_tokens: int
@@ -115,7 +115,8 @@ def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-    sums = pa.concat_tables(tables).group_by("token", use_threads=False).aggregate([("count", "sum")])
+    by_token = pa.concat_tables(tables).group_by("token", use_threads=False)
+    sums = by_token.aggregate([("count", "sum")])
     counts = pa.table({"token": sums["token"].cast(pa.binary()), "count": sums["count_sum"]})
     return counts.to_batches(max_chunksize=1 << 16)
 

@@ -1,7 +1,9 @@
 """Made-up prose and small tables for the tests of the corpus operators."""
 
+import io
 import random
 import re
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 
@@ -64,6 +66,12 @@ def documents(spark, texts, ids=None, **columns):
     return spark.createDataFrame(pa.table(table)).coalesce(2)
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def records(rows, *order):
     """A DataFrame's rows as dictionaries, sorted by some columns with nulls last."""
     return rows.toArrow().sort_by([(name, "ascending") for name in order or ["doc_id"]]).to_pylist()

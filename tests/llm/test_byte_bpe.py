@@ -11,7 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formtide.llm import token_cache
-from formtide.llm.byte_bpe import BacktrackingEncoder, decode_ids, encode_texts, read_ranks
+from formtide.llm.byte_bpe import (
+    BacktrackingEncoder,
+    decode_ids,
+    encode_and_decode,
+    encode_texts,
+    read_ranks,
+)
 from formtide.llm.queries import ENCODING_RANKS
 from formtide.llm.texts import Texts
 from formtide.llm.token_cache import SPLIT_PATTERN, CachedEncoder, tokenizer_file
@@ -21,8 +27,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **options).encode_ordinary
 
 
 def encode_block(encoder, texts):
@@ -75,6 +81,7 @@ def test_round_trip_with_odd_and_very_long_texts(spark, ranks):
     rows, expected = records(decode_ids(encode_texts(docs, ranks), ranks)), library(ranks)
     assert [row["ids"] for row in rows] == [expected(text or "") for text in texts]
     assert [row["decoded"] for row in rows] == [(text or "").encode() for text in texts]
+    assert records(encode_and_decode(docs, ranks)) == rows
 
 
 def test_decoding_marks_unknown_ids_and_keeps_half_characters(spark):

@@ -55,7 +55,8 @@ def test_the_ratio_is_that_of_the_whole_text_and_null_for_none(spark):
 
 def test_prose_of_every_length_is_kept(spark):
     lengths = (50, 51, 200, 2_000, 100_000)
-    assert set(reasons(spark, [prose(n, n, tongue) for n in lengths for tongue in (0, 1)])) == {None}
+    texts = [prose(n, n, language) for n in lengths for language in (0, 1)]
+    assert set(reasons(spark, texts)) == {None}
 
 
 def test_each_rule_rejects_its_kind_of_text(spark):
@@ -84,6 +85,6 @@ def test_limits_follow_the_length(spark):
 
 def test_clashing_columns_null_ids_and_empty_tables(spark):
     docs = documents(spark, [prose(0)] * 2, ids=[None, None], kept="old", n_words=-1, note="mine")
-    judged = apply_quality_rules(docs)
-    assert [(r["kept"], r["n_words"], r["note"]) for r in records(judged)] == [(True, 120, "mine")] * 2
+    rows = records(apply_quality_rules(docs))
+    assert [(r["kept"], r["n_words"], r["note"]) for r in rows] == [(True, 120, "mine")] * 2
     assert records(apply_quality_rules(documents(spark, []))) == []

@@ -50,23 +50,23 @@ def test_the_gradient_equals_finite_differences():
     network, noise = random_network(), np.array([[0, 6, 6], [2, 3, 1]])
     windows = np.array([[0, 1, 2], [1, 1, 6], [4, 0, 2]])
 
-    def likelihood(weights):
-        total = 0.0
+    def likelihood(step):
+        moved, total = replace(network, weights=network.weights + step), 0.0
         for (older, newer, target), rivals in zip(windows, noise[[0, 0, 1]]):
-            logits = plain_scores(replace(network, weights=weights), older, newer) - math.log(3)
+            logits = plain_scores(moved, older, newer) - math.log(3)
             total -= np.logaddexp(0, -logits[target]) + np.logaddexp(0, logits[rivals]).sum()
         return total
 
     steps = 1e-6 * np.eye(len(network.weights))
-    slopes = [(likelihood(network.weights + h) - likelihood(network.weights - h)) / 2e-6 for h in steps]
+    slopes = [(likelihood(step) - likelihood(-step)) / 2e-6 for step in steps]
     assert contrastive_gradient(network, windows, noise) == pytest.approx(slopes, abs=1e-6)
 
 
 def test_each_symbol_has_the_mass_of_its_tokens(model):
     counts = Counter(token for text in TRAINING for token in plain_tokens(text))
     tokens = tokens_of(Texts.of(pa.array(list(counts))))
-    symbols = model.vocabulary.windows(tokens, model.vocabulary.ranks(tokens))[tokens.offsets[:-1], 2]
-    masses = np.bincount(symbols, np.array(list(counts.values())) + 0.1)
+    windows = model.vocabulary.windows(tokens, model.vocabulary.ranks(tokens))
+    masses = np.bincount(windows[tokens.offsets[:-1], 2], np.array(list(counts.values())) + 0.1)
     masses[:N_ENDINGS] += 0.1
     assert model.vocabulary.unigram == pytest.approx(masses / masses.sum())
     assert len(model.vocabulary.common) <= SMALL.common_tokens < len(counts)
@@ -85,7 +85,8 @@ def test_base_scores_equal_a_plain_count_for_rare_tokens_too(spark, model, tiny_
 def test_context_helps_on_held_out_texts(spark, model):
     one, other = (prose(1_000, 300, language).split() for language in (0, 1))
     alternating = [word for pair in zip(one, other) for word in pair]
-    fluent, mixed = records(model.score(documents(spark, [" ".join(one + other), " ".join(alternating)])))
+    docs = documents(spark, [" ".join(one + other), " ".join(alternating)])
+    fluent, mixed = records(model.score(docs))
     assert fluent["base_score"] == pytest.approx(mixed["base_score"])
     assert fluent["score"] - 0.1 * fluent["n_tokens"] > fluent["base_score"] > mixed["score"]
 

@@ -68,7 +68,8 @@ def test_many_shards_and_blocks_give_the_exact_answer(spark):
 
 def test_unusable_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
-    vectors = [[3, 4], [0, 4], [0, 4], None, [], [0, -0.0], [1, None], [nan, 1], [1, -inf], [1], [1, 1]]
+    unusable = [None, [], [0, -0.0], [1, None], [nan, 1], [1, -inf]]
+    vectors = [[3, 4], [0, 4], [0, 4], *unusable, [1], [1, 1]]
     rows = embeddings(spark, vectors, ids=[0, 1, 1, *range(3, 10), None])
     rows = rows.withColumns({name: F.lit("clash") for name in ("id", "score", "rank", "part")})
     assert triples(search_index(build_index(rows), rows)) == [(0, 1, 3.0), (1, 0, 3.0)]

@@ -1,6 +1,7 @@
 """Packing loses no token, breaks no limit and wastes little room."""
 
 from collections import Counter, defaultdict
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -83,12 +84,12 @@ def test_demands_that_complement_each_other_are_paired():
     assert np.bincount(sequences, losses).tolist() == [50] * 10
 
 
-@pytest.mark.parametrize("limits", [Limits(1024, 32, 1024), Limits(1024, 4, 1024), Limits(1024, 32, 400)])
+@pytest.mark.parametrize("limits", [Limits(), Limits(segments=4), Limits(loss_tokens=400)])
 def test_whichever_limit_binds_is_nearly_reached(limits):
     draw = np.random.default_rng(0)
     lengths = draw.integers(1, 400, 2_000)
     losses = draw.integers(0, lengths + 1)
-    demand = lengths.sum() / limits.tokens, 2_000 / limits.segments, losses.sum() / limits.loss_tokens
+    demand = np.divide([lengths.sum(), len(lengths), losses.sum()], astuple(limits))
     assert fill_sequences(lengths, losses, limits)[0].max() + 1 <= 1.1 * max(demand)
 
 

@@ -48,7 +48,8 @@ def test_signals_of_a_small_text():
 def test_labellers_vote_on_their_limits_and_abstain_between():
     labellers = [Labeller("x", good=0.75, bad=0.25), Labeller("x", good=0.25, bad=0.75)]
     found = {"x": np.array([0.75, 0.5, 0.25, 1.0]), "n_words": np.array([5, 5, 5, 4])}
-    assert votes_of(vote_patterns(labellers, found), 2).tolist() == [[1, -1], [0, 0], [-1, 1], [0, 0]]
+    votes = votes_of(vote_patterns(labellers, found), 2)
+    assert votes.tolist() == [[1, -1], [0, 0], [-1, 1], [0, 0]]
 
 
 def test_accuracies_are_recovered_without_true_labels():
@@ -90,7 +91,7 @@ def test_order_copies_and_other_columns_change_nothing(spark, classifier):
 
 def test_wordless_texts_clashing_columns_and_empty_tables(spark):
     untaught = fit_quality_classifier(documents(spark, []))
-    docs = documents(spark, [None, " ", "word", "word"], ids=[0, 1, None, None], score="a", kept="b")
+    docs = documents(spark, [None, " ", "word", "word"], ids=[0, 1, None, None], score="a", kept=7)
     scored = [(row["score"], row["kept"]) for row in records(untaught.score(docs))]
     assert scored == [(0.0, False), (0.0, False), (0.5, True), (0.5, True)]
     assert verdicts(untaught, documents(spark, [])) == []

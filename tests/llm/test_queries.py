@@ -39,7 +39,8 @@ def test_url_verdicts(spark, folder):
     assert len(rows) == pq.read_metadata(f"{folder}/pages.parquet").num_rows
     by_rule = {str(rule): rule.verdict for rule in queries.URL_RULES}
     for row in rows:
-        assert row["verdict"] == by_rule.get(row["rule"], "block" if row["purity"] < 0.5 else "allow")
+        by_template = "block" if row["purity"] < 0.5 else "allow"
+        assert row["verdict"] == by_rule.get(row["rule"], by_template)
 
 
 def test_similarity_classes(spark, folder, texts):

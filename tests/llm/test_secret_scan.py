@@ -20,8 +20,9 @@ PATTERNS = st.recursive(
     ),
     max_leaves=5,
 )
+KEYWORDS = "password|passwd|secret|token|api_?key"
 PLAIN_RULES = (
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", rf"""(?ai)(?:{KEYWORDS})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
     ("access", r"(AKIA[A-Z0-9]+)", 20),
     ("hex", r"([0-9a-f]+)", 24),
 )
@@ -68,8 +69,8 @@ def test_irregular_patterns_are_refused(pattern):
 
 
 def test_base_rules_equal_a_plain_search(spark):
-    bits = ["token", "PassWd", "api_key", "ſecret", "=", ":", " ", '"', "AKIA", "A1" * 4, "é😀", "\n"]
-    bits += ["0f" * 6, "abc", "x"]
+    bits = ["token", "PassWd", "api_key", "ſecret", "=", ":", " ", '"', "AKIA", "A1" * 4]
+    bits += ["é😀", "\n", "0f" * 6, "abc", "x"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(bits, k=draw.randrange(200))) for _ in range(400)]
     texts += [*ODD_TEXTS, "token=token: abcdefg", "a" * 23, "a", "a" * 24, "token", "=abcdefg"]
@@ -88,7 +89,8 @@ def test_known_formats_are_found_and_prose_is_left_alone(spark):
         "url_login": "://ana:made-up@",
         "private_key": f"-----BEGIN PRIVATE KEY-----\n{FILLER}\n-----END PRIVATE KEY-----",
     }
-    found = spans(spark, [*(f"é {text} x" for text in examples.values()), prose(0), "ghp_" + "x" * 36])
+    harmless = [prose(0), "ghp_" + "x" * 36]
+    found = spans(spark, [*(f"é {text} x" for text in examples.values()), *harmless])
     assert found == [*([(kind, 2, 2 + len(text))] for kind, text in examples.items()), [], []]
 
 
@@ -101,7 +103,8 @@ def test_redaction_keeps_the_context_and_leaves_nothing_to_find(spark):
     texts = [f'é token = "{"ab" * 20}" and AKIA{"Z" * 16}.', "clean", None]
     rows = records(redact_secrets(documents(spark, texts)))
     hidden = 'é token = "[REDACTED]" and [REDACTED].'
-    assert [(row["n_secrets"], row["redacted"]) for row in rows] == [(3, hidden), (0, None), (0, None)]
+    found = [(row["n_secrets"], row["redacted"]) for row in rows]
+    assert found == [(3, hidden), (0, None), (0, None)]
     assert spans(spark, [hidden]) == [[]]
 
 

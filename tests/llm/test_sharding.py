@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formtide.llm.sharding import Shard, ShardTree, assign_shards, write_shards
-from tests.llm.support import documents, records
+from tests.llm.support import documents, plan_of, records
 
 TREE = ShardTree.balanced(regions=2, racks_per_region=2, shards_per_rack=2)
 N_KEYS = 40_000
@@ -38,7 +38,8 @@ def test_each_added_shard_takes_its_fair_share_and_only_into_itself(spark):
     tree = TREE
     for number, place in enumerate([("region-0", "rack-0"), ("region-0", "new"), ("new", "a")], 8):
         grown = tree.grown([Shard(number, *place)])
-        moved = {pair: share for pair, share in moves(spark, tree, grown).items() if len(set(pair)) > 1}
+        shares = moves(spark, tree, grown)
+        moved = {(old, new): share for (old, new), share in shares.items() if old != new}
         assert {new for _, new in moved} == {number}
         assert sum(moved.values()) == pytest.approx(1 / (number + 1), abs=0.01)
         tree = grown
@@ -73,7 +74,7 @@ def test_shards_are_written_by_folder_and_no_python_runs(spark, tmp_path):
     write_shards(assigned, str(tmp_path / "out"))
     assert len(list(tmp_path.glob("out/shard=*"))) == 8
     assert records(spark.read.parquet(str(tmp_path / "out"))) == records(assigned)
-    plan = assigned._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(assigned)
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "SinglePartition"))
 
 

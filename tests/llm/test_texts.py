@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from formtide.llm.tasks import with_text_columns
 from formtide.llm.texts import Texts, block_ranges
-from tests.llm.support import WORD, documents, records
+from tests.llm.support import WORD, documents, plan_of, records
 
 
 @given(st.lists(st.none() | st.text("aZ é😀\t\n\v\xa0\0", max_size=12), min_size=1, max_size=8))
@@ -31,5 +31,5 @@ def test_a_filter_on_a_new_column_costs_no_second_pass(spark):
     counted = with_text_columns(docs, "text", "n long", lambda texts: {"n": texts.words().counts()})
     kept = counted.where("n > 0")
     assert records(kept) == [{"doc_id": 0, "text": "a b", "odd.name": 1, "n": 2}]
-    plan = kept._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(kept)
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

@@ -1,5 +1,7 @@
 """Rules decide first, and labelled pages speak for the other URLs of their template."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def test_the_longest_fitting_rule_wins(spark):
 
 
 def test_numbers_and_identifiers_become_wildcards(spark):
-    paths = ["/2024/p12.html", "/u/123e4567-e89b-12d3-a456-426614174000/edit", "/added-a-faded-facade"]
+    paths = ["/2024/p12.html", f"/u/{uuid.UUID(int=7**45)}/edit", "/added-a-faded-facade"]
     expected = ["/{n}/p{n}.html", "/u/{id}/edit", "/added-a-faded-facade"]
     assert evaluate(spark, with_wildcards, paths) == expected
 
@@ -80,7 +82,8 @@ def test_a_bad_branch_is_blocked_and_similar_ones_merge(spark, tiny_hot_keys):
 
 def test_merged_branches_pool_their_evidence_further_down(spark):
     users = [a + b for a in "abcde" for b in "vwxyz"]
-    labelled = [(f"x://a.org/{u}/{leaf}", leaf == "posts") for u in users for leaf in ("posts", "tag")]
+    leaves = {"posts": True, "tag": False}
+    labelled = [(f"x://a.org/{u}/{leaf}", good) for u in users for leaf, good in leaves.items()]
     rules = [UrlRule("allow", "a.org", "/av/")]
     rows = records(judge_urls(pages(spark, labelled), rules), "page_id")
     assert {(row["template"], row["rule"], row["verdict"]) for row in rows} == {
@@ -92,9 +95,10 @@ def test_merged_branches_pool_their_evidence_further_down(spark):
 
 
 def test_odd_rows_clashing_columns_and_empty_tables(spark):
-    odd = pages(spark, [(None, None), ("x://a", False), ("x://a", False), ("x://b" + "/c" * 9_999, True)])
+    odd = pages(spark, [(None, None), *[("x://a", False)] * 2, ("x://b" + "/c" * 9_999, True)])
     odd = odd.withColumns({name: F.lit(None).cast("long") for name in ("page_id", "host", "shape")})
-    rows = records(judge_urls(odd, settings=TemplateSettings(max_depth=1, prior_purity=0.5)), "host")
+    settings = TemplateSettings(max_depth=1, prior_purity=0.5)
+    rows = records(judge_urls(odd, settings=settings), "host")
     assert [(row["host"], row["template"], row["verdict"]) for row in rows] == [
         ("", "", "allow"),
         ("a", "", "block"),
