@@ -1,4 +1,4 @@
-"""Spell out a JavaScript pattern's characters, classes and anchors so that no engine misreads them."""
+"""Spell out JavaScript's characters, classes and anchors so that no engine misreads them."""
 
 import re
 from collections.abc import Set
@@ -13,7 +13,9 @@ ESCAPE = (
     r"|[0-3][0-7]{0,2}|[4-7][0-7]?|c[A-Za-z]|[pP]\{[^}]*\}|.)"
 )
 _BRACKET_ITEM = re.compile(rf"({ESCAPE}|.)(?:-({ESCAPE}|.))?", re.DOTALL)
-_PROPERTY = re.compile(r"\\[pP]\{((?:General_Category|gc|Script|sc|Script_Extensions|scx)=)?(\w+)\}")
+_PROPERTY = re.compile(
+    r"\\[pP]\{((?:General_Category|gc|Script|sc|Script_Extensions|scx)=)?(\w+)\}"
+)
 
 # JavaScript's meaning of its shorthand classes, wildcards and control escapes.
 _WORD = "[0-9A-Z_a-z]"

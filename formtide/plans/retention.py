@@ -96,9 +96,9 @@ def _records(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
 def _expired(records: DataFrame, is_old: Column) -> DataFrame:
     is_needed = ~is_old | F.col("is_won")
     spared = records.where(is_needed).select("contact", F.lit(True).alias("is_spared")).distinct()
-    named, nameless = (records.where(~is_needed & has("contact")) for has in (F.isnotnull, F.isnull))
-    judged = salted_join(named, spared, "contact", identity="record_id", how="left")
-    return judged.where(F.isnull("is_spared")).drop("is_spared").unionByName(nameless)
+    due = records.where(~is_needed)
+    judged = salted_join(due, spared.dropna(), "contact", identity="record_id", how="left")
+    return judged.where(F.isnull("is_spared")).select("table_name", "record_id")
 
 
 def _marked(table: Table, rows: DataFrame, expired: DataFrame, is_old: Column) -> DataFrame:

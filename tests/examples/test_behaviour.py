@@ -38,7 +38,8 @@ def test_even_a_rejected_request_is_no_abandonment(expect):
 def test_a_lock_lasts_until_the_first_settle(expect):
     kinds = ["submit", "submit", "submit", "settle", "settle", "submit"]
     events = [event(n, n / 2, kind) for n, kind in enumerate(kinds)]
-    expect("send_lock_durations", [(1, 0, at(0), 1.5, 2), (1, 5, at(2.5), None, 0)], ui_events=events)
+    locks = [(1, 0, at(0), 1.5, 2), (1, 5, at(2.5), None, 0)]
+    expect("send_lock_durations", locks, ui_events=events)
 
 
 def test_reports_that_change_nothing_do_not_affect_dwell_time(expect):
@@ -76,13 +77,14 @@ def test_a_summary_gathers_everything_that_happened_on_a_load(expect):
 
 
 def test_the_stages_of_the_funnel_must_come_in_order(expect):
-    # The second of each load's field event and of its request; all see a service at second 5.
+    # The second of each load's field event and of its request; all see an item at second 5.
     times = [(4, 9), (6, 5), (5, 5), (5, 5), (5, 5)]
+    items = ["service-1"] * 5 + ["offer-1"]
     expect(
         "quote_funnel",
         [("unknown", "es", 6, 5, 4, 3, 2, 1)],
         page_loads=[load(n) for n in range(6)],
-        ui_events=[sighting(n, 5, "service-1" if n < 5 else "offer-1", load_id=n) for n in range(6)],
+        ui_events=[sighting(n, 5, item, load_id=n) for n, item in enumerate(items)],
         field_events=[event(n, second, "focus", load_id=n) for n, (second, _) in enumerate(times)],
         quote_requests=[
             request(n, second, load_id=n, name="" if n == 2 else "Ana")

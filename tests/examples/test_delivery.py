@@ -57,12 +57,12 @@ def test_an_outage_takes_three_failures_in_a_row(expect):
 
 
 def test_a_chain_of_retries_ends_at_a_success_or_another_address(expect):
-    mailboxes = ["ana", "ANA", "ana", "ana", "eva"]
+    emails = [f"{name}@example.com" for name in ("ana", "ANA", "ana", "ana", "eva")]
     chains = [(0, 1, 3, "error", "success", 3.0, False), (3, 1, 1, "error", "error", 0.0, True)]
     expect(
         "manual_retry_chains",
         chains,
-        quote_requests=[request(n, 1.5 * n, email=f"{m}@example.com") for n, m in enumerate(mailboxes)],
+        quote_requests=[request(n, 1.5 * n, email=email) for n, email in enumerate(emails)],
         delivery_responses=[reply(0, 0, ERROR), reply(2), reply(3, 0, ERROR), reply(4)],
     )
 

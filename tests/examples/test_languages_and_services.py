@@ -98,7 +98,8 @@ def test_only_loads_strictly_after_a_change_can_drift(expect):
 
 
 def test_leads_do_not_add_up_across_subtotals(expect):
-    requests = [request(1, 7 * DAY - 1), request(2, 7 * DAY, email="ANA@example.com", stored_lang="fr")]
+    next_week = request(2, 7 * DAY, email="ANA@example.com", stored_lang="fr")
+    requests = [request(1, 7 * DAY - 1), next_week]
     figures = {
         ("2025-09-01", "es"): (1, 1, 1),
         ("2025-09-01", "all"): (1, 1, 1),

@@ -18,13 +18,16 @@ def reviews(*verdicts):
 
 def test_old_details_go_unless_their_owner_is_a_customer_or_wrote_again(spark, tmp_path):
     senders = [(0, "gone"), (0, "Again"), (0, "customer"), (0, "doubted"), (1, "just.in.time")]
-    again = json.dumps({"email": " again@EXAMPLE.com"})
+    again = logged(90 * DAY + 1, post_id=2, body=json.dumps({"email": " again@EXAMPLE.com"}))
     entry = logged(0, submission_id=7, pos=3, field_name="name", field_value="Ana")
     site = write_site(
         tmp_path / "site",
-        quote_requests=[request(n, s, email=f"{m}@example.com") for n, (s, m) in enumerate(senders)],
+        quote_requests=[
+            request(n, second, email=f"{name}@example.com")
+            for n, (second, name) in enumerate(senders)
+        ],
         lead_reviews=reviews((2, 9, "won"), (3, 9, "won"), (3, 9, None)),
-        posted_payloads=[logged(0, post_id=1, body="{"), logged(90 * DAY + 1, post_id=2, body=again)],
+        posted_payloads=[logged(0, post_id=1, body="{"), again],
         form_entries=[entry, entry],
         field_events=[edit(0, "input", "name", "A"), edit(1, "input", "name", "An")],
     )
@@ -48,6 +51,7 @@ def test_old_details_go_unless_their_owner_is_a_customer_or_wrote_again(spark, t
 
 def test_the_median_age_is_that_of_the_younger_middle_request(expect):
     hours = [0, 6, 12, 30, 31, 32]
+    verdicts = reviews((4, 0, "won"), (0, 3 * DAY, "lost"), (2, 3 * DAY, "spam"), (1, 0, None))
     backlog = [
         (day(0), "pisos", 3, 0, 3, 18.0, 24.0),
         (day(1), "pisos", 2, 1, 4, 36.0, 48.0),
@@ -59,7 +63,7 @@ def test_the_median_age_is_that_of_the_younger_middle_request(expect):
         backlog,
         quote_requests=[request(n, hour * HOUR) for n, hour in enumerate(hours)],
         delivery_responses=[*map(reply, range(5)), reply(5, 0, ERROR)],
-        lead_reviews=reviews((4, 0, "won"), (0, 3 * DAY, "lost"), (2, 3 * DAY, "spam"), (1, 0, None)),
+        lead_reviews=verdicts,
     )
 
 
@@ -70,7 +74,7 @@ def test_releases_are_compared_only_on_the_days_and_devices_that_both_have(expec
     std_error = (2 * 5 / 8 * 3 / 8 * 8 / 7) ** 0.5 / 2
     expect(
         "release_conversion_lift",
-        [(3, 1, 4, 4, 1.0, 0.25, 4.0, std_error, True), (4, 3, 0, 0, None, None, None, None, False)],
+        [(3, 1, 4, 4, 1.0, 0.25, 4.0, std_error, True), (4, 3, 0, 0, *[None] * 4, False)],
         page_loads=loads,
         quote_requests=[request(n, load_id=n, name="") for n in winners],
         delivery_responses=[reply(n) for n in winners],

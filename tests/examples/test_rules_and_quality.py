@@ -1,5 +1,6 @@
 """Reports on validation and data quality, worked out by hand at their boundaries."""
 
+from formtide.form import FIELDS
 from tests.examples.rows import DAY, INSTANT, day, load, reply, rule, service_field
 from tests.support import at, event, logged, request
 
@@ -12,7 +13,11 @@ def test_accepted_requests_are_counted_by_the_language_shown(expect):
         request(4, stored_lang="EN", service="nieve"),
         request(5, name="A"),
     ]
-    counts = [("es", "pisos", True, 2, 1), ("en", "pisos", True, 1, 0), ("EN", "nieve", False, 1, 0)]
+    counts = [
+        ("es", "pisos", True, 2, 1),
+        ("en", "pisos", True, 1, 0),
+        ("EN", "nieve", False, 1, 0),
+    ]
     expect("accepted_by_language_service", counts, quote_requests=requests)
 
 
@@ -48,7 +53,7 @@ def test_the_two_layers_disagree_in_both_directions(expect):
         ("phone", "pattern", "ok", "blocked_only", 1, 0.25, 0),
         ("phone", "ok", "phone", "warned_only", 2, 0.5, 1),
         ("phone", "pattern", "phone", "agree", 1, 0.25, 3),
-        *((name, "ok", "ok", "agree", 4, 1.0, 0) for name in ("name", "email", "service", "message")),
+        *((name, "ok", "ok", "agree", 4, 1.0, 0) for name in FIELDS if name != "phone"),
     ]
     requests = [request(n, phone=phone) for n, phone in enumerate(phones)]
     expect("validation_layer_disagreement", pairs, quote_requests=requests)

@@ -90,7 +90,7 @@ def test_the_exact_parser_keeps_the_order_of_members_and_mends_lone_surrogates()
 
 
 def test_post_statuses(spark):
-    valid = json.dumps(VALID_FIELDS)
+    valid, compact = json.dumps(VALID_FIELDS), json.dumps(VALID_FIELDS, separators=(",", ":"))
     cases = [
         (valid, "accepted", ""),
         ('{"name":7,"other":[1],' + valid[1:], "accepted", ""),
@@ -103,7 +103,7 @@ def test_post_statuses(spark):
         (valid + valid, "malformed", None),
         (None, "malformed", None),
         (valid.replace("ana@", r"\ud800@"), "rejected", "email:type_mismatch"),
-        *((f"{valid[:-1].replace(' ', '')},{more}}}", "accepted", "") for more in OVERSIZED_MEMBERS),
+        *((f"{compact[:-1]},{more}}}", "accepted", "") for more in OVERSIZED_MEMBERS),
     ]
     posts = frame(spark, POSTED_PAYLOADS, [{"body": case[0]} for case in cases])
     assert set(tuples(screen_posts(posts).select("body", "status", "violations"))) == set(cases)

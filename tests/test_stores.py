@@ -86,7 +86,7 @@ def test_a_new_batch_never_opens_what_older_batches_stored(spark, tmp_path, job)
         return write_site(
             tmp_path / str(number),
             quote_requests=[request(id_, second, **fields) for id_, fields in records],
-            form_entries=[e for id_, fields in records for e in entries(id_, second, *fields.items())],
+            form_entries=[entry for i, f in records for entry in entries(i, second, *f.items())],
             posted_payloads=[logged(second, post_id=i, body=json.dumps(f)) for i, f in records],
         )
 
