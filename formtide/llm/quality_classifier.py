@@ -79,7 +79,7 @@ def fit_quality_classifier(
         votes_of(patterns["pattern"].to_numpy(), len(labellers)), patterns["count"].to_numpy()
     )
 
-    sample = voted.orderBy("key").limit(max_training_texts).toArrow()
+    sample = _least_keys(voted, max_training_texts, n_rows=sum(patterns["count"].to_pylist()))
     sample = sample.filter(_within_budget(sample["n_words"].to_pylist(), max_training_words))
     if not len(sample):
         return QualityClassifier(label_model, np.zeros(n_features))
@@ -102,6 +102,13 @@ def _votes(texts: DataFrame, labellers: Sequence[Labeller]) -> DataFrame:
     return voted.where("has_vote").select("key", "pattern", "n_words").distinct()
 
 
+def _least_keys(voted: DataFrame, limit: int, n_rows: int) -> pa.Table:
+    """Keys are uniform, so a filter with a wide margin leaves few rows to be gathered."""
+    share = min(1.0, (2 * limit + 100) / max(n_rows, 1))
+    lowest = voted.where(F.col("key") <= (2 * share - 1) * 2.0**63)
+    return lowest.orderBy("key").limit(limit).toArrow()
+
+
 def _within_budget(sizes: list[int], budget: int) -> pa.Array:
     is_taken = []
     for size in sizes:
