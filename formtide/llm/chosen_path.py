@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ from formtide.operators.graphs import least_connected
 from formtide.operators.skew import salted_join
 from formtide.workspace import materialize
 
-# Two tokens per shuffle make 32 bits, so unrelated sets rarely meet even among billions.
-_LEVELS_PER_STEP = 2
-_EXPECTED_DEPTH = 6
+# The levels descended per shuffle. Two tokens make 32 bits, so that unrelated sets rarely meet even
+# among billions. The few sets that go on share a passage, and take more levels to tell apart.
+_FIRST_LEVELS, _LATER_LEVELS = 2, 4
+_PLANNED_DEPTH = _FIRST_LEVELS + _LATER_LEVELS
 _PROBES = 4
 _DENSE_SHARE_OF_THRESHOLD = 0.85
-_MEMBERS_IN_MEMORY = 8_192
+_MEMBERS_IN_MEMORY = 2_048
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class ChosenPath:
 
     threshold: float = 0.8
     recall: float = 0.999
-    bucket_limit: int = 256
+    bucket_limit: int = 1_024
 
     def __post_init__(self) -> None:
         if not (0.1 <= self.threshold <= 1 and 0 < self.recall < 1 and self.bucket_limit > 1):
@@ -50,17 +52,17 @@ class ChosenPath:
         return int(np.searchsorted(self._agreements().cumsum(), (1 - self.recall) / 10))
 
     def runs_needed(self, depth: int) -> int:
-        """Count the runs that reach the recall even if every bucket is split ``depth`` times."""
+        """Count the runs that leave half of the misses if all buckets are split ``depth`` times."""
         agreement = np.arange(SKETCH_TOKENS + 1) / SKETCH_TOKENS
         one_more, branches = math.modf(1 / self.threshold)
         together = (np.arange(SKETCH_TOKENS + 1) >= self.least_agreement()).astype(float)
         for _ in range(depth):
             by_one = agreement * together
             together = 1 - (1 - by_one) ** branches * (1 - one_more * by_one)
-        chances = self._agreements()
-        if chances @ (together > 0) <= self.recall:
+        chances, target = self._agreements(), (1 + self.recall) / 2
+        if chances @ (together > 0) <= target:
             raise ValueError("The sketches are too short for this recall at this threshold.")
-        return next(n for n in count(1) if chances @ (1 - (1 - together) ** n) >= self.recall)
+        return next(n for n in count(1) if chances @ (1 - (1 - together) ** n) >= target)
 
     def _agreements(self) -> np.ndarray:
         """The chance that a pair on the threshold shares 0, 1, 2 and so on of its tokens."""
@@ -73,14 +75,10 @@ def candidate_groups(sets: DataFrame, plan: ChosenPath) -> DataFrame:
     Each row has a ``group``, one ``node`` of it and its ``leader``, which is its least node. A
     group of n sets thus costs n rows and not n squared.
     """
-    sketches = sets.select("node", "sketch")
-    small, dense, n_runs, depth = [], [], 0, _EXPECTED_DEPTH
-    while n_runs < (n_needed := plan.runs_needed(depth)):
-        steps = list(_split_until_settled(sketches, range(n_runs, n_needed), plan))
-        small += [members for members, _ in steps]
-        dense += [groups for _, groups in steps if groups is not None]
-        n_runs, depth = n_needed, max(depth, len(steps) * _LEVELS_PER_STEP)
-    digested = reduce(DataFrame.unionByName, small).join(sets.select("node", "digest"), "node")
+    steps = _repeat_runs(sets.select("node", "sketch"), plan)
+    small = reduce(DataFrame.unionByName, (step.small for step in steps))
+    dense = [step.dense for step in steps if step.dense is not None]
+    digested = small.join(sets.select("node", "digest"), "node")
     members = F.collect_list(F.struct("node", "digest")).alias("members")
     buckets = digested.groupBy("path").agg(members)
     searched = buckets.mapInArrow(
@@ -90,33 +88,53 @@ def candidate_groups(sets: DataFrame, plan: ChosenPath) -> DataFrame:
     return materialize(reduce(DataFrame.unionByName, dense, searched).distinct())
 
 
-def _split_until_settled(
-    sketches: DataFrame, runs: range, plan: ChosenPath
-) -> Iterator[tuple[DataFrame, DataFrame | None]]:
-    """Yield, step by step, the members of small buckets and the groups that dense ones form.
+class _Step(NamedTuple):
+    """The sets that went to a depth, the members of its small buckets, and its dense groups."""
 
-    A dense bucket is crowded with sets so alike that splitting would only multiply it. Sketches
-    are shuffled once per set and step, and only while the set is still in a crowded bucket.
+    depth: int
+    sketches: DataFrame
+    small: DataFrame
+    dense: DataFrame | None = None
+
+
+def _repeat_runs(sketches: DataFrame, plan: ChosenPath) -> list[_Step]:
+    """Make enough runs for the planned depth, and more for just the sets that had to go deeper."""
+    steps = list(_split_until_settled(sketches, range(plan.runs_needed(_PLANNED_DEPTH)), plan))
+    deeper = [step for step in steps if step.depth > _PLANNED_DEPTH]
+    n_extra = 0
+    while deeper and n_extra < (n_needed := plan.runs_needed(max(step.depth for step in steps))):
+        steps += _split_until_settled(deeper[0].sketches, range(-n_needed, -n_extra), plan)
+        n_extra = n_needed
+    return steps
+
+
+def _split_until_settled(sketches: DataFrame, runs: range, plan: ChosenPath) -> Iterator[_Step]:
+    """Split crowded buckets until each is small or dense.
+
+    A dense bucket holds sets so alike that splitting would only multiply it. A sketch is shuffled
+    once per step, and only while its set is still in a crowded bucket.
     """
     frontier = sketches.withColumn("path", F.explode(F.lit(list(runs)).cast("array<long>")))
-    while True:
-        members = materialize(_in_company(_descend(frontier, plan).select("node", "path")))
-        small = members.where(F.col("size") <= plan.bucket_limit)
+    for depth in count(_FIRST_LEVELS, _LATER_LEVELS):
+        descended = _descend(frontier, min(depth, _LATER_LEVELS), plan)
+        members = materialize(_in_company(descended.select("node", "path")))
+        step = _Step(depth, sketches, members.where(F.col("size") <= plan.bucket_limit))
         crowding = members.where(F.col("size") > plan.bucket_limit)
         if crowding.isEmpty():
-            yield small, None
+            yield step
             return
         paths = crowding.groupBy("node").agg(F.collect_list("path").alias("paths"))
         sketches = materialize(sketches.select("node", "sketch").join(paths, "node"))
         crowded = sketches.select("node", "sketch", F.explode("paths").alias("path"))
         marked = salted_join(crowded, _dense_buckets(crowded, plan), "path", "node", how="left")
-        is_dense = F.col("group").isNotNull()
-        yield small, marked.where(is_dense).select("group", "node", "leader")
-        frontier = marked.where(~is_dense)
+        yield step._replace(dense=marked.select("group", "node", "leader").dropna())
+        frontier = marked.where(F.col("group").isNull())
+        if frontier.isEmpty():
+            return
 
 
-def _descend(members: DataFrame, plan: ChosenPath) -> DataFrame:
-    for _ in range(_LEVELS_PER_STEP):
+def _descend(members: DataFrame, levels: int, plan: ChosenPath) -> DataFrame:
+    for _ in range(levels):
         uniform = F.pmod(F.xxhash64("path"), F.lit(1 << 20)) / (1 << 20)
         n_branches = F.floor(1 / plan.threshold + uniform)
         position = F.pmod(F.xxhash64("path", "branch"), F.lit(SKETCH_TOKENS))

@@ -53,7 +53,7 @@ class Candidates:
         )
         cells = materialize(cells)
         present = groups.join(members, "node").select("group", "cell").distinct()
-        present = materialize(materialize(present).join(cells, "cell"))
+        present = salted_join(materialize(present), cells, "cell", identity="group")
         partners = present.selectExpr("group", "cell as partner", "n_blocks as partner_blocks")
         meetings = present.join(partners, "group").drop("group", "total", "peer").distinct()
         return cls(members.drop("is_core"), cells, materialize(meetings), width, threshold)

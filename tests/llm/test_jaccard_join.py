@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from formtide.llm import exact_links
+from formtide.llm import chosen_path, exact_links
 from formtide.llm import jaccard_join as module
 from formtide.llm.chosen_path import ChosenPath, candidate_groups
 from formtide.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -69,14 +69,29 @@ def test_deeper_trees_and_higher_targets_take_more_runs():
     assert ChosenPath(threshold=1.0).runs_needed(6) == 1
 
 
+def grouped_pairs(spark, texts, plan):
+    """Count the pairs of texts, each an even one and the next, that share a candidate group."""
+    sketches = list(map(sketch, shingle_sets(Texts.of(pa.array(texts)), 5)))
+    columns = {"node": range(len(texts)), "sketch": sketches, "digest": list(map(digest, sketches))}
+    groups = candidate_groups(spark.createDataFrame(pa.table(columns)), plan)
+    together = groups.groupBy("group", F.floor(F.col("node") / 2).alias("pair")).count()
+    return together.where("count = 2").select("pair").distinct().count()
+
+
 def test_pairs_on_the_threshold_are_found_with_the_target_recall(spark):
     texts = [numbered(pair, start, 9) for pair in range(1_000) for start in (0, 1)]
-    sketches = list(map(sketch, shingle_sets(Texts.of(pa.array(texts)), 5)))
-    columns = {"node": range(2_000), "sketch": sketches, "digest": list(map(digest, sketches))}
-    sets = spark.createDataFrame(pa.table(columns))
-    groups = records(candidate_groups(sets, ChosenPath(recall=0.95)), "node")
-    assert all(row["leader"] == row["node"] // 2 * 2 for row in groups)
-    assert len(groups) >= 0.95 * 2_000
+    assert grouped_pairs(spark, texts, ChosenPath(recall=0.95)) >= 950
+
+
+def test_sets_that_a_common_passage_sends_deeper_get_more_runs(spark, monkeypatch):
+    split, batches = chosen_path._split_until_settled, []
+    monkeypatch.setattr(
+        chosen_path, "_split_until_settled", lambda *given: batches.append(given) or split(*given)
+    )
+    passage = numbered("passage", 0, 45)
+    texts = [f"{passage} {numbered(pair, 0, n)}" for pair in range(200) for n in (31, 51)]
+    assert grouped_pairs(spark, texts, ChosenPath(recall=0.95, bucket_limit=8)) >= 190
+    assert len(batches) > 1
 
 
 def test_classes_pairs_and_membership_equal_brute_force(spark):
