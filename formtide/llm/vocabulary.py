@@ -8,6 +8,7 @@ bytes hash alike, which keeps a hint of its language and part of speech.
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Self
 
 import numpy as np
@@ -25,7 +26,7 @@ N_ENDINGS = 512
 
 _ENDING_BYTES = 3
 _LONGEST_COMMON_TOKEN = 64
-_COUNTS_IN_MEMORY = 1 << 20
+_BLOCKS_PER_COUNT = 8
 
 
 def tokens_of(texts: Texts) -> Words:
@@ -103,22 +104,14 @@ class Vocabulary:
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up counts within a task before they are shuffled, in bounded memory."""
-    pending = []
-    for tokens in map(tokens_of, blocks_of(batches)):
-        pending.append(pa.table({"token": tokens.distinct, "count": np.bincount(tokens.codes)}))
-        if sum(map(len, pending)) > _COUNTS_IN_MEMORY:
-            yield from _summed(pending)
-            pending = []
-    if pending:
-        yield from _summed(pending)
-
-
-def _summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-    by_token = pa.concat_tables(tables).group_by("token", use_threads=False)
-    sums = by_token.aggregate([("count", "sum")])
-    counts = pa.table({"token": sums["token"].cast(pa.binary()), "count": sums["count_sum"]})
-    return counts.to_batches(max_chunksize=1 << 16)
+    """Add up the counts of several blocks before they are shuffled, in bounded memory."""
+    blocks = map(tokens_of, blocks_of(batches))
+    counted = ((tokens.distinct, np.bincount(tokens.codes)) for tokens in blocks)
+    while several := list(islice(counted, _BLOCKS_PER_COUNT)):
+        spellings, counts = zip(*several)
+        merged = pa.concat_arrays(spellings).dictionary_encode()
+        sums = np.bincount(merged.indices, np.concatenate(counts)).astype(np.int64)
+        yield pa.record_batch({"token": merged.dictionary.cast(pa.binary()), "count": sums})
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
