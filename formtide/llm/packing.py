@@ -44,7 +44,7 @@ class Limits:
     """The most tokens, segments and loss-bearing tokens that one sequence may hold."""
 
     tokens: int = 1_024
-    segments: int = 32
+    segments: int = 128
     loss_tokens: int = 1_024
 
     def __post_init__(self) -> None:
