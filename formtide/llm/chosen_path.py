@@ -51,6 +51,10 @@ class ChosenPath:
         """Count the tokens that a candidate pair must share. This costs a tenth of the misses."""
         return int(np.searchsorted(self._agreements().cumsum(), (1 - self.recall) / 10))
 
+    def dense_agreement(self) -> float:
+        """Return how many tokens sets must share to count as too alike for splitting."""
+        return _DENSE_SHARE_OF_THRESHOLD * self.threshold * SKETCH_TOKENS
+
     def runs_needed(self, depth: int) -> int:
         """Count the runs that leave half of the misses if all buckets are split ``depth`` times."""
         agreement = np.arange(SKETCH_TOKENS + 1) / SKETCH_TOKENS
@@ -72,8 +76,8 @@ class ChosenPath:
 def candidate_groups(sets: DataFrame, plan: ChosenPath) -> DataFrame:
     """Group sets, given as ``node``, ``sketch`` and ``digest``, so that similar ones share a group.
 
-    Each row has a ``group``, one ``node`` of it and its ``leader``, which is its least node. A
-    group of n sets thus costs n rows and not n squared.
+    Each row has a ``group``, one ``node`` of it and its ``leader``, the least node of the group
+    or of its bucket. A group of n sets thus costs n rows and not n squared.
     """
     steps = _repeat_runs(sets.select("node", "sketch"), plan)
     small = reduce(DataFrame.unionByName, (step.small for step in steps))
@@ -111,8 +115,9 @@ def _repeat_runs(sketches: DataFrame, plan: ChosenPath) -> list[_Step]:
 def _split_until_settled(sketches: DataFrame, runs: range, plan: ChosenPath) -> Iterator[_Step]:
     """Split crowded buckets until each is small or dense.
 
-    A dense bucket holds sets so alike that splitting would only multiply it. A sketch is shuffled
-    once per step, and only while its set is still in a crowded bucket.
+    A dense bucket mostly holds sets so alike that splitting would only multiply them. Those close
+    to its pivot stop here, in one group with all that the triangle inequality lets be their
+    partners. A sketch is shuffled once per step, and only while its set is in a crowded bucket.
     """
     frontier = sketches.withColumn("path", F.explode(F.lit(list(runs)).cast("array<long>")))
     for depth in count(_FIRST_LEVELS, _LATER_LEVELS):
@@ -127,8 +132,11 @@ def _split_until_settled(sketches: DataFrame, runs: range, plan: ChosenPath) ->
         sketches = materialize(sketches.select("node", "sketch").join(paths, "node"))
         crowded = sketches.select("node", "sketch", F.explode("paths").alias("path"))
         marked = salted_join(crowded, _dense_buckets(crowded, plan), "path", "node", how="left")
-        yield step._replace(dense=marked.select("group", "node", "leader").dropna())
-        frontier = marked.where(F.col("group").isNull())
+        likeness = _agreement("sketch", "pivot")
+        reach = SKETCH_TOKENS - plan.least_agreement()
+        grouped = marked.where(likeness >= max(0, plan.dense_agreement() - reach))
+        yield step._replace(dense=grouped.select("group", "node", "leader"))
+        frontier = marked.where(likeness < plan.dense_agreement())
         if frontier.isEmpty():
             return
 
@@ -137,19 +145,13 @@ def _descend(members: DataFrame, levels: int, plan: ChosenPath) -> DataFrame:
     for _ in range(levels):
         uniform = F.pmod(F.xxhash64("path"), F.lit(1 << 20)) / (1 << 20)
         n_branches = F.floor(1 / plan.threshold + uniform)
-        position = F.pmod(F.xxhash64("path", "branch"), F.lit(SKETCH_TOKENS))
-        members = (
-            members.withColumn("branch", F.explode(F.sequence(F.lit(1), n_branches)))
-            .withColumn("path", F.xxhash64("path", "branch", _token(F.col("sketch"), position)))
-            .drop("branch")
-        )
+        position = F.pmod(F.xxhash64("path", "branch"), F.lit(SKETCH_TOKENS)).cast("int")
+        token = F.substring("sketch", position * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
+        branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), n_branches)))
+        members = branched.withColumn("path", F.xxhash64("path", "branch", token)).drop("branch")
     return members
 
 
-def _token(sketch: Column, position: Column) -> Column:
-    return F.substring(sketch, position.cast("int") * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
-
-
 def _in_company(members: DataFrame) -> DataFrame:
     """Add the ``size`` of each member's bucket, and leave out the members that are alone."""
     sizes = members.groupBy("path").agg(F.count("*").alias("size")).where(F.col("size") > 1)
@@ -164,15 +166,25 @@ def _dense_buckets(crowded: DataFrame, plan: ChosenPath) -> DataFrame:
         F.min("node").alias("leader"),
         *(F.min_by("sketch", F.xxhash64("path", "node", F.lit(p))).alias(p) for p in probes),
     )
+    agreements = [_agreement(*pair) for pair in combinations(probes, 2)]
+    dense = probed.where(sum(agreements) / len(agreements) >= plan.dense_agreement())
+    return materialize(dense.select("path", "group", "leader", F.col(probes[0]).alias("pivot")))
+
+
+def _agreement(sketch: str, pivot: str) -> Column:
+    """Count the tokens in which two sketches agree, or give -1 where the second is null."""
+
+    def tokens(sketches: pa.Array) -> np.ndarray:
+        return Texts.of(sketches).data.view(TOKEN_TYPE).reshape(-1, SKETCH_TOKENS)
 
-    def agreement(one: str, other: str) -> Column:
-        positions = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
-        shared = F.filter(positions, lambda at: _token(F.col(one), at) == _token(F.col(other), at))
-        return F.size(shared) / SKETCH_TOKENS
+    @F.arrow_udf("long")
+    def agreement(sketches: pa.Array, pivots: pa.Array) -> pa.Array:
+        has_pivot = pivots.is_valid().to_numpy(zero_copy_only=False)
+        counts = np.full(len(sketches), -1)
+        counts[has_pivot] = (tokens(sketches)[has_pivot] == tokens(pivots)).sum(axis=1)
+        return pa.array(counts)
 
-    agreements = [agreement(*pair) for pair in combinations(probes, 2)]
-    is_dense = sum(agreements) / len(agreements) >= _DENSE_SHARE_OF_THRESHOLD * plan.threshold
-    return materialize(probed.where(is_dense).drop(*probes))
+    return agreement(sketch, pivot)
 
 
 def _search_buckets(

@@ -69,11 +69,15 @@ def test_deeper_trees_and_higher_targets_take_more_runs():
     assert ChosenPath(threshold=1.0).runs_needed(6) == 1
 
 
-def grouped_pairs(spark, texts, plan):
-    """Count the pairs of texts, each an even one and the next, that share a candidate group."""
+def groups_of(spark, texts, plan):
     sketches = list(map(sketch, shingle_sets(Texts.of(pa.array(texts)), 5)))
     columns = {"node": range(len(texts)), "sketch": sketches, "digest": list(map(digest, sketches))}
-    groups = candidate_groups(spark.createDataFrame(pa.table(columns)), plan)
+    return candidate_groups(spark.createDataFrame(pa.table(columns)).coalesce(1), plan)
+
+
+def grouped_pairs(spark, texts, plan):
+    """Count the pairs of texts, each an even one and the next, that share a candidate group."""
+    groups = groups_of(spark, texts, plan)
     together = groups.groupBy("group", F.floor(F.col("node") / 2).alias("pair")).count()
     return together.where("count = 2").select("pair").distinct().count()
 
@@ -94,6 +98,14 @@ def test_sets_that_a_common_passage_sends_deeper_get_more_runs(spark, monkeypatc
     assert len(batches) > 1
 
 
+def test_a_flood_does_not_draw_in_texts_that_only_share_its_footer(spark):
+    footer = numbered("footer", 0, 40)
+    flood = [f"{numbered('body', 0, 40)} {footer} {n}" for n in range(300)]
+    bystanders = [f"{numbered(n, 0, 100)} {footer}" for n in range(60)]
+    groups = groups_of(spark, flood + bystanders, ChosenPath(bucket_limit=100))
+    assert {row["node"] for row in records(groups, "node")} == set(range(300))
+
+
 def test_classes_pairs_and_membership_equal_brute_force(spark):
     long = prose(0, 30_000)
     texts = [*ODD_TEXTS, *map(prose, range(20)), prose(1), prose(1).replace(" ", "\n"), "one"]
