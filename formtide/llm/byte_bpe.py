@@ -41,7 +41,8 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "t
     """Add ``ids``, the tokens of each text. A token's id is its rank, and none is special.
 
     Each match of ``SPLIT_PATTERN`` is encoded on its own: as one token if it is one, and otherwise
-    as merging the lowest-ranked pair first, the leftmost of a tie, would.
+    as merging the lowest-ranked pair first, the leftmost of a tie, would. What counts as a letter
+    or a number follows the Unicode version of the installed ``regex`` module.
 
     A null or empty text gets no ids. Texts and words of any length are encoded whole and without a
     shuffle, repeated rows alike. An input column named ``ids`` is replaced.

@@ -24,6 +24,7 @@ from formtide.llm.token_cache import SPLIT_PATTERN, CachedEncoder, tokenizer_fil
 from tests.llm.support import ODD_TEXTS, documents, prose, records
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+ANY_TEXT = st.text(st.characters(exclude_categories=("Cn", "Cs")))
 
 
 def library(ranks):
@@ -47,7 +48,7 @@ def encoders(ranks):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.text("aeS'tl1.é日  \n\t\xa0\x85\u2003\x1c", max_size=14) | st.text(), max_size=4))
+@given(st.lists(st.text("aeS'tl1.é日  \n\t\xa0\x85\u2003\x1c", max_size=14) | ANY_TEXT, max_size=4))
 def test_any_text_is_encoded_as_the_library_does(encoders, texts):
     ours, theirs = encoders
     assert encode_block(ours, texts) == [theirs(text) for text in texts]
