@@ -32,7 +32,7 @@ _FIRST_LEVELS, _LATER_LEVELS = 2, 4
 _PLANNED_DEPTH = _FIRST_LEVELS + _LATER_LEVELS
 _PROBES = 4
 _DENSE_SHARE_OF_THRESHOLD = 0.85
-_MEMBERS_IN_MEMORY = 2_048
+_MEMBERS_IN_MEMORY = 8_192
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class ChosenPath:
 
     threshold: float = 0.8
     recall: float = 0.999
-    bucket_limit: int = 1_024
+    bucket_limit: int = 4_096
 
     def __post_init__(self) -> None:
         if not (0.1 <= self.threshold <= 1 and 0 < self.recall < 1 and self.bucket_limit > 1):
@@ -104,11 +104,12 @@ class _Step(NamedTuple):
 def _repeat_runs(sketches: DataFrame, plan: ChosenPath) -> list[_Step]:
     """Make enough runs for the planned depth, and more for just the sets that had to go deeper."""
     steps = list(_split_until_settled(sketches, range(plan.runs_needed(_PLANNED_DEPTH)), plan))
-    deeper = [step for step in steps if step.depth > _PLANNED_DEPTH]
-    n_extra = 0
-    while deeper and n_extra < (n_needed := plan.runs_needed(max(step.depth for step in steps))):
-        steps += _split_until_settled(deeper[0].sketches, range(-n_needed, -n_extra), plan)
-        n_extra = n_needed
+    deeper = [step.sketches for step in steps if step.depth > _PLANNED_DEPTH]
+    if deeper:
+        stragglers, n_extra = materialize(deeper[0].distinct()), 0
+        while n_extra < (n_needed := plan.runs_needed(max(step.depth for step in steps))):
+            steps += _split_until_settled(stragglers, range(-n_needed, -n_extra), plan)
+            n_extra = n_needed
     return steps
 
 
@@ -123,7 +124,8 @@ def _split_until_settled(sketches: DataFrame, runs: range, plan: ChosenPath) ->
     for depth in count(_FIRST_LEVELS, _LATER_LEVELS):
         descended = _descend(frontier, min(depth, _LATER_LEVELS), plan)
         members = materialize(_in_company(descended.select("node", "path")))
-        step = _Step(depth, sketches, members.where(F.col("size") <= plan.bucket_limit))
+        small = members.where(F.col("size") <= plan.bucket_limit)
+        step = _Step(depth, frontier.select("node", "sketch"), small)
         crowding = members.where(F.col("size") > plan.bucket_limit)
         if crowding.isEmpty():
             yield step
@@ -195,18 +197,22 @@ def _search_buckets(
         for some in block_ranges(sizes, _MEMBERS_IN_MEMORY):
             nodes, digests = batch["members"][some].flatten().flatten()
             digests = Texts.of(digests).data.view(np.uint64).reshape(len(nodes), -1)
-            links = _agreeing_pairs(digests, sizes[some], least_agreement)
-            yield _as_groups(nodes.to_numpy(), least_connected(*links, len(nodes)))
+            yield _as_groups(nodes.to_numpy(), _components(digests, sizes[some], least_agreement))
 
 
-def _agreeing_pairs(digests: np.ndarray, sizes: np.ndarray, least_agreement: int) -> np.ndarray:
-    """Compare the digests within many buckets at once: each with the one so many places before."""
-    places, pairs = places_of(offsets_of(sizes)), []
+def _components(digests: np.ndarray, sizes: np.ndarray, least_agreement: int) -> np.ndarray:
+    """Connect agreeing digests in many buckets at once, each with the one so many places before.
+
+    Members that are connected already need not be compared.
+    """
+    places, components = places_of(offsets_of(sizes)), np.arange(len(digests))
     for gap in range(1, sizes.max()):
-        later = np.flatnonzero(places >= gap)
-        later = later[digest_agreement(digests[later], digests[later - gap]) >= least_agreement]
-        pairs.append([later - gap, later])
-    return np.hstack(pairs)
+        left = np.flatnonzero((places[gap:] >= gap) & (components[gap:] != components[:-gap]))
+        agreement = digest_agreement(digests.take(left, axis=0), digests.take(left + gap, axis=0))
+        if len(left := left[agreement >= least_agreement]):
+            merged = least_connected(components[left], components[left + gap], len(digests))
+            components = merged[components]
+    return components
 
 
 def _as_groups(nodes: np.ndarray, components: np.ndarray) -> pa.RecordBatch:

@@ -32,10 +32,9 @@ _TILE = ["low_block", "high_block"]
 
 @dataclass(frozen=True)
 class Candidates:
-    """The ``members`` of all groups with their texts, their ``cells``, and which cells meet."""
+    """The ``members`` of all groups with their texts and cells, and which different cells meet."""
 
     members: DataFrame
-    cells: DataFrame
     meetings: DataFrame
     width: int
     threshold: float
@@ -51,12 +50,14 @@ class Candidates:
             F.sum("copies").alias("total"),
             F.min("node").alias("peer"),
         )
-        cells = materialize(cells)
-        present = groups.join(members, "node").select("group", "cell").distinct()
-        present = salted_join(materialize(present), cells, "cell", identity="group")
-        partners = present.selectExpr("group", "cell as partner", "n_blocks as partner_blocks")
-        meetings = present.join(partners, "group").drop("group", "total", "peer").distinct()
-        return cls(members.drop("is_core"), cells, materialize(meetings), width, threshold)
+        notable = materialize(cells.where("is_core or n_blocks > 1").drop("is_core"))
+        members = salted_join(members, notable, "cell", identity="node", how="left")
+        members = members.fillna({"n_blocks": 1})
+        present = groups.join(members, "node").select("group", "cell", "n_blocks").distinct()
+        partners = present.toDF("group", "partner", "partner_blocks")
+        meetings = present.join(partners, "group").where(F.col("cell") != F.col("partner"))
+        meetings = materialize(meetings.drop("group", "n_blocks").distinct())
+        return cls(members, meetings, width, threshold)
 
     def link_summaries(self) -> DataFrame:
         """Return rows of ``node``, ``peer`` and ``n_links``, a few for each node that has links.
@@ -64,7 +65,7 @@ class Candidates:
         A node's ``n_links`` add up to the documents of the sets that it is similar to, and the
         edges to the peers connect exactly the nodes that links do.
         """
-        cores = salted_join(self.members, self.cells.where("is_core"), "cell", identity="node")
+        cores = self.members.where("is_core")
         proven = cores.select("node", "peer", (F.col("total") - F.col("copies")).alias("n_links"))
         in_doubt = self.tiles(~F.col("is_core") | (F.col("cell") != F.col("partner")))
         compared = self._verify(in_doubt, _summary, "node long, peer long, n_links long")
@@ -77,7 +78,9 @@ class Candidates:
 
     def tiles(self, is_wanted: Column) -> DataFrame:
         """Address each member's text to every tile of the wanted meetings that it is part of."""
-        invited = salted_join(self.members, self.meetings.where(is_wanted), "cell", identity="node")
+        at_home = self.members.selectExpr("*", "cell as partner", "n_blocks as partner_blocks")
+        away = salted_join(self.members, self.meetings, "cell", identity="node")
+        invited = at_home.unionByName(away).where(is_wanted)
         every_block = F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1))
         own = F.xxhash64("cell", F.pmod(F.xxhash64("node"), "n_blocks"))
         other = F.xxhash64("partner", "partner_block")

@@ -162,7 +162,7 @@ def _describe(texts: Texts, width: int) -> dict:
 def _homed(texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Fetch the text of each set that is in a group, and name its ``home``."""
     homes = groups.groupBy("node").agg(F.min("leader").alias("home"))
-    homes = materialize(homes.join(sets.select("node", "text_hash", "size", "copies"), "node"))
-    if _is_small(homes):
-        texts = texts.join(F.broadcast(homes.select("node")), "node", "left_semi")
+    homes = homes.join(sets.select("node", "text_hash", "size", "copies"), "node")
+    if _is_small(groups):
+        texts = texts.join(F.broadcast(groups.select("node")), "node", "left_semi")
     return texts.dropDuplicates(["node", "text_hash"]).join(homes, ["node", "text_hash"])

@@ -129,7 +129,7 @@ def test_large_groups_and_common_passages_lose_no_link(spark, monkeypatch, tiny_
     texts += [edited(prose("near", 100), n, *[n * 7] * (n % 3 == 0)) for n in range(60)]
     join = jaccard_join(documents(spark, texts), ChosenPath(bucket_limit=8))
     assert records(join.classes()) == plain_classes(texts)
-    assert join.candidates.cells.where("is_core").first().total >= 30
+    assert join.candidates.members.where("is_core").count() >= 30
     tiles = join.candidates.tiles(F.lit(True)).groupBy("low_block", "high_block").count()
     assert tiles.agg(F.max("count")).first()[0] < 50
 
@@ -144,7 +144,7 @@ def test_any_two_sets_near_a_centre_are_similar(changes):
 def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
     monkeypatch.setattr(exact_links, "_links", None)
     texts = [f"{prose('template')} serial-{n}" for n in range(3_000)]
-    classes = jaccard_join(documents(spark, texts)).classes()
+    classes = jaccard_join(documents(spark, texts), ChosenPath(bucket_limit=500)).classes()
     assert [tuple(row) for row in classes.drop("doc_id").distinct().collect()] == [(0, 2_999)]
 
 
