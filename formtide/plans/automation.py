@@ -71,6 +71,7 @@ def _signs() -> dict[str, tuple[float, Column]]:
         return (activity.events >= min_events) & (activity.gap_spread < 0.1 * activity.mean_gap)
 
     has_even_steps = scrolling.step_spread < 0.05 * scrolling.mean_step
+    is_pasted = (typing.continuations == 0) & (typing.mean_step >= 5)
     seconds_requesting = requesting.mean_gap * (requesting.events - 1)
     return {
         "sent_without_typing": (0.4, requesting.isNotNull() & typing.isNull()),
@@ -84,7 +85,7 @@ def _signs() -> dict[str, tuple[float, Column]]:
         # A mouse wheel moves in even steps too, but a reader sooner or later scrolls back.
         "even_scroll_steps": (0.4, (scrolling.steps >= 8) & has_even_steps),
         "one_way_scrolling": (0.2, (scrolling.steps >= 8) & (scrolling.turns == 0)),
-        "fields_filled_at_once": (0.3, (typing.steps >= 3) & (typing.least_step >= 5)),
+        "fields_filled_at_once": (0.3, (typing.steps >= 3) & is_pasted),
     }
 
 
@@ -92,7 +93,7 @@ def _rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each load a struct per activity: its events, its start, their gaps and their steps.
 
     A step is the change in the page's position, or in the length of the field being typed in. A
-    turn is a step against the direction of the one before.
+    turn is a step against the direction of the one before, and a continuation one not from zero.
     """
     scrolls = UI_EVENTS.read(spark, data_dir).where(is_scroll_sample())
     edits = FIELD_EVENTS.read(spark, data_dir).where(is_kind("input", "blur"))
@@ -117,7 +118,7 @@ def _rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(gap).alias("mean_gap"),
         F.stddev_pop(gap).alias("gap_spread"),
         F.count(step).alias("steps"),
-        F.min(F.abs(step)).alias("least_step"),
+        F.count_if(step != F.col("level")).alias("continuations"),
         F.avg(F.abs(step)).alias("mean_step"),
         F.stddev_pop(F.abs(step)).alias("step_spread"),
         F.count_if(step * F.col("previous_step") < 0).alias("turns"),
