@@ -135,7 +135,9 @@ class BacktrackingEncoder:
         takes linear time.
         """
         # Matches come in order of their end, so the longest at a start is the last to be stored.
-        longest = {last - reach: token for last, (reach, token) in self._automaton.iter(piece)}
+        longest = [""] * (len(piece) + 1)
+        for last, (reach, token) in self._automaton.iter(piece):
+            longest[last - reach] = token
         compatible, shorter = self._compatible, self._shorter
         chain, position, token = [""], 0, longest[0]
         while position < len(piece):
@@ -146,7 +148,7 @@ class BacktrackingEncoder:
             elif compatible(chain[-1], token):
                 chain.append(token)
                 position += len(token)
-                token = longest.get(position)
+                token = longest[position]
             else:
                 token = shorter[token]
         return chain[1:]
