@@ -23,7 +23,7 @@ def test_a_job_runs_with_its_own_options(spark, tmp_path):
     assert tuples(spark.read.parquet(result).select("request_id", "accepted")) == [
         (1, True), (2, False)
     ]
-    assert list(out.glob("store/*.json"))
+    assert list(out.glob("store/arrival_day=*/*.json"))
 
 
 def test_a_range_of_arrivals_is_read_as_utc(spark, tmp_path, capsys):
