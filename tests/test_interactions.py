@@ -115,7 +115,7 @@ def test_the_last_entry_of_a_name_wins_even_if_null(spark):
         for pos, (name, value) in enumerate(pairs)
     ]
     assembled = assemble_records(frame(spark, FORM_ENTRIES, rows))
-    assert tuples(assembled) == [(1, " last ", "", "", "", "", at(0))]
+    assert tuples(assembled.drop("revision")) == [(1, " last ", "", "", "", "", at(0))]
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
