@@ -18,6 +18,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Filing rows in many folders costs per file, so spread even a little data over the cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Listing local folders is quicker than starting a job for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # The default manager starts several processes for each checkpoint file on a local disk.
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing."
