@@ -13,8 +13,8 @@ _CLOSERS = {dict: "}", list: "]"}
 def parse_exactly(text: str) -> object:
     """Return the one JSON value that a text holds, or raise ValueError.
 
-    Numbers become floats. A lone surrogate, which an escape can spell but UTF-8 cannot hold,
-    becomes U+FFFD. A repeated name keeps its first place and its last value.
+    Numbers become floats, and lone surrogates are mended. A repeated name keeps its first place and
+    its last value.
     """
     tokens = (match[0] for match in _TOKEN.finditer(text))
     root: list = []
@@ -37,6 +37,11 @@ def parse_exactly(text: str) -> object:
         token = next(tokens, "")
 
 
+def mend_surrogates(text: str) -> str:
+    """Replace each lone surrogate, which an escape can spell but UTF-8 cannot hold, by U+FFFD."""
+    return _LONE_SURROGATE.sub(_REPLACEMENT, text)
+
+
 def _read_member(parent: dict | list, token: str, tokens: Iterator[str]) -> object:
     """Add the member that starts with ``token`` to its parent. A nested value starts out empty."""
     if isinstance(parent, list):
@@ -54,4 +59,4 @@ def _value(token: str) -> object:
         return {} if token == "{" else []
     # NaN and Infinity are not JSON, and ``int`` refuses them.
     value = json.loads(token, parse_int=float, parse_constant=int)
-    return _LONE_SURROGATE.sub(_REPLACEMENT, value) if isinstance(value, str) else value
+    return mend_surrogates(value) if isinstance(value, str) else value

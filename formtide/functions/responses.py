@@ -1,9 +1,9 @@
 """What a server's reply to a sent request means to its sender."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtide.functions.strict_json import has_member, is_json_null, read_members
+from formtide.functions.strict_json import with_members
 
 # The outcomes of a send. They double as the names of the notices in a translation bundle.
 SUCCESS = "success"
@@ -11,30 +11,26 @@ ERROR = "error"
 CONNECTION_ERROR = "connectionError"
 
 
-def decode_response(body: Column) -> Column:
-    """Read a reply into a struct of ``parsed``, ``is_null``, ``result`` and ``error``.
+def decode_responses(
+    responses: DataFrame, status_col: str = "http_status", body_col: str = "body"
+) -> DataFrame:
+    """Add ``reply`` and ``outcome``, both from one reading of the body.
 
-    The last two are the body's top-level members of those names, if they are strings.
+    ``reply`` is a struct of ``parsed``, ``is_null``, ``result`` and ``error``. The last two are the
+    body's top-level members of those names, if they are strings.
     """
-    names = ["result", "error"]
+    read = with_members(responses, body_col, ["result", "error"], "reply")
+    reply = F.struct("reply.parsed", "reply.is_null", "reply.strings.result", "reply.strings.error")
+    decoded = read.withColumn("reply", reply)
+    return decoded.withColumn("outcome", classify_outcome(F.col(status_col), F.col("reply")))
 
-    def decode(reading: Column) -> Column:
-        return F.struct(
-            reading.parsed.alias("parsed"),
-            (is_json_null(body) & reading.parsed).alias("is_null"),
-            *(F.when(reading.parsed, reading.strings[name]).alias(name) for name in names),
-        )
 
-    return F.transform(F.array(read_members(body, names)), decode)[0]
-
-
-def classify_outcome(status: Column, body: Column) -> Column:
-    """Classify a reply as ``success``, ``error`` or ``connectionError``.
+def classify_outcome(status: Column, reply: Column) -> Column:
+    """Classify a decoded reply as ``success``, ``error`` or ``connectionError``.
 
     Whatever the page cannot look into counts as a connection error: no reply, a status outside
     2xx, a body that isn't JSON, and JSON null.
     """
-    is_readable = status.between(200, 299) & ~is_json_null(body)
-    succeeded = F.when(is_readable, has_member(body, "result", SUCCESS))
-    outcome = F.get(F.lit([ERROR, SUCCESS]), succeeded.cast("int"))
-    return F.coalesce(outcome, F.lit(CONNECTION_ERROR))
+    is_readable = status.between(200, 299) & reply.parsed & ~reply.is_null
+    answer = F.when(reply.result == SUCCESS, SUCCESS).otherwise(ERROR)
+    return F.when(is_readable, answer).otherwise(CONNECTION_ERROR)

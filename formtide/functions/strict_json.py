@@ -1,82 +1,56 @@
 """JSON read and written as strictly as a browser does.
 
-Spark's built-in parser reads nearly every text. It limits depth and the length of numbers, names
-and strings, though, and garbles lone surrogates. The few texts that could meet one of these limits
-are read by an exact parser instead, and the two agree on all others.
+Spark's built-in parser reads each text once, whatever its size. It refuses a few valid texts,
+though: those that repeat a name, or pass its limits on depth and on the length of numbers, names
+and strings. It also garbles lone surrogates. Only such texts get a second opinion, in Python.
 """
 
+import json
+import secrets
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from formtide.functions.exact_json import parse_exactly
+from formtide.functions.exact_json import mend_surrogates, parse_exactly
 
-# The lowest of the built-in parser's limits, and the start of a surrogate's escape.
-_SAFE_BYTES = 1000
-_SURROGATE = r"\\u[dD][89a-fA-F]"
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A string that no text can be expected to hold.
+_SEAL = secrets.token_hex(16)
 
-# Most bodies are a compact object of plain strings and counts, which needs no parser to verify.
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_MEMBER = rf"{_PLAIN_STRING}:(?:{_PLAIN_STRING}|[1-9][0-9]{{0,17}}+)"
-_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
+_SPACE = r"[ \t\r\n]*+"
+_SURROGATE = r"\\u[dD][89a-fA-F]"
+_BACKSLASH_OR_PAIR = r"\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F]"
+_FLAGS = ("parsed", "is_object", "is_null", "has_other_types")
 
 # The escapes of control characters that hold a letter, which Spark writes in upper case.
 _LETTERED_ESCAPES = ("000b", "000e", "000f", "001a", "001b", "001c", "001d", "001e", "001f")
 
 
-def read_members(text: Column, names: Sequence[str]) -> Column:
-    """Read a text into ``parsed``, ``is_object``, ``has_other_types`` and ``strings``.
-
-    ``strings`` has the named top-level members that are strings, and null for the others.
-    ``has_other_types`` says that one of them is neither a string nor null nor missing.
-    """
-
-    def describe(members: Column) -> Column:
-        texts, values = members["texts"], members["values"]
-        strings = {name: _string_or_null(texts[name], values[name]) for name in names}
-        mistyped = (~texts[name].eqNullSafe(string) for name, string in strings.items())
-        return F.struct(
-            _is_json(text).alias("parsed"),
-            text.rlike(r"\A[ \t\r\n]*+\{").alias("is_object"),
-            reduce(or_, mistyped).alias("has_other_types"),
-            F.struct(*(string.alias(name) for name, string in strings.items())).alias("strings"),
-        )
-
-    both = F.struct(
-        member_texts(text, names).alias("texts"),
-        _members(text, names, VariantType()).alias("values"),
-    )
-    # As a function's argument, the two readings are made once and not once per member.
-    built_in = F.transform(F.array(both), describe)[0]
-    return F.coalesce(_read_if_unusual(text, names), built_in)
-
-
-def has_member(text: Column, name: str, word: str) -> Column:
-    """Say whether a JSON text is an object whose member is this word; null if it is not JSON."""
-    exact = _read_if_unusual(text, [name])
-    built_in = F.when(_is_json(text), member_texts(text, [name])[name].eqNullSafe(word))
-    return F.when(exact.isNull(), built_in).when(exact.parsed, exact.strings[name].eqNullSafe(word))
+def with_members(rows: DataFrame, text_col: str, names: Sequence[str], alias: str) -> DataFrame:
+    """Add a struct of ``parsed``, ``is_object``, ``is_null``, ``has_other_types`` and ``strings``.
 
+    ``parsed`` says that the text is exactly one JSON value of any type. ``strings`` has the named
+    top-level members that are strings, and null for the others. ``has_other_types`` says that one
+    of them is neither a string nor null nor missing. The last of a repeated name wins.
 
-def is_json_null(text: Column) -> Column:
-    """Say whether a valid JSON text is the value ``null``."""
-    return text.rlike(r"\A[ \t\r\n]*+n")
+    However many later columns and filters use the struct, each text is parsed for it only once.
+    """
+    text, document, reading = F.col(text_col), F.col("_document"), F.col("_reading")
+    parsed = rows.select("*", _once(_sealed(text)).alias("_document"))
+    read = parsed.select(*rows.columns, _once(_describe(text, document, names)).alias("_reading"))
+    doubted = F.when(reading.parsed, _has_lone_surrogate(text)).otherwise(_has_json_ends(text))
+    second_opinion = _read_in_python(F.when(doubted, text), names)
+    return read.select(*rows.columns, _once(F.coalesce(second_opinion, reading)).alias(alias))
 
 
 def member_texts(text: Column, names: Sequence[str]) -> Column:
-    """Read an object's named members into a struct: strings decoded, other values as JSON text.
-
-    Names are case-sensitive, the last of a repeated name wins, and JSON null reads as null.
-    """
-    return _members(text, names, StringType())
+    """Read the named strings of a payload, as ``encode_payload`` writes it, into a struct."""
+    return F.from_json(text, StructType([StructField(name, StringType()) for name in names]))
 
 
 def encode_payload(fields: Column) -> Column:
@@ -92,52 +66,70 @@ def encode_payload(fields: Column) -> Column:
     return F.when(encoded.contains(r"\u"), F.replace(lowered, parked, backslash)).otherwise(encoded)
 
 
-def _is_json(text: Column) -> Column:
-    """Say whether a text is exactly one JSON value of any type. Null and empty texts are not.
+def _once(value: Column) -> Column:
+    """Put a value behind a generator, through which Spark inlines no expression."""
+    return F.explode(F.array(value))
 
-    Spark's parser stops at the end of the first value and ignores what follows. So the text is
-    parsed as an object's member and as an array's element: no trailing text is legal in both.
+
+def _sealed(text: Column) -> Column:
+    """Parse a text as the first element of an array, with the seal as the second.
+
+    Spark's parser ignores whatever follows a value. The seal ends up in second place only if the
+    text is one value and nothing else.
     """
-    as_member = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}')), "complete boolean", _STRICT
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+
+
+def _describe(text: Column, document: Column, names: Sequence[str]) -> Column:
+    parsed = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_SEAL)
+    members = {name: F.variant_get(document, f'$[0]["{name}"]', "variant") for name in names}
+    types = {name: F.when(parsed, F.schema_of_variant(members[name])) for name in names}
+    strings = (F.when(types[n] == "STRING", members[n].cast("string")).alias(n) for n in names)
+    mistyped = (kind.isin("STRING", "VOID").eqNullSafe(False) for kind in types.values())
+    flags = (
+        parsed,
+        parsed & text.rlike(rf"\A{_SPACE}\{{"),
+        parsed & text.rlike(rf"\A{_SPACE}n"),
+        reduce(or_, mistyped),
     )
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    is_one_value = as_member["complete"] & (elements == 1)
-    return F.coalesce(text.rlike(_PLAIN_OBJECT) | is_one_value, F.lit(False))
+    named = (flag.alias(name) for name, flag in zip(_FLAGS, flags))
+    return F.struct(*named, F.struct(*strings).alias("strings"))
 
 
-def _string_or_null(text: Column, value: Column) -> Column:
-    """Given both readings of a member, return its text if it is a JSON string, else null.
+def _has_json_ends(text: Column) -> Column:
+    """Tell texts that the parser may have refused wrongly from error pages and most cut ones."""
+    return text.rlike(rf'\A{_SPACE}[-0-9"\[{{]') & text.rlike(rf'[0-9"\]}}]{_SPACE}\z')
 
-    The two must agree, because the variant reading skips an object that repeats a name inside.
-    """
-    return F.when((F.schema_of_variant(value) == "STRING") & (value.cast("string") == text), text)
+
+def _has_lone_surrogate(text: Column) -> Column:
+    return text.contains(r"\u") & F.regexp_replace(text, _BACKSLASH_OR_PAIR, "").rlike(_SURROGATE)
 
 
-def _read_if_unusual(text: Column, names: Sequence[str]) -> Column:
-    """Give the exact parser's version of ``read_members``, or null where that is not needed."""
-    flags = [(flag, pa.bool_()) for flag in ("parsed", "is_object", "has_other_types")]
-    reading = pa.struct([*flags, ("strings", pa.struct([(name, pa.string()) for name in names]))])
+def _read_in_python(text: Column, names: Sequence[str]) -> Column:
+    strings = pa.struct([(name, pa.string()) for name in names])
+    reading = pa.struct([*((flag, pa.bool_()) for flag in _FLAGS), ("strings", strings)])
 
     def read(text: str) -> tuple:
         try:
-            document = parse_exactly(text)
+            document = _parse_at_any_depth(text)
         except ValueError:
-            return False, False, False, {}
+            return False, False, False, False, {}
         is_object = isinstance(document, dict)
-        members = {name: document.get(name) for name in names if is_object}
-        strings = {name: value for name, value in members.items() if isinstance(value, str | None)}
-        return True, is_object, len(strings) < len(members), strings
+        members = {n: document[n] for n in names if is_object and document.get(n) is not None}
+        texts = {n: mend_surrogates(v) for n, v in members.items() if isinstance(v, str)}
+        return True, is_object, document is None, len(texts) < len(members), texts
 
     @F.arrow_udf(from_arrow_type(reading))
     def read_exactly(texts: pa.Array) -> pa.Array:
         bodies = texts.to_numpy(zero_copy_only=False)
         return pa.array([None if text is None else read(text) for text in bodies], reading)
 
-    is_unusual = (F.octet_length(text) > _SAFE_BYTES) | text.rlike(_SURROGATE)
-    return read_exactly(F.when(is_unusual, text))
+    return read_exactly(text)
 
 
-def _members(text: Column, names: Sequence[str], member_type: DataType) -> Column:
-    schema = StructType([StructField(name, member_type) for name in names])
-    return F.from_json(text, schema, _STRICT)
+def _parse_at_any_depth(text: str) -> object:
+    try:
+        # NaN and Infinity are not JSON, and ``int`` refuses them.
+        return json.loads(text, parse_int=float, parse_constant=int)
+    except RecursionError:
+        return parse_exactly(text)

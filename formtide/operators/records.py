@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtide.form import FIELDS, QUOTE_FORM, Form
-from formtide.functions.strict_json import read_members
+from formtide.functions.strict_json import with_members
 from formtide.functions.text import or_empty
 from formtide.operators.validation import gate_requests, sanitize_fields
 
@@ -37,14 +37,12 @@ def screen_posts(posts: DataFrame, form: Form = QUOTE_FORM) -> DataFrame:
     string nor null), rejected and accepted. The other new columns are null for the first three.
     """
     names = [rule.name for rule in form]
-    # Filters are not pushed through a generator, so a later one can't repeat the parsing.
-    reading = F.explode(F.array(read_members(F.col("body"), names))).alias("_body")
     defect = (
         F.when(~F.col("_body.parsed"), "malformed")
         .when(~F.col("_body.is_object"), "not_object")
         .when(F.col("_body.has_other_types"), "wrong_type")
     )
-    parsed = posts.select("*", reading)
+    parsed = with_members(posts, "body", names, "_body")
     records = parsed.select(*posts.columns, defect.alias("_defect"), "_body.strings.*")
     gated = gate_requests(sanitize_fields(records, form), form)
     is_readable = F.col("_defect").isNull()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtide.functions.responses import CONNECTION_ERROR, ERROR, SUCCESS, decode_response
+from formtide.functions.responses import CONNECTION_ERROR, ERROR, SUCCESS, decode_responses
 from formtide.functions.text import or_empty
 from formtide.functions.times import micros_between, seconds_between, utc_day
 from formtide.operators.aggregates import cumulate, percentile, with_count_rank
@@ -13,7 +13,6 @@ from formtide.plans.inputs import (
     accepted_requests,
     gated_requests,
     outcomes,
-    response_outcome,
     shown_language,
     translation_catalog,
 )
@@ -23,7 +22,7 @@ from formtide.workspace import materialize
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode recorded server replies and classify each as success, error or connection error."""
-    return outcomes(spark, data_dir, decode_response(F.col("body")).alias("reply")).select(
+    return outcomes(spark, data_dir, "reply").select(
         "request_id",
         "reply.parsed",
         F.col("reply.result").alias("result_text"),
@@ -82,7 +81,7 @@ def delivery_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def server_error_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group failed deliveries by status and error text, its numbers masked, and rank the causes."""
     status = F.coalesce(F.col("http_status").cast("string"), F.lit("none"))
-    template = F.regexp_replace(or_empty(decode_response(F.col("body"))["error"]), "[0-9]+", "#")
+    template = F.regexp_replace(or_empty(F.col("reply.error")), "[0-9]+", "#")
     causes = (
         outcomes(spark, data_dir, "ts", status.alias("status"), template.alias("template"))
         .where(F.col("outcome") != SUCCESS)
@@ -93,7 +92,7 @@ def server_error_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("ts").alias("last_ts"),
         )
     )
-    return with_count_rank(causes, "responses", "cause_rank")
+    return with_count_rank(materialize(causes), "responses", "cause_rank")
 
 
 def delivery_outages(spark: SparkSession, data_dir: str, min_failures: int = 3) -> DataFrame:
@@ -101,12 +100,13 @@ def delivery_outages(spark: SparkSession, data_dir: str, min_failures: int = 3)
 
     All responses form one sequence, which is cut into slices once it outgrows a task.
     """
-    responses = DELIVERY_RESPONSES.read(spark, data_dir).select(
-        *REQUEST_ORDER, (response_outcome() == CONNECTION_ERROR).alias("failed")
+    log = DELIVERY_RESPONSES.read(spark, data_dir)
+    responses = decode_responses(log).select(
+        *REQUEST_ORDER, (F.col("outcome") == CONNECTION_ERROR).alias("failed")
     )
     failed, successor = F.col("failed"), F.col("successor")
     failures = (
-        Timeline.of_log(responses, [], REQUEST_ORDER)
+        Timeline.of_log(responses, [], REQUEST_ORDER, measured_on=log)
         .scan(
             run=running_total((~failed).cast("int")),
             successor=following(F.struct("ts", failed.alias("failed"))),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtide.functions.languages import page_language
-from formtide.functions.responses import SUCCESS, classify_outcome
+from formtide.functions.responses import SUCCESS, decode_responses
 from formtide.operators.catalog import current_bundles, load_catalog, parse_bundles
 from formtide.operators.services import service_options
 from formtide.operators.validation import accepted_records, gate_requests, sanitize_fields
@@ -30,9 +30,9 @@ def accepted_requests(spark: SparkSession, data_dir: str, *columns: Column | str
 
 
 def outcomes(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
-    """One row per answered request: its id, its ``outcome``, and ``columns`` of the response."""
-    responses = DELIVERY_RESPONSES.read(spark, data_dir)
-    return responses.select("request_id", response_outcome(), *columns).distinct()
+    """One row per answered request: its id, its ``outcome``, and ``columns`` once decoded."""
+    responses = decode_responses(DELIVERY_RESPONSES.read(spark, data_dir))
+    return responses.select("request_id", "outcome", *columns).distinct()
 
 
 def delivered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +67,6 @@ def offered_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_options(FORM_FIELDS.read(spark, data_dir))
 
 
-def response_outcome() -> Column:
-    """The ``outcome`` of a response."""
-    return classify_outcome(F.col("http_status"), F.col("body")).alias("outcome")
-
-
 def shown_language() -> Column:
     """The ``lang`` of a page load or a request."""
     return page_language(F.col("stored_lang"), F.col("has_selector")).alias("lang")

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtide.functions.responses import CONNECTION_ERROR, ERROR, classify_outcome
+from formtide.functions.responses import CONNECTION_ERROR, ERROR, decode_responses
 from formtide.functions.times import micros, seconds_between
 from formtide.operators.interactions import is_kind
 from formtide.operators.sessions import VISIT_GAP
@@ -112,5 +112,4 @@ def stream_visit_sessions(
 
 
 def _outcomes(responses: Inbox) -> DataFrame:
-    outcome = classify_outcome(F.col("http_status"), F.col("body")).alias("outcome")
-    return responses.on_time_rows().select("request_id", "ts", outcome)
+    return decode_responses(responses.on_time_rows()).select("request_id", "ts", "outcome")

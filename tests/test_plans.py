@@ -7,9 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from formtide.operators.validation import sanitize_fields, screen_requests, validate_fields
+from formtide.plans import delivery
 from formtide.registry import JOBS
 from formtide.session import temporary_settings
 from formtide.sources.tables import QUOTE_REQUESTS
+from formtide.workspace import materialize
 from tests.support import assert_matches_definition
 
 REPORTS = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
@@ -47,6 +49,16 @@ def test_validation_stays_in_the_scan_stage(spark, site, plan_of):
         assert not re.search("Exchange|Python", plan_of(validated))
 
 
+@pytest.mark.parametrize("name", ["response_outcomes", "server_error_ranking"])
+def test_each_reply_is_scanned_and_parsed_once(spark, site, plan_of, monkeypatch, name):
+    steps = []
+    monkeypatch.setattr(delivery, "materialize", lambda r: steps.append(r) or materialize(r))
+    steps.append(JOBS[name](spark, site))
+    plans = "".join(map(plan_of, steps))
+    for step in ("delivery_responses.parquet", "parseJson(", "read_exactly("):
+        assert plans.count(step) == 1
+
+
 def test_an_ordered_rule_takes_one_pruned_scan_and_one_shuffle(spark, site, plan_of):
     plan = plan_of(JOBS["submit_admission"](spark, site))
     assert "PushedFilters: [In(kind, [settle,submit])]" in plan

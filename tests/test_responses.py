@@ -3,13 +3,14 @@
 import json
 import random
 
-from pyspark.sql import functions as F
+import pyarrow as pa
 
+from formtide.functions import strict_json
 from formtide.functions.exact_json import parse_exactly
-from formtide.functions.responses import classify_outcome, decode_response
+from formtide.functions.responses import decode_responses
 from formtide.operators.records import screen_posts
 from formtide.sources.tables import POSTED_PAYLOADS
-from tests.support import VALID_FIELDS, evaluate, frame, tuples
+from tests.support import VALID_FIELDS, frame, tuples
 
 SUCCESS_BODY = '{"result":"success"}'
 OVERSIZED_MEMBERS = (
@@ -30,6 +31,11 @@ def decoded_by_python(body):
     return {"parsed": True, "is_null": document is None, **texts}
 
 
+def decoded(spark, bodies, column="reply"):
+    replies = pa.table({"http_status": [200] * len(bodies), "body": pa.array(bodies, pa.string())})
+    return decode_responses(spark.createDataFrame(replies)).toArrow()[column].to_pylist()
+
+
 def test_outcomes(spark):
     cases = [
         (200, SUCCESS_BODY, "success"),
@@ -45,11 +51,12 @@ def test_outcomes(spark):
         (200, "{'result':'success'}", "connectionError"),
         (200, SUCCESS_BODY + "}", "connectionError"),
         (200, SUCCESS_BODY + ',"complete":true}', "connectionError"),
+        (200, SUCCESS_BODY + ',"x"],[1', "connectionError"),
         (300, SUCCESS_BODY, "connectionError"),
         (None, SUCCESS_BODY, "connectionError"),
     ]
     replies = spark.createDataFrame([case[:2] for case in cases], "status int, body string")
-    classified = replies.withColumn("outcome", classify_outcome(F.col("status"), F.col("body")))
+    classified = decode_responses(replies, status_col="status").drop("reply")
     assert set(tuples(classified)) == set(cases)
 
 
@@ -72,16 +79,31 @@ def test_decoding_equals_a_strict_parser_on_damaged_bodies(spark):
             body = body[:place] + rng.choice(scraps) + body[place + rng.randrange(2) :]
         bodies.append(body)
     bodies += [body + " " * 1000 for body in bodies[1:]]
-    for body, decoded in zip(bodies, evaluate(spark, decode_response, bodies)):
-        assert decoded == decoded_by_python(body), body
+    for body, reply in zip(bodies, decoded(spark, bodies), strict=True):
+        assert reply == decoded_by_python(body), body
 
 
 def test_valid_bodies_of_any_size_are_read(spark):
     replies = [SUCCESS_BODY[:-1] + f",{member}}}" for member in OVERSIZED_MEMBERS]
-    outcomes = evaluate(spark, lambda body: classify_outcome(F.lit(200), body), replies)
+    outcomes = decoded(spark, replies, "outcome")
     assert outcomes == ["success"] * len(replies)
-    decoded = evaluate(spark, decode_response, [*replies, replies[0].replace("]", "", 1)])
-    assert [reply["result"] for reply in decoded] == [*outcomes, None]
+    read = decoded(spark, [*replies, replies[0].replace("]", "", 1)])
+    assert [reply["result"] for reply in read] == [*outcomes, None]
+
+
+def test_ordinary_bodies_of_any_size_never_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(strict_json, "_parse_at_any_depth", lambda _: {"result": "in Python"})
+    rows = [{"row": n, "cells": ["😀", "a\\ud800", 1.5, None]} for n in range(100)]
+    ordinary = [json.dumps({"rows": rows * n, "result": "😀"}) for n in (1, 200)]
+    others = ["<html>{}</html>" * 500, '{"result":"succ', '{"a":1,"a":2}', r'["\\\ud800"]']
+    results = [reply["result"] for reply in decoded(spark, ordinary + others)]
+    assert len(ordinary[0]) > 5_000
+    assert results == ["😀", "😀", None, None, "in Python", "in Python"]
+
+
+def test_lone_surrogates_are_mended_and_pairs_kept(spark):
+    bodies = [rf'{{"error":"{text}"}}' for text in (r"\ud83d\ude00", r"\\ud83d\ude00", r"\uD83Dx")]
+    assert [reply["error"] for reply in decoded(spark, bodies)] == ["😀", "\\ud83d\ufffd", "\ufffdx"]
 
 
 def test_the_exact_parser_keeps_the_order_of_members_and_mends_lone_surrogates():
