@@ -1,4 +1,4 @@
-"""Run a job over stored tables, or follow arriving files with a stream."""
+"""Run a job over stored tables, follow arriving files with a stream, or compact a table."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formtide.registry import JOBS, STREAMS
 from formtide.session import local_session
+from formtide.sources.compaction import TARGET_BYTES, compact_table, replaced_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -20,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Offer ``follow``, and a command per job whose options are the job's own parameters."""
+    """Offer ``follow``, ``compact``, and a command per job whose options are its parameters."""
     parser = argparse.ArgumentParser(prog="formtide", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -32,6 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     _add_follow_arguments(add_command("follow", inspect.getdoc(_follow), _follow))
+    _add_compact_arguments(add_command("compact", inspect.getdoc(_compact), _compact))
     for name, job in JOBS.items():
         _add_job_arguments(add_command(name, inspect.getdoc(job), partial(_run_job, job)), job)
     return parser
@@ -65,6 +67,13 @@ def _follow(
         job.drain()
 
 
+def _compact(spark: SparkSession, table_dir: str, target_bytes: int) -> None:
+    """Merge the small files of a stored Parquet table, and list those that are now redundant."""
+    compact_table(spark, table_dir, target_bytes)
+    for location in replaced_files(spark, table_dir):
+        print(location)
+
+
 def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="folder that holds the raw tables")
     command.add_argument("--result", help="new folder for the result; default: show some rows")
@@ -90,6 +99,11 @@ def _add_follow_arguments(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_compact_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("table_dir", help="folder of the table")
+    command.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="size of a file")
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

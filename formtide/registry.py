@@ -16,6 +16,7 @@ from formtide.plans import (
     journeys,
     leads,
     localization,
+    maintenance,
     preferences,
     releases,
     retention,
@@ -96,6 +97,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         leads.fuzzy_lead_matching,
         automation.automated_visitor_detection,
         retention.personal_data_purge,
+        maintenance.event_store_compaction,
         backlog.lead_review_backlog,
         releases.release_conversion_lift,
         estimates.approx_active_users,

@@ -1,15 +1,96 @@
-"""The few file operations that stores need, on any file system that Spark can write to."""
+"""The few file operations that stores need, on any file system that Spark can write to.
 
+Whatever this run of the program may later remove, it names with a random tag of its own. A path
+without that tag is never removed, whoever asks.
+"""
+
+import secrets
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
+_RUN_TAG = secrets.token_hex(8)
+
+
+class StoredFile(NamedTuple):
+    """A file with its size in bytes and the time of its last change."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def name_of(location: str) -> str:
+    """Return the last part of a path."""
+    return location.rpartition("/")[2]
+
+
+def parent_of(location: str) -> str:
+    """Return a path without its last part."""
+    return location.rpartition("/")[0]
+
+
+def own_name(label: str) -> str:
+    """Return an unused name for a file or folder, marked as made by this run."""
+    return f"{label}-{_RUN_TAG}-{secrets.token_hex(8)}"
+
+
+def is_own(location: str) -> bool:
+    """Say whether this run made a file or folder, under a name from ``own_name``."""
+    return _RUN_TAG in name_of(location)
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder that this run made, and refuse any other."""
+    if not is_own(location):
+        raise PermissionError(f"{location} was not made by this run, so it stays.")
+    file_system, path = _locate(spark, location)
+    if not file_system.delete(path, True) and file_system.exists(path):
+        raise OSError(f"Could not remove {location}.")
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the existing paths that match a glob pattern, last name first."""
-    return list(_backwards(spark, pattern))
+    return [status.getPath().toString() for status in _backwards(spark, pattern)]
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[StoredFile]:
+    """Describe what matches a glob pattern, last name first."""
+    return [
+        StoredFile(status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in _backwards(spark, pattern)
+    ]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be unused."""
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read a small UTF-8 file."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all."""
+    draft = f"{parent_of(location)}/{own_name('_draft')}"
+    file_system, path = _locate(spark, draft)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, location)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -25,18 +106,18 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
 
 def committed_folders(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[str]:
     """Yield the complete folders under ``parent``, last name first, checking each when asked."""
-    for folder in _backwards(spark, f"{parent}/{prefix}*"):
+    for status in _backwards(spark, f"{parent}/{prefix}*"):
+        folder = status.getPath().toString()
         if matching_paths(spark, f"{folder}/{_COMMIT_MARKER}"):
             yield folder
 
 
-def _backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+def _backwards(spark: SparkSession, pattern: str) -> Iterator:
     """Yield a pattern's matches in reverse of the name order in which Hadoop returns them."""
     file_system, path = _locate(spark, pattern)
-    for status in reversed(file_system.globStatus(path) or ()):
-        yield status.getPath().toString()
+    return reversed(file_system.globStatus(path) or ())
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

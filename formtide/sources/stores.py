@@ -1,6 +1,6 @@
 """Output tables that stay right when a job is stopped halfway or run twice.
 
-Both kinds only ever add files, and both expect one writer at a time.
+Both kinds expect one writer at a time.
 """
 
 import secrets
@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from itertools import islice, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from formtide.sources.compaction import every_folder, live_paths, merge_small_files, own_file_names
 from formtide.sources.files import committed_folders, mark_committed, matching_paths
 
 # JSON Lines would otherwise round instants to milliseconds.
@@ -25,6 +26,8 @@ _FORMAT_OPTIONS = {
 IDS_PER_RANGE = 1 << 20
 _N_RANGES = 4_096
 _SNAPSHOT_LEVEL = 99
+# A batch that touches more folders than this is checked against the whole table.
+_MAX_NAMED_FOLDERS = 10_000
 
 
 def id_range(column: str) -> Column:
@@ -32,35 +35,47 @@ def id_range(column: str) -> Column:
     return F.pmod(F.floor(F.col(column) / IDS_PER_RANGE), F.lit(_N_RANGES)).cast("int")
 
 
+class _Reach(NamedTuple):
+    """Where copies of some rows could be stored: a pattern of folders, and a test of the keys."""
+
+    folders: str
+    keys: Column
+
+
 @dataclass(frozen=True)
 class AppendTable:
-    """A folder of Parquet or JSON Lines files that holds each ``key`` once.
+    """A folder of Parquet or JSON Lines files that holds each ``key`` once, if it has a key.
 
     Rows with the same key must be copies, so that they share a partition. The partition columns
-    are never null, and hold dates, flags, numbers or plain words.
+    are never null, and hold dates, flags, numbers or plain words. With ``max_small_files``, an
+    append compacts each Parquet partition that it leaves with more small files than that.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    max_small_files: int | None = None
 
     def __post_init__(self) -> None:
         if self.file_format not in _FORMAT_OPTIONS:
             raise ValueError(f"Choose a format from {sorted(_FORMAT_OPTIONS)}.")
+        if self.max_small_files and self.file_format != "parquet":
+            raise ValueError("Only Parquet files can be compacted.")
 
     def read(self) -> DataFrame:
         """Read the table, which is empty before the first append."""
-        if not matching_paths(self.spark, self.path):
-            return _no_rows(self.spark, self.schema)
-        return self._reader().load(self.path).select(*_columns(self.schema))
+        return self._load(every_folder(self.path, len(self.partition_by)))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """Read only the partitions that ``rows`` fall into."""
-        folders = self._folders_touched_by(rows)
-        return self._reader().load(folders) if folders else _no_rows(self.spark, self.schema)
+        """Read only the partitions that ``rows`` fall into.
+
+        Integer key columns that ``rows`` have are also narrowed to their range, which lets the
+        scan skip the older row groups of a partition.
+        """
+        return self._within(self._reach_of(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows whose key is not yet in the table.
@@ -68,26 +83,48 @@ class AppendTable:
         The stored files are the only record of what was written. So running again after a
         failure, even one in the middle of a commit, adds exactly what is missing.
         """
-        new = rows.select(*_columns(self.schema)).dropDuplicates(list(self.key))
-        new = new.join(self.read_near(rows).select(*self.key), list(self.key), "left_anti")
-        writer = _filed(new, self.partition_by).options(**_FORMAT_OPTIONS[self.file_format])
+        new, reach = rows.select(*_columns(self.schema)), self._reach_of(rows)
+        if key := list(self.key):
+            new = new.dropDuplicates(key).join(self._within(reach).select(key), key, "left_anti")
+        options = _FORMAT_OPTIONS[self.file_format] | own_file_names()
         # Under the default id, Hadoop would also commit the files that a killed job left behind.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.format(self.file_format).mode("append").save(self.path)
+        options["mapreduce.job.application.attempt.id"] = secrets.randbits(31)
+        _filed(new, self.partition_by).save(self.path, self.file_format, "append", **options)
+        if self.max_small_files and reach:
+            merge_small_files(self.spark, self.path, reach.folders, self.max_small_files)
 
-    def _folders_touched_by(self, rows: DataFrame) -> list[str]:
+    def _reach_of(self, rows: DataFrame) -> _Reach | None:
         """Find where copies of ``rows`` could be, without listing the rest of the table."""
-        root = matching_paths(self.spark, self.path)
-        if not root or not self.partition_by:
-            return root
+        if not matching_paths(self.spark, self.path):
+            return None
+        ids = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType)]
+        ids = [name for name in ids if name in self.key]
         levels = (F.concat_ws("=", F.lit(name), F.col(name)) for name in self.partition_by)
-        touched = rows.select(F.concat_ws("/", *levels).alias("folder")).distinct().collect()
-        names = ",".join(row.folder for row in touched)
-        return matching_paths(self.spark, f"{self.path}/{{{names}}}") if touched else []
+        by_folder = rows.groupBy(F.concat_ws("/", *levels).alias("_folder"))
+        extents = by_folder.agg(F.count("*"), *(F.array(F.min(n), F.max(n)).alias(n) for n in ids))
+        touched = extents.limit(_MAX_NAMED_FOLDERS + 1).collect()
+        if not touched:
+            return None
+        folders, keys = every_folder(self.path, len(self.partition_by)), F.lit(True)
+        if len(touched) <= _MAX_NAMED_FOLDERS:
+            if self.partition_by:
+                folders = f"{self.path}/{{{','.join(row['_folder'] for row in touched)}}}"
+            for name in ids:
+                if ends := [end for row in touched for end in row[name] if end is not None]:
+                    keys &= F.col(name).between(min(ends), max(ends))
+        return _Reach(folders, keys)
+
+    def _within(self, reach: _Reach | None) -> DataFrame:
+        if reach is None:
+            return _no_rows(self.spark, self.schema)
+        return self._load(reach.folders).where(reach.keys)
 
-    def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.schema(self.schema).format(self.file_format)
-        return reader.options(basePath=self.path, **_FORMAT_OPTIONS[self.file_format])
+    def _load(self, folders: str) -> DataFrame:
+        paths = live_paths(self.spark, folders)
+        if not paths:
+            return _no_rows(self.spark, self.schema)
+        reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[self.file_format])
+        return reader.load(paths, self.file_format, self.schema).select(*_columns(self.schema))
 
 
 class _Commit(NamedTuple):
@@ -123,9 +160,13 @@ class VersionedTable:
         """
         return self._merged(self._live_commits(before), near)
 
+    def next_version(self) -> int:
+        """Return the version that the next commit gets, unless it names its own."""
+        return _after(list(islice(self._commits(), 1)))
+
     def replace(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         """Make ``rows`` the whole table. A table with partition columns can only be replaced."""
-        self._commit(rows, _after(self._live_commits()), _SNAPSHOT_LEVEL, 0, partition_by)
+        self._commit(rows, self.next_version(), _SNAPSHOT_LEVEL, 0, partition_by)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit new and changed rows, at most one per key.

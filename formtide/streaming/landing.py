@@ -1,10 +1,13 @@
 """Land raw streams in tables, each row once, however late it or its copies arrive.
 
 Remembering every id in the stream's state would grow without end. Copies share their day, so each
-batch is instead checked against just those days of the table. That also makes a replayed batch
-harmless.
+batch is instead checked against just those days of the table, within its own range of ids. That
+also makes a replayed batch harmless. A day's small files are merged as they pile up, so the last
+batch of a day opens about as many of them as the first.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from formtide.streaming.inbox import Inbox
 from formtide.streaming.jobs import Stream, StreamJob
 from formtide.workspace import cached
 
+MAX_SMALL_FILES = 16
+
 # The known kinds of interaction event, with the columns that each is useless without.
 NEEDED_COLUMNS = {
     "scroll": ("y",),
@@ -31,7 +36,9 @@ NEEDED_COLUMNS = {
 }
 
 
-def request_intake_job(requests: Inbox, out_dir: str) -> StreamJob:
+def request_intake_job(
+    requests: Inbox, out_dir: str, max_small_files: int = MAX_SMALL_FILES
+) -> StreamJob:
     """Store arriving requests, split by ``accepted``: with a payload, or with their violations."""
     table = AppendTable(
         requests.spark,
@@ -40,6 +47,7 @@ def request_intake_job(requests: Inbox, out_dir: str) -> StreamJob:
         "accepted boolean, request_day date",
         QUOTE_REQUESTS.identity,
         partition_by=("accepted", "request_day"),
+        max_small_files=max_small_files,
     )
 
     def store(batch: DataFrame, _batch_id: int) -> None:
@@ -50,14 +58,16 @@ def request_intake_job(requests: Inbox, out_dir: str) -> StreamJob:
     return StreamJob(requests.spark, screened.writeStream.foreachBatch(store), out_dir, table.read)
 
 
-def event_archive_job(events: Inbox, out_dir: str) -> StreamJob:
+def event_archive_job(
+    events: Inbox, out_dir: str, max_small_files: int = MAX_SMALL_FILES
+) -> StreamJob:
     """Archive usable events whole, by day, and quarantine the others with a ``reason``."""
     spark, key, by_day = events.spark, UI_EVENTS.identity, ("event_day",)
     schema = f"{UI_EVENTS.schema}, event_day date"
-    archive = AppendTable(spark, f"{out_dir}/archive", schema, key, by_day)
-    quarantine = AppendTable(
-        spark, f"{out_dir}/quarantine", f"{schema}, reason string", key, by_day
+    archive = AppendTable(
+        spark, f"{out_dir}/archive", schema, key, by_day, max_small_files=max_small_files
     )
+    quarantine = replace(archive, path=f"{out_dir}/quarantine", schema=f"{schema}, reason string")
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):

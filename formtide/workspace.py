@@ -1,13 +1,22 @@
 """Intermediate results, kept where they outlive the loss of any executor."""
 
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formtide.session import is_single_machine
+from formtide.sources.files import own_name, remove_own
+
+_Arguments = ParamSpec("_Arguments")
+
+_STAGE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY_STAGES: ContextVar[list[DataFrame]] = ContextVar("temporary_stages")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,19 +36,59 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{own_name(label)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to the shared folder and reading them back.
 
     Unlike an RDD checkpoint, Parquet lets later steps prune columns and tells the planner the
-    true size, which it checks before it broadcasts a side of a join.
+    true size, which it checks before it broadcasts a side of a join. The result is a *stage*.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stage = spark.read.schema(rows.schema).parquet(path)
+    _STAGE_FOLDERS[stage] = path
+    _TEMPORARY_STAGES.get([]).append(stage)
+    return stage
+
+
+def release(*stages: DataFrame) -> None:
+    """Remove the files of stages, once everything that is computed from them is written down.
+
+    A DataFrame that is not itself a stage, or one that was released before, is passed over.
+    """
+    for stage in stages:
+        if path := _STAGE_FOLDERS.pop(stage, None):
+            remove_own(stage.sparkSession, path)
+
+
+def supersede(stage: DataFrame, rows: DataFrame) -> DataFrame:
+    """Write down the next pass of an iteration, and only then release the pass before it."""
+    following = materialize(rows)
+    release(stage)
+    return following
+
+
+def leaves_one_stage(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a job write down its result, and release the other stages that it wrote on the way."""
+
+    @wraps(job)
+    def tidy_job(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
+        written: list[DataFrame] = []
+        enclosing = _TEMPORARY_STAGES.set(written)
+        try:
+            rows = job(*arguments, **options)
+            result = rows if rows in written else materialize(rows)
+            written.remove(result)
+        finally:
+            _TEMPORARY_STAGES.reset(enclosing)
+            release(*written)
+        _TEMPORARY_STAGES.get([]).append(result)
+        return result
+
+    return tidy_job
 
 
 @contextmanager
