@@ -1,7 +1,7 @@
 """Follow links of any length in a logarithmic number of joins.
 
 Nodes are bigints. Every pass is written to the shared folder, so a lost executor costs part of one
-pass at most.
+pass at most, and is released once the next one is written.
 """
 
 from collections.abc import Iterator
@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtide.operators.skew import Skew, salted_join
-from formtide.workspace import materialize
+from formtide.workspace import leaves_one_stage, materialize, release, supersede
 
 _ENDS = ("node", "peer")
 _BATCHES_IN_MEMORY = 200
 
 
+@leaves_one_stage
 def cluster_by_shared_keys(memberships: DataFrame) -> DataFrame:
     """Connect the nodes that share a non-null ``key``, and name each ``node``'s ``cluster``.
 
@@ -36,6 +37,7 @@ def cluster_by_shared_keys(memberships: DataFrame) -> DataFrame:
     return connected_components(salted_join(memberships, anchors, "key", identity="node"))
 
 
+@leaves_one_stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has a ``peer`` the least node of its component as ``cluster``.
 
@@ -45,15 +47,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     many last passes over few edges. The moves are then composed from the last pass to the first.
     """
     passes = []
-    edges = _simple_edges(edges)
+    edges = materialize(_simple_edges(edges))
     while not edges.isEmpty():
         moves = materialize(_best_reachable(edges, seed=len(passes)))
         skew = Skew.measure(edges.unionByName(_reversed(edges)), ["node"], ["peer"])
         one_end = skew.join(edges, moves).withColumnRenamed("target", "first_target")
         both_ends = skew.join(_reversed(one_end), moves)
-        edges = _simple_edges(
-            both_ends.select(F.col("first_target").alias("node"), F.col("target").alias("peer"))
-        )
+        moved = both_ends.select(F.col("first_target").alias("node"), F.col("target").alias("peer"))
+        edges = supersede(edges, _simple_edges(moved))
         passes.append(moves)
     if not passes:
         return edges.withColumnRenamed("peer", "cluster")
@@ -62,6 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return salted_join(roots, least, "target", identity="node").select("node", "cluster")
 
 
+@leaves_one_stage
 def follow_chains(links: DataFrame) -> DataFrame:
     """List every ``node`` on the way from those marked ``reached``, stepping to each ``target``.
 
@@ -84,7 +86,7 @@ def _reversed(edges: DataFrame) -> DataFrame:
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ends = F.greatest("node", "peer").alias("node"), F.least("node", "peer").alias("peer")
-    return materialize(edges.where(F.col("node") != F.col("peer")).select(*ends).distinct())
+    return edges.where(F.col("node") != F.col("peer")).select(*ends).distinct()
 
 
 def _best_reachable(edges: DataFrame, seed: int) -> DataFrame:
@@ -121,7 +123,9 @@ def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarra
 
 def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
     moved = _with_onward_target(earlier, later)
-    return materialize(moved.select("node", F.coalesce("onward", "target").alias("target")))
+    composed = materialize(moved.select("node", F.coalesce("onward", "target").alias("target")))
+    release(later, earlier)
+    return composed
 
 
 def _double_steps(links: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formtide.operators.skew import salted_join
 from formtide.operators.tiled_inverse import expected_visits
-from formtide.workspace import materialize
+from formtide.workspace import leaves_one_stage, materialize, supersede
 
 # A tile of so many states by so many takes 2 MB.
 TILE_STATES = 512
@@ -23,6 +23,7 @@ _MAX_BYPASSED_STEPS = 24
 _MIN_PASS_SHARE = 0.1
 
 
+@leaves_one_stage
 def solve_chain(transitions: DataFrame, goal: str, tile_states: int = TILE_STATES) -> DataFrame:
     """Give each ``state`` its ``goal_chance`` and its expected ``own_visits``, the first included.
 
@@ -31,17 +32,17 @@ def solve_chain(transitions: DataFrame, goal: str, tile_states: int = TILE_STATE
     """
     is_loop, to_goal = F.col("source") == F.col("target"), F.col("source") == goal
     bypassed = []
-    transitions = _merged(transitions.unionByName(_placeholders(transitions, goal)))
+    transitions = materialize(_merged(transitions.unionByName(_placeholders(transitions, goal))))
     while True:
         detours = materialize(_detours(transitions, goal))
         n_removed = detours.select("state").distinct().count()
         if n_removed < max(tile_states, _MIN_PASS_SHARE * transitions.where(is_loop).count()):
             break
-        transitions = _merged(_bypass(transitions, detours))
+        transitions = supersede(transitions, _merged(_bypass(transitions, detours)))
         bypassed.append(detours)
     visits = materialize(expected_visits(transitions, tile_states))
     for detours in reversed(bypassed):
-        visits = materialize(visits.unionByName(_fill_in(visits, detours)))
+        visits = supersede(visits, visits.unionByName(_fill_in(visits, detours)))
     return (
         visits.where(is_loop | to_goal)
         .groupBy(F.col("target").alias("state"))
@@ -64,7 +65,7 @@ def _placeholders(transitions: DataFrame, goal: str) -> DataFrame:
 
 
 def _merged(transitions: DataFrame) -> DataFrame:
-    return materialize(transitions.groupBy("source", "target").agg(F.sum("chance").alias("chance")))
+    return transitions.groupBy("source", "target").agg(F.sum("chance").alias("chance"))
 
 
 def _detours(transitions: DataFrame, goal: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Invert a matrix that no single machine need hold, by Gauss-Jordan elimination on square tiles.
 
-Each pass eliminates one block of states, with one task per tile, and is written to the shared
-folder. A matrix of n states thus takes n / ``tile_states`` passes, and a small one takes one task.
+Each pass eliminates one block of states, with one task per tile, and takes the place of the pass
+before it in the shared folder. A matrix of n states thus takes n / ``tile_states`` passes and room
+for two copies, and a small one takes one task.
 """
 
 import math
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtide.operators.skew import salted_join
-from formtide.workspace import materialize
+from formtide.workspace import materialize, supersede
 
 _TILE = ("source_block", "target_block")
 _TILE_SCHEMA = "source_block long, target_block long, cells binary"
@@ -46,7 +47,7 @@ def expected_visits(transitions: DataFrame, tile_states: int) -> DataFrame:
     tiles = materialize(filled.applyInArrow(partial(_fill, side), _TILE_SCHEMA))
     for pivot in range(n_blocks):
         operands = _operands(tiles, pivot, n_blocks).groupBy(*_TILE)
-        tiles = materialize(operands.applyInArrow(_eliminate, _TILE_SCHEMA))
+        tiles = supersede(tiles, operands.applyInArrow(_eliminate, _TILE_SCHEMA))
     transposed = tiles.groupBy(*_TILE).cogroup(steps.groupBy(*_TILE[::-1]))
     schema = transitions.select(*_ENDS, F.lit(0.0).alias("back")).schema
     return transposed.applyInArrow(_look_back, schema)
