@@ -14,6 +14,7 @@ from formtide.operators.aggregates import last_per_key
 from formtide.operators.records import assemble_records, screen_posts
 from formtide.operators.skew import salted_join
 from formtide.operators.validation import sanitize_fields
+from formtide.sources.files import matching_paths
 from formtide.sources.stores import VersionedTable
 from formtide.sources.tables import (
     FIELD_EVENTS,
@@ -23,7 +24,7 @@ from formtide.sources.tables import (
     QUOTE_REQUESTS,
     Table,
 )
-from formtide.workspace import materialize, new_folder
+from formtide.workspace import materialize, new_folder, release
 
 PERSONAL_COLUMNS = {
     QUOTE_REQUESTS: FIELDS,
@@ -43,8 +44,16 @@ def personal_data_purge(
     The records of one address go together: all stay while any is recent or was last reviewed as
     won. The sources are left as they are, and an audit list names the purged rows by id. The
     result counts the copies and that list, read back, per table and day of arrival.
+
+    An ``out_dir`` that holds earlier copies is refused. They have details that may have expired
+    since, and would stay readable beside a report that calls them purged.
     """
     out_dir = out_dir or new_folder(spark, "purge")
+    if any(matching_paths(spark, f"{out_dir}/{table.name}") for table in PERSONAL_COLUMNS):
+        raise FileExistsError(
+            f"{out_dir} holds the copies of an earlier purge, with personal details. "
+            "Purge into a new folder, and then remove this one."
+        )
     records = materialize(reduce(DataFrame.unionByName, _records(spark, data_dir)))
     newest = records.agg(F.max(F.unix_micros("received_at"))).first()[0]
     age = F.lit(newest).cast("bigint") - F.unix_micros("received_at")
@@ -60,6 +69,7 @@ def personal_data_purge(
         listings.append(_named_rows(table, rows.where("purge")))
     audit = VersionedTable(spark, f"{out_dir}/audit", AUDIT_SCHEMA)
     audit.replace(reduce(DataFrame.unionByName, listings))
+    release(records, expired)
 
     per_day = ["table_name", "arrival_day"]
     purged = audit.read().groupBy(per_day).agg(F.count("*").alias("purged_rows"))

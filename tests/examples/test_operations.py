@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from formtide.plans.retention import AUDIT_SCHEMA, personal_data_purge
 from formtide.sources.stores import VersionedTable
 from formtide.sources.tables import QUOTE_REQUESTS
@@ -47,6 +49,8 @@ def test_old_details_go_unless_their_owner_is_a_customer_or_wrote_again(spark, t
     ]
     copy = VersionedTable(spark, f"{out}/quote_requests", QUOTE_REQUESTS.schema).read()
     assert tuples(copy)[0] == (0, 1, 1, at(0), at(0), *[None] * 8)
+    with pytest.raises(FileExistsError, match="earlier purge"):
+        personal_data_purge(spark, site, out, retention_days=1)
 
 
 def test_the_median_age_is_that_of_the_younger_middle_request(expect):
