@@ -4,12 +4,11 @@ from collections.abc import Iterator
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtide.functions.contacts import phone_key
 from formtide.functions.times import micros, micros_between
-from formtide.operators.aggregates import last_per_key
 from formtide.operators.graphs import cluster_by_shared_keys
 from formtide.operators.matching import match_people
 from formtide.operators.records import assemble_records, screen_posts
@@ -18,30 +17,17 @@ from formtide.operators.throttle import throttle
 from formtide.operators.timeline import Timeline, latest, previous, running_total
 from formtide.operators.validation import gate_requests, sanitize_fields
 from formtide.plans.inputs import accepted_requests
-from formtide.sources.stores import AppendTable, VersionedTable, id_range
+from formtide.plans.lead_store import merge_leads, read_leads
 from formtide.sources.tables import FORM_ENTRIES, POSTED_PAYLOADS, QUOTE_REQUESTS, REQUEST_ORDER
 from formtide.workspace import materialize, new_folder
 
-LEDGER_BUCKETS = 32
-
-_RECORD = ("channel", "record_id")
-_VERSION = ("received_at", "revision")
-_VERSION_SCHEMA = (
-    "channel string, record_id bigint, received_at timestamp, revision bigint, "
-    "email string, name string, phone string, service string"
-)
-LEADS_SCHEMA = (
-    "email string, name string, phone string, requests bigint, "
-    "first_seen timestamp, last_seen timestamp, services string, channels string"
-)
-
 
 def lead_table_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the accepted requests of all three channels into one stored lead per email address."""
     out_dir = out_dir or new_folder(spark, "leads")
     for records in channel_records(spark, data_dir):
         merge_leads(records, out_dir)
-    return lead_table(spark, out_dir).read().where(F.col("requests") > 0)
+    return read_leads(spark, out_dir)
 
 
 def channel_records(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
@@ -62,40 +48,10 @@ def channel_records(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
             F.col(record_id).alias("record_id"),
             F.col(received_at).alias("received_at"),
             revision.cast("bigint").alias("revision"),
-            *("name", "email", "phone", "service", "violations"),
+            *("name", "email", "phone", "service", "message", "violations"),
         )
 
 
-def lead_table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """Open the table of leads under ``out_dir``; the first merge creates it.
-
-    An address whose records have all been corrected away keeps a row with no ``requests``.
-    """
-    return VersionedTable(spark, f"{out_dir}/leads", LEADS_SCHEMA, key=("email",))
-
-
-def merge_leads(records: DataFrame, out_dir: str) -> None:
-    """Upsert the leads that these records belong to, or belonged to before a late correction.
-
-    A ledger, bucketed by address, holds every version of a record once, and the leads that a batch
-    touches are recomputed from their buckets. So the order of merges doesn't matter, and a
-    repeated or interrupted one counts nothing twice.
-    """
-    spark = records.sparkSession
-    ledger = AppendTable(
-        spark,
-        f"{out_dir}/lead_records",
-        f"{_VERSION_SCHEMA}, belongs boolean, bucket int",
-        ("email", *_RECORD, *_VERSION),
-        partition_by=("bucket",),
-    )
-    bucket = F.pmod(F.hash("email"), F.lit(LEDGER_BUCKETS))
-    postings = materialize(_postings(records, out_dir).withColumn("bucket", bucket))
-    ledger.append(postings)
-    touched = ledger.read_near(postings).join(postings.select("email").distinct(), "email", "semi")
-    lead_table(spark, out_dir).upsert(_leads(last_per_key(touched, ["email", *_RECORD], _VERSION)))
-
-
 def duplicate_requests(spark: SparkSession, data_dir: str, within_hours: int = 24) -> DataFrame:
     """Mark accepted requests that merely repeat a recent one, so that each is answered once.
 
@@ -154,49 +110,3 @@ def fuzzy_lead_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     records = reduce(DataFrame.unionByName, channel_records(spark, data_dir))
     contacts = records.select("channel", "record_id", "name", "email", "phone").distinct()
     return match_people(contacts, label=F.concat_ws(":", "channel", "record_id"))
-
-
-def _postings(records: DataFrame, out_dir: str) -> DataFrame:
-    """Post each record's newest version to every address that it was ever accepted under.
-
-    ``belongs`` says whether it still is. The history behind this is filed by range of ids.
-    """
-    history = AppendTable(
-        records.sparkSession,
-        f"{out_dir}/record_versions",
-        f"{_VERSION_SCHEMA}, id_range int",
-        (*_RECORD, *_VERSION),
-        partition_by=("channel", "id_range"),
-    )
-    email = F.when(F.col("violations") == "", F.lower("email"))
-    batch = records.withColumns({"email": email, "id_range": id_range("record_id")})
-    batch = materialize(batch.where(F.col("email").isNotNull() | (F.col("revision") > 0)))
-    history.append(batch)
-    versions = history.read_near(batch).join(batch.select(*_RECORD).distinct(), [*_RECORD], "semi")
-    newest = F.max_by(F.struct(*versions.drop(*_RECORD).columns), F.struct(*_VERSION))
-    return (
-        versions.groupBy(*_RECORD)
-        .agg(newest.alias("newest"), F.collect_set("email").alias("addresses"))
-        .select(*_RECORD, "newest.*", F.explode("addresses").alias("address"))
-        .withColumn("belongs", F.col("email").eqNullSafe(F.col("address")))
-        .withColumn("email", F.col("address"))
-    )
-
-
-def _leads(ledger: DataFrame) -> DataFrame:
-    def own(value: Column) -> Column:
-        return F.when(F.col("belongs"), value)
-
-    def listed(column: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_set(own(F.col(column)))), ",")
-
-    position = own(F.struct("received_at", "channel", "record_id"))
-    return ledger.groupBy("email").agg(
-        F.max_by("name", position).alias("name"),
-        F.max_by("phone", F.when(F.col("phone").rlike("[0-9]"), position)).alias("phone"),
-        F.count_if("belongs").alias("requests"),
-        F.min(own(F.col("received_at"))).alias("first_seen"),
-        F.max(own(F.col("received_at"))).alias("last_seen"),
-        listed("service").alias("services"),
-        listed("channel").alias("channels"),
-    )

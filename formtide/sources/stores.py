@@ -202,7 +202,10 @@ class VersionedTable:
     def _commit(
         self, rows: DataFrame, version: int, level: int, first: int, folders: tuple[str, ...] = ()
     ) -> _Commit:
-        folder = f"{self.path}/{version:012d}-{level:02d}-{first}-{uuid.uuid4().hex}"
+        # Of several attempts at one commit, the last sorts last and so is the one that counts.
+        prefix = f"{self.path}/{version:012d}-{level:02d}-{first}"
+        attempt = len(matching_paths(self.spark, f"{prefix}-*"))
+        folder = f"{prefix}-{attempt:06d}{uuid.uuid4().hex}"
         rows = rows.select(*_columns(self.schema), F.lit(version).cast("bigint").alias("_version"))
         if self.filed_by is not None:
             rows, folders = rows.withColumn("file", self.filed_by), ("file",)

@@ -16,11 +16,13 @@ from formtide.plans.intake import (
     store_arrivals,
 )
 from formtide.plans.interactions import page_load_summary
-from formtide.plans.leads import channel_records, lead_table, lead_table_merge, merge_leads
+from formtide.plans.lead_store import merge_leads, read_leads
+from formtide.plans.leads import channel_records, lead_table_merge
 from formtide.plans.localization import catalog_publish
 from formtide.plans.preferences import merge_preferences, preference_table
 from formtide.sources import stores
 from formtide.sources.arrivals import ArrivalRange
+from formtide.sources.files import mark_committed
 from formtide.sources.stores import AppendTable, VersionedTable
 from formtide.sources.tables import LANGUAGE_CHANGES, LOCALE_BUNDLES, QUOTE_REQUESTS
 from tests.support import VALID_FIELDS, at, crash, event, frame, logged, request, tuples, write_site
@@ -213,11 +215,55 @@ def test_a_stopped_lead_merge_counts_nothing_twice(spark, tmp_path, monkeypatch)
         patch.setattr(stores, "mark_committed", crash)
         merge_leads(form, out)
     merge_leads(form, out)
-    assert tuples(lead_table(spark, out).read()) == [
+    assert tuples(read_leads(spark, out)) == [
         ("ana@example.com", "Ana R.", "202 555 0100", 2, at(0), at(9), "nieve,pisos", "form,post")
     ]
 
 
+def submissions(spark, ids, address="concat('person', id)", revision=1):
+    return spark.range(ids.start, ids.stop, numPartitions=1).selectExpr(
+        "'entries' as channel",
+        "id as record_id",
+        "timestamp_seconds(id) as received_at",
+        f"{revision}L as revision",
+        "concat('Name ', id) as name",
+        f"concat({address}, '@example.com') as email",
+        "'' as phone",
+        "'pisos' as service",
+        "'' as violations",
+    )
+
+
+def test_only_a_correction_reads_the_ledger_and_only_its_own_part(spark, tmp_path):
+    merge_leads(submissions(spark, range(1_000)), str(tmp_path))
+    ledger = spark.read.parquet(*map(str, tmp_path.glob("ledger/*")))
+    (needed,) = ledger.where("record_id = 7").select("file").first()
+    for file in tmp_path.glob("ledger/*/*/part-*"):
+        if file.parent.name != f"file={needed}":
+            # Made up for the test: content that fails any job that opens the file.
+            file.write_text("not Parquet")
+    returning_and_new = submissions(spark, range(1_000, 3_000), "concat('person', id - 1000)")
+    merge_leads(returning_and_new, str(tmp_path))
+    merge_leads(submissions(spark, range(7, 8), "'person8'", revision=2), str(tmp_path))
+    requests = {n: 1 + (n < 1_000) for n in range(2_000)} | {7: 1, 8: 3}
+    expected = [(f"person{n}@example.com", f"Name {n + 1_000}", k) for n, k in requests.items()]
+    leads = read_leads(spark, str(tmp_path))
+    assert tuples(leads.select("email", "name", "requests")) == sorted(expected)
+
+
+def test_a_stopped_lead_merge_leaves_no_trace_in_a_different_one(spark, tmp_path, monkeypatch):
+    def stop_before_the_leads(session, folder):
+        return crash() if "/leads/" in folder else mark_committed(session, folder)
+
+    stopped, other = (submissions(spark, range(n, n + 2), "'ana'") for n in (0, 5))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stores, "mark_committed", stop_before_the_leads)
+        merge_leads(stopped, str(tmp_path))
+    for records, expected in [(other, 2), (stopped, 4), (other, 4)]:
+        merge_leads(records, str(tmp_path))
+        assert tuples(read_leads(spark, str(tmp_path)).select("requests")) == [(expected,)]
+
+
 def test_a_new_catalog_replaces_the_old_and_bad_bundles_are_set_aside(spark, tmp_path):
     def site(name, **texts):
         rows = [
