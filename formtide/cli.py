@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +84,8 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             option(help="folder for the job's stores, models and checkpoints")
         elif parameter.annotation == datetime | None:
             option(type=_instant, help="ISO date or time; UTC unless it names an offset")
+        elif parameter.annotation == date | None:
+            option(type=date.fromisoformat, help="ISO date of a UTC day")
         elif isinstance(default, int | float | str):
             option(type=type(default), default=default, help=f"default: {default}")
 

@@ -20,7 +20,9 @@ from formtide.plans import (
     preferences,
     releases,
     retention,
+    revisions,
     services,
+    sheets,
     validation,
 )
 from formtide.streaming import current_state, event_time, in_order, landing
@@ -99,6 +101,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         retention.personal_data_purge,
         maintenance.event_store_compaction,
         backlog.lead_review_backlog,
+        revisions.lead_report_revisions,
+        sheets.request_sheet_export,
         releases.release_conversion_lift,
         estimates.approx_active_users,
         estimates.approx_arrival_delay_quantiles,
