@@ -10,7 +10,7 @@ Runs are repeated until a pair exactly on the threshold is found with the target
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations, count
 from typing import NamedTuple
 
@@ -19,12 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtide.llm.arrays import offsets_of, places_of, scramble
+from formtide.llm.buckets import agreeing_groups
 from formtide.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE, digest_agreement
-from formtide.llm.texts import Texts, block_ranges
-from formtide.operators.graphs import least_connected
+from formtide.llm.texts import Texts
 from formtide.operators.skew import salted_join
-from formtide.workspace import materialize
+from formtide.workspace import leaves_one_stage, materialize
 
 # The levels descended per shuffle. Two tokens make 32 bits, so that unrelated sets rarely meet even
 # among billions. The few sets that go on share a passage, and take more levels to tell apart.
@@ -32,7 +31,6 @@ _FIRST_LEVELS, _LATER_LEVELS = 2, 4
 _PLANNED_DEPTH = _FIRST_LEVELS + _LATER_LEVELS
 _PROBES = 4
 _DENSE_SHARE_OF_THRESHOLD = 0.85
-_MEMBERS_IN_MEMORY = 8_192
 
 
 @dataclass(frozen=True)
@@ -73,6 +71,7 @@ class ChosenPath:
         return reduce(np.convolve, [(1.0 - self.threshold, self.threshold)] * SKETCH_TOKENS)
 
 
+@leaves_one_stage
 def candidate_groups(sets: DataFrame, plan: ChosenPath) -> DataFrame:
     """Group sets, given as ``node``, ``sketch`` and ``digest``, so that similar ones share a group.
 
@@ -82,14 +81,14 @@ def candidate_groups(sets: DataFrame, plan: ChosenPath) -> DataFrame:
     steps = _repeat_runs(sets.select("node", "sketch"), plan)
     small = reduce(DataFrame.unionByName, (step.small for step in steps))
     dense = [step.dense for step in steps if step.dense is not None]
-    digested = small.join(sets.select("node", "digest"), "node")
-    members = F.collect_list(F.struct("node", "digest")).alias("members")
-    buckets = digested.groupBy("path").agg(members)
-    searched = buckets.mapInArrow(
-        partial(_search_buckets, least_agreement=plan.least_agreement()),
-        "group long, node long, leader long",
-    )
-    return materialize(reduce(DataFrame.unionByName, dense, searched).distinct())
+    searched = search_buckets(small.withColumnRenamed("path", "bucket"), sets, plan)
+    return reduce(DataFrame.unionByName, dense, searched).distinct()
+
+
+def search_buckets(members: DataFrame, sets: DataFrame, plan: ChosenPath) -> DataFrame:
+    """Compare the digests of all members of each small bucket, and group those that agree."""
+    least = plan.least_agreement()
+    return agreeing_groups(members, sets, lambda one, other: digest_agreement(one, other) >= least)
 
 
 class _Step(NamedTuple):
@@ -187,39 +186,3 @@ def _agreement(sketch: str, pivot: str) -> Column:
         return pa.array(counts)
 
     return agreement(sketch, pivot)
-
-
-def _search_buckets(
-    batches: Iterator[pa.RecordBatch], least_agreement: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = batch["members"].value_lengths().to_numpy()
-        for some in block_ranges(sizes, _MEMBERS_IN_MEMORY):
-            nodes, digests = batch["members"][some].flatten().flatten()
-            digests = Texts.of(digests).data.view(np.uint64).reshape(len(nodes), -1)
-            yield _as_groups(nodes.to_numpy(), _components(digests, sizes[some], least_agreement))
-
-
-def _components(digests: np.ndarray, sizes: np.ndarray, least_agreement: int) -> np.ndarray:
-    """Connect agreeing digests in many buckets at once, each with the one so many places before.
-
-    Members that are connected already need not be compared.
-    """
-    places, components = places_of(offsets_of(sizes)), np.arange(len(digests))
-    for gap in range(1, sizes.max()):
-        left = np.flatnonzero((places[gap:] >= gap) & (components[gap:] != components[:-gap]))
-        agreement = digest_agreement(digests.take(left, axis=0), digests.take(left + gap, axis=0))
-        if len(left := left[agreement >= least_agreement]):
-            merged = least_connected(components[left], components[left + gap], len(digests))
-            components = merged[components]
-    return components
-
-
-def _as_groups(nodes: np.ndarray, components: np.ndarray) -> pa.RecordBatch:
-    """Name each component by its members, so that the same group from several runs collapses."""
-    names, leaders = np.zeros(len(nodes), np.uint64), nodes.copy()
-    np.add.at(names, components, scramble(~nodes.view(np.uint64)))
-    np.minimum.at(leaders, components, nodes)
-    columns = [names.view(np.int64)[components], nodes, leaders[components]]
-    groups = pa.record_batch(columns, ["group", "node", "leader"])
-    return groups.filter(np.bincount(components)[components] > 1)

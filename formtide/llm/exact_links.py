@@ -1,14 +1,15 @@
 """Confirm candidate groups on their whole texts, without ever listing the pairs of a group.
 
-Each candidate's home is the least leader of its groups. A large home gets a centre, and the sets
-close enough to it form a core, in which every two are provably similar. So a flood of near copies
-is linked and counted in linear time. A home's core and its remainder are cells. Cells are cut into
-blocks of bounded size, and the blocks of two cells that share a group meet in tiles. A pair belongs
-to exactly one tile, so its link can be counted there.
+Candidates live in homes. A large home gets a centre, and the sets close enough to it form a core,
+in which every two are provably similar. So a flood of near copies is linked and counted in linear
+time. A home's core, its rim and its remainder are cells. Cells are cut into blocks of bounded size,
+and the blocks of two cells that share a group meet in tiles. A pair belongs to exactly one tile, so
+its link can be counted there.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -17,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtide.llm.arrays import dense_codes
-from formtide.llm.shingles import shingle_sets
-from formtide.llm.texts import text_blocks
+from formtide.llm.copies import DistinctSets
+from formtide.llm.homes import PLAIN, RIM, Screen, assign_roles, blocks_needed
+from formtide.llm.shingles import Similarity
 from formtide.operators.graphs import least_connected
-from formtide.operators.skew import salted_join
-from formtide.workspace import materialize
+from formtide.operators.skew import Skew, salted_join
+from formtide.workspace import leaves_one_stage, materialize, release
 
-_BLOCK_SETS, _BLOCK_SHINGLES = 256, 500_000
 _LARGE_HOME = 32
 _CENTRE_VOTERS = 9
 _COLUMNS_PER_PRODUCT = 8_192
@@ -36,28 +37,36 @@ class Candidates:
 
     members: DataFrame
     meetings: DataFrame
-    width: int
-    threshold: float
+    similarity: Similarity
 
     @classmethod
-    def arrange(cls, homed: DataFrame, groups: DataFrame, width: int, threshold: float) -> Self:
-        """Arrange sets that come with ``node``, ``home``, ``size``, ``copies`` and ``text``."""
-        members = _with_cores(materialize(homed), width, threshold)
-        members = members.withColumn("cell", F.xxhash64("home", "is_core"))
-        load = F.greatest(F.count("*") / _BLOCK_SETS, F.sum("size") / _BLOCK_SHINGLES)
+    def arrange(
+        cls,
+        corpus: DistinctSets,
+        groups: DataFrame,
+        similarity: Similarity,
+        screen: Screen,
+        only_connects: bool = False,
+    ) -> Self:
+        """Arrange the sets of candidate groups, and release the groups.
+
+        If ``only_connects``, a core is everything similar to its home's most central set. That is
+        larger and still connected, but its links can no longer be counted.
+        """
+        sets = corpus.with_texts(groups)
+        roles = assign_roles(sets, groups, similarity, screen)
+        members = _in_cells(sets, roles, similarity, only_connects)
         cells = members.groupBy("cell", "is_core").agg(
-            F.ceil(load).alias("n_blocks"),
+            blocks_needed().alias("n_blocks"),
             F.sum("copies").alias("total"),
             F.min("node").alias("peer"),
         )
         notable = materialize(cells.where("is_core or n_blocks > 1").drop("is_core"))
         members = salted_join(members, notable, "cell", identity="node", how="left")
         members = members.fillna({"n_blocks": 1})
-        present = groups.join(members, "node").select("group", "cell", "n_blocks").distinct()
-        partners = present.toDF("group", "partner", "partner_blocks")
-        meetings = present.join(partners, "group").where(F.col("cell") != F.col("partner"))
-        meetings = materialize(meetings.drop("group", "n_blocks").distinct())
-        return cls(members, meetings, width, threshold)
+        meetings = _meetings(roles.join(members, ["node", "role"]))
+        release(groups, sets, roles)
+        return cls(members, meetings, similarity)
 
     def link_summaries(self) -> DataFrame:
         """Return rows of ``node``, ``peer`` and ``n_links``, a few for each node that has links.
@@ -78,7 +87,8 @@ class Candidates:
 
     def tiles(self, is_wanted: Column) -> DataFrame:
         """Address each member's text to every tile of the wanted meetings that it is part of."""
-        at_home = self.members.selectExpr("*", "cell as partner", "n_blocks as partner_blocks")
+        inside = self.members.where(~F.col("is_rim"))
+        at_home = inside.selectExpr("*", "cell as partner", "n_blocks as partner_blocks")
         away = salted_join(self.members, self.meetings, "cell", identity="node")
         invited = at_home.unionByName(away).where(is_wanted)
         every_block = F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1))
@@ -92,11 +102,11 @@ class Candidates:
         )
 
     def _verify(self, tiles: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
-        width, threshold = self.width, self.threshold
+        similarity = self.similarity
 
         def verify(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("node")
-            return report(tile, *_links(tile, width, threshold))
+            return report(tile, *_links(tile, similarity))
 
         return tiles.groupBy(_TILE).applyInArrow(verify, schema)
 
@@ -112,51 +122,112 @@ def is_near_centre(shingles: np.ndarray, centre: np.ndarray, threshold: float) -
     return (len(centre) - 2 * lacks) / (len(centre) + 2 * adds) >= threshold
 
 
-def _with_cores(homed: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Add ``is_core``. A centre is the shingles that most of a few random members have."""
+@leaves_one_stage
+def _in_cells(
+    sets: DataFrame, roles: DataFrame, similarity: Similarity, only_connects: bool
+) -> DataFrame:
+    """Give each set, for each of its roles, a ``cell`` with ``is_core`` and ``is_rim``."""
+    home = F.xxhash64(F.min("leader"), F.col("role") == PLAIN).alias("home")
+    homes = materialize(roles.groupBy("node", "role").agg(home))
+    homed, is_rim = sets.join(homes, "node"), F.col("role") == RIM
+    centres = _majority_centres(sets, homes, similarity)
+    if centres is None:
+        members = homed.withColumn("is_core", F.lit(False))
+    else:
+        skew = Skew.measure(homes, ["home"], ["node"])
+        if only_connects:
+            likeness = _against_centre(_jaccard, similarity)
+            is_core = likeness >= similarity.threshold
+            centres = _most_central_sets(skew.join(homed, centres), sets, likeness, similarity)
+        else:
+            is_near = partial(is_near_centre, threshold=similarity.threshold)
+            is_core = (_against_centre(is_near, similarity) > 0) & ~is_rim
+        members = skew.join(homed, centres, "left").withColumn("is_core", is_core).drop("centre")
+    members = members.withColumn("is_rim", is_rim & ~F.col("is_core"))
+    return members.withColumn("cell", F.xxhash64("home", "is_core", "is_rim"))
+
+
+@leaves_one_stage
+def _meetings(members: DataFrame) -> DataFrame:
+    """List each ``cell`` with every other that shares a group with it, unless both are rims."""
+    present = materialize(members.select("group", "cell", "n_blocks", "is_rim").distinct())
+    hosts = present.where(~F.col("is_rim")).toDF("group", "host", "host_blocks", "is_host_rim")
+    paired = salted_join(present, hosts, "group", identity="cell").where("cell != host")
+    there = F.struct("cell", F.col("host").alias("partner"), F.col("host_blocks").alias("n_blocks"))
+    back = F.struct(F.col("host").alias("cell"), F.col("cell").alias("partner"), "n_blocks")
+    both_ways = paired.select(F.inline(F.array(there, back)))
+    return both_ways.distinct().withColumnRenamed("n_blocks", "partner_blocks")
+
+
+def _majority_centres(
+    sets: DataFrame, homes: DataFrame, similarity: Similarity
+) -> DataFrame | None:
+    """Give each large home, if any, the shingles that most of a few random inner members have."""
 
     @F.arrow_udf("binary")
     def majority(voters: pa.Array) -> pa.Array:
-        votes = (np.concatenate([*_sets(texts.values, width)]) for texts in voters)
+        votes = (np.concatenate([*similarity.sets_in(texts.values)]) for texts in voters)
         tallies = (np.unique(shingles, return_counts=True) for shingles in votes)
         centres = (shingles[2 * n > _CENTRE_VOTERS].tobytes() for shingles, n in tallies)
         return pa.array(centres, pa.binary())
 
-    @F.arrow_udf("boolean")
-    def is_core(texts: pa.Array, centres: pa.Array) -> pa.Array:
-        sets = (np.frombuffer(centre.as_py() or b"", np.uint64) for centre in centres)
-        near = (is_near_centre(*both, threshold) for both in zip(_sets(texts, width), sets))
-        return pa.array(near, pa.bool_())
-
-    drawn = (F.min_by("node", F.xxhash64("node", F.lit(n))) for n in range(_CENTRE_VOTERS))
-    homes = homed.groupBy("home").agg(F.count("*").alias("n_sets"), F.array(*drawn).alias("drawn"))
-    large = homes.where(F.col("n_sets") > _LARGE_HOME)
-    voters = materialize(large.select(F.explode("drawn").alias("node")))
+    lots = (F.xxhash64("node", F.lit(number)) for number in range(_CENTRE_VOTERS))
+    drawn = F.array(*(F.min_by("node", F.struct(F.col("role") == RIM, lot)) for lot in lots))
+    sized = homes.groupBy("home").agg(F.count("*").alias("n_sets"), drawn.alias("drawn"))
+    large = sized.where(F.col("n_sets") > _LARGE_HOME)
+    voters = materialize(large.select("home", F.explode("drawn").alias("node")))
     if voters.isEmpty():
-        return homed.withColumn("is_core", F.lit(False))
-    ballots = homed.join(voters, "node").groupBy("home").agg(F.collect_list("text").alias("texts"))
-    centres = materialize(ballots.select("home", majority("texts").alias("centre")))
-    centred = salted_join(homed, centres, "home", identity="node", how="left")
-    text = F.when(F.col("centre").isNotNull(), F.col("text"))
-    return materialize(centred.withColumn("is_core", is_core(text, "centre")).drop("centre"))
+        return None
+    ballots = sets.join(voters, "node").groupBy("home").agg(F.collect_list("text").alias("texts"))
+    return materialize(ballots.select("home", majority("texts").alias("centre")))
+
+
+def _most_central_sets(
+    centred: DataFrame, sets: DataFrame, likeness: Column, similarity: Similarity
+) -> DataFrame:
+    """Replace each home's centre by the set of the member that is most like it."""
+
+    @F.arrow_udf("binary")
+    def as_centre(texts: pa.Array) -> pa.Array:
+        return pa.array((shingles.tobytes() for shingles in similarity.sets_in(texts)), pa.binary())
+
+    rated = centred.select("home", "node", likeness.alias("likeness"))
+    best = rated.groupBy("home").agg(F.max_by("node", F.struct("likeness", "node")).alias("node"))
+    chosen = sets.join(materialize(best), "node")
+    return materialize(chosen.select("home", as_centre("text").alias("centre")))
+
+
+def _against_centre(
+    measure: Callable[[np.ndarray, np.ndarray], float], similarity: Similarity
+) -> Column:
+    """Measure a row's set against its ``centre``, or give 0 if it has none."""
+
+    @F.arrow_udf("double")
+    def measured(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        centres = (np.frombuffer(centre.as_py() or b"", np.uint64) for centre in centres)
+        pairs = zip(similarity.sets_in(texts), centres)
+        return pa.array([float(len(c) and measure(own, c)) for own, c in pairs], pa.float64())
+
+    return measured(F.when(F.col("centre").isNotNull(), F.col("text")), "centre")
 
 
-def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    return (shingles for block in text_blocks(texts) for shingles in shingle_sets(block, width))
+def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared / (len(one) + len(other) - shared)
 
 
-def _links(tile: pa.Table, width: int, threshold: float) -> tuple[np.ndarray, ...]:
+def _links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, ...]:
     """Return the rows of each similar pair of a tile, once, and its similarity."""
-    sets = [shingles for texts in tile["text"].chunks for shingles in _sets(texts, width)]
+    sets = [shingles for texts in tile["text"].chunks for shingles in similarity.sets_in(texts)]
     sizes, blocks = np.array([len(shingles) for shingles in sets]), tile["block"].to_numpy()
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in _TILE)
     shared = np.zeros((len(low), len(high)))
     for has_shingle in _incidence(sets):
         shared += has_shingle[low] @ has_shingle[high].T
-    similarity = shared / (sizes[low, None] + sizes[high] - shared)
-    is_link = similarity >= threshold
+    jaccard = shared / (sizes[low, None] + sizes[high] - shared)
+    is_link = jaccard >= similarity.threshold
     rows, columns = np.nonzero(np.triu(is_link, 1) if np.array_equal(low, high) else is_link)
-    return low[rows], high[columns], similarity[rows, columns]
+    return low[rows], high[columns], jaccard[rows, columns]
 
 
 def _incidence(sets: list[np.ndarray]) -> Iterator[np.ndarray]:

@@ -8,33 +8,26 @@ every link is confirmed on the whole texts.
 from dataclasses import dataclass
 from functools import partial
 
-import xxhash
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtide.llm.chosen_path import ChosenPath, candidate_groups
+from formtide.llm.chosen_path import ChosenPath, candidate_groups, search_buckets
+from formtide.llm.copies import DistinctSets, without_exceptions
 from formtide.llm.exact_links import Candidates
-from formtide.llm.shingles import digest, shingle_sets, sketch
-from formtide.llm.tasks import utf8, with_text_columns
-from formtide.llm.texts import Texts
+from formtide.llm.shingles import Similarity, digest, sketch
 from formtide.operators.graphs import connected_components
-from formtide.operators.skew import salted_join
-from formtide.workspace import materialize
-
-# Up to so many ids filter the corpus by broadcast; beyond that its texts are shuffled once.
-MAX_BROADCAST_IDS = 2_000_000
-
-_DESCRIPTION = ("text_hash", "size", "sketch", "digest")
+from formtide.workspace import leaves_one_stage, materialize
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """The outcome of a join, which can be read as classes, or as pairs plus membership."""
 
-    documents: DataFrame
-    sets: DataFrame
+    corpus: DistinctSets
     candidates: Candidates
 
+    @leaves_one_stage
     def classes(self) -> DataFrame:
         """Give each ``doc_id`` its ``class_id`` and ``n_links``.
 
@@ -44,8 +37,8 @@ class JaccardJoin:
         summaries = materialize(self.candidates.link_summaries())
         links = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         clusters = connected_components(summaries.select("node", "peer"))
-        by_set = self.sets.join(links, "node", "left").join(clusters, "node", "left")
-        return self._by_document(
+        by_set = self.corpus.sets.join(links, "node", "left").join(clusters, "node", "left")
+        return self.corpus.by_document(
             by_set.select(
                 "fingerprint",
                 F.coalesce("cluster", "node").alias("class_id"),
@@ -55,16 +48,13 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """Give each ``doc_id`` its ``representative``, the least id with the same n-grams."""
-        return self._by_document(self.sets.selectExpr("fingerprint", "node as representative"))
+        named = self.corpus.sets.selectExpr("fingerprint", "node as representative")
+        return self.corpus.by_document(named)
 
     def pairs(self) -> DataFrame:
         """List similar pairs of representatives: ``left_id`` < ``right_id``, and ``jaccard``."""
         return self.candidates.pairs()
 
-    def _by_document(self, by_set: DataFrame) -> DataFrame:
-        documents = self.documents.select(F.col("node").alias("doc_id"), "fingerprint")
-        return salted_join(documents, by_set, "fingerprint", identity="doc_id").drop("fingerprint")
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -80,31 +70,17 @@ def jaccard_join(
     Ids are integers. Rows without one take no part, and rows that share one are a single document,
     whose text is the one with the greatest hash. Other columns are ignored.
 
-    Copies and close near copies take linear time. Only many texts that are all about as similar as
-    the threshold must be compared with one another, which is spread over tiles.
+    Copies and close near copies take linear time. So do pages that share a template but have words
+    of their own, since their rarest shingles keep them apart. Texts are compared with one another,
+    in tiles, only where many share even their rarest shingles and are not close to a common centre:
+    copies with edits all over, for instance, or pages made wholly of stock passages.
     """
-    texts = _texts(docs, id_col, text_col)
-    schema = "fingerprint binary, size long, sketch binary, digest binary"
-    sketched = with_text_columns(texts, "text", schema, partial(_describe, width=width))
-    documents = materialize(
-        sketched.groupBy("node")
-        .agg(
-            F.max(F.struct(*_DESCRIPTION, "fingerprint")).alias("chosen"),
-            F.count("*").alias("n_rows"),
-        )
-        .select("node", "n_rows", "chosen.*")
-    )
-    sets = materialize(
-        documents.groupBy("fingerprint")
-        .agg(
-            F.min(F.struct("node", *_DESCRIPTION)).alias("first"),
-            F.count("*").alias("copies"),
-        )
-        .select("fingerprint", "copies", "first.*")
-    )
-    groups = candidate_groups(sets, plan)
-    candidates = Candidates.arrange(_homed(texts, sets, groups), groups, width, plan.threshold)
-    return JaccardJoin(documents, sets, candidates)
+    similarity = Similarity(width, plan.threshold)
+    schema = "sketch binary, digest binary"
+    corpus = DistinctSets.of(docs, similarity, schema, _sketches, id_col, text_col)
+    groups = candidate_groups(corpus.sets, plan)
+    screen = partial(search_buckets, sets=corpus.sets, plan=plan)
+    return JaccardJoin(corpus, Candidates.arrange(corpus, groups, similarity, screen))
 
 
 def drop_near_duplicates(
@@ -118,51 +94,15 @@ def drop_near_duplicates(
 
     Rows without an id all stay.
     """
-    join = jaccard_join(docs, plan, width, id_col, text_col)
-    classes = join.classes().withColumnRenamed("doc_id", "node")
-    stays = F.col("class_id") == F.col("node")
-    exceptions = materialize(
-        classes.join(join.documents, "node")
-        .where(~stays | (F.col("n_rows") > 1))
-        .select("node", "text_hash", stays.alias("stays"))
-    )
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col(id_col).cast("long").alias("node"),
-        F.xxhash64(utf8(text_col)).alias("text_hash"),
-    )
-    ids = exceptions.select("node")
-    kept = rows.join(F.broadcast(ids) if _is_small(ids) else ids, "node", "left_anti").select("row")
-    if not (repeated := exceptions.where("stays")).isEmpty():
-        single = rows.dropDuplicates(["node", "text_hash"]).join(repeated, ["node", "text_hash"])
-        kept = kept.unionByName(single.select("row"))
-    return kept.select("row.*")
-
-
-def _is_small(ids: DataFrame) -> bool:
-    return ids.count() <= MAX_BROADCAST_IDS
-
-
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), utf8(text_col).alias("text"))
-    return texts.where(F.col("node").isNotNull()).withColumn("text_hash", F.xxhash64("text"))
-
-
-def _describe(texts: Texts, width: int) -> dict:
-    sets = shingle_sets(texts, width)
+
+    @leaves_one_stage
+    def exceptions() -> DataFrame:
+        join = jaccard_join(docs, plan, width, id_col, text_col)
+        return join.corpus.exceptions(join.classes().selectExpr("*", "class_id = doc_id as kept"))
+
+    return without_exceptions(docs, exceptions(), id_col, text_col)
+
+
+def _sketches(sets: list[np.ndarray]) -> dict:
     sketches = [sketch(shingles) for shingles in sets]
-    return {
-        "fingerprint": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
-        "size": [len(shingles) for shingles in sets],
-        "sketch": sketches,
-        "digest": [digest(tokens) for tokens in sketches],
-    }
-
-
-def _homed(texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Fetch the text of each set that is in a group, and name its ``home``."""
-    homes = groups.groupBy("node").agg(F.min("leader").alias("home"))
-    homes = homes.join(sets.select("node", "text_hash", "size", "copies"), "node")
-    if _is_small(groups):
-        texts = texts.join(F.broadcast(groups.select("node")), "node", "left_semi")
-    return texts.dropDuplicates(["node", "text_hash"]).join(homes, ["node", "text_hash"])
+    return {"sketch": sketches, "digest": [digest(tokens) for tokens in sketches]}

@@ -1,10 +1,16 @@
 """The set of word n-grams of a text, a short sketch of that set, and a shorter digest."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
 
 from formtide.llm.arrays import scramble
-from formtide.llm.texts import Texts
+from formtide.llm.texts import Texts, text_blocks
 
+# The only shingle of a text without words.
+NO_WORDS = 0
 SKETCH_TOKENS = 128
 TOKEN_TYPE = np.dtype("<u2")
 
@@ -13,6 +19,27 @@ _MULTIPLIERS = _SEEDS.astype(np.uint32) | 1
 _SHINGLES_PER_STEP = 512
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Texts are similar from a Jaccard ``threshold`` on, over their shingles of ``width`` words."""
+
+    width: int = 5
+    threshold: float = 0.8
+    ignores_case: bool = False
+
+    def __post_init__(self) -> None:
+        if self.width < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("Need shingles of a word or more, and a threshold in (0, 1].")
+
+    def sets_of(self, texts: Texts) -> list[np.ndarray]:
+        """Return the set of each text of a block. Ignoring case lowers A to Z only."""
+        return shingle_sets(texts.lowered() if self.ignores_case else texts, self.width)
+
+    def sets_in(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """Yield the set of each text of an Arrow column."""
+        return (shingles for block in text_blocks(column) for shingles in self.sets_of(block))
+
+
 def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
     """Return for each text the sorted, distinct 64-bit hashes of its runs of ``width`` words.
 

@@ -9,8 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from formtide.llm import chosen_path, exact_links
-from formtide.llm import jaccard_join as module
+from formtide.llm import chosen_path, copies, exact_links, homes
 from formtide.llm.chosen_path import ChosenPath, candidate_groups
 from formtide.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from formtide.llm.shingles import TOKEN_TYPE, digest, digest_agreement, shingle_sets, sketch
@@ -122,8 +121,8 @@ def test_classes_pairs_and_membership_equal_brute_force(spark):
 
 
 def test_large_groups_and_common_passages_lose_no_link(spark, monkeypatch, tiny_hot_keys):
-    monkeypatch.setattr(exact_links, "_BLOCK_SETS", 16)
-    monkeypatch.setattr(module, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(homes, "BLOCK_SETS", 16)
+    monkeypatch.setattr(copies, "MAX_BROADCAST_IDS", 0)
     sharing = [f"{prose(n, 60)} {prose('passage', 40)}" for n in range(60)]
     texts = [*sharing, *(edited(text, 0) for text in sharing[:10]), *[prose("copy")] * 80]
     texts += [edited(prose("near", 100), n, *[n * 7] * (n % 3 == 0)) for n in range(60)]
@@ -148,6 +147,28 @@ def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark, monkeyp
     assert [tuple(row) for row in classes.drop("doc_id").distinct().collect()] == [(0, 2_999)]
 
 
+def test_links_between_hubs_and_their_rim_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(homes, "BLOCK_SETS", 16)
+    texts = [f"{prose('template', 104)} {prose(n, 1 + n % 32)}" for n in range(200)]
+    texts += [edited(text, n) for n, text in enumerate(texts[:40])] + texts[10:20]
+    join = jaccard_join(documents(spark, texts))
+    assert records(join.classes()) == plain_classes(texts)
+    assert join.candidates.members.where("is_rim").count() > 50
+
+
+def test_templated_pages_are_compared_only_with_their_own_near_copies(spark):
+    sent = []
+    for n_pages in (2_000, 8_000):
+        pages = [f"{numbered('menu', 0, 75)} {numbered(n, 0, 21)}" for n in range(n_pages)]
+        join = jaccard_join(documents(spark, [*pages, *(edited(page, 9) for page in pages[::50])]))
+        linked = [(row["class_id"], row["n_links"]) for row in records(join.classes())]
+        planted = [(n, 1) for n in range(0, n_pages, 50)]
+        assert linked == [(n, int(n % 50 == 0)) for n in range(n_pages)] + planted
+        sent.append(join.candidates.tiles(F.lit(True)).count())
+        assert sent[-1] < n_pages / 4
+    assert sent[1] <= 5 * sent[0]
+
+
 def test_one_row_of_each_class_stays(spark):
     texts = [edited(prose(0), 3), prose(0), prose(1), prose(1), prose(2), prose(3), "a", "a", None]
     docs = documents(spark, texts, ids=[9, -4, 5, 5, 6, 6, None, None, 7], row="x", node="y")
