@@ -15,6 +15,7 @@ MAX_PATTERNS = 63
 MAX_STATES = 100_000
 
 _LANE_BYTES = 512
+_TRAIL_STEP = 32
 _TOKEN = re.compile(
     r"\(\?:|\{\d+(?:,\d*)?\}|\[\^?\]?(?:\\.|[^\]\\])*\]|\\x[0-9a-fA-F]{2}|\\.|.", re.DOTALL
 )
@@ -34,9 +35,14 @@ class Automaton:
     accepts: np.ndarray
     dead_state: int | None
 
-    def longest_match(self, text: bytes, start: int) -> int | None:
-        """Return where the longest match that begins at ``start`` ends, if there is one."""
+    def longest_match(self, text: bytes, start: int, dead_ends: set | None = None) -> int | None:
+        """Return where the longest match that begins at ``start`` ends, if there is one.
+
+        Searches of one text may share ``dead_ends``, where they note the states from which no match
+        followed. Then none reads on where another has failed, and all together take linear time.
+        """
         moves, accepts = memoryview(self.moves), memoryview(self.accepts)
+        dead_ends, trail = set() if dead_ends is None else dead_ends, []
         state, end = 0, start if accepts[0] else None
         for position in range(start, len(text)):
             state = moves[state, self.classes[text[position]]]
@@ -44,35 +50,37 @@ class Automaton:
                 break
             if accepts[state]:
                 end = position + 1
+            elif position % _TRAIL_STEP == 0:
+                if (position, state) in dead_ends:
+                    break
+                trail.append((position, state))
+        dead_ends.update(step for step in trail if step[0] >= (end or 0))
         return end
 
-    def scan(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def scan(self, data: bytes, restarts: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
         """Run over ``data``, and return the positions that accept with their ``accepts`` bits.
 
-        The data is cut into lanes that advance together, one array operation per step. Each lane
-        guesses that it begins in the start state, and is then corrected from its true first state
-        until the two runs meet, which usually takes a few bytes.
+        At each of the sorted ``restarts`` the automaton goes back to its start, by reading one more
+        symbol. The data is cut into lanes that advance together, one array operation per step. Each
+        lane guesses that it begins in the start state, and is then corrected from its true first
+        state until the two runs meet, which usually takes a few bytes.
         """
-        symbols = data.translate(self.classes) + bytes(-len(data) % _LANE_BYTES)
-        steps = np.frombuffer(symbols, np.uint8).reshape(-1, _LANE_BYTES).T.copy()
+        restart, moves = self.moves.shape[1], np.pad(self.moves, ((0, 0), (0, 1)))
+        n_fillers = -(len(data) + len(restarts)) % _LANE_BYTES
+        restarts = np.concatenate([restarts, np.full(n_fillers, len(data))]).astype(np.int64)
+        symbols = np.frombuffer(data.translate(self.classes), np.uint8)
+        symbols = np.insert(symbols.astype(np.min_scalar_type(restart)), restarts, restart)
+        steps = symbols.reshape(-1, _LANE_BYTES).T.copy()
         guessed = np.empty(steps.shape, np.int32)
         current = np.zeros(steps.shape[1], np.int32)
         for step, column in enumerate(steps):
-            current = guessed[step] = self.moves.take(current * self.moves.shape[1] + column)
+            current = guessed[step] = moves.take(current * moves.shape[1] + column)
         states = guessed.T.ravel()
-        self._correct_lanes(memoryview(states), symbols)
-        positions = np.flatnonzero((self.accepts != 0)[states[: len(data)]])
-        return positions, self.accepts[states[positions]]
-
-    def _correct_lanes(self, states: memoryview, symbols: bytes) -> None:
-        moves = memoryview(self.moves)
-        for start in range(_LANE_BYTES, len(symbols), _LANE_BYTES):
-            state = states[start - 1]
-            for position in range(start, start + _LANE_BYTES):
-                state = moves[state, symbols[position]]
-                if state == states[position]:
-                    break
-                states[position] = state
+        _correct_lanes(*map(memoryview, (moves, states, symbols)))
+        found = np.flatnonzero((self.accepts != 0)[states])
+        found = found[symbols[found] != restart]
+        n_inserted = np.searchsorted(restarts + np.arange(len(restarts)), found)
+        return found - n_inserted, self.accepts[states[found]]
 
 
 def compile_matcher(*parts: str) -> Automaton:
@@ -88,6 +96,16 @@ def compile_start_finder(patterns: Sequence[Sequence[str]]) -> Automaton:
     return _compile(patterns, finds_starts=True)
 
 
+def _correct_lanes(moves: memoryview, states: memoryview, symbols: memoryview) -> None:
+    for start in range(_LANE_BYTES, len(symbols), _LANE_BYTES):
+        state = states[start - 1]
+        for position in range(start, start + _LANE_BYTES):
+            state = moves[state, symbols[position]]
+            if state == states[position]:
+                break
+            states[position] = state
+
+
 class _Fragment(NamedTuple):
     """The positions where a piece of a pattern can begin and end, and whether it may be empty."""
 

@@ -47,7 +47,11 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 
-# The publicly documented shapes of common credentials.
+_KEY_LABEL = "[A-Z0-9 ]*PRIVATE KEY( BLOCK)?-----"
+_SYMBOLS = "!#$%&*?@^~"
+
+# The publicly documented shapes of common credentials. A private key may have header lines or be
+# cut off, and a password may hold symbols, at which the base rule stops.
 FORMAT_RULES = (
     SecretRule("github", r"(gh[oprsu]|github_pat)_\w+", min_length=40, min_entropy=3.0),
     SecretRule("slack", r"xox[abprs]-[\w-]+", min_length=24, min_entropy=3.0),
@@ -58,7 +62,15 @@ FORMAT_RULES = (
     SecretRule("url_login", r"[\w.%-]+:[^\s/@]+@", context="://"),
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w\s+/=\\]+-----END [A-Z ]*PRIVATE KEY-----",
+        rf"-----BEGIN {_KEY_LABEL}((-{{0,4}}[^-])+-----END {_KEY_LABEL}|(\r?\n[\w+/=]+)+)",
+        min_length=64,
+    ),
+    SecretRule(
+        "password",
+        context=r"""(?i)(password|passwd|secret)["']? *[:=] *["']?""",
+        secret=rf"[\w+/.=-]*[{_SYMBOLS}][{_SYMBOLS}\w+/.=-]*",
+        min_length=8,
+        min_entropy=2.5,
     ),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
@@ -117,10 +129,10 @@ class _Scanner:
     def matches(self, texts: Texts) -> Iterator[tuple[bytes, list[_Match]]]:
         """Yield each text with its sorted matches.
 
-        A block is scanned as one string. That can only add starts whose match would run on into
-        the next text, and those come to nothing when read forwards within their own.
+        The finder starts afresh with each text, so every start that it marks has a match there.
         """
-        from_end, rule_bits = self.finder.scan(texts.data[::-1].tobytes())
+        restarts = len(texts.data) - texts.offsets[::-1]
+        from_end, rule_bits = self.finder.scan(texts.data[::-1].tobytes(), restarts)
         starts, rule_bits = len(texts.data) - 1 - from_end[::-1], rule_bits[::-1]
         bounds = np.searchsorted(starts, texts.offsets).tolist()
         for text, offset, low, high in zip(texts, texts.offsets, bounds, bounds[1:]):
@@ -131,11 +143,11 @@ class _Scanner:
             yield text, sorted(found)
 
     def _leftmost(self, text: bytes, number: int, starts: list[int]) -> Iterator[_Match]:
-        rule, used_up = self.rules[number], 0
+        rule, used_up, dead_ends = self.rules[number], 0, set()
         for start in starts:
-            if start < used_up or (end := self.matchers[number].longest_match(text, start)) is None:
+            if start < used_up:
                 continue
-            used_up = end
+            used_up = end = self.matchers[number].longest_match(text, start, dead_ends)
             secret_start = start + self.contexts[number].longest_match(text[start:end], 0)
             secret = text[secret_start:end]
             if len(secret) >= rule.min_length and _entropy(secret) >= rule.min_entropy:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -94,6 +95,36 @@ def test_known_formats_are_found_and_prose_is_left_alone(spark):
     assert found == [*([(kind, 2, 2 + len(text))] for kind, text in examples.items()), [], []]
 
 
+def test_keys_with_headers_cut_keys_and_passwords_with_symbols_are_hidden_whole(spark):
+    body = f"{FILLER}\n{FILLER}=\n"
+    headers = {
+        "RSA PRIVATE KEY": "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n",
+        "PGP PRIVATE KEY BLOCK": "Comment: made up - https://example.com (é)\n\n",
+    }
+    keys = [f"-----BEGIN {k}-----\n{lines}{body}-----END {k}-----" for k, lines in headers.items()]
+    keys.append(f"-----BEGIN EC PRIVATE KEY-----\n{body.strip()}")
+    texts = [*(f"a {key} z" for key in keys), "password=hunter22!x$Zq9 z", "password: ********"]
+    hidden = [*["a [REDACTED] z"] * 3, "password=[REDACTED] z", None]
+    assert [row["redacted"] for row in records(redact_secrets(documents(spark, texts)))] == hidden
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("ab", max_size=300), max_size=6))
+def test_a_scan_with_restarts_equals_separate_scans(texts):
+    finder = compile_start_finder([["ab+a"], ["(aa)*"]])
+    starts = [sum(map(len, texts[:n])) for n in range(len(texts))]
+    scans = (zip(*finder.scan(text.encode())) for text in texts)
+    expected = [(start + at, bits) for start, found in zip(starts, scans) for at, bits in found]
+    assert list(zip(*finder.scan("".join(texts).encode(), starts))) == expected
+
+
+def test_hostile_texts_take_linear_time(spark):
+    started = time.monotonic()
+    assert spans(spark, ["eyJ" * 333_333, ".eyJa.b", *[""] * 6]) == [[]] * 8
+    (found,) = spans(spark, ["a" * 100_000], [SecretRule("overrun", "a|a+b")])
+    assert len(found) == 100_000 and time.monotonic() - started < 120
+
+
 def test_ties_follow_the_order_of_the_rules(spark):
     rules = [SecretRule("z", "ab"), SecretRule("a", "abc")]
     assert spans(spark, ["abc"], rules) == [[("z", 0, 2), ("a", 0, 3)]]
