@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtide.llm.arrays import binary_array, buffers_of, list_array, offsets_of
+from formtide.llm.split_pattern import pinned_split_pattern
 from formtide.llm.tasks import per_worker, with_text_columns
 from formtide.llm.texts import Texts, block_ranges
-from formtide.llm.token_cache import SPLIT_PATTERN, CachedEncoder
+from formtide.llm.token_cache import CachedEncoder
 
 _REMEMBERED_PAIRS = 1 << 18
 _IDS_PER_BLOCK = 1 << 20
@@ -42,7 +43,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "t
 
     Each match of ``SPLIT_PATTERN`` is encoded on its own: as one token if it is one, and otherwise
     as merging the lowest-ranked pair first, the leftmost of a tie, would. What counts as a letter
-    or a number follows the Unicode version of the installed ``regex`` module.
+    or a number follows the Unicode version of tiktoken.
 
     A null or empty text gets no ids. Texts and words of any length are encoded whole and without a
     shuffle, repeated rows alike. An input column named ``ids`` is replaced.
@@ -90,7 +91,8 @@ def encode_and_decode(
 def _shared_encoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[], CachedEncoder]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-    return per_worker(spark, lambda: CachedEncoder(BacktrackingEncoder(ranks).encode))
+    pattern = pinned_split_pattern()
+    return per_worker(spark, lambda: CachedEncoder(BacktrackingEncoder(ranks, pattern).encode))
 
 
 def _decoder(ranks: Mapping[bytes, int]) -> Callable[[np.ndarray, np.ndarray], pa.Array]:
@@ -110,14 +112,14 @@ def _decoder(ranks: Mapping[bytes, int]) -> Callable[[np.ndarray, np.ndarray], p
 class BacktrackingEncoder:
     """Encodes single texts. Bytes are held as Latin-1 strings, which the automaton can search."""
 
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
             self._automaton.add_word(token, (len(token) - 1, token))
         self._automaton.make_automaton()
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = regex.compile(pattern).findall
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
 
     def encode(self, text: bytes) -> list[int]:

@@ -2,7 +2,6 @@
 
 import random
 import sys
-import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -19,12 +18,13 @@ from formtide.llm.byte_bpe import (
     read_ranks,
 )
 from formtide.llm.queries import ENCODING_RANKS
+from formtide.llm.split_pattern import pinned_split_pattern
 from formtide.llm.texts import Texts
 from formtide.llm.token_cache import SPLIT_PATTERN, CachedEncoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, records
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-ANY_TEXT = st.text(st.characters(exclude_categories=("Cn", "Cs")))
+ANY_TEXT = st.text(st.characters(codec="utf-8"))
 
 
 def library(ranks):
@@ -44,7 +44,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def encoders(ranks):
-    return CachedEncoder(BacktrackingEncoder(ranks).encode), library(ranks)
+    return CachedEncoder(BacktrackingEncoder(ranks, pinned_split_pattern()).encode), library(ranks)
 
 
 @settings(deadline=None, max_examples=400)
@@ -56,8 +56,9 @@ def test_any_text_is_encoded_as_the_library_does(encoders, texts):
 
 def test_characters_are_classed_as_the_library_does(encoders):
     ours, theirs = encoders
-    known = [c for c in map(chr, range(sys.maxunicode)) if unicodedata.name(c, "") or c < "\xa0"]
-    texts = [f"a{c} {c}1" for n, c in enumerate(known) if c < "\u3100" or n % 20 == 0]
+    every = [chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n < 0xE000]
+    texts = [f"a{c} {c}1" for n, c in enumerate(every) if c < "\u3100" or n % 20 == 0]
+    texts += ["".join(f" {c}'s" for c in every[n : n + 500]) for n in range(0, len(every), 500)]
     assert encode_block(ours, texts) == [theirs(text) for text in texts]
 
 
@@ -65,7 +66,8 @@ def test_characters_are_classed_as_the_library_does(encoders):
 @given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True), st.text("abc", max_size=30))
 def test_any_ranking_is_followed_even_with_unreachable_tokens(tokens, text):
     ranks = BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}
-    assert BacktrackingEncoder(ranks).encode(text.encode()) == library(ranks)(text)
+    encoder = BacktrackingEncoder(ranks, pinned_split_pattern())
+    assert encoder.encode(text.encode()) == library(ranks)(text)
 
 
 def test_a_full_cache_changes_no_result(encoders, monkeypatch):
