@@ -1,8 +1,9 @@
 """Nearest neighbours by Euclidean distance, from one vantage-point tree per shard.
 
-Vectors are dealt into shards by a hash of their id, so equal vectors cannot crowd one. Queries are
-dealt into blocks, every block meets every tree, and the best of each query's finds are kept.
-Nothing is broadcast or collected, so both sides may be of any size.
+Vectors are dealt into shards by a hash of their id, so equal vectors cannot crowd one. A search
+leaves the trees where they are stored. It broadcasts the queries, in blocks of bounded size, and
+each task takes a block through its trees one after another. Only the ``k`` best finds per query and
+task are shuffled.
 
 On either side, a row takes no part if its id is null, or if its vector is null, empty, all zeros or
 has a null or non-finite component. Rows that share an id count once, with the least of their
@@ -10,6 +11,7 @@ vectors. Only vectors of equal length are compared. Other input columns are igno
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtide.llm.vantage_tree import Search, VantageTree
-from formtide.workspace import materialize
+from formtide.workspace import leaves_one_stage, materialize
 
-_PACKED = "dimension int, part long, n_parts long, ids binary, points binary"
+_INDEX = "dimension int, ids binary, points binary, radii binary, leaf_size long"
+_FINDS = "query_id long, found_id long, score double"
 
 
+@leaves_one_stage
 def build_index(
     vectors: DataFrame,
     shard_values: int = 1 << 18,
@@ -38,19 +42,20 @@ def build_index(
 
     def build(shard: pa.Table) -> pa.Table:
         tree = VantageTree.build(*_arrays(shard), leaf_size)
-        packed = _packed(shard, tree.ids, tree.points)
-        return pa.table(packed | {"radii": [tree.radii.tobytes()], "leaf_size": [leaf_size]})
+        arrays = {name: [getattr(tree, name).tobytes()] for name in ("ids", "points", "radii")}
+        return pa.table({"dimension": shard["dimension"][:1], **arrays, "leaf_size": [leaf_size]})
 
     shards = _dealt(vectors, id_col, vector_col, shard_values).groupBy("dimension", "part")
-    return materialize(shards.applyInArrow(build, f"{_PACKED}, radii binary, leaf_size long"))
+    return shards.applyInArrow(build, _INDEX)
 
 
+@leaves_one_stage
 def search_index(
     index: DataFrame,
     queries: DataFrame,
     k: int = 10,
     factor: float = 1.0,
-    block_values: int = 1 << 19,
+    block_values: int = 1 << 21,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -59,32 +64,38 @@ def search_index(
     The score is the distance in double precision, and ties go to the smaller id. A query never
     finds its own id, and gets all candidates if there are fewer than ``k``. A ``factor`` of 1 gives
     the exact answer; a greater one prunes more, and keeps scores within that factor of the best.
+    The index is scanned once for each block of about ``block_values`` query components.
     """
     if factor < 1 or k < 1:
         raise ValueError("Both k and the pruning factor must be at least 1.")
+    dealt = _dealt(queries, id_col, vector_col, block_values)
+    results = [index.sparkSession.createDataFrame([], f"{_FINDS}, rank int").limit(0)]
+    for dimension, n_blocks in dealt.select("dimension", "n_parts").distinct().collect():
+        trees = index.where(F.col("dimension") == dimension)
+        for number in range(n_blocks):
+            block = dealt.where(f"dimension = {dimension} and part = {number}").toArrow()
+            if len(block):
+                results.append(_search_block(trees, _arrays(block), k, factor))
+    ranked = reduce(DataFrame.unionByName, results)
+    return ranked.select("query_id", "rank", F.col("found_id").alias(id_col), "score")
+
 
-    def pack(block: pa.Table) -> pa.Table:
-        return pa.table(_packed(block, *_arrays(block)))
+def _search_block(trees: DataFrame, queries: tuple, k: int, factor: float) -> DataFrame:
+    block = trees.sparkSession.sparkContext.broadcast(queries)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, block in zip(batch["shard"], batch["block"]):
-                radii = np.frombuffer(shard["radii"].as_py())
-                tree = VantageTree(*_unpacked(shard), radii, shard["leaf_size"].as_py())
-                found = Search(tree, *_unpacked(block), k, factor).found()
-                yield pa.record_batch(list(found), ["query_id", "found_id", "score"])
-
-    dealt = _dealt(queries, id_col, vector_col, block_values).groupBy("dimension", "part")
-    blocks = materialize(dealt.applyInArrow(pack, _PACKED))
-    tiles = _copies(index, "shard", blocks, "block").join(
-        _copies(blocks, "block", index, "shard"), ["dimension", "shard_part", "block_part"]
-    )
-    found = tiles.select("shard", "block").mapInArrow(
-        search, "query_id long, found_id long, score double"
-    )
+        own_trees = (_tree(shard) for batch in batches for shard in batch.to_struct_array())
+        if first := next(own_trees, None):
+            nearest = Search(first, *block.value, k, factor)
+            for tree in own_trees:
+                nearest.extend(tree)
+            yield pa.record_batch(list(nearest.found()), ["query_id", "found_id", "score"])
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "found_id"))
-    ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("found_id").alias(id_col), "score")
+    ranked = trees.mapInArrow(search, _FINDS).withColumn("rank", rank)
+    best = materialize(ranked.where(F.col("rank") <= k))
+    block.destroy()
+    return best
 
 
 def _dealt(rows: DataFrame, id_col: str, vector_col: str, part_values: int) -> DataFrame:
@@ -111,27 +122,12 @@ def _per_dimension(rows: DataFrame, figure: Column) -> DataFrame:
     return F.broadcast(rows.groupBy("dimension").agg(figure))
 
 
-def _copies(parts: DataFrame, name: str, others: DataFrame, other_name: str) -> DataFrame:
-    """Address a copy of each part to every part of the other side."""
-    n_others = _per_dimension(others, F.max("n_parts").alias("n_others"))
-    return parts.join(n_others, "dimension").select(
-        "dimension",
-        F.col("part").alias(f"{name}_part"),
-        F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)).alias(f"{other_name}_part"),
-        F.struct(*parts.columns).alias(name),
-    )
-
-
 def _arrays(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     components = part["vector"].combine_chunks().flatten().to_numpy()
     return part["id"].to_numpy(), components.reshape(len(part), -1)
 
 
-def _packed(part: pa.Table, ids: np.ndarray, points: np.ndarray) -> dict:
-    address = {name: part[name][:1] for name in ("dimension", "part", "n_parts")}
-    return address | {"ids": [ids.tobytes()], "points": [points.tobytes()]}
-
-
-def _unpacked(part: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(part["ids"].as_py(), np.int64)
-    return ids, np.frombuffer(part["points"].as_py()).reshape(len(ids), -1)
+def _tree(shard: pa.StructScalar) -> VantageTree:
+    ids = np.frombuffer(shard["ids"].as_py(), np.int64)
+    points, radii = (np.frombuffer(shard[name].as_py()) for name in ("points", "radii"))
+    return VantageTree(ids, points.reshape(len(ids), -1), radii, shard["leaf_size"].as_py())

@@ -46,7 +46,7 @@ class VantageTree:
 
 
 class Search:
-    """The ``k`` nearest points of one tree for each query, leaving out the query's own id.
+    """The ``k`` nearest points of some trees for each query, leaving out the query's own id.
 
     By the triangle inequality, no point beyond a radius is nearer than the query's gap to it. A
     subtree is skipped when ``factor`` times that gap exceeds the k-th distance found so far. With
@@ -57,19 +57,23 @@ class Search:
     def __init__(
         self, tree: VantageTree, ids: np.ndarray, queries: np.ndarray, k: int, factor: float
     ) -> None:
-        self._tree, self._own_ids, self._queries, self._factor = tree, ids, queries, factor
+        self._own_ids, self._queries, self._factor = ids, queries, factor
         self._query_squares = np.einsum("ij,ij->i", queries, queries)
-        self._point_squares = np.einsum("ij,ij->i", tree.points, tree.points)
         # An empty place holds NaN, which sorts last and is never found to be exceeded.
         self._distances = np.full((len(queries), k), np.nan)
         self._ids = np.zeros((len(queries), k), np.int64)
-        self._home = np.zeros(len(queries), np.int64)
         self.n_compared = 0
-        everyone = np.arange(len(queries))
+        self.extend(tree)
+
+    def extend(self, tree: VantageTree) -> None:
+        """Search one more tree, pruning by what the earlier ones have given."""
+        self._tree, self._point_squares = tree, np.einsum("ij,ij->i", tree.points, tree.points)
+        self._home = np.zeros(len(self._queries), np.int64)
+        everyone = np.arange(len(self._queries))
         for start, end, who in self._home_leaves(0, len(tree.ids), everyone):
             self._home[who] = start
             self._compare(start, end, who)
-        self._visit(0, len(tree.ids), everyone, np.zeros(len(queries)))
+        self._visit(0, len(tree.ids), everyone, np.zeros(len(everyone)))
 
     def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return query ids, point ids and distances, nearest first and ties by id."""

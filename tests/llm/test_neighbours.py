@@ -7,9 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from formtide.llm import neighbours
 from formtide.llm.neighbours import build_index, search_index
 from formtide.llm.vantage_tree import Search, VantageTree
-from tests.llm.support import records
+from formtide.workspace import materialize
+from tests.llm.support import plan_of, records
 
 
 def brute_force(points, queries, k):
@@ -56,12 +58,29 @@ def test_a_greater_factor_prunes_more_and_stays_within_its_bound():
     assert len(set(zip(*relaxed.found())) & set(zip(*exact.found()))) >= 0.9 * 500
 
 
-def test_many_shards_and_blocks_give_the_exact_answer(spark):
+def test_what_earlier_trees_gave_prunes_the_later_ones():
+    points, queries = np.random.default_rng(0).normal(size=(4_000, 4)), list(range(50))
+    trees = [VantageTree.build(ids, points[ids], 16) for ids in np.arange(4_000).reshape(4, -1)]
+    apart = [Search(tree, np.array(queries), points[queries], 10, 1.0) for tree in trees]
+    n_compared_apart, together = sum(one.n_compared for one in apart), apart[0]
+    for tree in trees[1:]:
+        together.extend(tree)
+    assert list(zip(*together.found())) == brute_force(points, queries, 10)
+    assert together.n_compared < 0.8 * n_compared_apart
+
+
+def test_many_shards_and_blocks_give_the_exact_answer_and_shuffle_no_tree(spark, monkeypatch):
     points = np.random.default_rng(1).normal(size=(300, 4)).astype(np.float32)
     points[::3] = points[0]
     vectors = embeddings(spark, list(points))
     index = build_index(vectors, shard_values=200, leaf_size=4)
+    plans = []
+    monkeypatch.setattr(
+        neighbours, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+    )
     found = search_index(index, vectors.where("vec_id % 10 = 0"), block_values=50)
+    inputs = [plan.partition("MapInArrow")[2] for plan in plans if "radii" in plan]
+    assert len(inputs) == 3 and all("Scan" in plan and "Exchange" not in plan for plan in inputs)
     assert index.count() == 6
     assert triples(found) == brute_force(points.astype(float), range(0, 300, 10), 10)
 
