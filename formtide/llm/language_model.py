@@ -12,36 +12,41 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtide.llm.arrays import list_array, offsets_of, sum_by_range
-from formtide.llm.log_bilinear import LogBilinear, Trainer
-from formtide.llm.tasks import blocks_of, utf8, with_text_columns
-from formtide.llm.texts import Texts
+from formtide.llm.arrays import list_array, offsets_of, places_of, scramble, sum_by_range
+from formtide.llm.log_bilinear import LogBilinear, Scorer, Trainer
+from formtide.llm.tasks import sum_over_tasks, utf8, with_text_columns
+from formtide.llm.texts import Texts, block_ranges, byte_sizes
 from formtide.llm.vocabulary import N_ENDINGS, SMOOTHING, Vocabulary, count_tokens, tokens_of
 from formtide.operators.skew import salted_join
-from formtide.workspace import materialize
+from formtide.workspace import materialize, release
 
 _RESULTS = ("n_tokens", "n_known", "base_score", "score")
 _WINDOW = ("older", "newer", "target")
-_WEIGHT_COLUMNS = [f"weight_{number}" for number in range(32)]
 _WARM_UP_PASSES, _WARM_UP_BATCHES = 2, 150
+# The warm-up takes one token in so many from each document that it draws.
+_WARM_UP_THINNING = 8
+# A token that the warm-up sees less often than this starts out as its ending.
+_WARM_UP_SIGHTINGS = 50
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """Sizes that bound everything which leaves the executors.
 
-    ``warm_up_tokens`` bounds the sample that only gives all tasks a common starting point.
+    The ``own_tokens`` most frequent tokens have vectors of their own; the network's size grows in
+    proportion, and the cost of scoring with the square root. The counts of ``common_tokens`` need
+    no join. ``warm_up_tokens`` bounds the sample that only gives all tasks a common starting point,
+    and a task trains on about ``group_tokens``.
     """
 
     width: int = 16
-    context_tokens: int = 511
-    target_tokens: int = 4_096
+    own_tokens: int = 1 << 17
     common_tokens: int = 1 << 18
     warm_up_tokens: int = 1_000_000
+    group_tokens: int = 3_000_000
     epochs: int = 1
     seed: int = 0
 
@@ -63,11 +68,10 @@ class LanguageModel:
         A null or empty text is its end token alone, and long texts are scored whole. Every row is
         scored, repeated ones too. Other columns are kept unless a result has their name.
         """
-        vocabulary, network = self.vocabulary, self.network
-        log_normalisers = network.log_normalisers()
+        vocabulary, scorer = self.vocabulary, Scorer(self.network)
 
         def measure(texts: Texts) -> dict:
-            return _score_common_tokens(texts, vocabulary, network, log_normalisers)
+            return _score_common_tokens(texts, vocabulary, scorer)
 
         carried = docs.drop(text_col, *_RESULTS).columns
         rows = docs.select(
@@ -101,86 +105,105 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, settings: ModelSettings = ModelSettings(), text_col: str = "text"
+    docs: DataFrame,
+    settings: ModelSettings = ModelSettings(),
+    text_col: str = "text",
+    id_col: str = "doc_id",
 ) -> LanguageModel:
     """Count every token of ``docs``, and train the network on every one of them in each epoch.
 
-    In an epoch each task trains a copy of the network on its own documents, and the copies are
-    averaged (iterative parameter mixing), so the weights depend slightly on the partitioning.
+    In an epoch the documents are dealt into groups, each group trains a copy of the network, and
+    the copies are averaged (iterative parameter mixing). Samples and groups follow a hash of text
+    and id, so the model does not depend on how the input is ordered or partitioned.
+
     Null texts count as empty and repeated rows as often as they occur. Without any rows the model
     stays untrained and finds all endings equally likely.
     """
-    texts = docs.select(utf8(text_col).alias("text"))
+    key = F.xxhash64(utf8(text_col), id_col, F.lit(settings.seed))
+    texts = docs.select(utf8(text_col).alias("text"), key.alias("key"))
     counts = count_tokens(texts)
-    vocabulary = Vocabulary.of(
-        counts, settings.common_tokens, settings.target_tokens, settings.context_tokens
-    )
-    network = LogBilinear.untrained(
-        vocabulary.unigram, vocabulary.n_context_symbols(), settings.width, settings.seed
-    )
+    n_common = max(settings.common_tokens, settings.own_tokens)
+    vocabulary = Vocabulary.of(counts, n_common, settings.own_tokens)
+    network = LogBilinear.untrained(vocabulary.unigram, settings.width, settings.seed)
     if vocabulary.n_tokens:
-        n_symbols = max(vocabulary.n_targets, vocabulary.n_contexts)
-        symbols = replace(vocabulary, common=vocabulary.common.take(np.arange(n_symbols)))
-        warmed = _warm_up(texts, symbols, network, settings)
-        network = warmed.model
-        for epoch in range(1, settings.epochs + 1):
-            network = _mixed_epoch(texts, symbols, network, warmed.squares, settings.seed + epoch)
+        symbols = replace(vocabulary, common=vocabulary.common.take(np.arange(vocabulary.n_own)))
+        warmed = _warm_up(_drawn_windows(texts, symbols, settings), symbols, network, settings.seed)
+        network, n_groups = warmed.model, math.ceil(vocabulary.n_tokens / settings.group_tokens)
+        for epoch in range(settings.epochs):
+            dealt = texts.withColumn("key", F.xxhash64("key", F.lit(epoch)))
+            groups = dealt.repartition(n_groups, "key").sortWithinPartitions("key")
+            network = _mixed_epoch(groups, symbols, network, warmed.squares)
     return LanguageModel(counts, vocabulary, network)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
-    for tokens in map(tokens_of, blocks_of(batches)):
-        yield vocabulary.windows(tokens, vocabulary.ranks(tokens))
+def _windows(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield each block's windows, with a lot for each from its document's key and its place."""
+    for batch in batches:
+        for rows in block_ranges(byte_sizes(batch["text"])):
+            tokens = tokens_of(Texts.of(batch["text"][rows]))
+            places = batch["key"][rows].to_numpy()[tokens.owners()] + places_of(tokens.offsets)
+            lots = scramble(places.view(np.uint64)).view(np.int64)
+            yield vocabulary.windows(tokens, vocabulary.ranks(tokens)), lots
+
+
+def _drawn_windows(texts: DataFrame, vocabulary: Vocabulary, settings: ModelSettings) -> np.ndarray:
+    """Draw documents by their keys, and windows from all over those by their lots."""
+    share = settings.warm_up_tokens / vocabulary.n_tokens
+    text_share = min(1.0, _WARM_UP_THINNING * share)
+    last_key, last_lot = ((2 * part - 1) * 2.0**63 for part in (text_share, share / text_share))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows, lots in _windows(batches, vocabulary):
+            yield pa.record_batch([lots, *windows.T], ["lot", *_WINDOW]).filter(lots <= last_lot)
+
+    schema = ", ".join(["lot long", *(f"{name} int" for name in _WINDOW)])
+    drawn = materialize(texts.where(F.col("key") <= last_key).mapInArrow(draw, schema))
+    sample = drawn.orderBy("lot").limit(settings.warm_up_tokens).select(*_WINDOW).toArrow()
+    release(drawn)
+    return np.column_stack([column.to_numpy() for column in sample.columns])
 
 
 def _warm_up(
-    texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, settings: ModelSettings
+    windows: np.ndarray, vocabulary: Vocabulary, network: LogBilinear, seed: int
 ) -> Trainer:
     """Break the network's symmetry once, since copies that each did so would not average well."""
-
-    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in _windows(batches, vocabulary):
-            yield pa.record_batch(dict(zip(_WINDOW, windows.T)))
-
-    share = min(1.0, settings.warm_up_tokens / vocabulary.n_tokens)
-    schema = ", ".join(f"{name} int" for name in _WINDOW)
-    drawn = texts.sample(share, seed=settings.seed).mapInArrow(as_rows, schema)
-    sample = drawn.limit(settings.warm_up_tokens).toArrow()
-    windows = np.column_stack([sample[name].to_numpy() for name in _WINDOW])
-    trainer = Trainer(network, settings.seed)
+    n_symbols = len(vocabulary.unigram)
+    stand_ins = np.arange(n_symbols + 1, dtype=np.int32)
+    rare = np.flatnonzero(np.bincount(windows[:, 2], minlength=n_symbols) < _WARM_UP_SIGHTINGS)
+    stand_ins[rare] = vocabulary.endings()[rare]
+    trainer = Trainer(network, seed)
     for _ in range(_WARM_UP_PASSES):
-        trainer.train(windows, batch_windows=len(windows) // _WARM_UP_BATCHES + 1)
+        trainer.train(stand_ins[windows], batch_windows=len(windows) // _WARM_UP_BATCHES + 1)
+    contexts, _, outputs = trainer.model.parts()
+    contexts[rare], outputs[rare] = contexts[stand_ins[rare]], outputs[stand_ins[rare]]
     return trainer
 
 
 def _mixed_epoch(
-    texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, squares: np.ndarray, seed: int
+    groups: DataFrame, vocabulary: Vocabulary, network: LogBilinear, squares: np.ndarray
 ) -> LogBilinear:
-    """Train a copy per task, and let Spark average the copies by the tokens that each has seen."""
+    """Train a copy per partition, and let Spark add up how they moved and how many there were."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(network, seed << 32 | TaskContext.get().partitionId(), squares)
-        for windows in _windows(batches, vocabulary):
+    def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
+        trainer = None
+        for windows, lots in _windows(batches, vocabulary):
+            trainer = trainer or Trainer(network, abs(int(lots[0])), squares)
             trainer.train(windows)
-        if trainer.n_windows:
-            share = trainer.model.weights.astype(float) * (trainer.n_windows / vocabulary.n_tokens)
-            table = np.pad(share, (0, -len(share) % len(_WEIGHT_COLUMNS)))
-            table = table.reshape(len(_WEIGHT_COLUMNS), -1)
-            yield pa.record_batch([np.arange(table.shape[1]), *table], ["row", *_WEIGHT_COLUMNS])
+        return trainer and np.append(trainer.model.weights - network.weights, np.float32(1))
 
-    schema = ", ".join(["row long", *(f"{name} double" for name in _WEIGHT_COLUMNS)])
-    sums = texts.mapInArrow(train, schema).groupBy("row").sum(*_WEIGHT_COLUMNS).toArrow()
-    weights = np.concatenate([column.to_numpy() for column in sums.sort_by("row").columns[1:]])
-    return replace(network, weights=weights[: len(network.weights)].astype(np.float32))
+    # Half precision halves the shuffle, and makes the sums exact in any order.
+    sums = sum_over_tasks(groups, train, network.weights.size + 1, np.float16)
+    moves = (sums[:-1] / sums[-1]).astype(np.float32).reshape(network.weights.shape)
+    return replace(network, weights=network.weights + moves)
 
 
-def _score_common_tokens(
-    texts: Texts, vocabulary: Vocabulary, network: LogBilinear, log_normalisers: np.ndarray
-) -> dict:
+def _score_common_tokens(texts: Texts, vocabulary: Vocabulary, scorer: Scorer) -> dict:
     """Add up what needs no join, and list the tokens whose counts are still to be looked up."""
     tokens = tokens_of(texts)
     ranks = vocabulary.ranks(tokens)
-    ratios = network.log_ratios(vocabulary.windows(tokens, ranks), log_normalisers)
+    ratios = scorer.log_ratios(vocabulary.windows(tokens, ranks))
     is_rare = ranks == len(vocabulary.common)
     logs = np.zeros(len(ranks))
     logs[~is_rare] = np.log10(vocabulary.common_counts[ranks[~is_rare]] + SMOOTHING)

@@ -3,7 +3,11 @@
 Each of the two preceding symbols has a vector, which a matrix for its position turns into a share
 of a predicted vector. A target's score is its own vector's dot product with that prediction, plus
 its bias. Training is by noise-contrastive estimation (Mnih and Teh, 2012), which never sums over
-all targets. Scoring does, so its probabilities are exactly normalised.
+all targets, and a step touches only the vectors that its batch uses.
+
+Scoring normalises exactly, for each context that occurs. To keep that cheap for a large vocabulary,
+it is done in two steps (Baltescu and Blunsom, 2015): over classes of symbols, and then over the
+members of the target's class. Its cost thus grows with the square root of the vocabulary.
 
 A window is a row of three numbers: the two context symbols, older first, and the target.
 """
@@ -13,73 +17,92 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 
-from formtide.llm.arrays import logistic
+from formtide.llm.arrays import dense_codes, logistic, offsets_of
 
 BATCH_WINDOWS = 8_192
 
 _NOISE_SAMPLES = 8
 _WINDOWS_PER_DRAW = 16
-_NOISE_POOL = 1 << 18
+_NOISE_POOL = 1 << 20
 _LEARNING_RATE, _FIRST_SQUARES = 0.1, 1.0
-_TARGETS_PER_PRODUCT = 2_048
+_SCORES_PER_PRODUCT = 1 << 16
+_GRID = 2.0**-8
 
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """All parameters in one flat array of ``weights``, so that copies are easy to average.
+    """All parameters as rows of one table of ``weights``, so that copies are easy to average.
 
-    ``noise`` is the targets' unigram distribution. Scores are relative to its logarithm, so an
-    untrained model is the unigram model.
+    ``noise`` is the symbols' unigram distribution. Scores are relative to its logarithm, so an
+    untrained model is the unigram model. ``classes`` numbers runs of neighbouring symbols. One more
+    context symbol, after all others, stands for the start of a text.
     """
 
     weights: np.ndarray
     noise: np.ndarray
-    n_contexts: int
-    width: int
+    classes: np.ndarray
 
     @classmethod
-    def untrained(cls, noise: np.ndarray, n_contexts: int, width: int, seed: int) -> Self:
-        """Start with random context vectors, identity matrices and zeros for all targets."""
-        size = (n_contexts + 2 * width) * width + len(noise) * (width + 1)
-        model = cls(np.zeros(size, np.float32), noise, n_contexts, width)
+    def untrained(cls, noise: np.ndarray, width: int, seed: int) -> Self:
+        """Start with random context vectors, identity matrices and zeros for all outputs.
+
+        Classes get equal sums of root frequency, which puts frequent symbols into small ones.
+        """
+        roots = np.sqrt(noise)
+        n_classes = math.ceil(math.sqrt(len(noise)) / 2)
+        classes = dense_codes(((roots.cumsum() - roots) / roots.sum() * n_classes).astype(int))
+        n_rows = 2 * len(noise) + 1 + 2 * width + classes[-1] + 1
+        model = cls(np.zeros((n_rows, width), np.float32), noise, classes.astype(np.int16))
         contexts, positions, _ = model.parts()
         contexts[:] = np.random.default_rng(seed).normal(0, 0.1, contexts.shape)
         positions[:] = np.tile(np.eye(width), (2, 1))
         return model
 
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """View the context vectors, both position matrices, and the targets' vectors and biases."""
-        upper, targets = np.split(self.weights, [(self.n_contexts + 2 * self.width) * self.width])
-        contexts, positions = np.split(upper.reshape(-1, self.width), [self.n_contexts])
-        return contexts, positions, targets.reshape(-1, self.width + 1)
+    def parts(self) -> list[np.ndarray]:
+        """View the context vectors, both position matrices, and the outputs.
 
-    def log_normalisers(self) -> np.ndarray:
-        """Return the log of the sum of all targets' exponentiated scores, for every context pair.
-
-        A score is a sum of one term per position, so its exponential is a product of two factors,
-        and the sums for all pairs at once are a single matrix product.
+        The outputs are the vectors of the symbols and then of the classes. They end in their bias.
         """
-        contexts, positions, targets = self.parts()
-        older, newer = (contexts @ matrix for matrix in np.split(positions, 2))
-        sums = np.zeros((self.n_contexts, self.n_contexts))
-        for start in range(0, len(targets), _TARGETS_PER_PRODUCT):
-            some = slice(start, start + _TARGETS_PER_PRODUCT)
-            vectors, biases = targets[some, :-1].T, targets[some, -1]
-            priors = self.noise[some].astype(np.float32)
-            sums += (np.exp(older @ vectors + biases) * priors) @ np.exp(newer @ vectors).T
-        return np.log(sums).astype(np.float32)
-
-    def log_ratios(self, windows: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
+        n_contexts = len(self.noise) + 1
+        return np.split(self.weights, [n_contexts, n_contexts + 2 * self.weights.shape[1]])
+
+    def class_outputs(self, symbols: np.ndarray) -> np.ndarray:
+        """Return the place among the outputs of each symbol's class."""
+        return self.classes[symbols].astype(np.int32) + len(self.noise)
+
+
+class Scorer:
+    """Gives normalised probabilities by batched matrix products.
+
+    Vectors are rounded to a grid on which those products are exact. A window's probability
+    therefore does not depend on which others share its batch.
+    """
+
+    def __init__(self, model: LogBilinear) -> None:
+        contexts, positions, outputs = model.parts()
+        self._older, self._newer = (_on_grid(contexts @ own) for own in np.split(positions, 2))
+        self._older[:, -1], self._newer[:, -1] = 0, 1
+        class_noise = np.bincount(model.classes, model.noise)
+        priors = np.log(np.concatenate([model.noise / class_noise[model.classes], class_noise]))
+        vectors = _on_grid(outputs)
+        vectors[:, -1] = _on_grid(outputs[:, -1] + priors, _GRID**2)
+        self._symbols, self._class_vectors = np.split(vectors, [len(model.noise)])
+        self._classes, self._class_starts = model.classes, offsets_of(np.bincount(model.classes))
+        self._log_noise = np.log(model.noise)
+
+    def log_ratios(self, windows: np.ndarray) -> np.ndarray:
         """Return, per window, the log of the target's probability over its unigram probability."""
-        contexts, positions, targets = self.parts()
-        ratios = -log_normalisers[windows[:, 0], windows[:, 1]]
-        older, newer = (contexts @ matrix for matrix in np.split(positions, 2))
-        for start in range(0, len(windows), BATCH_WINDOWS):
-            some = slice(start, start + BATCH_WINDOWS)
-            first, second, target = windows[some].T
-            predicted, own = older.take(first, 0) + newer.take(second, 0), targets.take(target, 0)
-            ratios[some] += np.einsum("ij,ij->i", predicted, own[:, :-1]) + own[:, -1]
+        classes, ratios = self._classes[windows[:, 2]], -self._log_noise[windows[:, 2]]
+        by_class, bounds = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes))
+        for number in np.flatnonzero(np.diff(bounds)):
+            own = by_class[bounds[number] : bounds[number + 1]]
+            older, newer, targets = windows[own].T
+            predicted = self._older.take(older, axis=0) + self._newer.take(newer, axis=0)
+            first, end = self._class_starts[number : number + 2]
+            ratios[own] += _log_softmax(predicted, self._class_vectors, classes[own])
+            ratios[own] += _log_softmax(predicted, self._symbols[first:end], targets - first)
         return ratios
 
 
@@ -88,54 +111,80 @@ class Trainer:
 
     def __init__(self, model: LogBilinear, seed: int, squares: np.ndarray | None = None) -> None:
         self.model = replace(model, weights=model.weights.copy())
-        self.squares = np.full_like(model.weights, _FIRST_SQUARES if squares is None else squares)
-        self.n_windows = 0
+        first_squares = _FIRST_SQUARES if squares is None else squares
+        self.squares = np.full(len(model.weights), first_squares, np.float32)
         self._random = np.random.default_rng(seed)
-        self._pool = self._random.choice(len(model.noise), _NOISE_POOL, p=model.noise)
+        self._pool = np.repeat(
+            np.arange(len(model.noise), dtype=np.int32),
+            self._random.multinomial(_NOISE_POOL, model.noise),
+        )
 
     def train(self, windows: np.ndarray, batch_windows: int = BATCH_WINDOWS) -> None:
         """Learn from each window once, in random order."""
+        weights = self.model.weights
         shuffled = windows.take(self._random.permutation(len(windows)), axis=0)
         for start in range(0, len(windows), batch_windows):
             batch = shuffled[start : start + batch_windows]
             n_draws = math.ceil(len(batch) / _WINDOWS_PER_DRAW)
             noise = self._random.choice(self._pool, (n_draws, _NOISE_SAMPLES))
-            gradient = contrastive_gradient(self.model, batch, noise)
-            self.squares += gradient * gradient
-            self.model.weights[:] += _LEARNING_RATE * gradient / np.sqrt(self.squares)
-        self.n_windows += len(windows)
+            rows, slopes = contrastive_gradient(self.model, batch, noise)
+            self.squares[rows] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+            slopes *= (_LEARNING_RATE / np.sqrt(self.squares[rows]))[:, None]
+            weights[rows] = weights.take(rows, axis=0) + slopes
 
 
-def contrastive_gradient(model: LogBilinear, windows: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """Return the gradient of the log-likelihood of classing targets as data and ``noise`` as noise.
+def contrastive_gradient(
+    model: LogBilinear, windows: np.ndarray, noise: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the rows of the weights that a batch touches, and the gradient for each of them.
 
-    Each row of ``noise`` serves an equal run of windows, so its scores are one matrix product.
+    The objective is the log-likelihood of classing targets as data and ``noise`` as noise, both as
+    symbols and by their classes. Each row of ``noise`` serves an equal run of windows, so its
+    scores are one matrix product.
     """
-    contexts, positions, targets = model.parts()
-    n_windows, (n_runs, n_samples) = len(windows), noise.shape
+    contexts, positions, outputs = model.parts()
+    n_windows, (n_runs, n_samples), width = len(windows), noise.shape, positions.shape[1]
     inputs = contexts.take(windows[:, :2], axis=0).reshape(n_windows, -1)
     # The last column meets the bias. Rows that only fill the last run stay zero and add nothing.
-    padded = np.zeros((n_windows + -n_windows % n_runs, model.width + 1), inputs.dtype)
-    predicted, runs = padded[:n_windows], padded.reshape(n_runs, -1, model.width + 1)
-    predicted[:, :-1], predicted[:, -1] = inputs @ positions, 1
-
-    own, rivals = targets.take(windows[:, 2], axis=0), targets.take(noise, axis=0)
-    log_samples = float(np.log(n_samples))
-    pull = logistic(log_samples - np.einsum("ij,ij->i", predicted, own))[:, None]
-    push = logistic(runs @ rivals.mT - log_samples)
-
-    by_prediction = (pull * own - (push @ rivals).reshape(padded.shape)[:n_windows])[:, :-1]
-    by_input = (by_prediction @ positions.T).reshape(-1, model.width)
-    by_target = np.concatenate([pull * predicted, -(push.mT @ runs).reshape(noise.size, -1)])
-    pieces = (
-        _sum_rows(windows[:, :2].ravel(), by_input, contexts.size),
-        (inputs.T @ by_prediction).ravel(),
-        _sum_rows(np.concatenate([windows[:, 2], noise.ravel()]), by_target, targets.size),
-    )
-    return np.concatenate(pieces, dtype=inputs.dtype)
-
-
-def _sum_rows(numbers: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Add each row to the row of its number in a flat table of zeros."""
-    cells = numbers[:, None] * rows.shape[1] + np.arange(rows.shape[1])
-    return np.bincount(cells.ravel(), rows.ravel(), size)
+    padded = np.zeros((n_windows + -n_windows % n_runs, width), inputs.dtype)
+    predicted, runs = padded[:n_windows], padded.reshape(n_runs, -1, width)
+    predicted[:], predicted[:, -1] = inputs @ positions, 1
+
+    first_output, log_samples = len(contexts) + len(positions), math.log(n_samples)
+    by_prediction, rows, slopes = np.zeros_like(predicted), [], []
+    as_symbols = windows[:, 2], noise
+    for targets, drawn in (as_symbols, map(model.class_outputs, as_symbols)):
+        own, rivals = outputs.take(targets, axis=0), outputs.take(drawn, axis=0)
+        pull = logistic(log_samples - np.einsum("ij,ij->i", predicted, own))[:, None]
+        push = logistic(runs @ rivals.mT - log_samples)
+        by_prediction += pull * own - (push @ rivals).reshape(padded.shape)[:n_windows]
+        rows += [first_output + targets, first_output + drawn.ravel()]
+        slopes += [pull * predicted, -(push.mT @ runs).reshape(-1, width)]
+
+    by_prediction[:, -1] = 0
+    rows += [windows[:, :2].ravel(), np.arange(len(contexts), first_output)]
+    slopes += [(by_prediction @ positions.T).reshape(-1, width), inputs.T @ by_prediction]
+    return _sum_by_row(np.concatenate(rows), np.concatenate(slopes))
+
+
+def _sum_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    encoded, width = pa.array(rows).dictionary_encode(), slopes.shape[1]
+    cells = encoded.indices.to_numpy()[:, None] * width + np.arange(width)
+    sums = np.bincount(cells.ravel(), slopes.ravel()).astype(slopes.dtype)
+    return encoded.dictionary.to_numpy(), sums.reshape(-1, width)
+
+
+def _on_grid(values: np.ndarray, step: float = _GRID) -> np.ndarray:
+    return (np.round(values / step) * step).astype(np.float32)
+
+
+def _log_softmax(predicted: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Return for each prediction the log-probability of its chosen one among the vectors."""
+    logs, columns = np.empty(len(predicted)), np.ascontiguousarray(vectors.T)
+    step = max(1, _SCORES_PER_PRODUCT // len(vectors))
+    for start in range(0, len(predicted), step):
+        some = slice(start, start + step)
+        scores = predicted[some] @ columns
+        logs[some] = scores[np.arange(len(scores)), chosen[some]]
+        logs[some] -= np.log(np.exp(scores, out=scores).sum(axis=1))
+    return logs

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any, TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from formtide.llm.arrays import binary_array
 from formtide.llm.texts import Texts, text_blocks
 
 Built = TypeVar("Built")
 
+_MAX_SLICES, _MIN_SLICE_VALUES = 4_096, 16
+
 
 def utf8(text: str | Column) -> Column:
     """Return a text's bytes, and no bytes for a null."""
@@ -48,6 +52,38 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Texts]:
     return (texts for batch in batches for texts in text_blocks(batch["text"]))
 
 
+def sum_over_tasks(
+    rows: DataFrame,
+    summand: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None],
+    size: int,
+    dtype: type = np.float64,
+) -> np.ndarray:
+    """Add up the arrays of ``size`` values that ``summand`` makes of each task's rows, if any.
+
+    Arrays are shuffled in slices, as ``dtype``, and each slice is summed as it streams in. The
+    driver receives one array, however many tasks there are.
+    """
+    cuts = np.append(np.arange(0, size, max(_MIN_SLICE_VALUES, size // _MAX_SLICES + 1)), size)
+    schema = "slice long, values binary"
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (values := summand(batches)) is not None:
+            parts = binary_array(values.astype(dtype), cuts).cast(pa.binary())
+            yield pa.record_batch({"slice": np.arange(len(parts)), "values": parts})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            values = Texts.of(batch["values"]).data.view(dtype).reshape(len(batch), -1)
+            total += values.sum(axis=0, dtype=np.float64)
+        yield pa.record_batch({"slice": batch["slice"][:1], "values": [total.tobytes()]})
+
+    sums = rows.mapInArrow(slices, schema).groupBy("slice").applyInArrow(add, schema).toArrow()
+    if not len(sums):
+        return np.zeros(size)
+    return Texts.of(sums.sort_by("slice")["values"].combine_chunks()).data.view(np.float64)
+
+
 def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
     """Return a getter for an object that each Python worker builds once and keeps between tasks."""
     shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})

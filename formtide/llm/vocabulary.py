@@ -5,6 +5,7 @@ most frequent tokens are symbols of their own. Any other shares a symbol with th
 bytes hash alike, which keeps a hint of its language and part of speech.
 """
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,14 +26,14 @@ SMOOTHING = 0.1
 N_ENDINGS = 512
 
 _ENDING_BYTES = 3
-_LONGEST_COMMON_TOKEN = 64
+_LONGEST_SPELLING = 36
 _BLOCKS_PER_COUNT = 8
 
 
 def tokens_of(texts: Texts) -> Words:
-    """Split texts into tokens."""
+    """Split texts into tokens, whose spellings all have a bounded length."""
     words = texts.lowered().words()
-    distinct = pa.concat_arrays([words.distinct, pa.array([b""], words.distinct.type)])
+    distinct = pa.concat_arrays([_abridged(words.distinct), pa.array([b""], words.distinct.type)])
     codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
     return Words(distinct, codes, words.offsets + np.arange(len(words.offsets)))
 
@@ -48,21 +49,20 @@ class Vocabulary:
     """The bounded part of the counts that travels with tasks.
 
     ``common`` lists the most frequent tokens in descending order, with their ``common_counts``.
-    The first ``n_targets`` of them are predicted as themselves, and the first ``n_contexts`` are
-    read as themselves. Symbols below ``N_ENDINGS`` are endings. ``unigram`` is the targets'
-    smoothed distribution, in which each ending also stands for one unseen token.
+    The first ``n_own`` of them are read and predicted as themselves. Symbols below ``N_ENDINGS``
+    are endings. ``unigram`` is the symbols' smoothed distribution, in which each ending also stands
+    for one unseen token.
     """
 
     n_tokens: int
     n_distinct: int
     common: pa.Array
     common_counts: np.ndarray
-    n_targets: int
-    n_contexts: int
+    n_own: int
     unigram: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, n_common: int, n_targets: int, n_contexts: int) -> Self:
+    def of(cls, counts: DataFrame, n_common: int, n_own: int) -> Self:
         """Summarise a table of counts, keeping at most so many tokens of each sort."""
         ending = F.crc32(F.substring("token", -_ENDING_BYTES, _ENDING_BYTES)) % N_ENDINGS
         endings = counts.groupBy(ending).agg(F.sum("count"), F.count("*")).toArrow()
@@ -71,20 +71,19 @@ class Vocabulary:
         tokens = common["token"].combine_chunks().cast(pa.large_binary())
         common_counts = common["count"].to_numpy()
 
-        target_masses = common_counts[:n_targets] + SMOOTHING
+        own_masses = common_counts[:n_own] + SMOOTHING
         ending_masses = (
             np.bincount(numbers, n_tokens + SMOOTHING * n_distinct, N_ENDINGS)
-            - np.bincount(_endings(tokens[:n_targets]), target_masses, N_ENDINGS)
+            - np.bincount(_endings(tokens[:n_own]), own_masses, N_ENDINGS)
             + SMOOTHING
         )
-        masses = np.concatenate([ending_masses, target_masses])
+        masses = np.concatenate([ending_masses, own_masses])
         totals = int(n_tokens.sum()), int(n_distinct.sum())
-        sizes = len(target_masses), min(n_contexts, len(tokens))
-        return cls(*totals, tokens, common_counts, *sizes, masses / masses.sum())
+        return cls(*totals, tokens, common_counts, len(own_masses), masses / masses.sum())
 
-    def n_context_symbols(self) -> int:
-        """Count the endings, the context tokens, and the symbol that precedes a text."""
-        return N_ENDINGS + self.n_contexts + 1
+    def endings(self) -> np.ndarray:
+        """Return the ending of every symbol."""
+        return np.concatenate([np.arange(N_ENDINGS), _endings(self.common[: self.n_own])])
 
     def ranks(self, tokens: Words) -> np.ndarray:
         """Give each distinct token its place in ``common``, or one past the end."""
@@ -93,16 +92,24 @@ class Vocabulary:
     def windows(self, tokens: Words, ranks: np.ndarray) -> np.ndarray:
         """Return for every token the symbols of the two tokens before it, and its own."""
         endings = _endings(tokens.distinct)
-        read = np.where(ranks < self.n_contexts, N_ENDINGS + ranks, endings)[tokens.codes]
+        read = np.where(ranks < self.n_own, N_ENDINGS + ranks, endings)[tokens.codes]
         windows = np.empty((len(read), 3), np.int32)
-        windows[:, 2] = np.where(ranks < self.n_targets, N_ENDINGS + ranks, endings)[tokens.codes]
+        windows[:, 2] = read
         for position in (1, 0):
             read = np.roll(read, 1)
-            read[tokens.offsets[:-1]] = self.n_context_symbols() - 1
+            read[tokens.offsets[:-1]] = len(self.unigram)
             windows[:, position] = read
         return windows
 
 
+def _abridged(words: pa.Array) -> pa.Array:
+    """Spell each long word as a space, which no word holds, its SHA-256 digest and its ending."""
+    is_long = pc.greater(pc.binary_length(words), _LONGEST_SPELLING)
+    long_words = words.filter(is_long).to_pylist()
+    short = (b" " + hashlib.sha256(word).digest() + word[-_ENDING_BYTES:] for word in long_words)
+    return pc.replace_with_mask(words, is_long, pa.array(short, words.type))
+
+
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of several blocks before they are shuffled, in bounded memory."""
     blocks = map(tokens_of, blocks_of(batches))
@@ -119,11 +126,10 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 
     N tokens have fewer than the square root of 2 N distinct counts, and ``limit`` of them suffice.
     """
-    short = counts.where(F.octet_length("token") <= _LONGEST_COMMON_TOKEN)
-    levels = short.groupBy("count").agg(F.count("*").alias("tokens"))
+    levels = counts.groupBy("count").agg(F.count("*").alias("tokens"))
     levels = levels.orderBy(F.desc("count")).limit(limit + 1).toArrow()
     too_low = levels["count"].to_numpy()[levels["tokens"].to_numpy().cumsum() > limit]
-    frequent = short.where(F.col("count") > int(too_low.max(initial=0))).toArrow()
+    frequent = counts.where(F.col("count") > int(too_low.max(initial=0))).toArrow()
     return frequent.sort_by([("count", "descending"), ("token", "ascending")])
 
 

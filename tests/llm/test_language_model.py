@@ -1,6 +1,7 @@
 """Counts are exact, probabilities add up to one, and context helps on unseen documents."""
 
 import math
+import zlib
 from collections import Counter
 from dataclasses import replace
 
@@ -9,12 +10,12 @@ import pyarrow as pa
 import pytest
 
 from formtide.llm.language_model import ModelSettings, train_language_model
-from formtide.llm.log_bilinear import LogBilinear, contrastive_gradient
+from formtide.llm.log_bilinear import LogBilinear, Scorer, contrastive_gradient
 from formtide.llm.texts import Texts
-from formtide.llm.vocabulary import N_ENDINGS, tokens_of
+from formtide.llm.vocabulary import N_ENDINGS, Vocabulary, count_tokens, tokens_of
 from tests.llm.support import ODD_TEXTS, documents, prose, records
 
-SMALL = ModelSettings(context_tokens=30, target_tokens=60, common_tokens=200, warm_up_tokens=15_000)
+SMALL = ModelSettings(own_tokens=60, common_tokens=200, warm_up_tokens=15_000, group_tokens=13_000)
 TRAINING = [*(prose(n, language=n % 2) for n in range(200)), *ODD_TEXTS, "x" * 99 + " " + "x" * 99]
 
 
@@ -23,13 +24,24 @@ def plain_tokens(text):
 
 
 def random_network():
-    network = LogBilinear.untrained(np.arange(1, 8) / 28, n_contexts=5, width=3, seed=0)
-    return replace(network, weights=np.random.default_rng(0).normal(0, 0.5, len(network.weights)))
+    network = LogBilinear.untrained(np.arange(1, 8) / 28, width=3, seed=0)
+    weights = np.random.default_rng(0).integers(-12, 13, network.weights.shape) / 16
+    return replace(network, weights=weights)
 
 
 def plain_scores(network, older, newer):
-    contexts, positions, targets = network.parts()
-    return targets @ np.append(np.concatenate(contexts[[older, newer]]) @ positions, 1)
+    """The scores of all symbols, and those of all classes."""
+    contexts, positions, outputs = network.parts()
+    predicted = np.append((np.concatenate(contexts[[older, newer]]) @ positions)[:-1], 1)
+    return np.split(outputs @ predicted, [len(network.noise)])
+
+
+def plain_probabilities(network, older, newer):
+    by_symbol, by_class = map(np.exp, plain_scores(network, older, newer))
+    classes = by_class * np.bincount(network.classes, network.noise)
+    members = by_symbol * network.noise
+    scales = classes / classes.sum() / np.bincount(network.classes, members)
+    return members * scales[network.classes]
 
 
 @pytest.fixture(scope="module")
@@ -41,9 +53,9 @@ def test_probabilities_equal_a_plain_softmax():
     network = random_network()
     for older, newer in np.ndindex(5, 5):
         windows = np.array([(older, newer, target) for target in range(7)])
-        found = network.noise * np.exp(network.log_ratios(windows, network.log_normalisers()))
-        plain = network.noise * np.exp(plain_scores(network, older, newer))
-        assert found == pytest.approx(plain / plain.sum(), rel=1e-5)
+        found = network.noise * np.exp(Scorer(network).log_ratios(windows))
+        assert found == pytest.approx(plain_probabilities(network, older, newer), rel=1e-5)
+        assert found.sum() == pytest.approx(1)
 
 
 def test_the_gradient_equals_finite_differences():
@@ -53,13 +65,16 @@ def test_the_gradient_equals_finite_differences():
     def likelihood(step):
         moved, total = replace(network, weights=network.weights + step), 0.0
         for (older, newer, target), rivals in zip(windows, noise[[0, 0, 1]]):
-            logits = plain_scores(moved, older, newer) - math.log(3)
-            total -= np.logaddexp(0, -logits[target]) + np.logaddexp(0, logits[rivals]).sum()
+            by_symbol, by_class = plain_scores(moved, older, newer)
+            for logits in (by_symbol - math.log(3), by_class[network.classes] - math.log(3)):
+                total -= np.logaddexp(0, -logits[target]) + np.logaddexp(0, logits[rivals]).sum()
         return total
 
-    steps = 1e-6 * np.eye(len(network.weights))
+    steps = 1e-6 * np.eye(network.weights.size).reshape(-1, *network.weights.shape)
     slopes = [(likelihood(step) - likelihood(-step)) / 2e-6 for step in steps]
-    assert contrastive_gradient(network, windows, noise) == pytest.approx(slopes, abs=1e-6)
+    gradient, (rows, by_row) = 0 * network.weights, contrastive_gradient(network, windows, noise)
+    gradient[rows] = by_row
+    assert gradient.ravel() == pytest.approx(slopes, abs=1e-6)
 
 
 def test_each_symbol_has_the_mass_of_its_tokens(model):
@@ -82,6 +97,35 @@ def test_base_scores_equal_a_plain_count_for_rare_tokens_too(spark, model, tiny_
         assert row["base_score"] == pytest.approx(sum(math.log10((c + 0.1) / total) for c in own))
 
 
+def test_a_whole_text_scores_as_a_plain_product_of_probabilities(spark, model):
+    counts = Counter(token for text in TRAINING for token in plain_tokens(text))
+    masses = model.vocabulary.unigram * (counts.total() + 0.1 * (len(counts) + N_ENDINGS))
+    own = model.vocabulary.common[: model.vocabulary.n_own].to_pylist()
+    texts = [prose(999, 300), "unseen É words", None]
+    for text, row in zip(texts, records(model.score(documents(spark, texts))), strict=True):
+        symbols, expected = [len(masses)] * 2, 0.0
+        for token in plain_tokens(text):
+            ending = zlib.crc32(token[-3:]) % N_ENDINGS
+            symbol = N_ENDINGS + own.index(token) if token in own else ending
+            chance = plain_probabilities(model.network, *symbols[-2:])[symbol]
+            expected += math.log10(chance * (counts[token] + 0.1) / masses[symbol])
+            symbols.append(symbol)
+        assert row["score"] == pytest.approx(expected, abs=0.005 * math.sqrt(row["n_tokens"]))
+
+
+def test_the_model_does_not_depend_on_partitions_or_order(spark, model):
+    scattered = train_language_model(documents(spark, TRAINING).repartition(7), SMALL)
+    assert np.array_equal(scattered.network.weights, model.network.weights)
+
+
+def test_frequent_words_of_any_length_have_symbols_of_their_own(spark):
+    one, other = "a" * 5_000 + "end", "b" * 5_000 + "end"
+    vocabulary = Vocabulary.of(count_tokens(documents(spark, [f"{one} {one} {other}"] * 2)), 9, 9)
+    tokens = tokens_of(Texts.of(pa.array([f"{one} {other}"])))
+    symbols = vocabulary.windows(tokens, vocabulary.ranks(tokens))[:, 2] - N_ENDINGS
+    assert symbols.tolist() == [0, 2, 1] and vocabulary.common.nbytes < 200
+
+
 def test_context_helps_on_held_out_texts(spark, model):
     one, other = (prose(1_000, 300, language).split() for language in (0, 1))
     alternating = [word for pair in zip(one, other) for word in pair]
