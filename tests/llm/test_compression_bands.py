@@ -88,3 +88,17 @@ def test_clashing_columns_null_ids_and_empty_tables(spark):
     rows = records(apply_quality_rules(docs))
     assert [(r["kept"], r["n_words"], r["note"]) for r in rows] == [(True, 120, "mine")] * 2
     assert records(apply_quality_rules(documents(spark, []))) == []
+
+
+def test_odd_chunks_equal_a_plain_count(spark):
+    noise = base64.b85encode(random.Random(0).randbytes(4_000)).decode()
+    texts = [prose(0, 500)[:size] + tail for size in (0, 1_500) for tail in (noise, "ab " * 900)]
+    texts += [noise[:1_023], noise[:1_024], noise[:1_025] + prose(1, 900, language=1)]
+    names = ("n_chunks", "n_repetitive_chunks", "n_incompressible_chunks")
+    for text, row in zip(texts, records(apply_quality_rules(documents(spark, texts))), strict=True):
+        data = text.encode()
+        chunks = [data[start : start + 1_024] for start in range(0, len(data) - 1_023, 1_024)]
+        chunks += [data[-1_024:]] if chunks and len(data) % 1_024 else []
+        ratios = [len(zstandard.compress(chunk, 3)) / 1_024 for chunk in chunks]
+        odd = sum(ratio < 0.28 for ratio in ratios), sum(ratio > 0.77 for ratio in ratios)
+        assert [row[name] for name in names] == [len(chunks), *odd]

@@ -42,6 +42,16 @@ def test_a_stage_hands_on_clean_rows_with_all_their_columns(spark, name):
     assert records(result)[0] == records(docs)[0]
 
 
+def test_packing_takes_odd_long_and_repeated_rows_whole(spark):
+    texts = [prose(0, 30_000), *ODD_TEXTS]
+    docs = documents(spark, [*texts, "twice", "twice"], [*range(len(texts)), None, None])
+    docs = docs.withColumns({name: F.lit("mine") for name in ("ids", "offset", *CLASHING)})
+    *pieces, first, second = records(STAGES["packing"](spark, docs, ""))
+    encode = library()
+    assert ids_by_document(pieces) == {n: [*encode(text), 0] for n, text in enumerate(texts)}
+    assert ids_by_document([first]) == ids_by_document([second]) == {None: [*encode("twice"), 0]}
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, [], **CLASHING).write.parquet(str(tmp_path / "documents.parquet"))
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []

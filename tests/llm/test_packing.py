@@ -1,7 +1,10 @@
 """Packing loses no token, breaks no limit and wastes little room."""
 
+import math
 from collections import Counter, defaultdict
 from dataclasses import astuple
+from fractions import Fraction
+from operator import le, sub
 
 import numpy as np
 import pyarrow as pa
@@ -136,3 +139,28 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     twice = place_pieces(tokenize_pieces(documents(spark, ["a", "a"], ids=[None, None]), path))
     assert [(p["doc_id"], p["offset"]) for p in records(twice, "offset")] == [(None, 0), (None, 2)]
     assert records(place_pieces(tokenize_pieces(documents(spark, []), path))) == []
+
+
+def plain_sequences(demands, capacity):
+    """Fill one sequence at a time, scoring every waiting piece anew, in exact fractions."""
+    weights = [Fraction(sum(own), limit**3) for own, limit in zip(zip(*demands), capacity)]
+    waiting, sequences = list(demands), []
+    while waiting:
+        room, sequence = capacity, []
+        while fitting := [demand for demand in waiting if all(map(le, demand, room))]:
+            best = max((sum(map(math.prod, zip(weights, own, room))), own) for own in fitting)[1]
+            waiting.remove(best)
+            sequence.append(best)
+            room = tuple(map(sub, room, best))
+        sequences.append(sequence)
+    return sequences
+
+
+def test_placement_equals_a_plain_dot_product_heuristic(spark):
+    limits, random = Limits(tokens=101, segments=5, loss_tokens=59), np.random.default_rng(0)
+    demands = [(n, 1, int(random.integers(n + 1))) for n in random.integers(1, 60, 120).tolist()]
+    pieces = spark.createDataFrame(demands, "length long, segments long, loss_tokens long")
+    sequences = defaultdict(list)
+    for piece in records(place_pieces(pieces, limits), "sequence_id", "offset"):
+        sequences[piece["sequence_id"]].append((piece["length"], 1, piece["loss_tokens"]))
+    assert list(sequences.values()) == plain_sequences(demands, astuple(limits))

@@ -1,11 +1,13 @@
 """The label model recovers known accuracies, and the scorer judges unseen documents."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from formtide.llm.quality_classifier import fit_quality_classifier
-from formtide.llm.text_features import signals
+from formtide.llm.text_features import damped_lengths, hashed_features, signals
 from formtide.llm.texts import Texts
 from formtide.llm.weak_labels import Labeller, LabelModel, vote_patterns, votes_of
 from tests.llm.support import ODD_TEXTS, documents, junk, prose, records
@@ -95,3 +97,38 @@ def test_wordless_texts_clashing_columns_and_empty_tables(spark):
     scored = [(row["score"], row["kept"]) for row in records(untaught.score(docs))]
     assert scored == [(0.0, False), (0.0, False), (0.5, True), (0.5, True)]
     assert verdicts(untaught, documents(spark, [])) == []
+
+
+def plain_posteriors(rows):
+    """Expectation-maximisation text by text, with the same imaginary votes."""
+    beliefs = [0.5 ** row.count(-1) for row in rows]
+    for _ in range(300):
+        joint = []
+        for truth, weights in [(1, beliefs), (-1, [1 - belief for belief in beliefs])]:
+            chances = []
+            for votes in zip(*rows):
+                right = sum(weight for weight, vote in zip(weights, votes) if vote == truth)
+                accuracy = (right + 3) / (sum(w for w, vote in zip(weights, votes) if vote) + 4)
+                chances.append({truth: accuracy, -truth: 1 - accuracy, 0: 1})
+            share = (sum(weights) + 1) / (len(rows) + 2)
+            joint.append([share * math.prod(map(dict.get, chances, row)) for row in rows])
+        beliefs = [good / (good + bad) for good, bad in zip(*joint)]
+    return beliefs
+
+
+def test_the_label_model_equals_plain_expectation_maximisation():
+    random = np.random.default_rng(0)
+    truths = random.choice([1, -1], (150, 1), p=[0.7, 0.3])
+    votes = truths * random.choice([1, 0, -1], (150, 5), p=[0.65, 0.2, 0.15])
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(votes) == pytest.approx(plain_posteriors(votes.tolist()), abs=1e-5)
+
+
+def test_scores_equal_a_plain_sum_over_each_text_alone(spark, classifier):
+    texts = [prose(900), junk(901), "one", prose(902, 5_000), prose(900)]
+    for text, row in zip(texts, records(classifier.score(documents(spark, texts))), strict=True):
+        words = Texts.of(pa.array([text])).words()
+        total = sum(classifier.weights[n] for n in hashed_features(words, 1 << 18).flat)
+        share = classifier.label_model.good_share
+        odds = share / (1 - share) * math.exp(total / damped_lengths(words)[0])
+        assert row["score"] == pytest.approx(odds / (1 + odds))

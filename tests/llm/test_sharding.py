@@ -1,8 +1,12 @@
 """Shards follow their weights, and a change of the tree moves no more rows than it must."""
 
-from collections import Counter
+import hashlib
+import json
+import math
+from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from formtide.llm.sharding import Shard, ShardTree, assign_shards, write_shards
@@ -83,3 +87,25 @@ def test_empty_tables_and_unusable_trees(spark):
     for shards in [(), (Shard(0, "a", "a", -1.0),), (Shard(0, "a", "a"), Shard(0, "b", "a"))]:
         with pytest.raises(ValueError):
             ShardTree(shards)
+
+
+def plain_shard(shards, key, depth=1):
+    """Descend by one weighted draw per child, with the xxhash library in place of Spark."""
+    key_hash = xxhash.xxh64_intdigest(str(key).encode(), 42).to_bytes(8, "little")
+    children = defaultdict(list)
+    for shard in shards:
+        children[shard.path()[:depth]].append(shard)
+
+    def straw(path):
+        seed = hashlib.sha256(json.dumps(path).encode()).digest()[7::-1]
+        bits = xxhash.xxh64_intdigest(seed, xxhash.xxh64_intdigest(key_hash, 42)) >> 12
+        return math.log((bits + 0.5) / 2**52) / sum(shard.weight for shard in children[path])
+
+    winners = children[max(children, key=straw)]
+    return winners[0].number if depth == 3 else plain_shard(winners, key, depth + 1)
+
+
+def test_draws_equal_a_plain_descent(spark):
+    tree = TREE.reweighted(2, 2.5).grown([Shard(8, "region-0", "rack-1", weight=0.5)])
+    found = spark.range(-500, 500).select(tree.shard_of(F.col("id"))).toArrow()[0].to_pylist()
+    assert found == [plain_shard(tree.shards, key) for key in range(-500, 500)]
