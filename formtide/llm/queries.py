@@ -7,18 +7,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtide.llm.byte_bpe import encode_and_decode, read_ranks
+from formtide.llm.collocations import frequent_phrases, rank_collocations
 from formtide.llm.compression_bands import apply_quality_rules
 from formtide.llm.jaccard_join import jaccard_join
 from formtide.llm.language_model import train_language_model
+from formtide.llm.minhash import minhash_components
 from formtide.llm.neighbours import build_index, search_index
 from formtide.llm.packing import place_pieces, tokenize_pieces
+from formtide.llm.page_labels import label_pages
 from formtide.llm.quality_classifier import fit_quality_classifier
 from formtide.llm.secret_scan import BASE_RULES, find_secrets
 from formtide.llm.sharding import Shard, ShardTree, assign_shards
+from formtide.llm.shingles import Similarity
 from formtide.llm.tasks import utf8
 from formtide.llm.token_cache import tokenizer_file
 from formtide.llm.url_rules import UrlRule
-from formtide.llm.url_templates import judge_urls, looks_good
+from formtide.llm.url_templates import judge_urls
+from formtide.llm.whitening import fit_whitening, is_usable
+from formtide.workspace import leaves_one_stage, materialize, release
 
 URL_RULES = (
     UrlRule("allow", "com"),
@@ -31,6 +37,8 @@ URL_RULES = (
 N_FOLDS = 10
 QUERY_STRIDE = 100
 PRUNING_FACTOR = 2.0
+NEAR_COPIES = Similarity(width=4, threshold=0.8, ignores_case=True)
+GRID_STEPS, N_COMPONENTS = 256, 4
 
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -46,11 +54,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by the rules or else by the purity of its template."""
-    pages = read_table(spark, data_dir, "pages")
-    labelled = pages.withColumn("is_good", looks_good(F.col("url"), F.col("html")))
-    return judge_urls(labelled, URL_RULES)
+    return judge_urls(label_pages(read_table(spark, data_dir, "pages")), URL_RULES)
 
 
+@leaves_one_stage
 def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near copies and its number of links."""
     return jaccard_join(_texts(spark, data_dir)).classes()
@@ -144,5 +151,58 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its component of near copies, and keep the least id of each."""
+    return minhash_components(_texts(spark, data_dir), NEAR_COPIES)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put embeddings on a grid, fit on the distinct ones, and whiten all along the leading axes.
+
+    ``deviation`` is the squared distance from the mean times n squared, an exact whole number. It
+    is null if it needs over 63 bits.
+    """
+    embedding = F.col("embedding").cast("array<double>")
+    on_grid = F.transform(embedding, lambda value: F.floor(GRID_STEPS * value)).alias("x")
+    usable = read_table(spark, data_dir, "embeddings").where(is_usable(embedding))
+    vectors = usable.select("vec_id", on_grid)
+    distinct = materialize(vectors.select("x").distinct())
+    model = fit_whitening(distinct, N_COMPONENTS, vector_col="x")
+    is_fitted = F.size("x") == len(model.mean)
+    deviation = _deviation(distinct.where(is_fitted), model.n_vectors)
+    identity_error = model.identity_error(distinct, vector_col="x")
+    release(distinct)
+
+    whitened = model.apply(vectors.where(is_fitted).withColumn("deviation", deviation), "x")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n_vectors).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained()), F.col("pos")).alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most tightly bound phrases, with the counts behind them."""
+    phrases = frequent_phrases(read_table(spark, data_dir, "documents"))
+    ranked = rank_collocations(phrases)
+    release(phrases)
+    counts = ("count as a", "left_count as l", "right_count as r", "lang_words as n")
+    return ranked.selectExpr("lang", "bigint(rank) as rank", "phrase", *counts, "score")
+
+
+def _deviation(fitted: DataFrame, n_vectors: int) -> Column:
+    """Add up each dimension of ``x`` exactly, and square a row's distance from those sums."""
+    whole = "decimal(38, 0)"
+    entries = fitted.select(F.posexplode("x")).groupBy("pos").agg(F.sum(F.col("col").cast(whole)))
+    sums = F.lit([str(total) for _, total in sorted(entries.collect())]).cast(f"array<{whole}>")
+    gaps = F.zip_with("x", sums, lambda x, s: (x.cast(whole) * n_vectors - s).try_cast("long"))
+    zero = F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

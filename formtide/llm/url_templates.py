@@ -1,6 +1,6 @@
 """Block URLs by the path templates that labelled pages show to be bad.
 
-Each host's paths form a tree, which is grown a level at a time. Numbers and identifiers in a
+Each host's paths form a tree, which is as deep as they are. Numbers and identifiers in a
 segment first become wildcards. Sibling branches then merge into one ``*``, subtrees included,
 except those whose labels differ significantly from their siblings'. A leaf is a template, such as
 ``/forum/*/{n}.html``, and its purity is its smoothed share of good pages. So a few labelled pages
@@ -10,19 +10,16 @@ speak for every URL of their template, fetched or not.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtide.llm.url_rules import UrlRule, host_of, longest_rule, path_of
 from formtide.operators.skew import Skew
-from formtide.workspace import materialize
+from formtide.workspace import leaves_one_stage, materialize, release
 
 _IDENTIFIER = r"(?<![0-9A-Za-z-])(?=[a-fA-F-]*+[0-9])[0-9a-fA-F-]{16,}+(?![A-Za-z])"
-_SPAM_HOST = r"(^|[.-])(bets?|casino|loans?|pills|poker|porn|spam|viagra)([.-]|$)"
-_TITLE = r"(?i)<title[^<>]*+>([^<]*+)"
-_JUNK_TITLE = r"[#*$%]{3}|!!"
-_NODE = ["host", "template"]
-_BRANCH = [*_NODE, "segment"]
+_LEAF = ["host", "template"]
+_BRANCH = ["node", "segment"]
 
 
 @dataclass(frozen=True)
@@ -30,19 +27,19 @@ class TemplateSettings:
     """How trees are grown and judged.
 
     A branch keeps its name if it has ``min_labels`` labels and its chi-squared statistic against
-    its siblings reaches ``min_chi_squared`` (10.83 is p = 0.001). Segments below ``max_depth`` fold
-    into one ``**``. A template's labels are joined by ``smoothing`` imaginary ones at its host's
-    purity, and a host's by as many at ``prior_purity``. Below ``min_purity`` it is rejected.
+    its siblings reaches ``min_chi_squared`` (10.83 is p = 0.001). A template's labels are joined
+    by ``smoothing`` imaginary ones at its host's purity, and a host's by as many at
+    ``prior_purity``. Below ``min_purity`` it is rejected.
     """
 
     min_labels: int = 5
     min_chi_squared: float = 10.83
-    max_depth: int = 6
     smoothing: float = 5.0
     prior_purity: float = 0.8
     min_purity: float = 0.5
 
 
+@leaves_one_stage
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule] = (),
@@ -57,8 +54,9 @@ def judge_urls(
     template's. A purity exactly on the limit is allowed.
 
     A null label means unlabelled, and a host without labels has the prior purity. A null URL has
-    an empty host and path. Null ids and repeated rows are kept, and each row's label counts. Other
-    input columns are ignored. Hot hosts and paths are counted on the map side and salted in joins.
+    an empty host and path, and every segment of a very long one counts. Null ids and repeated rows
+    are kept, and each row's label counts. Other input columns are ignored. Hot hosts and paths are
+    counted on the map side and salted in joins.
     """
     url = F.col(url_col).cast("string")
     located = materialize(
@@ -88,16 +86,6 @@ def judge_urls(
     )
 
 
-def looks_good(url: Column, html: Column) -> Column:
-    """Label a page cheaply, where no reviewed labels exist.
-
-    It is bad if its host has a spam word or its title a run of symbols, and otherwise good. Without
-    a title there is no evidence for the latter, and the label is null.
-    """
-    title = F.nullif(F.regexp_extract(html, _TITLE, 1), F.lit(""))
-    return ~(host_of(url).rlike(_SPAM_HOST) | title.rlike(_JUNK_TITLE))
-
-
 def with_wildcards(path: Column) -> Column:
     """Replace hashes and UUIDs by ``{id}``, and other runs of digits by ``{n}``."""
     return F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
@@ -105,26 +93,44 @@ def with_wildcards(path: Column) -> Column:
 
 def _grow_trees(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Add to each distinct shape of path the ``template`` of the leaf that it ends in."""
-    segments = F.split("shape", "/", settings.max_depth + 2)
-    shapes = materialize(shapes.withColumn("template", F.lit("")))
-    depth = shapes.agg(F.max(F.size(segments) - 1)).first()[0] or 0
-    for level in range(1, min(depth, settings.max_depth) + 1):
-        stepping = shapes.withColumn("segment", F.get(segments, level))
-        named = _distinctive_branches(stepping, settings).withColumn("name", F.col("segment"))
-        step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
-        stepped = _look_up(stepping, named, _BRANCH, spread_by="shape")
-        longer = stepped.withColumn("template", F.concat_ws("/", "template", step))
-        shapes = materialize(longer.select(shapes.columns))
-    tail = F.when(F.size(segments) > settings.max_depth + 1, "**")
-    return shapes.withColumn("template", F.concat_ws("/", "template", tail))
-
-
-def _distinctive_branches(stepping: DataFrame, settings: TemplateSettings) -> DataFrame:
+    shapes = materialize(shapes.withColumn("number", F.monotonically_increasing_id()))
+    roots = shapes.select("number", F.xxhash64("host").alias("root"), "shape", "labels", "good")
+    steps = roots.select("*", F.posexplode(F.split("shape", "/")).alias("level", "segment"))
+    steps = _name_branches(steps.drop("shape").where(F.col("level") > 0), settings)
+    step = F.concat(F.lit("/"), F.when(F.col("is_named"), F.col("segment")).otherwise("*"))
+    in_order = F.sort_array(F.collect_list(F.struct("level", step.alias("step"))))
+    templates = steps.groupBy("number").agg(F.array_join(in_order["step"], "").alias("template"))
+    return materialize(shapes.join(templates, "number", "left").fillna({"template": ""}))
+
+
+def _name_branches(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Say of every step of every path whether it ``is_named``, or merges with its siblings.
+
+    Which steps are siblings depends on the names above them. So all levels are judged at once, by
+    the names of the pass before, until nothing changes. That gives the tree that growing it from
+    the root would. Passes follow the splits that depend on one another, and not the depth.
+    """
+    above = Window.partitionBy("number").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    names = F.bit_xor(F.when(F.col("is_named"), F.xxhash64("level", "segment"))).over(above)
+    steps = materialize(
+        steps.withColumns({"is_named": F.lit(False), "node": F.xxhash64("root", "level")})
+    )
+    while True:
+        branches = materialize(_totals(steps.where(F.col("labels") > 0), _BRANCH))
+        distinctive = _distinctive_branches(branches, settings).withColumn("is_named", F.lit(True))
+        earlier = steps.drop("was_named").withColumnRenamed("is_named", "was_named")
+        judged = _look_up(earlier, distinctive, _BRANCH, "number").fillna({"is_named": False})
+        following = materialize(judged.withColumn("node", F.xxhash64("root", "level", names)))
+        release(steps, branches)
+        steps = following
+        if steps.where(F.col("is_named") != F.col("was_named")).isEmpty():
+            return steps
+
+
+def _distinctive_branches(branches: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Keep the branches whose share of good pages differs from that of all their siblings."""
-    labelled = stepping.where(F.col("segment").isNotNull() & (F.col("labels") > 0))
-    branches = materialize(_totals(labelled, _BRANCH))
     supported = branches.where(F.col("labels") >= settings.min_labels)
-    compared = _look_up(supported, _totals(branches, _NODE, "all_"), _NODE, spread_by="segment")
+    compared = _look_up(supported, _totals(branches, ["node"], "all_"), ["node"], "segment")
     labels, good, all_labels, all_good = (
         F.col(name).cast("double") for name in ("labels", "good", "all_labels", "all_good")
     )
@@ -140,13 +146,13 @@ def _with_purity(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
         imagined = F.col("good") + prior * settings.smoothing
         return F.coalesce(F.try_divide(imagined, F.col("labels") + settings.smoothing), prior)
 
-    leaves = materialize(_totals(shapes, _NODE))
+    leaves = materialize(_totals(shapes, _LEAF))
     host_purity = smoothed(F.lit(settings.prior_purity)).alias("host_purity")
     hosts = _totals(leaves, ["host"]).select("host", host_purity)
     purities = _look_up(leaves, hosts, ["host"], spread_by="template").select(
-        *_NODE, smoothed(F.col("host_purity")).alias("purity")
+        *_LEAF, smoothed(F.col("host_purity")).alias("purity")
     )
-    return _look_up(shapes.select("shape", *_NODE), purities, _NODE, spread_by="shape")
+    return _look_up(shapes.select("shape", *_LEAF), purities, _LEAF, spread_by="shape")
 
 
 def _totals(counted: DataFrame, keys: list[str], prefix: str = "") -> DataFrame:

@@ -13,11 +13,15 @@ from formtide.llm.packing import Limits
 from formtide.llm.token_cache import tokenizer_file
 from tests.llm import test_byte_bpe, test_packing
 from tests.llm.support import records
+from tests.llm.test_collocations import plain_ranking
 from tests.llm.test_compression_bands import plain_statistics
 from tests.llm.test_jaccard_join import plain_classes
+from tests.llm.test_minhash import plain_components
 from tests.llm.test_neighbours import brute_force, triples
 from tests.llm.test_secret_scan import plain_spans
 from tests.llm.test_sharding import assert_gapless
+from tests.llm.test_whitening import assert_plainly_whitened
+from tests.support import tuples
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +109,20 @@ def test_secret_findings(spark, folder, texts):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text))
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
         assert list(row.values())[1:] == [*counts, sha256(listed), listed]
+
+
+def test_near_copy_components(spark, folder, texts):
+    assert records(queries.near_copy_components(spark, folder)) == plain_components(texts)
+
+
+def test_whitened_embeddings(spark, folder):
+    table = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")
+    rows = records(queries.whitened_embeddings(spark, folder), "vec_id", "component")
+    assert_plainly_whitened(rows, table["embedding"].to_pylist())
+
+
+def test_top_collocations(spark, sample_data):
+    folder = sample_data / "sf0.01"
+    table = pq.read_table(folder / "documents.parquet").to_pydict()
+    expected = plain_ranking(zip(table["lang"], table["text"]))
+    assert expected and tuples(queries.top_collocations(spark, str(folder))) == expected

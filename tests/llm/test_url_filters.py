@@ -1,14 +1,19 @@
 """Rules decide first, and labelled pages speak for the other URLs of their template."""
 
+import random
 import uuid
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from formtide.llm.queries import URL_RULES
+from formtide.llm import url_templates
+from formtide.llm.page_labels import visible_text
+from formtide.llm.queries import URL_RULES, url_verdicts
 from formtide.llm.url_rules import UrlRule, host_of, longest_rule, path_of
-from formtide.llm.url_templates import TemplateSettings, judge_urls, looks_good, with_wildcards
-from tests.llm.support import records
+from formtide.llm.url_templates import TemplateSettings, judge_urls, with_wildcards
+from tests.llm.support import junk, prose, records
 from tests.support import evaluate
 
 
@@ -58,11 +63,79 @@ def test_numbers_and_identifiers_become_wildcards(spark):
     assert evaluate(spark, with_wildcards, paths) == expected
 
 
-def test_cheap_labels_come_from_the_host_and_the_title(spark):
-    titles = ["<title>News</title>", "<TITLE lang=en>WIN!! NOW</TITLE>", "<p>no title", None]
-    by_host = {"x://a.org": [True, False, None, None], "x://best-casino.org": [False] * 4}
-    for url, expected in by_host.items():
-        assert evaluate(spark, lambda html: looks_good(F.lit(url), html), titles) == expected
+def test_only_what_a_reader_sees_is_text(spark):
+    cases = {
+        '<title>A</title><SCRIPT>"</p>"</script ><!-- <p> --><p class=x>b<b>c</b>': "\nA\n\nbc",
+        "1 < 2 &amp;lt; 3&nbsp;<nav><a>menu</a></nav><navy>x<style>never closed": "1 < 2 &lt; 3 x",
+        "<!--" * 200_000: "",
+        "<a" * 200_000: "<a" * 200_000,
+        None: None,
+    }
+    assert evaluate(spark, visible_text, list(cases)) == list(cases.values())
+
+
+def test_page_content_blocks_one_branch_of_a_host_and_not_its_sibling(spark, tmp_path):
+    texts = [("news", prose(n)) for n in range(60)] + [("deals", junk(n)) for n in range(20)]
+    rows = [(f"x://a.org/{s}/{len(text)}", f"<title>Hi</title><p>{text}") for s, text in texts]
+    unfetched = [("x://a.org/deals/1", None), ("x://a.org/news/1", "<p>"), (None, None)]
+    table = [(n, *row, "clash") for n, row in enumerate(unfetched + rows)]
+    schema = "page_id long, url string, html string, is_good string"
+    spark.createDataFrame(table, schema).write.parquet(str(tmp_path / "pages.parquet"))
+    found = records(url_verdicts(spark, str(tmp_path)), "page_id")
+    assert [row["verdict"] for row in found] == ["block", *["allow"] * 62, *["block"] * 20]
+
+
+def plain_tree(paths, template=""):
+    """Grow a tree from the root over ``(number, segments, label)``, and yield its leaves."""
+    yield template, [path for path in paths if not path[1]]
+    onward, children = [path for path in paths if path[1]], defaultdict(list)
+    labelled = [(segments[0], label) for _, segments, label in onward if label is not None]
+    for number, (first, *rest), label in onward:
+        cells = Counter((segment == first, is_good) for segment, is_good in labelled)
+        a, b, c, d = (cells[cell] for cell in product((True, False), repeat=2))
+        margins = (a + b) * (c + d) * (a + c) * (b + d)
+        differs = margins and len(labelled) * (a * d - b * c) ** 2 / margins >= 10.83
+        children[first if a + b >= 5 and differs else "*"].append((number, rest, label))
+    for name, below in children.items():
+        yield from plain_tree(below, f"{template}/{name}")
+
+
+def plain_purity(paths, prior):
+    labels = [label for *_, label in paths if label is not None]
+    return (sum(labels) + 5 * prior) / (len(labels) + 5)
+
+
+def test_templates_and_purities_equal_a_tree_grown_from_the_root(spark, tiny_hot_keys):
+    draw, hosts, rows = random.Random(0), defaultdict(list), []
+    for number in range(1_200):
+        host, segments = draw.choice("pq"), draw.choices("wxyz", (4, 3, 2, 1), k=draw.randrange(10))
+        is_bad = segments[:1] == ["y"] or segments[1:3] == ["w", "x"] or segments[7:8] == ["w"]
+        label = draw.choices([not is_bad, is_bad, None], (16, 1, 3))[0]
+        hosts[host].append((number, segments, label))
+        rows.append(("/".join([f"x://{host}", *segments]), label))
+    expected = {
+        number: (template, pytest.approx(plain_purity(leaf, plain_purity(paths, 0.8))))
+        for paths in hosts.values()
+        for template, leaf in plain_tree(paths)
+        for number, *_ in leaf
+    }
+    found = records(judge_urls(pages(spark, rows)), "page_id")
+    assert {row["page_id"]: (row["template"], row["purity"]) for row in found} == expected
+
+
+def test_a_bad_branch_is_found_at_any_depth_in_as_many_passes(spark, monkeypatch):
+    judge, passes = url_templates._distinctive_branches, Counter()
+    for depth in (7, 50):
+        monkeypatch.setattr(
+            url_templates,
+            "_distinctive_branches",
+            lambda *given, depth=depth: passes.update([depth]) or judge(*given),
+        )
+        stem = "x://a.org" + "/deep" * (depth - 1)
+        rows = [(f"{stem}/{'junk' if n < 30 else 'text'}/{n}", n >= 30) for n in range(100)]
+        found = records(judge_urls(pages(spark, rows)), "page_id")
+        assert [row["verdict"] for row in found] == ["block"] * 30 + ["allow"] * 70
+    assert passes == {7: 2, 50: 2}
 
 
 def test_a_bad_branch_is_blocked_and_similar_ones_merge(spark, tiny_hot_keys):
@@ -97,12 +170,12 @@ def test_merged_branches_pool_their_evidence_further_down(spark):
 def test_odd_rows_clashing_columns_and_empty_tables(spark):
     odd = pages(spark, [(None, None), *[("x://a", False)] * 2, ("x://b" + "/c" * 9_999, True)])
     odd = odd.withColumns({name: F.lit(None).cast("long") for name in ("page_id", "host", "shape")})
-    settings = TemplateSettings(max_depth=1, prior_purity=0.5)
+    settings = TemplateSettings(prior_purity=0.5)
     rows = records(judge_urls(odd, settings=settings), "host")
     assert [(row["host"], row["template"], row["verdict"]) for row in rows] == [
         ("", "", "allow"),
         ("a", "", "block"),
         ("a", "", "block"),
-        ("b", "/*/**", "allow"),
+        ("b", "/*" * 9_999, "allow"),
     ]
     assert records(judge_urls(pages(spark, [])), "host") == []
