@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. Each
-result is written as Parquet and read back, so a lost executor never costs an earlier stage. All
-stages but the last return exactly the columns that they were given, whatever those are named, and
-an empty table stays empty throughout.
+result is written as Parquet and read back, so a lost executor never costs an earlier stage, and is
+released once the next one is written. All stages but the last return exactly the columns that they
+were given, whatever those are named, and an empty table stays empty throughout.
 """
 
 from collections.abc import Callable
@@ -18,26 +18,40 @@ from formtide.llm.quality_classifier import fit_quality_classifier
 from formtide.llm.queries import PACKING_TOKENIZER, read_table
 from formtide.llm.secret_scan import redact_secrets
 from formtide.llm.token_cache import tokenizer_file
-from formtide.workspace import materialize
+from formtide.workspace import leaves_one_stage, release
 
 
 def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and incompressible texts, and so also null and empty ones."""
+    """Drop short, repetitive and incompressible texts, and so also null and empty ones.
+
+    A very long text is measured whole, one exactly on a limit stays, and repeated rows fare alike.
+    """
     return apply_quality_rules(_wrapped(docs)).where("kept").select("row.*")
 
 
 def keep_high_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learnt from these very documents rejects, and texts without words."""
+    """Drop what a classifier learnt from these very documents rejects, and texts without words.
+
+    All words of a very long text count, a score of exactly 0.5 stays, and repeated rows fare alike.
+    """
     return fit_quality_classifier(docs).score(_wrapped(docs)).where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, with its least id. Rows without an id all stay."""
+    """Keep one row of each group of near copies, with its least id. Rows without an id all stay.
+
+    Very long texts are compared whole, a pair exactly on the threshold is linked, and null and
+    empty texts are copies of one another. Of rows that share an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and correct ``n_chars``. Other rows stay as they are."""
+    """Replace secrets by a placeholder and correct ``n_chars``. Other rows stay as they are.
+
+    No row goes, so null and empty texts and repeated rows stay too. A very long text is scanned
+    whole in linear time, and secrets that overlap share one placeholder.
+    """
     rewritten = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
         n_chars = F.length("redacted").cast(docs.schema["n_chars"].dataType)
@@ -47,7 +61,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every piece with its token ``ids`` and its place. An empty text is one end token."""
+    """Return every piece with its token ``ids`` and its place. An empty text is one end token.
+
+    So is a null one. A very long text is cut into as many pieces as it needs, and repeated rows are
+    each packed. Pieces that fit equally well are taken by length and then by hash.
+    """
     return place_pieces(tokenize_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 
@@ -64,7 +82,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder, and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        following = leaves_one_stage(stage)(spark, docs, sf_dir)
+        release(docs)
+        docs = following
     return docs
 
 
