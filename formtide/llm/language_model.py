@@ -37,7 +37,7 @@ class ModelSettings:
     """Sizes that bound everything which leaves the executors.
 
     The ``own_tokens`` most frequent tokens have vectors of their own; the network's size grows in
-    proportion, and the cost of scoring with the square root. The counts of ``common_tokens`` need
+    proportion, and the cost of scoring with the cube root. The counts of ``common_tokens`` need
     no join. ``warm_up_tokens`` bounds the sample that only gives all tasks a common starting point,
     and a task trains on about ``group_tokens``.
     """

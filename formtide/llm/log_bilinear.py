@@ -6,8 +6,8 @@ its bias. Training is by noise-contrastive estimation (Mnih and Teh, 2012), whic
 all targets, and a step touches only the vectors that its batch uses.
 
 Scoring normalises exactly, for each context that occurs. To keep that cheap for a large vocabulary,
-it is done in two steps (Baltescu and Blunsom, 2015): over classes of symbols, and then over the
-members of the target's class. Its cost thus grows with the square root of the vocabulary.
+it descends a tree of three levels (Mnih and Hinton, 2008): to a family of classes, to a class of
+symbols, and to the symbol. Its cost thus grows with the cube root of the vocabulary.
 
 A window is a row of three numbers: the two context symbols, older first, and the target.
 """
@@ -22,12 +22,15 @@ import pyarrow as pa
 from formtide.llm.arrays import dense_codes, logistic, offsets_of
 
 BATCH_WINDOWS = 8_192
+LEVELS = 3
 
+# Classes and families are few, so one batch in so many is plenty to train them.
+_BATCHES_PER_CLASS_STEP = 4
 _NOISE_SAMPLES = 8
 _WINDOWS_PER_DRAW = 16
 _NOISE_POOL = 1 << 20
 _LEARNING_RATE, _FIRST_SQUARES = 0.1, 1.0
-_SCORES_PER_PRODUCT = 1 << 16
+_WINDOWS_IN_MEMORY, _SCORES_PER_PRODUCT = 1 << 19, 1 << 16
 _GRID = 2.0**-8
 
 
@@ -36,13 +39,14 @@ class LogBilinear:
     """All parameters as rows of one table of ``weights``, so that copies are easy to average.
 
     ``noise`` is the symbols' unigram distribution. Scores are relative to its logarithm, so an
-    untrained model is the unigram model. ``classes`` numbers runs of neighbouring symbols. One more
-    context symbol, after all others, stands for the start of a text.
+    untrained model is the unigram model. The tree's nodes are the symbols, then the classes, then
+    the families, and ``parents`` ascends, ending in one number more for the root. One more context
+    symbol, after all others, stands for the start of a text.
     """
 
     weights: np.ndarray
     noise: np.ndarray
-    classes: np.ndarray
+    parents: np.ndarray
 
     @classmethod
     def untrained(cls, noise: np.ndarray, width: int, seed: int) -> Self:
@@ -50,28 +54,24 @@ class LogBilinear:
 
         Classes get equal sums of root frequency, which puts frequent symbols into small ones.
         """
-        roots = np.sqrt(noise)
-        n_classes = math.ceil(math.sqrt(len(noise)) / 2)
-        classes = dense_codes(((roots.cumsum() - roots) / roots.sum() * n_classes).astype(int))
-        n_rows = 2 * len(noise) + 1 + 2 * width + classes[-1] + 1
-        model = cls(np.zeros((n_rows, width), np.float32), noise, classes.astype(np.int16))
+        roots, fan_out = np.sqrt(noise), math.ceil(math.cbrt(len(noise) / 5))
+        classes = dense_codes(((roots.cumsum() - roots) / roots.sum() * fan_out**2).astype(int))
+        families = np.arange(classes[-1] + 1) // fan_out
+        levels = [classes, families, np.zeros(families[-1] + 1, int)]
+        ends = np.cumsum([len(level) for level in levels])
+        parents = np.concatenate([end + level for end, level in zip(ends, levels)], dtype=np.int32)
+        n_rows = len(noise) + 1 + 2 * width + len(parents)
+        model = cls(np.zeros((n_rows, width), np.float32), noise, parents)
         contexts, positions, _ = model.parts()
         contexts[:] = np.random.default_rng(seed).normal(0, 0.1, contexts.shape)
         positions[:] = np.tile(np.eye(width), (2, 1))
         return model
 
     def parts(self) -> list[np.ndarray]:
-        """View the context vectors, both position matrices, and the outputs.
-
-        The outputs are the vectors of the symbols and then of the classes. They end in their bias.
-        """
+        """View the context vectors, both position matrices, and the nodes' vectors, bias last."""
         n_contexts = len(self.noise) + 1
         return np.split(self.weights, [n_contexts, n_contexts + 2 * self.weights.shape[1]])
 
-    def class_outputs(self, symbols: np.ndarray) -> np.ndarray:
-        """Return the place among the outputs of each symbol's class."""
-        return self.classes[symbols].astype(np.int32) + len(self.noise)
-
 
 class Scorer:
     """Gives normalised probabilities by batched matrix products.
@@ -84,27 +84,39 @@ class Scorer:
         contexts, positions, outputs = model.parts()
         self._older, self._newer = (_on_grid(contexts @ own) for own in np.split(positions, 2))
         self._older[:, -1], self._newer[:, -1] = 0, 1
-        class_noise = np.bincount(model.classes, model.noise)
-        priors = np.log(np.concatenate([model.noise / class_noise[model.classes], class_noise]))
-        vectors = _on_grid(outputs)
-        vectors[:, -1] = _on_grid(outputs[:, -1] + priors, _GRID**2)
-        self._symbols, self._class_vectors = np.split(vectors, [len(model.noise)])
-        self._classes, self._class_starts = model.classes, offsets_of(np.bincount(model.classes))
+        masses = own = np.pad(model.noise, (0, len(outputs) + 1 - len(model.noise)))
+        for _ in range(LEVELS):
+            masses = own + np.bincount(model.parents, masses[:-1])
+        self._priors = np.log(masses[:-1] / masses[model.parents]).astype(np.float32)
+        self._vectors = _on_grid(outputs)
+        self._parents, self._first_children = model.parents, offsets_of(np.bincount(model.parents))
         self._log_noise = np.log(model.noise)
 
     def log_ratios(self, windows: np.ndarray) -> np.ndarray:
         """Return, per window, the log of the target's probability over its unigram probability."""
-        classes, ratios = self._classes[windows[:, 2]], -self._log_noise[windows[:, 2]]
-        by_class, bounds = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes))
-        for number in np.flatnonzero(np.diff(bounds)):
-            own = by_class[bounds[number] : bounds[number + 1]]
-            older, newer, targets = windows[own].T
-            predicted = self._older.take(older, axis=0) + self._newer.take(newer, axis=0)
-            first, end = self._class_starts[number : number + 2]
-            ratios[own] += _log_softmax(predicted, self._class_vectors, classes[own])
-            ratios[own] += _log_softmax(predicted, self._symbols[first:end], targets - first)
+        ratios = -self._log_noise[windows[:, 2]]
+        for start in range(0, len(windows), _WINDOWS_IN_MEMORY):
+            some = slice(start, start + _WINDOWS_IN_MEMORY)
+            older, newer, nodes = windows[some].T
+            predicted = self._older.take(older, axis=0)
+            predicted += self._newer.take(newer, axis=0)
+            for _ in range(LEVELS):
+                ratios[some] += self._among_siblings(predicted, nodes)
+                nodes = self._parents.take(nodes)
         return ratios
 
+    def _among_siblings(self, predicted: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Return each node's log-probability given its parent, with one product per parent."""
+        parents, logs = self._parents.take(nodes), np.empty(len(nodes))
+        # Counted back from the root, parents are small numbers, which sort in linear time.
+        from_root = len(self._parents) - parents
+        order = np.argsort(from_root.astype(np.min_scalar_type(from_root.max())), kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(parents[order])) + 1):
+            first, end = self._first_children[parents[own[0]] :][:2]
+            siblings = self._vectors[first:end], self._priors[first:end]
+            logs[own] = _log_softmax(predicted.take(own, axis=0), *siblings, nodes[own] - first)
+        return logs
+
 
 class Trainer:
     """Improves its own copy of a model with AdaGrad, teaching it to tell targets from noise."""
@@ -123,23 +135,24 @@ class Trainer:
         """Learn from each window once, in random order."""
         weights = self.model.weights
         shuffled = windows.take(self._random.permutation(len(windows)), axis=0)
-        for start in range(0, len(windows), batch_windows):
+        for number, start in enumerate(range(0, len(windows), batch_windows)):
             batch = shuffled[start : start + batch_windows]
             n_draws = math.ceil(len(batch) / _WINDOWS_PER_DRAW)
             noise = self._random.choice(self._pool, (n_draws, _NOISE_SAMPLES))
-            rows, slopes = contrastive_gradient(self.model, batch, noise)
+            levels = 1 if number % _BATCHES_PER_CLASS_STEP else LEVELS
+            rows, slopes = contrastive_gradient(self.model, batch, noise, levels)
             self.squares[rows] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
             slopes *= (_LEARNING_RATE / np.sqrt(self.squares[rows]))[:, None]
             weights[rows] = weights.take(rows, axis=0) + slopes
 
 
 def contrastive_gradient(
-    model: LogBilinear, windows: np.ndarray, noise: np.ndarray
+    model: LogBilinear, windows: np.ndarray, noise: np.ndarray, levels: int = LEVELS
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the rows of the weights that a batch touches, and the gradient for each of them.
 
-    The objective is the log-likelihood of classing targets as data and ``noise`` as noise, both as
-    symbols and by their classes. Each row of ``noise`` serves an equal run of windows, so its
+    The objective is the log-likelihood of classing targets as data and ``noise`` as noise, on the
+    lowest ``levels`` of the tree. Each row of ``noise`` serves an equal run of windows, so its
     scores are one matrix product.
     """
     contexts, positions, outputs = model.parts()
@@ -152,14 +165,15 @@ def contrastive_gradient(
 
     first_output, log_samples = len(contexts) + len(positions), math.log(n_samples)
     by_prediction, rows, slopes = np.zeros_like(predicted), [], []
-    as_symbols = windows[:, 2], noise
-    for targets, drawn in (as_symbols, map(model.class_outputs, as_symbols)):
+    targets, drawn = windows[:, 2], noise
+    for _ in range(levels):
         own, rivals = outputs.take(targets, axis=0), outputs.take(drawn, axis=0)
         pull = logistic(log_samples - np.einsum("ij,ij->i", predicted, own))[:, None]
         push = logistic(runs @ rivals.mT - log_samples)
         by_prediction += pull * own - (push @ rivals).reshape(padded.shape)[:n_windows]
         rows += [first_output + targets, first_output + drawn.ravel()]
         slopes += [pull * predicted, -(push.mT @ runs).reshape(-1, width)]
+        targets, drawn = model.parents.take(targets), model.parents.take(drawn)
 
     by_prediction[:, -1] = 0
     rows += [windows[:, :2].ravel(), np.arange(len(contexts), first_output)]
@@ -168,23 +182,28 @@ def contrastive_gradient(
 
 
 def _sum_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    encoded, width = pa.array(rows).dictionary_encode(), slopes.shape[1]
-    cells = encoded.indices.to_numpy()[:, None] * width + np.arange(width)
-    sums = np.bincount(cells.ravel(), slopes.ravel()).astype(slopes.dtype)
-    return encoded.dictionary.to_numpy(), sums.reshape(-1, width)
+    encoded = pa.array(rows).dictionary_encode()
+    places = encoded.indices.to_numpy().astype(np.intp)
+    sums = np.zeros((slopes.shape[1], len(encoded.dictionary)), slopes.dtype)
+    for total, column in zip(sums, slopes.T):
+        np.add.at(total, places, column)
+    return encoded.dictionary.to_numpy(), np.ascontiguousarray(sums.T)
 
 
-def _on_grid(values: np.ndarray, step: float = _GRID) -> np.ndarray:
-    return (np.round(values / step) * step).astype(np.float32)
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return (np.round(values / _GRID) * _GRID).astype(np.float32)
 
 
-def _log_softmax(predicted: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def _log_softmax(
+    predicted: np.ndarray, vectors: np.ndarray, priors: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
     """Return for each prediction the log-probability of its chosen one among the vectors."""
     logs, columns = np.empty(len(predicted)), np.ascontiguousarray(vectors.T)
     step = max(1, _SCORES_PER_PRODUCT // len(vectors))
     for start in range(0, len(predicted), step):
         some = slice(start, start + step)
         scores = predicted[some] @ columns
+        scores += priors
         logs[some] = scores[np.arange(len(scores)), chosen[some]]
         logs[some] -= np.log(np.exp(scores, out=scores).sum(axis=1))
     return logs

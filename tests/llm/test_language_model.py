@@ -30,18 +30,21 @@ def random_network():
 
 
 def plain_scores(network, older, newer):
-    """The scores of all symbols, and those of all classes."""
     contexts, positions, outputs = network.parts()
-    predicted = np.append((np.concatenate(contexts[[older, newer]]) @ positions)[:-1], 1)
-    return np.split(outputs @ predicted, [len(network.noise)])
+    return outputs @ np.append((np.concatenate(contexts[[older, newer]]) @ positions)[:-1], 1)
+
+
+def ancestry(network):
+    """Every symbol itself, then its class, then its family."""
+    symbols = np.arange(len(network.noise))
+    return symbols, network.parents[symbols], network.parents[network.parents[symbols]]
 
 
 def plain_probabilities(network, older, newer):
-    by_symbol, by_class = map(np.exp, plain_scores(network, older, newer))
-    classes = by_class * np.bincount(network.classes, network.noise)
-    members = by_symbol * network.noise
-    scales = classes / classes.sum() / np.bincount(network.classes, members)
-    return members * scales[network.classes]
+    masses = sum(np.bincount(own, network.noise, len(network.parents)) for own in ancestry(network))
+    shares = masses * np.exp(plain_scores(network, older, newer))
+    shares /= np.bincount(network.parents, shares)[network.parents]
+    return math.prod(shares[nodes] for nodes in ancestry(network))
 
 
 @pytest.fixture(scope="module")
@@ -65,8 +68,8 @@ def test_the_gradient_equals_finite_differences():
     def likelihood(step):
         moved, total = replace(network, weights=network.weights + step), 0.0
         for (older, newer, target), rivals in zip(windows, noise[[0, 0, 1]]):
-            by_symbol, by_class = plain_scores(moved, older, newer)
-            for logits in (by_symbol - math.log(3), by_class[network.classes] - math.log(3)):
+            for nodes in ancestry(network):
+                logits = plain_scores(moved, older, newer)[nodes] - math.log(3)
                 total -= np.logaddexp(0, -logits[target]) + np.logaddexp(0, logits[rivals]).sum()
         return total
 
