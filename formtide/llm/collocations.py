@@ -29,7 +29,6 @@ UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
 
 _PHRASE = ["lang", "phrase"]
-_COUNTS = "lang string, phrase binary, n_words int, count long"
 
 
 @dataclass(frozen=True)
@@ -80,8 +79,7 @@ def frequent_phrases(
 
     counts = reduce(DataFrame.unionByName, passes)
     totals = counts.where("n_words = 0").selectExpr("lang", "count as lang_words")
-    phrases = counts.where("n_words > 0").withColumn("phrase", F.col("phrase").cast("string"))
-    return salted_join(phrases, totals, "lang", identity="phrase")
+    return salted_join(counts.where("n_words > 0"), totals, "lang", identity="phrase")
 
 
 @leaves_one_stage
@@ -133,27 +131,29 @@ def _count_pass(
         for block in phrase_blocks(batches):
             keys = block.keys(mining.max_words - 1)
             marks = np.array(block.candidates(keys, PhraseFilter(now)))
-            if before is not None:
+            if before is None:
+                yield from block.count(np.arange(len(block.room)), 0).to_batches()
+            else:
                 marks &= ~np.array(block.candidates(keys, PhraseFilter(before)))
             for length, is_start in enumerate(marks, 1):
-                counts = block.count(np.flatnonzero(is_start), length)
-                yield from counts.to_batches()
-                if length == 1:
-                    yield from _totals(counts).to_batches()
-
-    sums = texts.mapInArrow(count, _COUNTS).groupBy(*_PHRASE, "n_words")
-    counts = sums.agg(F.sum("count").alias("count"))
-    frequent = materialize(counts.where(f"count >= {mining.min_count} or n_words = 0"))
+                yield from block.count(np.flatnonzero(is_start), length).to_batches()
+
+    entries = texts.mapInArrow(count, "entry binary, count long").groupBy("entry")
+    counts = entries.agg(F.sum("count").alias("count"))
+    entry = F.col("entry").cast("string")
+    words, lang = (F.split(entry, "\n", 2)[part] for part in (0, 1))
+    frequent = materialize(
+        counts.where((F.col("count") >= mining.min_count) | entry.startswith("\n")).select(
+            lang.alias("lang"),
+            F.rtrim(words).alias("phrase"),
+            F.regexp_count(words, F.lit(" ")).alias("n_words"),
+            "count",
+        )
+    )
     filters.destroy()
     return frequent
 
 
-def _totals(words: pa.Table) -> pa.Table:
-    sums = words.group_by("lang", False).aggregate([("count", "sum")])
-    columns = [sums["lang"], [b""] * len(sums), [0] * len(sums), sums["count_sum"]]
-    return pa.table(columns, schema=words.schema)
-
-
 def _part(first: Column, length: Column) -> Column:
     return F.array_join(F.slice("words", first, length), " ")
 

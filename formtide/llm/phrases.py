@@ -7,6 +7,8 @@ counts are always kept by the words themselves.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Self
 
 import numpy as np
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 from formtide.llm.arrays import scramble
 from formtide.llm.texts import Texts, Words, block_ranges, byte_sizes
 
-_ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
-_BLOCK_BYTES = 4 << 20
+# Lowers A to Z, and turns whatever ends a piece into a line break.
+_NORMALISED = bytes.maketrans(b".,;:!?\v\f\r", b"\n" * 9).lower()
 # The lowest bits of a key choose three bits of a cell, and the others choose the cell.
 _BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12), 18
 
@@ -32,14 +34,13 @@ class PhraseFilter:
 
     @classmethod
     def empty(cls, n_bytes: int) -> Self:
-        """Return a filter that holds nothing."""
-        return cls(np.zeros(max(1, n_bytes // 8), np.uint64))
+        """Return a filter that holds nothing, its size rounded down to a power of two."""
+        return cls(np.zeros(1 << (n_bytes // 16).bit_length(), np.uint64))
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         """Mark the keys that may have been added."""
-        bits = np.bitwise_or.reduce([np.uint64(1) << (keys >> by & 63) for by in _BIT_SHIFTS])
-        cells = ((keys >> _CELL_SHIFT) % np.uint64(len(self.cells))).view(np.int64)
-        return self.cells[cells] & bits == bits
+        cells = self.cells.take((keys >> _CELL_SHIFT).view(np.int64) & (len(self.cells) - 1))
+        return (reduce(and_, (cells >> (keys >> by & 63) for by in _BIT_SHIFTS)) & 1) == 1
 
     def with_keys(self, rows: DataFrame) -> Self:
         """Add each row's ``key``. Spark combines them, and hands over one row per cell at most."""
@@ -62,10 +63,8 @@ class Phrases:
     @classmethod
     def of(cls, texts: Texts, languages: pa.Array) -> Self:
         """Split texts, each of which has a language that is not null."""
-        data = texts.lowered().data
-        ends = np.flatnonzero(_ENDS_PIECE[data])
-        data[ends] = ord(" ")
-        pieces = np.sort(np.concatenate([texts.offsets, ends]))
+        data = np.frombuffer(texts.data.tobytes().translate(_NORMALISED), np.uint8)
+        pieces = np.sort(np.concatenate([texts.offsets, np.flatnonzero(data == ord("\n"))]))
         words = Texts(data, pieces).words()
         owners = np.repeat(np.searchsorted(texts.offsets, pieces[:-1], "right") - 1, words.counts())
         room = np.repeat(words.offsets[1:], words.counts()) - np.arange(len(words.codes))
@@ -93,24 +92,23 @@ class Phrases:
         return marks
 
     def count(self, starts: np.ndarray, length: int) -> pa.Table:
-        """Count the phrases of one length at some words: lang, phrase, n_words and count."""
+        """Give the ``count`` of each phrase of one length that starts at some words.
+
+        Its ``entry`` is each word followed by a space, then a line break and the language. Spark
+        adds up rows with one such key much faster than rows with several.
+        """
         places = {f"word_{n}": self.words.codes[starts + n].astype(np.int32) for n in range(length)}
         found = pa.table({"lang": self.languages.indices.take(starts), **places})
         counts = found.group_by(found.column_names, False).aggregate([([], "count_all")])
-        words = [self.words.distinct.take(counts[place]) for place in places]
-        phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", self.words.distinct.type))
-        return pa.table(
-            {
-                "lang": self.languages.dictionary.take(counts["lang"]),
-                "phrase": phrases.cast(pa.binary()),
-                "n_words": np.full(len(counts), length, np.int32),
-                "count": counts["count_all"],
-            }
-        )
+        spelt = self.words.distinct
+        tags = pa.array([b"\n" + name for name in Texts.of(self.languages.dictionary)], spelt.type)
+        parts = [*(spelt.take(counts[place]) for place in places), tags.take(counts["lang"])]
+        entries = pc.binary_join_element_wise(*parts, pa.scalar(b" ", spelt.type))
+        return pa.table({"entry": entries.cast(pa.binary()), "count": counts["count_all"]})
 
 
 def phrase_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
     """Split a task's rows of ``lang`` and ``text`` a few megabytes at a time. No text is cut."""
     for batch in batches:
-        for rows in block_ranges(byte_sizes(batch["text"]), _BLOCK_BYTES):
+        for rows in block_ranges(byte_sizes(batch["text"])):
             yield Phrases.of(Texts.of(batch["text"][rows]), batch["lang"][rows])
