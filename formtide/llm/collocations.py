@@ -4,7 +4,8 @@ Most phrases occur once, so counting them all would shuffle several times the co
 sample, with a lowered threshold, proposes the phrases that may be frequent. One pass over all texts
 counts those exactly, together with their negative border: the phrases that are not proposed though
 all their parts are. If one of the border proves frequent, the sample has failed there. It joins the
-proposals, and a further pass counts just what that adds to the border, until none fails.
+proposals, and a further pass counts just what that adds to the border, until none fails. Later
+failures can only extend earlier ones, so these passes keep to the pieces of text that hold one.
 
 The sample and the filter decide only how much is counted. The result never depends on them.
 """
@@ -20,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formtide.llm.phrases import PhraseFilter, phrase_blocks
+from formtide.llm.phrases import PhraseFilter, Phrases, phrase_blocks
 from formtide.llm.tasks import utf8
 from formtide.operators.skew import Skew, salted_join
-from formtide.workspace import leaves_one_stage, materialize
+from formtide.workspace import leaves_one_stage, materialize, supersede
 
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
@@ -72,6 +73,8 @@ def frequent_phrases(
     covered, proposed = None, PhraseFilter.empty(mining.filter_bytes)
     proposed, passes = proposed.with_keys(in_sample.where(likely)), []
     while covered is None or not np.array_equal(covered.cells, proposed.cells):
+        if covered is not None:
+            texts = _pieces_to_expand(texts, mining, proposed, covered)
         passes.append(_count_pass(texts, mining, proposed, covered))
         extensible = passes[-1].where(F.col("n_words") < mining.max_words)
         keys = _key_counts(extensible.selectExpr("lang", "phrase as text"), mining, proposed)
@@ -117,6 +120,33 @@ def _key_counts(texts: DataFrame, mining: Mining, known: PhraseFilter | None = N
     return texts.mapInArrow(count, "key long, count long")
 
 
+def _new_candidates(
+    block: Phrases, mining: Mining, proposed: np.ndarray, covered: np.ndarray | None
+) -> np.ndarray:
+    """Mark, for each length, what the cells of one filter make a candidate and not the other's."""
+    keys = block.keys(mining.max_words - 1)
+    marks = np.array(block.candidates(keys, PhraseFilter(proposed)))
+    if covered is not None:
+        marks &= ~np.array(block.candidates(keys, PhraseFilter(covered)))
+    return marks
+
+
+def _pieces_to_expand(
+    texts: DataFrame, mining: Mining, proposed: PhraseFilter, covered: PhraseFilter
+) -> DataFrame:
+    """Keep the pieces with a new candidate. They hold every frequent phrase not yet counted."""
+    filters = texts.sparkSession.sparkContext.broadcast((proposed.cells, covered.cells))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in phrase_blocks(batches):
+            is_new = _new_candidates(block, mining, *filters.value).any(axis=0)
+            yield block.pieces_around(np.flatnonzero(is_new))
+
+    pieces = supersede(texts, texts.mapInArrow(choose, "lang string, text binary"))
+    filters.destroy()
+    return pieces
+
+
 def _count_pass(
     texts: DataFrame, mining: Mining, proposed: PhraseFilter, covered: PhraseFilter | None
 ) -> DataFrame:
@@ -125,16 +155,13 @@ def _count_pass(
     The first pass also counts each language's words, as its phrase of no words.
     """
     filters = texts.sparkSession.sparkContext.broadcast((proposed.cells, covered and covered.cells))
+    is_first = covered is None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = filters.value
         for block in phrase_blocks(batches):
-            keys = block.keys(mining.max_words - 1)
-            marks = np.array(block.candidates(keys, PhraseFilter(now)))
-            if before is None:
+            if is_first:
                 yield from block.count(np.arange(len(block.room)), 0).to_batches()
-            else:
-                marks &= ~np.array(block.candidates(keys, PhraseFilter(before)))
+            marks = _new_candidates(block, mining, *filters.value)
             for length, is_start in enumerate(marks, 1):
                 yield from block.count(np.flatnonzero(is_start), length).to_batches()
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtide.llm.arrays import scramble
+from formtide.llm.arrays import binary_array, scramble
 from formtide.llm.texts import Texts, Words, block_ranges, byte_sizes
 
 # Lowers A to Z, and turns whatever ends a piece into a line break.
@@ -56,6 +56,7 @@ class PhraseFilter:
 class Phrases:
     """A block's ``words``, each with its language and the ``room`` up to the end of its piece."""
 
+    pieces: Texts
     words: Words
     languages: pa.DictionaryArray
     room: np.ndarray
@@ -64,11 +65,12 @@ class Phrases:
     def of(cls, texts: Texts, languages: pa.Array) -> Self:
         """Split texts, each of which has a language that is not null."""
         data = np.frombuffer(texts.data.tobytes().translate(_NORMALISED), np.uint8)
-        pieces = np.sort(np.concatenate([texts.offsets, np.flatnonzero(data == ord("\n"))]))
-        words = Texts(data, pieces).words()
-        owners = np.repeat(np.searchsorted(texts.offsets, pieces[:-1], "right") - 1, words.counts())
+        cuts = np.sort(np.concatenate([texts.offsets, np.flatnonzero(data == ord("\n"))]))
+        pieces = Texts(data, cuts)
+        words = pieces.words()
+        owners = np.repeat(np.searchsorted(texts.offsets, cuts[:-1], "right") - 1, words.counts())
         room = np.repeat(words.offsets[1:], words.counts()) - np.arange(len(words.codes))
-        return cls(words, languages.dictionary_encode().take(owners), room)
+        return cls(pieces, words, languages.dictionary_encode().take(owners), room)
 
     def keys(self, max_words: int) -> list[np.ndarray]:
         """Return, for each length from 1, the key of the phrase that starts at each word."""
@@ -91,6 +93,13 @@ class Phrases:
             marks.append(is_proposed & np.roll(is_proposed, -1) & (self.room > length))
         return marks
 
+    def pieces_around(self, starts: np.ndarray) -> pa.RecordBatch:
+        """Return, once each and as ``lang`` and ``text``, the pieces that hold some words."""
+        numbers = np.unique(np.searchsorted(self.words.offsets, starts, "right") - 1)
+        texts = binary_array(self.pieces.data, self.pieces.offsets).take(numbers)
+        languages = self.languages.take(self.words.offsets[numbers]).dictionary_decode()
+        return pa.record_batch({"lang": languages, "text": texts.cast(pa.binary())})
+
     def count(self, starts: np.ndarray, length: int) -> pa.Table:
         """Give the ``count`` of each phrase of one length that starts at some words.
 
