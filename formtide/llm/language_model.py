@@ -30,6 +30,8 @@ _WARM_UP_PASSES, _WARM_UP_BATCHES = 2, 150
 _WARM_UP_THINNING = 8
 # A token that the warm-up sees less often than this starts out as its ending.
 _WARM_UP_SIGHTINGS = 50
+# With partitions to spare, two groups seldom land in the same one.
+_PARTITIONS_PER_GROUP = 3
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,8 @@ def train_language_model(
         network, n_groups = warmed.model, math.ceil(vocabulary.n_tokens / settings.group_tokens)
         for epoch in range(settings.epochs):
             dealt = texts.withColumn("key", F.xxhash64("key", F.lit(epoch)))
-            groups = dealt.repartition(n_groups, "key").sortWithinPartitions("key")
+            dealt = dealt.repartition(_PARTITIONS_PER_GROUP * n_groups, F.pmod("key", n_groups))
+            groups = dealt.sortWithinPartitions("key")
             network = _mixed_epoch(groups, symbols, network, warmed.squares)
     return LanguageModel(counts, vocabulary, network)
 
@@ -185,6 +188,8 @@ def _mixed_epoch(
     groups: DataFrame, vocabulary: Vocabulary, network: LogBilinear, squares: np.ndarray
 ) -> LogBilinear:
     """Train a copy per partition, and let Spark add up how they moved and how many there were."""
+    # Half precision halves what travels either way, and makes the sums exact in any order.
+    network = replace(network, weights=network.weights.astype(np.float16))
 
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
         trainer = None
@@ -193,7 +198,6 @@ def _mixed_epoch(
             trainer.train(windows)
         return trainer and np.append(trainer.model.weights - network.weights, np.float32(1))
 
-    # Half precision halves the shuffle, and makes the sums exact in any order.
     sums = sum_over_tasks(groups, train, network.weights.size + 1, np.float16)
     moves = (sums[:-1] / sums[-1]).astype(np.float32).reshape(network.weights.shape)
     return replace(network, weights=network.weights + moves)

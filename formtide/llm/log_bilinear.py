@@ -31,7 +31,7 @@ _WINDOWS_PER_DRAW = 16
 _NOISE_POOL = 1 << 20
 _LEARNING_RATE, _FIRST_SQUARES = 0.1, 1.0
 _WINDOWS_IN_MEMORY, _SCORES_PER_PRODUCT = 1 << 19, 1 << 16
-_GRID = 2.0**-8
+_GRID = np.float32(2**-8)
 
 
 @dataclass(frozen=True)
@@ -82,13 +82,14 @@ class Scorer:
 
     def __init__(self, model: LogBilinear) -> None:
         contexts, positions, outputs = model.parts()
-        self._older, self._newer = (_on_grid(contexts @ own) for own in np.split(positions, 2))
-        self._older[:, -1], self._newer[:, -1] = 0, 1
+        self._older, self._newer = (_in_steps(contexts @ own) for own in np.split(positions, 2))
+        self._older[:, -1] = self._newer[:, -1] = 0
         masses = own = np.pad(model.noise, (0, len(outputs) + 1 - len(model.noise)))
         for _ in range(LEVELS):
             masses = own + np.bincount(model.parents, masses[:-1])
-        self._priors = np.log(masses[:-1] / masses[model.parents]).astype(np.float32)
-        self._vectors = _on_grid(outputs)
+        log_priors = np.log(masses[:-1] / masses[model.parents])
+        self._biases = (outputs[:, -1] + log_priors).astype(np.float32)
+        self._vectors = _in_steps(outputs)
         self._parents, self._first_children = model.parents, offsets_of(np.bincount(model.parents))
         self._log_noise = np.log(model.noise)
 
@@ -98,8 +99,7 @@ class Scorer:
         for start in range(0, len(windows), _WINDOWS_IN_MEMORY):
             some = slice(start, start + _WINDOWS_IN_MEMORY)
             older, newer, nodes = windows[some].T
-            predicted = self._older.take(older, axis=0)
-            predicted += self._newer.take(newer, axis=0)
+            predicted = (self._older.take(older, axis=0) + self._newer.take(newer, axis=0)) * _GRID
             for _ in range(LEVELS):
                 ratios[some] += self._among_siblings(predicted, nodes)
                 nodes = self._parents.take(nodes)
@@ -113,7 +113,7 @@ class Scorer:
         order = np.argsort(from_root.astype(np.min_scalar_type(from_root.max())), kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(parents[order])) + 1):
             first, end = self._first_children[parents[own[0]] :][:2]
-            siblings = self._vectors[first:end], self._priors[first:end]
+            siblings = self._vectors[first:end] * _GRID, self._biases[first:end]
             logs[own] = _log_softmax(predicted.take(own, axis=0), *siblings, nodes[own] - first)
         return logs
 
@@ -122,7 +122,7 @@ class Trainer:
     """Improves its own copy of a model with AdaGrad, teaching it to tell targets from noise."""
 
     def __init__(self, model: LogBilinear, seed: int, squares: np.ndarray | None = None) -> None:
-        self.model = replace(model, weights=model.weights.copy())
+        self.model = replace(model, weights=model.weights.astype(np.float32))
         first_squares = _FIRST_SQUARES if squares is None else squares
         self.squares = np.full(len(model.weights), first_squares, np.float32)
         self._random = np.random.default_rng(seed)
@@ -190,12 +190,12 @@ def _sum_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.nd
     return encoded.dictionary.to_numpy(), np.ascontiguousarray(sums.T)
 
 
-def _on_grid(values: np.ndarray) -> np.ndarray:
-    return (np.round(values / _GRID) * _GRID).astype(np.float32)
+def _in_steps(values: np.ndarray) -> np.ndarray:
+    return np.round(values / _GRID).astype(np.int16)
 
 
 def _log_softmax(
-    predicted: np.ndarray, vectors: np.ndarray, priors: np.ndarray, chosen: np.ndarray
+    predicted: np.ndarray, vectors: np.ndarray, biases: np.ndarray, chosen: np.ndarray
 ) -> np.ndarray:
     """Return for each prediction the log-probability of its chosen one among the vectors."""
     logs, columns = np.empty(len(predicted)), np.ascontiguousarray(vectors.T)
@@ -203,7 +203,7 @@ def _log_softmax(
     for start in range(0, len(predicted), step):
         some = slice(start, start + step)
         scores = predicted[some] @ columns
-        scores += priors
+        scores += biases
         logs[some] = scores[np.arange(len(scores)), chosen[some]]
         logs[some] -= np.log(np.exp(scores, out=scores).sum(axis=1))
     return logs
