@@ -17,7 +17,7 @@ from formtide.llm.shingles import Similarity
 from formtide.llm.tasks import utf8, with_text_columns
 from formtide.llm.texts import Texts
 from formtide.operators.skew import salted_join
-from formtide.workspace import leaves_one_stage, materialize
+from formtide.workspace import materialize
 
 # Up to so many ids filter the corpus by broadcast; beyond that its texts are shuffled once.
 MAX_BROADCAST_IDS = 2_000_000
@@ -65,12 +65,11 @@ class DistinctSets:
         sets = documents.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
         return cls(texts, documents, materialize(sets.select("fingerprint", "copies", "first.*")))
 
-    @leaves_one_stage
-    def with_texts(self, groups: DataFrame) -> DataFrame:
-        """Write down the ``node``, ``size``, ``copies`` and ``text`` of the sets in some groups."""
-        nodes, texts = materialize(groups.select("node").distinct()), self.texts
+    def with_texts(self, nodes: DataFrame) -> DataFrame:
+        """Add ``size``, ``copies`` and ``text`` to a stage that has one row per wanted ``node``."""
+        texts = self.texts
         if _is_small(nodes):
-            texts = texts.join(F.broadcast(nodes), "node", "left_semi")
+            texts = texts.join(F.broadcast(nodes.select("node")), "node", "left_semi")
         wanted = self.sets.select("node", "text_hash", "size", "copies").join(nodes, "node")
         found = texts.dropDuplicates(["node", "text_hash"]).join(wanted, ["node", "text_hash"])
         return found.drop("text_hash")

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from formtide.llm.arrays import dense_codes
 from formtide.llm.copies import DistinctSets
-from formtide.llm.homes import PLAIN, RIM, Screen, assign_roles, blocks_needed
+from formtide.llm.homes import PLAIN, RIM, Screen, assign_roles, blocks_needed, leaders_by_node
 from formtide.llm.shingles import Similarity
 from formtide.operators.graphs import least_connected
 from formtide.operators.skew import Skew, salted_join
-from formtide.workspace import leaves_one_stage, materialize, release
+from formtide.workspace import leaves_one_stage, materialize, release, supersede
 
 _LARGE_HOME = 32
 _CENTRE_VOTERS = 9
@@ -53,11 +53,12 @@ class Candidates:
         If ``only_connects``, a core is everything similar to its home's most central set. That is
         larger and still connected, but its links can no longer be counted.
         """
-        sets = corpus.with_texts(groups)
+        nodes = leaders_by_node(groups)
+        sets = supersede(nodes, corpus.with_texts(nodes))
         roles = assign_roles(sets, groups, similarity, screen)
-        members = _in_cells(sets, roles, similarity, only_connects)
+        members = _in_cells(sets.drop("leaders"), roles, similarity, only_connects)
         cells = members.groupBy("cell", "is_core").agg(
-            blocks_needed().alias("n_blocks"),
+            blocks_needed(F.col("size")).alias("n_blocks"),
             F.sum("copies").alias("total"),
             F.min("node").alias("peer"),
         )
@@ -193,7 +194,7 @@ def _most_central_sets(
 
     rated = centred.select("home", "node", likeness.alias("likeness"))
     best = rated.groupBy("home").agg(F.max_by("node", F.struct("likeness", "node")).alias("node"))
-    chosen = sets.join(materialize(best), "node")
+    chosen = sets.join(best, "node")
     return materialize(chosen.select("home", as_centre("text").alias("centre")))
 
 

@@ -28,45 +28,48 @@ _MAX_PARTNER_BLOCKS = 6
 Screen = Callable[[DataFrame], DataFrame]
 
 
-def blocks_needed() -> Column:
-    """Aggregate sets to the number of blocks that they fill."""
-    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
+def blocks_needed(size: Column) -> Column:
+    """Aggregate the sizes of sets to the number of blocks that they fill."""
+    return F.ceil(F.greatest(F.count(size) / BLOCK_SETS, F.sum(size) / BLOCK_SHINGLES))
+
+
+def leaders_by_node(groups: DataFrame) -> DataFrame:
+    """List the ``leaders`` of each ``node``. It has a bounded number of groups, one per bucket."""
+    return materialize(groups.groupBy("node").agg(F.collect_set("leader").alias("leaders")))
 
 
 @leaves_one_stage
 def assign_roles(
     sets: DataFrame, groups: DataFrame, similarity: Similarity, screen: Screen
 ) -> DataFrame:
-    """Return rows of ``group``, ``node``, ``leader`` and ``role`` that cover all similar pairs."""
-    costly = _costly_groups(sets, groups)
-    if costly.isEmpty():
+    """Return rows of ``group``, ``node``, ``leader`` and ``role`` that cover all similar pairs.
+
+    ``sets`` has the ``size``, ``text`` and ``leaders`` of each node of the groups.
+    """
+    led = sets.select("node", "size", "leaders", F.explode("leaders").alias("leader"))
+    busy = materialize(_busy_leaders(led))
+    if busy.isEmpty():
         return groups.withColumn("role", F.lit(PLAIN))
-    marked = salted_join(groups, costly, "group", identity="node", how="left")
-    crowd = materialize(marked.where("is_costly").select("node").distinct())
-    buckets = rare_shingle_buckets(sets.join(crowd, "node"), similarity)
+    # Their members' other groups would fall into a tangle of tiny homes, so those go as well.
+    tangled = salted_join(led, busy, "leader", identity="node").select(F.explode("leaders"))
+    dissolved = materialize(tangled.distinct().selectExpr("col as leader", "true as is_dissolved"))
+    marked = salted_join(groups, dissolved, "leader", identity="node", how="left")
+    crowd = sets.join(marked.where("is_dissolved"), "node", "left_semi")
+    buckets = rare_shingle_buckets(crowd, similarity)
     is_small = F.col("n_sets") <= BLOCK_SETS
-    cheap = marked.where(F.isnull("is_costly")).select(groups.columns)
-    small = materialize(cheap.unionByName(screen(buckets.where(is_small))).distinct())
+    cheap = marked.where(F.isnull("is_dissolved")).select(groups.columns)
+    small = cheap.unionByName(screen(buckets.where(is_small)))
     return _around_hubs(small, buckets.where(~is_small).withColumnRenamed("bucket", "group"))
 
 
-def _costly_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Mark the groups of each home that would meet too many blocks."""
-    homes = groups.groupBy("node").agg(F.min("leader").alias("home"))
-    homes = materialize(homes.join(sets.select("node", "size"), "node"))
-    sizes = homes.groupBy("home").agg(blocks_needed().alias("n_blocks"))
-    present = groups.join(homes, "node").select("group", "home").distinct()
-    present = materialize(present.join(sizes, "home"))
-
-    loads = present.groupBy("group").agg(F.sum("n_blocks").alias("load"))
-    loaded, is_light = present.join(loads, "group"), F.col("load") <= _MAX_PARTNER_BLOCKS
-    light = loaded.where(is_light)
-    partners = light.selectExpr("group", "home as partner", "n_blocks")
-    meetings = light.select("group", "home").join(partners, "group").drop("group").distinct()
-    demands = meetings.groupBy("home").agg(F.sum("n_blocks").alias("load"))
-    busy = demands.unionByName(loaded.select("home", "load")).where(~is_light)
-    costly = present.join(busy.select("home").distinct(), "home").select("group").distinct()
-    return materialize(costly.withColumn("is_costly", F.lit(True)))
+def _busy_leaders(led: DataFrame) -> DataFrame:
+    """List the leaders whose groups fill many blocks, or overlap with many other homes."""
+    leader, home = F.col("leader"), F.array_min("leaders")
+    met = F.when(leader == home, F.col("leaders")).otherwise(F.array(leader, home))
+    contacts = led.select("leader", "size", F.explode(met).alias("partner"))
+    own_blocks = blocks_needed(F.when(F.col("partner") == leader, F.col("size")))
+    is_busy = own_blocks + F.approx_count_distinct("partner") - 1 > _MAX_PARTNER_BLOCKS
+    return contacts.groupBy("leader").agg(is_busy.alias("is_busy")).where("is_busy")
 
 
 def _around_hubs(small: DataFrame, large: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def _around_hubs(small: DataFrame, large: DataFrame) -> DataFrame:
     groups = materialize(groups.join(hubs, "node", "left"))
     is_hub = F.col("home").isNotNull()
 
-    hosts = materialize(groups.where(is_hub).groupBy("group").agg(F.min("home").alias("host")))
+    hosts = groups.where(is_hub).groupBy("group").agg(F.min("home").alias("host"))
     hosted = salted_join(groups, hosts, "group", identity="node").select(
         F.xxhash64("group").alias("group"),
         "node",

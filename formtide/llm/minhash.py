@@ -165,14 +165,14 @@ def _banded_groups(sets: DataFrame, plan: MinHash, verify: Screen) -> DataFrame:
     start = F.explode(F.lit(list(range(1, plan.n_hashes + 1, plan.rows)))).alias("start")
     band = (F.substring(plane, F.col("start"), plan.rows) for plane in ("digest", "rest"))
     members = sets.select("*", start).select(F.xxhash64("start", *band).alias("bucket"), "node")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n_sets"))
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("n_sets"), F.min("node").alias("leader")
+    )
     shared = materialize(sizes.where(F.col("n_sets") > 1))
     members = materialize(salted_join(members, shared, "bucket", identity="node"))
 
     is_small = F.col("n_sets") <= plan.bucket_limit
-    large = members.where(~is_small).selectExpr("bucket as group", "node")
-    leaders = large.groupBy("group").agg(F.min("node").alias("leader"))
-    whole = salted_join(large, leaders, "group", identity="node")
+    whole = members.where(~is_small).selectExpr("bucket as group", "node", "leader")
     return verify(members.where(is_small)).distinct().unionByName(whole)
 
 
