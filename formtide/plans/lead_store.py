@@ -1,15 +1,16 @@
 """A stored table of leads that takes batches of records, each at the cost of that batch.
 
-A lead is a summary into which further records fold, so a merge needs only the stored leads of its
-own addresses. A correction, though, takes a record out of a summary. Only then is the address
-recomputed, from a ledger of all its records.
+A lead is a summary into which further records fold. So a merge commits the summaries of its own
+records without reading any stored lead, and an address's summaries fold when the table is read or
+its commits are merged. A correction, though, takes a record out of a summary. Only then is the
+address recomputed, from a ledger of all its records, and that whole lead replaces the earlier ones.
 
 Three tables change in a merge, all under one version, and the leads commit last. Until they do, the
 next merge ignores that version of the other two and takes its place. So the order of merges doesn't
 matter, and a repeated or interrupted one counts nothing twice.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formtide.operators.aggregates import last_per_key
@@ -28,7 +29,7 @@ _POSITION = "struct<received_at: timestamp, channel: string, record_id: bigint>"
 _LEADS_SCHEMA = (
     "email string, name string, phone string, requests bigint, first_seen timestamp, "
     "last_seen timestamp, services string, channels string, "
-    f"name_from {_POSITION}, phone_from {_POSITION}"
+    f"name_from {_POSITION}, phone_from {_POSITION}, is_whole boolean"
 )
 _RECORD_FOLDERS = 12_288
 
@@ -36,7 +37,7 @@ _RECORD_FOLDERS = 12_288
 def read_leads(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read the leads under ``out_dir``, one per address that has an accepted record."""
     leads = _lead_table(spark, out_dir).read()
-    return leads.where(F.col("requests") > 0).drop("name_from", "phone_from")
+    return leads.where(F.col("requests") > 0).drop("name_from", "phone_from", "is_whole")
 
 
 def merge_leads(records: DataFrame, out_dir: str) -> None:
@@ -54,17 +55,24 @@ def merge_leads(records: DataFrame, out_dir: str) -> None:
     ledger.upsert(postings, version)
 
     corrected = news.select(F.col("former").alias("email")).dropna().distinct()
-    added = _folded(_as_leads(postings)).join(corrected, "email", "left_anti")
-    stored = leads.read(near=postings).join(added.select("email"), "email", "left_semi")
+    added = _folded(_as_leads(postings, is_whole=False)).join(corrected, "email", "left_anti")
     histories = ledger.read(near=corrected).join(corrected, "email", "left_semi")
-    recomputed = _as_leads(last_per_key(histories, ["email", *_RECORD], _VERSION))
-    leads.upsert(_folded(stored.unionByName(added).unionByName(recomputed)), version)
+    current = last_per_key(histories, ["email", *_RECORD], _VERSION)
+    leads.upsert(added.unionByName(_folded(_as_leads(current, is_whole=True))), version)
     release(news)
 
 
 def _lead_table(spark: SparkSession, out_dir: str) -> VersionedTable:
     """An address whose records have all been corrected away keeps a row with no ``requests``."""
-    return VersionedTable(spark, f"{out_dir}/leads", _LEADS_SCHEMA, ("email",), _bucket())
+    path = f"{out_dir}/leads"
+    return VersionedTable(spark, path, _LEADS_SCHEMA, ("email",), _bucket(), combine=_combined)
+
+
+def _combined(summaries: DataFrame, version: Column) -> DataFrame:
+    """Fold an address's summaries, at most one per commit, from its last whole one on."""
+    last_whole = F.max(F.when(F.col("is_whole"), version)).over(Window.partitionBy("email"))
+    marked = summaries.withColumn("is_current", version >= F.coalesce(last_whole, version))
+    return _folded(marked.where("is_current"))
 
 
 def _bucket() -> Column:
@@ -96,7 +104,7 @@ def _postings(news: DataFrame) -> DataFrame:
     return arrivals.unionByName(news.where(has_left).withColumns(departure))
 
 
-def _as_leads(postings: DataFrame) -> DataFrame:
+def _as_leads(postings: DataFrame, is_whole: bool) -> DataFrame:
     """Turn each posting into a lead of one record, or of none if the record has left."""
 
     def own(value: Column) -> Column:
@@ -114,6 +122,7 @@ def _as_leads(postings: DataFrame) -> DataFrame:
         own(F.col("channel")).alias("channels"),
         position.alias("name_from"),
         F.when(F.col("phone").rlike("[0-9]"), position).alias("phone_from"),
+        F.lit(is_whole).alias("is_whole"),
     )
 
 
@@ -134,4 +143,5 @@ def _folded(leads: DataFrame) -> DataFrame:
         united("channels"),
         F.max("name_from").alias("name_from"),
         F.max("phone_from").alias("phone_from"),
+        F.max("is_whole").alias("is_whole"),
     )

@@ -5,7 +5,7 @@ Both kinds expect one writer at a time.
 
 import secrets
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice, takewhile
 from typing import NamedTuple
@@ -144,6 +144,10 @@ class VersionedTable:
     ``key``, a later row replaces an earlier one; without, batches pile up. ``filed_by`` maps keys
     to a bounded set of numbered subfolders. Superseded commits are left for the owner's retention
     policy.
+
+    With ``combine``, a later row adds to an earlier one, so a writer need not read what it updates.
+    It is given the rows of consecutive commits and their version, and returns one row per key. It
+    must be associative, because both reads and merges of commits apply it.
     """
 
     spark: SparkSession
@@ -152,6 +156,7 @@ class VersionedTable:
     key: tuple[str, ...] = ()
     filed_by: Column | None = None
     commits_per_level: int = 16
+    combine: Callable[[DataFrame, Column], DataFrame] | None = None
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """Read the current rows, or those that were current before a given version.
@@ -187,17 +192,20 @@ class VersionedTable:
         files = "*"
         if commits and near is not None:
             files = ",".join(str(n) for (n,) in near.select(self.filed_by).distinct().collect())
-        if self.key and len(commits) > 1:
-            # The oldest commit is the bulk of the table. While the others are small enough to be
-            # broadcast, it is not shuffled at all.
-            oldest, later = self._scan(commits[:1], files), self._scan(commits[1:], files)
-            values = F.struct(*(name for name in later.columns if name not in self.key))
-            newest = later.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_newest"))
-            unchanged = oldest.join(later, list(self.key), "left_anti")
-            rows = unchanged.unionByName(newest.select(*self.key, "_newest.*"))
+        key, columns = list(self.key), _columns(self.schema)
+        if not key or len(commits) < 2:
+            return self._scan(commits, files).select(columns)
+        # The oldest commit is the bulk of the table. While the others are small enough to be
+        # broadcast, it is not shuffled at all.
+        oldest, later = self._scan(commits[:1], files), self._scan(commits[1:], files)
+        if self.combine:
+            touched = oldest.join(later, key, "left_semi")
+            changed = self.combine(touched.unionByName(later), F.col("_version"))
         else:
-            rows = self._scan(commits, files)
-        return rows.select(*_columns(self.schema))
+            values = F.struct(*(name for name in later.columns if name not in key))
+            newest = later.groupBy(key).agg(F.max_by(values, "_version").alias("_newest"))
+            changed = newest.select(*key, "_newest.*")
+        return oldest.join(later, key, "left_anti").select(columns).union(changed.select(columns))
 
     def _commit(
         self, rows: DataFrame, version: int, level: int, first: int, folders: tuple[str, ...] = ()

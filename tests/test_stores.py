@@ -1,12 +1,14 @@
 """Stores stay right when jobs are repeated, overlap or die halfway. All contacts are made up."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from formtide.plans import lead_store
 from formtide.plans.estimates import approx_active_users
 from formtide.plans.intake import (
     append_requests,
@@ -251,6 +253,28 @@ def test_only_a_correction_reads_the_ledger_and_only_its_own_part(spark, tmp_pat
     assert tuples(leads.select("email", "name", "requests")) == sorted(expected)
 
 
+def test_a_lead_merge_opens_no_stored_lead(spark, tmp_path):
+    merge_leads(submissions(spark, range(3), "'ana'"), str(tmp_path))
+    (stored,) = tmp_path.glob("leads/*/*/part-*")
+    content = stored.read_bytes()
+    # Made up for the test: content that fails any job that opens the file.
+    stored.write_text("not Parquet")
+    merge_leads(submissions(spark, range(3, 5), "'ana'"), str(tmp_path))
+    stored.write_bytes(content)
+    assert tuples(read_leads(spark, str(tmp_path)).select("name", "requests")) == [("Name 4", 5)]
+
+
+def test_a_corrected_lead_stays_corrected_when_commits_are_merged(spark, tmp_path):
+    table = replace(lead_store._lead_table(spark, str(tmp_path)), commits_per_level=2)
+    for number in range(7):
+        posting = submissions(spark, range(number, number + 1), "'ana'")
+        posting = posting.withColumn("belongs", F.lit(True))
+        table.upsert(lead_store._as_leads(posting, is_whole=number == 4))
+    assert tuples(table.read(before=4).select("name", "requests")) == [("Name 3", 4)]
+    assert tuples(table.read().select("name", "requests")) == [("Name 6", 3)]
+    assert len(set(table.read().inputFiles())) == 3
+
+
 def test_a_stopped_lead_merge_leaves_no_trace_in_a_different_one(spark, tmp_path, monkeypatch):
     def stop_before_the_leads(session, folder):
         return crash() if "/leads/" in folder else mark_committed(session, folder)
