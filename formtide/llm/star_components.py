@@ -20,33 +20,36 @@ def star_components(edges: DataFrame) -> DataFrame:
     Edges may point either way or repeat. Loops, and edges with a null end, are ignored.
     """
     ends = F.greatest("node", "peer").alias("node"), F.least("node", "peer").alias("peer")
-    edges = materialize(edges.where(F.col("node") != F.col("peer")).select(*ends).distinct())
-    while not _are_stars(edges):
-        edges = supersede(edges, large_star(edges))
+    edges = materialize(edges.where(F.col("node") != F.col("peer")).select(*ends))
+    followers = materialize(_followers(edges))
+    while not followers.where(F.col("least") != F.col("greatest")).isEmpty():
+        edges = supersede(edges, large_star(edges, followers))
         edges = supersede(edges, small_star(edges))
-    return edges.withColumnRenamed("peer", "component")
+        followers = supersede(followers, _followers(edges))
+    return followers.select("node", F.col("least").alias("component"))
 
 
-def large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame, followers: DataFrame) -> DataFrame:
     """Connect each node's greater neighbours to the least of its neighbourhood, itself included."""
-    least = _least_peers(edges).withColumnRenamed("node", "peer")
+    least = followers.select(F.col("node").alias("peer"), "least")
     moved = salted_join(edges, least, "peer", identity="node", how="left")
     return moved.select("node", F.coalesce("least", "peer").alias("peer")).distinct()
 
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the least of them."""
-    moved = salted_join(edges, _least_peers(edges), "node", identity="peer")
+    least = edges.groupBy("node").agg(F.min("peer").alias("least"))
+    moved = salted_join(edges, least, "node", identity="peer")
     source = F.when(F.col("peer") == F.col("least"), F.col("node")).otherwise(F.col("peer"))
     return moved.select(source.alias("node"), F.col("least").alias("peer")).distinct()
 
 
-def _least_peers(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("peer").alias("least"))
+def _followers(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` that has a smaller neighbour its ``least`` and ``greatest`` neighbour.
 
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Say whether each node that has a smaller neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("node", "peer")).alias("side", "end"))
-    degrees = ends.groupBy("end").agg(F.count("*").alias("degree"), F.min("side").alias("side"))
-    return degrees.where("side = 0 and degree > 1").isEmpty()
+    The components are stars once those two are the same everywhere.
+    """
+    back = F.struct(F.col("peer").alias("node"), F.col("node").alias("peer"))
+    both_ways = edges.select(F.inline(F.array(F.struct("node", "peer"), back)))
+    extremes = F.min("peer").alias("least"), F.max("peer").alias("greatest")
+    return both_ways.groupBy("node").agg(*extremes).where(F.col("least") < F.col("node"))

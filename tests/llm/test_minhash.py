@@ -43,11 +43,16 @@ def graph(spark, links):
     return spark.createDataFrame(links, "node long, peer long").coalesce(2)
 
 
-def test_signatures_are_the_minima_of_the_universal_hashes():
-    plan, sets = MinHash(bands=4, rows=2), NEAR_COPIES.sets_of(Texts.of(pa.array([prose(0, 700)])))
-    a, b = plan.coefficients().tolist()
-    plain = [min((m * (x >> 32) + n) % 2**64 >> 32 for x in sets[0].tolist()) for m, n in zip(a, b)]
-    assert plan.signatures(sets).tolist() == [plain]
+@pytest.mark.parametrize("lengths", [[700], [0, 1, 20_000, 5, 20_000, 40_000, 9]])
+def test_signatures_are_the_minima_of_the_universal_hashes(lengths):
+    texts = [numbered(n, 0, length) for n, length in enumerate(lengths)]
+    plan, sets = MinHash(bands=4, rows=2), NEAR_COPIES.sets_of(Texts.of(pa.array(texts)))
+    hashes = plan.coefficients().T.tolist()
+    plain = [
+        [min((a * (x >> 32) + b) % 2**64 >> 32 for x in shingles.tolist()) for a, b in hashes]
+        for shingles in sets
+    ]
+    assert plan.signatures(sets).tolist() == plain
 
 
 def test_minima_and_bands_agree_as_independent_trials_would():
@@ -72,7 +77,7 @@ def test_stars_equal_union_find_around_a_hub_too(spark, tiny_hot_keys):
 
 def test_a_long_chain_takes_a_logarithmic_number_of_rounds(spark, monkeypatch):
     large_star, rounds = stars.large_star, []
-    monkeypatch.setattr(stars, "large_star", lambda edges: rounds.append(1) or large_star(edges))
+    monkeypatch.setattr(stars, "large_star", lambda *rows: rounds.append(1) or large_star(*rows))
     found = stars.star_components(graph(spark, [(n, n + 1) for n in range(-5, 59)]))
     assert tuples(found) == [(node, -5) for node in range(-4, 60)] and len(rounds) <= 6
 
