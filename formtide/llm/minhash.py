@@ -18,17 +18,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtide.llm.arrays import scramble
+from formtide.llm.arrays import offsets_of, scramble
 from formtide.llm.buckets import agreeing_groups
 from formtide.llm.copies import DistinctSets, without_exceptions
 from formtide.llm.exact_links import Candidates
 from formtide.llm.homes import Screen
 from formtide.llm.shingles import NO_WORDS, Similarity
 from formtide.llm.star_components import star_components
+from formtide.llm.texts import block_ranges
 from formtide.operators.skew import salted_join
 from formtide.workspace import leaves_one_stage, materialize
 
-_SHINGLES_PER_STEP = 256
+_SHINGLES_PER_STEP = 32_768
 
 
 @dataclass(frozen=True)
@@ -72,16 +73,17 @@ class MinHash:
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """Return one row of minima per set, taking the upper 32 bits of each shingle for x."""
-        a, b = self.coefficients()
-        least = np.full((len(sets), self.n_hashes), np.iinfo(np.uint64).max)
-        room = np.empty((_SHINGLES_PER_STEP, self.n_hashes), np.uint64)
-        for minima, shingles in zip(least, sets):
-            for start in range(0, len(shingles), _SHINGLES_PER_STEP):
-                x = shingles[start : start + _SHINGLES_PER_STEP, None] >> 32
-                hashes = np.multiply(x, a, out=room[: len(x)])
+        coefficients, sizes = self.coefficients().T, np.array([len(shingles) for shingles in sets])
+        least = np.empty((self.n_hashes, len(sets)), np.uint64)
+        # One hash at a time runs over the shingles of as many sets as fit the processor's cache.
+        for some in block_ranges(sizes, _SHINGLES_PER_STEP):
+            x, starts = np.concatenate(sets[some]) >> 32, offsets_of(sizes[some])[:-1]
+            hashes = np.empty_like(x)
+            for (a, b), minima in zip(coefficients, least[:, some]):
+                np.multiply(x, a, out=hashes)
                 hashes += b
-                np.minimum(minima, hashes.min(axis=0), out=minima)
-        return (least >> 32).astype(np.uint32)
+                np.minimum.reduceat(hashes, starts, out=minima)
+        return (least.T >> 32).astype(np.uint32, order="C")
 
 
 @leaves_one_stage
