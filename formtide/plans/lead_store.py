@@ -4,6 +4,8 @@ A lead is a summary into which further records fold. So a merge commits the summ
 records without reading any stored lead, and an address's summaries fold when the table is read or
 its commits are merged. A correction, though, takes a record out of a summary. Only then is the
 address recomputed, from a ledger of all its records, and that whole lead replaces the earlier ones.
+The ledger's commits are cut by address into folders of a set size, so a correction opens one small
+folder of each, and the commits grow in number only with the logarithm of the merges.
 
 Three tables change in a merge, all under one version, and the leads commit last. Until they do, the
 next merge ignores that version of the other two and takes its place. So the order of merges doesn't
@@ -18,6 +20,7 @@ from formtide.sources.stores import VersionedTable, id_range
 from formtide.workspace import materialize, release
 
 ADDRESS_BUCKETS = 32
+LEDGER_ROWS_PER_FOLDER = 100_000
 
 _RECORD = ["channel", "record_id"]
 _VERSION = ["received_at", "revision"]
@@ -32,6 +35,8 @@ _LEADS_SCHEMA = (
     f"name_from {_POSITION}, phone_from {_POSITION}, is_whole boolean"
 )
 _RECORD_FOLDERS = 12_288
+# A commit that would need more folders than this gets larger ones.
+_MAX_LEDGER_FOLDERS = 16_384
 
 
 def read_leads(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -40,12 +45,17 @@ def read_leads(spark: SparkSession, out_dir: str) -> DataFrame:
     return leads.where(F.col("requests") > 0).drop("name_from", "phone_from", "is_whole")
 
 
-def merge_leads(records: DataFrame, out_dir: str) -> None:
-    """Upsert the leads that these records belong to, or belonged to before a late correction."""
+def merge_leads(
+    records: DataFrame, out_dir: str, rows_per_folder: int = LEDGER_ROWS_PER_FOLDER
+) -> None:
+    """Upsert the leads that these records belong to, or belonged to before a late correction.
+
+    ``rows_per_folder`` sizes the ledger's folders, and may differ from one merge to the next.
+    """
     spark = records.sparkSession
     by_id = F.pmod(F.hash("channel", id_range("record_id")), F.lit(_RECORD_FOLDERS))
     known = VersionedTable(spark, f"{out_dir}/records", _VERSION_SCHEMA, tuple(_RECORD), by_id)
-    ledger = VersionedTable(spark, f"{out_dir}/ledger", _LEDGER_SCHEMA, filed_by=_bucket())
+    ledger = _ledger(spark, out_dir, rows_per_folder)
     leads = _lead_table(spark, out_dir)
     version = leads.next_version()
 
@@ -62,6 +72,16 @@ def merge_leads(records: DataFrame, out_dir: str) -> None:
     release(news)
 
 
+def _ledger(spark: SparkSession, out_dir: str, rows_per_folder: int) -> VersionedTable:
+    return VersionedTable(
+        spark,
+        f"{out_dir}/ledger",
+        _LEDGER_SCHEMA,
+        filed_by=_bucket(_MAX_LEDGER_FOLDERS),
+        rows_per_folder=rows_per_folder,
+    )
+
+
 def _lead_table(spark: SparkSession, out_dir: str) -> VersionedTable:
     """An address whose records have all been corrected away keeps a row with no ``requests``."""
     path = f"{out_dir}/leads"
@@ -75,8 +95,8 @@ def _combined(summaries: DataFrame, version: Column) -> DataFrame:
     return _folded(marked.where("is_current"))
 
 
-def _bucket() -> Column:
-    return F.pmod(F.hash("email"), F.lit(ADDRESS_BUCKETS))
+def _bucket(n_buckets: int = ADDRESS_BUCKETS) -> Column:
+    return F.pmod(F.hash("email"), F.lit(n_buckets))
 
 
 def _unseen_versions(records: DataFrame, known: VersionedTable, version: int) -> DataFrame:

@@ -8,14 +8,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice, takewhile
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from formtide.sources.compaction import every_folder, live_paths, merge_small_files, own_file_names
-from formtide.sources.files import committed_folders, mark_committed, matching_paths
+from formtide.sources.files import committed_folders, mark_committed, matching_paths, name_of
 
 # JSON Lines would otherwise round instants to milliseconds.
 _FORMAT_OPTIONS = {
@@ -128,12 +128,28 @@ class AppendTable:
 
 
 class _Commit(NamedTuple):
-    """A folder with the changes of the versions from ``first`` to ``version``."""
+    """A folder with the changes of the versions from ``first`` to ``version``.
 
+    With a ``fan_out``, filing numbers that are equal modulo it share a subfolder.
+    """
+
+    folder: str
     version: int
     level: int
     first: int
-    folder: str
+    fan_out: int | None = None
+
+    @classmethod
+    def at(cls, folder: str) -> Self:
+        version, level, first, _attempt, *fan_out = name_of(folder).split("-")
+        return cls(folder, *map(int, [version, level, first, *fan_out]))
+
+    def subfolders(self, numbers: list[int] | None) -> str:
+        """Return the glob pattern for the subfolders that hold these filing numbers, or for all."""
+        if numbers is None:
+            return f"{self.folder}/file=*"
+        wanted = {number % self.fan_out for number in numbers} if self.fan_out else numbers
+        return f"{self.folder}/file={{{','.join(map(str, wanted))}}}"
 
 
 @dataclass(frozen=True)
@@ -145,6 +161,10 @@ class VersionedTable:
     to a bounded set of numbered subfolders. Superseded commits are left for the owner's retention
     policy.
 
+    With ``rows_per_folder``, a commit gets as many subfolders as its size calls for, up to the
+    number that ``filed_by`` tells apart. A small commit is then one file, and looking up a key in
+    a large one opens about so many rows. The price is a count of the rows before each commit.
+
     With ``combine``, a later row adds to an earlier one, so a writer need not read what it updates.
     It is given the rows of consecutive commits and their version, and returns one row per key. It
     must be associative, because both reads and merges of commits apply it.
@@ -157,6 +177,7 @@ class VersionedTable:
     filed_by: Column | None = None
     commits_per_level: int = 16
     combine: Callable[[DataFrame, Column], DataFrame] | None = None
+    rows_per_folder: int | None = None
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """Read the current rows, or those that were current before a given version.
@@ -189,9 +210,9 @@ class VersionedTable:
             live[-len(peers) :] = [merged]
 
     def _merged(self, commits: list[_Commit], near: DataFrame | None = None) -> DataFrame:
-        files = "*"
+        files = None
         if commits and near is not None:
-            files = ",".join(str(n) for (n,) in near.select(self.filed_by).distinct().collect())
+            files = [number for (number,) in near.select(self.filed_by).distinct().collect()]
         key, columns = list(self.key), _columns(self.schema)
         if not key or len(commits) < 2:
             return self._scan(commits, files).select(columns)
@@ -216,10 +237,14 @@ class VersionedTable:
         folder = f"{prefix}-{attempt:06d}{uuid.uuid4().hex}"
         rows = rows.select(*_columns(self.schema), F.lit(version).cast("bigint").alias("_version"))
         if self.filed_by is not None:
-            rows, folders = rows.withColumn("file", self.filed_by), ("file",)
+            subfolder = self.filed_by
+            if self.rows_per_folder:
+                fan_out = 1 << (rows.count() // self.rows_per_folder).bit_length()
+                folder, subfolder = f"{folder}-{fan_out}", F.pmod(subfolder, fan_out)
+            rows, folders = rows.withColumn("file", subfolder), ("file",)
         _filed(rows, folders).parquet(folder)
         mark_committed(self.spark, folder)
-        return _Commit(version, level, first, folder)
+        return _Commit.at(folder)
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
         """List the commits that cover each version once, oldest first, preferring merged ones."""
@@ -229,13 +254,12 @@ class VersionedTable:
         return live[::-1]
 
     def _commits(self, prefix: str = "") -> Iterator[_Commit]:
-        for folder in committed_folders(self.spark, self.path, prefix):
-            yield _Commit(*map(int, folder.rpartition("/")[2].split("-")[:3]), folder)
+        return map(_Commit.at, committed_folders(self.spark, self.path, prefix))
 
-    def _scan(self, commits: list[_Commit], files: str) -> DataFrame:
+    def _scan(self, commits: list[_Commit], files: list[int] | None) -> DataFrame:
         folders = [commit.folder for commit in commits]
         if self.filed_by is not None:
-            patterns = (f"{folder}/file={{{files}}}" for folder in folders)
+            patterns = (commit.subfolders(files) for commit in commits)
             folders = [path for pattern in patterns for path in matching_paths(self.spark, pattern)]
         schema = f"{self.schema}, _version bigint"
         if not folders:

@@ -169,6 +169,35 @@ def test_piled_up_batches_are_merged_into_few_folders(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+def sized_table(spark, tmp_path):
+    by_id = F.pmod(F.hash("id"), F.lit(4_096))
+    return VersionedTable(spark, str(tmp_path), PAIRS, filed_by=by_id, rows_per_folder=100)
+
+
+def numbered_pairs(spark, start, stop):
+    return spark.range(start, stop, numPartitions=1).selectExpr("int(id) as id", "'a' as value")
+
+
+@pytest.mark.parametrize(("n_rows", "n_folders"), [(50, 1), (700, 8), (12_000, 128)])
+def test_a_lookup_opens_few_rows_however_large_the_commit(spark, tmp_path, n_rows, n_folders):
+    table = sized_table(spark, tmp_path)
+    table.upsert(numbered_pairs(spark, 0, n_rows))
+    assert len(list(tmp_path.glob("*/file=*"))) == n_folders
+    opened = tuples(table.read(near=numbered_pairs(spark, 7, 8)))
+    assert (7, "a") in opened and len(opened) < 150
+
+
+def test_merged_commits_are_cut_finer_and_every_key_is_still_found(spark, tmp_path):
+    table = replace(sized_table(spark, tmp_path), commits_per_level=2)
+    for start, stop in [(0, 90), (90, 180), (180, 700), (700, 700), (700, 850)]:
+        table.upsert(numbered_pairs(spark, start, stop))
+    assert table.read().count() == 850
+    assert table.read(near=numbered_pairs(spark, 0, 0)).isEmpty()
+    for key in (0, 179, 699, 849):
+        opened = tuples(table.read(near=numbered_pairs(spark, key, key + 1)))
+        assert opened.count((key, "a")) == 1 and len(opened) < 250
+
+
 def test_a_replayed_version_counts_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS)
     for version in (0, 1, 1):
@@ -237,7 +266,8 @@ def submissions(spark, ids, address="concat('person', id)", revision=1):
 
 
 def test_only_a_correction_reads_the_ledger_and_only_its_own_part(spark, tmp_path):
-    merge_leads(submissions(spark, range(1_000)), str(tmp_path))
+    merge_leads(submissions(spark, range(1_000)), str(tmp_path), rows_per_folder=32)
+    assert len(list(tmp_path.glob("ledger/*/file=*"))) == 32
     ledger = spark.read.parquet(*map(str, tmp_path.glob("ledger/*")))
     (needed,) = ledger.where("record_id = 7").select("file").first()
     for file in tmp_path.glob("ledger/*/*/part-*"):
