@@ -10,6 +10,8 @@ Each way of agreeing is spelled out as keys, and contacts that share a key belon
 The work is linear in the number of contacts, however many of them share a detail.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from formtide.functions.contacts import (
     typo_variants,
 )
 from formtide.operators.graphs import cluster_by_shared_keys
-from formtide.operators.skew import salted_join
+from formtide.operators.skew import Skew, salted_join
 from formtide.workspace import materialize
 
 _DETAILS = ("first_name", "full_name", "address", "handle", "number")
@@ -119,16 +121,41 @@ def _keys_of_personal_addresses(contacts: DataFrame) -> DataFrame:
     addressed = contacts.where(F.col("address").isNotNull())
     name = F.coalesce("full_name", "first_name").alias("name")
     names = materialize(addressed.select("address", name).dropna().distinct())
-    disputed = names.groupBy("address").agg(F.count("*").alias("names")).where(F.col("names") > 1)
-    agreed = (
-        salted_join(names, disputed, "address", identity="name")
-        .withColumn("word", F.explode(F.split("name", " ")))
-        .where(F.length("word") > 1)
-        .withColumn("spelling", F.explode(typo_variants(F.col("word"))))
-        .groupBy("address", "names", "spelling")
-        .agg(F.count_distinct("name").alias("holders"))
-        .where(F.col("holders") == F.col("names"))
-    )
-    shared = disputed.join(agreed, "address", "left_anti")
+    shared = materialize(_shared_addresses(names).withColumn("is_shared", F.lit(True)))
     keyed = salted_join(addressed, shared, "address", identity="node", how="left")
-    return keyed.where(F.col("names").isNull()).select("node", F.col("address").alias("key"))
+    return keyed.where(F.col("is_shared").isNull()).select("node", F.col("address").alias("key"))
+
+
+def _shared_addresses(names: DataFrame) -> DataFrame:
+    """List the addresses with several names and no spelling of a word that all of them hold.
+
+    A name has about as many spellings as letters, so spellings never become rows. They are made
+    for one name at a time and intersected, and a hot address is intersected piece by piece.
+    """
+    skew = Skew.measure(names, ["address"], ["name"])
+    disputed = names.groupBy("address").count().where(F.col("count") > 1).select("address")
+    pieces = (
+        skew.with_one_salt(materialize(skew.join(names, disputed)))
+        .groupBy(*skew.salted_keys)
+        .agg(F.collect_list("name").alias("names"))
+        .select("address", _intersection(F.col("names"), _word_spellings).alias("common"))
+    )
+    if skew.marks is not None:
+        gathered = pieces.groupBy("address").agg(F.collect_list("common").alias("pieces"))
+        pieces = gathered.withColumn("common", _intersection(F.col("pieces"), lambda held: held))
+    return pieces.where(F.size("common") == 0).select("address")
+
+
+def _word_spellings(name: Column) -> Column:
+    words = F.filter(F.split(name, " "), lambda word: F.length(word) > 1)
+    return F.flatten(F.transform(words, typo_variants))
+
+
+def _intersection(items: Column, members: Callable[[Column], Column]) -> Column:
+    """Intersect the ``members`` of each item of a non-empty array, until none are left."""
+
+    def narrow(common: Column, item: Column) -> Column:
+        narrowed = F.array_intersect(members(item), common)
+        return F.when(F.size(common) > 0, narrowed).otherwise(common)
+
+    return F.aggregate(F.slice(items, 2, F.size(items)), members(items[0]), narrow)

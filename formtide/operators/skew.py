@@ -6,12 +6,12 @@ each hot key into pieces of similar size. The sample only decides where rows are
 row is processed, and no result depends on which marks were drawn.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtide.workspace import cached
@@ -26,6 +26,7 @@ IS_HOT = "_is_hot"
 SLICE = "_slice"
 
 _MARKS_OF_A_HOT_KEY = 8
+_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -73,13 +74,28 @@ class Skew:
         """Inner- or left-join ``rows`` to a lookup with one row per key, salting the hot keys."""
         if self.marks is None:
             return rows.join(lookup, list(self.keys), how)
+        left, right = self.with_one_salt(rows), self.with_every_salt(lookup)
+        return left.join(right, self.salted_keys, how).drop(_SALT)
+
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns that name a piece of a hot key, or the whole of any other key."""
+        return [*self.keys] if self.marks is None else [*self.keys, _SALT]
+
+    def with_one_salt(self, rows: DataFrame) -> DataFrame:
+        """Put each row in one piece of its key. Rows that are equal in ``order`` stay together."""
+        return self._with_salt(rows, lambda salts: F.pmod(F.hash(*self.order), salts))
+
+    def with_every_salt(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every piece of its key."""
+        return self._with_salt(lookup, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    def _with_salt(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        if self.marks is None:
+            return rows
         hot = self.marks.select(*self.keys, F.size("_marks").alias("_salts"))
-        salts = F.coalesce("_salts", F.lit(1))
-        one_salt = F.pmod(F.hash(*self.order), salts)
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        left = attach_bounded(rows, hot, self.keys).withColumn("_salt", one_salt)
-        right = attach_bounded(lookup, hot, self.keys).withColumn("_salt", every_salt)
-        return left.join(right, [*self.keys, "_salt"], how).drop("_salt", "_salts")
+        salt = choose(F.coalesce("_salts", F.lit(1)))
+        return attach_bounded(rows, hot, self.keys).withColumn(_SALT, salt).drop("_salts")
 
 
 def salted_join(

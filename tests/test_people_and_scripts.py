@@ -3,11 +3,18 @@
 import json
 import random
 from collections import defaultdict
-from itertools import accumulate, count
+from itertools import accumulate, count, product
+
+import pytest
+from pyspark.sql import functions as F
 
 from formtide.functions.contacts import typo_variants
+from formtide.operators import matching
+from formtide.operators.skew import HOT_KEY_ROWS_SETTING
 from formtide.plans.automation import automated_visitor_detection
 from formtide.plans.leads import fuzzy_lead_matching
+from formtide.session import temporary_settings
+from formtide.workspace import materialize
 from tests.support import at, evaluate, event, logged, query_site, request, tuples, write_site
 
 # The ways in which each person typed their name, address and phone number.
@@ -75,6 +82,45 @@ def test_records_are_grouped_by_person_across_channels(spark, tmp_path):
     assert tuples(labelled) == sorted(expected)
 
 
+@pytest.mark.parametrize("hot_key_rows", ["24", "1000000000"])
+def test_one_stranger_among_many_names_makes_an_address_shared(spark, hot_key_rows):
+    # First names that are all several typos apart, so that only the address can link them.
+    family = [f"{one * 3}{other * 3} Quintana" for one, other in product("abcdefghij", repeat=2)]
+    last_comers = {"typo": "Rosa Qintana", "stranger": "Hugo Gil", "initials": "R. Q."}
+    rows = [
+        (name, f"{mailbox}@example.com", "")
+        for mailbox, last_comer in last_comers.items()
+        for name in [*family, last_comer]
+    ]
+    records = spark.createDataFrame(rows, "name string, email string, phone string")
+    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        matched = matching.match_people(records, label=F.concat("email", "name"))
+    assert tuples(matched.groupBy("email").agg(F.count_distinct("person_id"))) == [
+        ("initials@example.com", 101),
+        ("stranger@example.com", 101),
+        ("typo@example.com", 1),
+    ]
+
+
+def test_the_names_on_an_address_are_compared_without_a_row_per_spelling(
+    spark, monkeypatch, capsys
+):
+    contacts = spark.createDataFrame(
+        [
+            (1, "own", "rosa", "quintana rosa"),
+            (2, "own", "qintana", None),
+            (3, "office", "hugo", "gil hugo"),
+            (4, "office", "helen", "helen park"),
+        ],
+        "node bigint, address string, first_name string, full_name string",
+    )
+    monkeypatch.setattr(matching, "materialize", lambda rows: rows.explain() or materialize(rows))
+    keys = matching._keys_of_personal_addresses(contacts)
+    keys.explain()
+    assert tuples(keys) == [(1, "own"), (2, "own")]
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_scripts_are_flagged_by_their_pace_and_a_busy_kiosk_is_not(spark, tmp_path):
     rng, ids = random.Random(0), count()
 
