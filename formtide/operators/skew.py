@@ -6,6 +6,7 @@ each hot key into pieces of similar size. The sample only decides where rows are
 row is processed, and no result depends on which marks were drawn.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -19,6 +20,9 @@ from formtide.workspace import cached
 HOT_KEY_ROWS_SETTING = "spark.formtide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+TASK_ROWS_SETTING = "spark.formtide.taskRows"
+DEFAULT_TASK_ROWS = 400_000
+
 # The bound on the sample, and so on everything that is collected or broadcast because of it.
 MAX_MARKS = 100_000
 
@@ -105,6 +109,18 @@ def salted_join(
     return Skew.measure(rows, [key], [identity]).join(rows, lookup, how)
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """Say how many tasks must share these tables for each to hold about a set number of rows.
+
+    Spark sizes tasks by compressed bytes, which lets millions of narrow rows into one hash table.
+    The tables are counted, so they should be plain scans of stored files.
+    """
+    spark = tables[0].sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    needed = math.ceil(sum(table.count() for table in tables) / task_rows)
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join, by broadcast, a table whose size ``MAX_MARKS`` bounds. Null keys match."""
     renames = {key: f"_bounded_{key}" for key in keys}

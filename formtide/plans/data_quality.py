@@ -10,7 +10,7 @@ from formtide.functions.contacts import email_domain
 from formtide.functions.text import is_ascii, is_blank, utf16_length
 from formtide.functions.times import utc_day, utc_week
 from formtide.operators.aggregates import cumulate, first_per_key, percentile
-from formtide.operators.skew import Skew
+from formtide.operators.skew import Skew, tasks_for
 from formtide.operators.timeline import Timeline
 from formtide.plans.inputs import accepted_requests
 from formtide.sources.tables import (
@@ -105,13 +105,9 @@ def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A response is an orphan if its request is missing; any other row, if its page load is.
     """
     logs_of_loads = [PAGE_LOADS, UI_EVENTS, FIELD_EVENTS, LANGUAGE_CHANGES, QUOTE_REQUESTS]
-    tallies = _tally_by_parent(spark, data_dir, logs_of_loads, parent=PAGE_LOADS).unionByName(
+    return _tally_by_parent(spark, data_dir, logs_of_loads, parent=PAGE_LOADS).unionByName(
         _tally_by_parent(spark, data_dir, [DELIVERY_RESPONSES], parent=QUOTE_REQUESTS)
     )
-    counts = ["raw_rows", "distinct_rows", "late_rows", "early_rows", "orphan_rows"]
-    return tallies.groupBy("log_name", "arrival_day").agg(
-        *(F.sum(name).alias(name) for name in counts)
-    )
 
 
 def email_domain_typos(
@@ -145,7 +141,11 @@ def email_domain_typos(
 def _tally_by_parent(
     spark: SparkSession, data_dir: str, logs: list[Table], parent: Table
 ) -> DataFrame:
-    """Count per log, day and parent before looking the parent up, so a busy parent stays small."""
+    """Count per log and day, after one shuffle has brought each row to its copies and its parent.
+
+    The number of tasks follows the number of rows, and a busy parent is spread over many of them.
+    Nearly all rows differ, so combining them before the shuffle would only fill a task's memory.
+    """
     (parent_id,) = parent.identity
     narrowed = (
         log.read(spark, data_dir).select(
@@ -159,20 +159,30 @@ def _tally_by_parent(
         for log in logs
     )
     rows = reduce(DataFrame.unionByName, narrowed)
-    tallies = (
-        rows.groupBy(*rows.columns)
-        .count()
-        .groupBy("log_name", "arrival_day", parent_id)
+    parents = parent.read(spark, data_dir).select(parent_id)
+    tasks = tasks_for(rows, parents)
+    skew = Skew.measure(rows, [parent_id], ["row_id"])
+    copies = rows.withColumn("count", F.lit(1))
+    if skew.has_hot_copies:
+        # Counted per input split first, the copies of one row don't all meet in one task.
+        by_split = rows.withColumn("split", F.spark_partition_id())
+        copies = by_split.repartition(tasks, "row_id", "split").groupBy(*by_split.columns).count()
+    distinct = (
+        skew.with_one_salt(copies)
+        .repartition(tasks, *skew.salted_keys)
+        .groupBy(*skew.salted_keys, "log_name", "arrival_day", "row_id", "is_late", "is_early")
+        .agg(F.sum("count").alias("count"))
+    )
+    known = skew.with_every_salt(parents.distinct().withColumn("has_parent", F.lit(True)))
+    known = known.repartition(tasks, *skew.salted_keys).hint("shuffle_hash")
+    return (
+        distinct.join(known, skew.salted_keys, "left")
+        .groupBy("log_name", "arrival_day")
         .agg(
             F.sum("count").alias("raw_rows"),
             F.count("*").alias("distinct_rows"),
             F.count_if("is_late").alias("late_rows"),
             F.count_if("is_early").alias("early_rows"),
+            F.count_if(F.col("has_parent").isNull()).alias("orphan_rows"),
         )
     )
-    parents = parent.read(spark, data_dir).select(parent_id).distinct()
-    return (
-        tallies.join(parents.withColumn("orphan_rows", F.lit(0)), parent_id, "left")
-        .withColumn("orphan_rows", F.coalesce("orphan_rows", "distinct_rows"))
-        .drop(parent_id)
-    )

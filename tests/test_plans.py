@@ -6,13 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from formtide.operators.skew import HOT_KEY_ROWS_SETTING
 from formtide.operators.validation import sanitize_fields, screen_requests, validate_fields
 from formtide.plans import delivery
 from formtide.registry import JOBS
 from formtide.session import temporary_settings
 from formtide.sources.tables import QUOTE_REQUESTS
 from formtide.workspace import materialize
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, at, event, logged, write_site
 
 REPORTS = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
 
@@ -75,3 +76,27 @@ def test_lookups_are_broadcast_only_while_they_are_small(spark, site, plan_of, n
         result = JOBS[name](spark, site)
         assert "Broadcast" not in plan_of(result)
         assert_matches_definition(result.toArrow(), name, site)
+
+
+@pytest.mark.parametrize(
+    ("events", "loads", "copies"),
+    [(4000, 4000, 1), (8000, 8000, 1), (4000, 3, 1), (4000, 4000, 2000)],
+    ids=["even", "twice_the_rows", "busy_loads", "flood_of_copies"],
+)
+def test_the_audit_gives_a_task_a_set_number_of_rows(
+    spark, tmp_path, plan_of, events, loads, copies
+):
+    ui_events = [
+        event(n, 60 * n, "nav", load_id=n % loads, received_at=at(60 * n + 400 * (n % 4 - 1)))
+        for n in [*range(events), *[0, 7] * copies]
+    ]
+    page_loads = [logged(0, load_id=n) for n in range(loads) if n % 10]
+    logs = write_site(tmp_path, ui_events=ui_events, page_loads=page_loads)
+    with temporary_settings(spark, {"spark.formtide.taskRows": "100", HOT_KEY_ROWS_SETTING: "200"}):
+        audit = JOBS["log_delivery_audit"](spark, logs)
+    shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\), (\w+)", plan_of(audit))
+    sized = [int(tasks) for _, tasks, origin in shuffles if origin == "REPARTITION_BY_NUM"]
+    left_to_spark = [keys for keys, _, origin in shuffles if origin != "REPARTITION_BY_NUM"]
+    assert max(sized, default=0) * 100 >= len(ui_events) + len(page_loads)
+    assert not any("row_id" in keys or "_salt" in keys for keys in left_to_spark)
+    assert_matches_definition(audit.toArrow(), "log_delivery_audit", logs)
