@@ -4,6 +4,10 @@ Every stage takes a session, the documents that the stage before it kept, and th
 result is written as Parquet and read back, so a lost executor never costs an earlier stage, and is
 released once the next one is written. All stages but the last return exactly the columns that they
 were given, whatever those are named, and an empty table stays empty throughout.
+
+Texts travel to Python in small batches, unless the session has a batch size of its own. Spark reads
+that setting only when a result is computed, so a stage that is called alone leaves it on the
+session, whereas ``run`` puts the session back as it was.
 """
 
 from collections.abc import Callable
@@ -18,14 +22,21 @@ from formtide.llm.quality_classifier import fit_quality_classifier
 from formtide.llm.queries import PACKING_TOKENIZER, read_table
 from formtide.llm.secret_scan import redact_secrets
 from formtide.llm.token_cache import tokenizer_file
+from formtide.session import temporary_settings
 from formtide.workspace import leaves_one_stage, release
 
+# Spark's default is 64 MB. A task holds several copies of a batch outside the JVM's heap, and the
+# executor and its Python workers keep much of that memory through all later stages.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "512k"
+
 
 def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and incompressible texts, and so also null and empty ones.
 
     A very long text is measured whole, one exactly on a limit stays, and repeated rows fare alike.
     """
+    _limit_batches(spark)
     return apply_quality_rules(_wrapped(docs)).where("kept").select("row.*")
 
 
@@ -34,6 +45,7 @@ def keep_high_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     All words of a very long text count, a score of exactly 0.5 stays, and repeated rows fare alike.
     """
+    _limit_batches(spark)
     return fit_quality_classifier(docs).score(_wrapped(docs)).where("kept").select("row.*")
 
 
@@ -43,6 +55,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Very long texts are compared whole, a pair exactly on the threshold is linked, and null and
     empty texts are copies of one another. Of rows that share an id, one stays.
     """
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -52,6 +65,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     No row goes, so null and empty texts and repeated rows stay too. A very long text is scanned
     whole in linear time, and secrets that overlap share one placeholder.
     """
+    _limit_batches(spark)
     rewritten = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
         n_chars = F.length("redacted").cast(docs.schema["n_chars"].dataType)
@@ -66,6 +80,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     So is a null one. A very long text is cut into as many pieces as it needs, and repeated rows are
     each packed. Pieces that fit equally well are taken by length and then by hash.
     """
+    _limit_batches(spark)
     return place_pieces(tokenize_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 
@@ -81,13 +96,22 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder, and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        following = leaves_one_stage(stage)(spark, docs, sf_dir)
-        release(docs)
-        docs = following
+    with temporary_settings(spark, {_BATCH_BYTES_SETTING: _batch_bytes(spark)}):
+        for _, stage in STAGES:
+            following = leaves_one_stage(stage)(spark, docs, sf_dir)
+            release(docs)
+            docs = following
     return docs
 
 
+def _batch_bytes(spark: SparkSession) -> str:
+    return spark.conf.get(_BATCH_BYTES_SETTING, None) or _BATCH_BYTES
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    spark.conf.set(_BATCH_BYTES_SETTING, _batch_bytes(spark))
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Set a document's own columns aside, so that no operator's output can replace one."""
     return docs.select(F.struct("*").alias("row"), "text")

@@ -7,11 +7,12 @@ another. Most chunks are words that were seen before, so their ids are looked up
 
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from formtide.llm.arrays import binary_array, buffers_of
 from formtide.llm.texts import Texts, is_space
@@ -24,6 +25,7 @@ _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WI
 
 _CACHED_CHUNKS = 650_000
 _LONGEST_CACHED_CHUNK = 32
+_NUMBER_MASK = (1 << 24) - 1
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,28 +44,62 @@ class CachedEncoder:
     ) -> None:
         self._encode_chunk = encode_chunk
         self._splits_by_pattern = splits_by_pattern
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KnownChunks()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and the offsets that delimit each text's."""
         cuts = _match_boundaries(texts) if self._splits_by_pattern else texts.offsets
         chunks = binary_array(texts.data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary())
-        data, offsets = buffers_of(packed.take(chunks.indices))
+        data, offsets = buffers_of(self._packed_ids(chunks.dictionary).take(chunks.indices))
         return data.view(np.int32), offsets[np.searchsorted(cuts, texts.offsets)] // 4
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_CHUNKS:
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        packed = self._known.ids_of(chunks)
+        is_new = packed.is_null()
+        new = chunks.filter(is_new).to_numpy(zero_copy_only=False)
+        ids = [array("i", self._encode_chunk(chunk)).tobytes() for chunk in new]
+        self._known.add(zip(new, ids))
+        return pc.replace_with_mask(packed, is_new, pa.array(ids, pa.large_binary()))
+
+
+class _KnownChunks:
+    """Chunks and their packed ids by turns in one buffer, which is far smaller than a dictionary.
+
+    The sorted keys hold a chunk's hash in their high bits and its number in the low ones. A hash
+    only proposes a chunk, whose bytes are then compared.
+    """
+
+    def __init__(self) -> None:
+        self._keys = np.empty(0, np.int64)
+        self._data, self._offsets = bytearray(), array("q", [0])
+
+    def ids_of(self, chunks: pa.Array) -> pa.Array:
+        """Return the packed ids of each chunk, or null if it is not known."""
+        if not len(self._keys):
+            return pa.nulls(len(chunks), pa.large_binary())
+        hashes = np.fromiter(map(hash, chunks.to_numpy(zero_copy_only=False)), np.int64)
+        places = np.searchsorted(self._keys, hashes & ~_NUMBER_MASK)
+        numbers = self._keys.take(places, mode="clip") & _NUMBER_MASK
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        stored = pa.Array.from_buffers(pa.large_binary(), 2 * len(self._keys), buffers)
+        is_known = pc.equal(stored.take(2 * numbers), chunks)
+        return stored.take(pc.if_else(is_known, 2 * numbers + 1, None))
+
+    def add(self, encoded: Iterable[tuple[bytes, bytes]]) -> None:
+        """Remember the short ones among chunks and their packed ids, as far as there is room."""
+        if len(self._keys) >= _CACHED_CHUNKS:
             # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_CHUNKS // 2))
-        packed = list(map(self._known.get, chunks))
-        for number in [number for number, ids in enumerate(packed) if ids is None]:
-            chunk = chunks[number]
-            packed[number] = array("i", self._encode_chunk(chunk)).tobytes()
-            if len(chunk) <= _LONGEST_CACHED_CHUNK:
-                self._known[chunk] = packed[number]
-        return packed
+            self._keys = self._keys[self._keys & _NUMBER_MASK < _CACHED_CHUNKS // 2]
+            del self._offsets[2 * len(self._keys) + 1 :]
+            del self._data[self._offsets[-1] :]
+        short = (entry for entry in encoded if len(entry[0]) <= _LONGEST_CACHED_CHUNK)
+        n_known, keys = len(self._keys), []
+        for number, (chunk, ids) in enumerate(islice(short, _CACHED_CHUNKS - n_known), n_known):
+            keys.append(hash(chunk) & ~_NUMBER_MASK | number)
+            self._data += chunk + ids
+            self._offsets.extend((len(self._data) - len(ids), len(self._data)))
+        keys = np.sort(np.array(keys, np.int64))
+        self._keys = np.insert(self._keys, np.searchsorted(self._keys, keys), keys)
 
 
 def _match_boundaries(texts: Texts) -> np.ndarray:

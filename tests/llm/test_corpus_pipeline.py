@@ -1,5 +1,6 @@
 """Every stage's decisions take effect, and odd input stops none."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,14 @@ from tests.llm.test_packing import ids_by_document, library
 
 STAGES = dict(corpus_pipeline.STAGES)
 CLASHING = {name: "mine" for name in ("kept", "score", "row", "redacted", "n_secrets", "node")}
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def default_batches(spark):
+    """Keep the batch size that a stage sets from reaching other tests."""
+    yield
+    spark.conf.unset(BATCH_BYTES)
 
 
 def test_only_clean_distinct_and_redacted_text_is_packed(spark, tmp_path):
@@ -55,3 +64,27 @@ def test_packing_takes_odd_long_and_repeated_rows_whole(spark):
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, [], **CLASHING).write.parquet(str(tmp_path / "documents.parquet"))
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_sends_a_large_partition_to_python_in_small_batches(spark, name):
+    @F.arrow_udf("string")
+    def in_small_batches(texts: pa.Array) -> pa.Array:
+        if texts.nbytes > 1 << 20:
+            raise ValueError(f"A batch has {texts.nbytes} bytes.")
+        return texts
+
+    docs = documents(spark, [prose(n, 2_000) for n in range(200)]).coalesce(1)
+    assert records(STAGES[name](spark, docs.withColumn("text", in_small_batches("text")), ""))
+
+
+def test_a_batch_size_that_the_session_chose_stays(spark):
+    spark.conf.set(BATCH_BYTES, "3m")
+    STAGES["quality_rules"](spark, documents(spark, []), "")
+    assert spark.conf.get(BATCH_BYTES) == "3m"
+
+
+def test_a_whole_run_leaves_no_batch_size_behind(spark, tmp_path):
+    documents(spark, [prose(0)]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.run(spark, str(tmp_path))
+    assert spark.conf.get(BATCH_BYTES, None) is None
